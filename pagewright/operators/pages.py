@@ -6,7 +6,7 @@ batches and streams alike.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -99,7 +99,7 @@ def _is_complete(revision: Column) -> Column:
 
 
 def _fault(declared: StructType) -> Column:
-    """The first thing wrong with a page, from the working columns of :func:`parse_pages`."""
+    """The first thing wrong with a page, from the working columns of :func:`_parsing_steps`."""
     texts, page, outline = F.col("_texts"), F.col("_page"), F.col("_outline")
     unusual = ~F.col("_plain")
     overlooked = ~markup.is_one_element(outline) | markup.has_forbidden_characters(F.col("xml"))
@@ -115,6 +115,22 @@ def _fault(declared: StructType) -> Column:
     return fault
 
 
+@cache
+def _parsing_steps(declared: StructType) -> list[dict[str, Column]]:
+    """The working columns, step by step, and lastly the results. They are slow to build."""
+    xml, plain = F.col("xml"), F.col("_plain")
+    exact_names = F.when(plain, xml).when(~plain, markup.hide_other_spellings(xml, declared))
+    return [
+        {"_plain": F.when(F.col("is_page"), markup.is_plain(xml, "page", declared))},
+        {
+            "_texts": markup.read_texts(exact_names, declared),
+            "_outline": F.when(~plain, markup.outline(xml, markup.depth_of(declared) + 1)),
+        },
+        {"_page": _typed(F.col("_texts"), declared)},
+        {"page": F.col("_page"), "fault": _fault(declared)},
+    ]
+
+
 def parse_pages(
     fragments: DataFrame, declared: StructType = PAGE, is_page: Column | None = None
 ) -> DataFrame:
@@ -126,20 +142,9 @@ def parse_pages(
     ``bad_boolean``, ``bad_timestamp`` and ``missing_field``, which is a single revision without
     page id, revision id or timestamp. Rows that are not pages get neither a page nor a fault.
     """
-    xml, plain = F.col("xml"), F.col("_plain")
-    exact_names = F.when(plain, xml).when(~plain, markup.hide_other_spellings(xml, declared))
-    working = (
-        fragments.withColumn("is_page", holds_page() if is_page is None else is_page)
-        .withColumn("_plain", F.when(F.col("is_page"), markup.is_plain(xml, "page", declared)))
-        .withColumns(
-            {
-                "_texts": markup.read_texts(exact_names, declared),
-                "_outline": F.when(~plain, markup.outline(xml, markup.depth_of(declared) + 1)),
-            }
-        )
-        .withColumn("_page", _typed(F.col("_texts"), declared))
-    )
-    parsed = with_columns_once(working, page=F.col("_page"), fault=_fault(declared))
+    *steps, results = _parsing_steps(declared)
+    flagged = fragments.withColumn("is_page", holds_page() if is_page is None else is_page)
+    parsed = with_columns_once(reduce(DataFrame.withColumns, steps, flagged), **results)
     return parsed.select(*fragments.columns, "is_page", "page", "fault")
 
 
@@ -165,19 +170,9 @@ def _latest_revision(page: Column) -> Column:
     return F.when(page["id"].isNotNull(), F.get(page["revision"], latest))
 
 
-def route_pages(
-    fragments: DataFrame,
-    place: Sequence[str],
-    rules: Rules = Rules(),
-    is_page: Column | None = None,
-) -> DataFrame:
-    """Decide every fragment's ``outcome`` and give it the columns that the outcome calls for.
-
-    A staged page has its flat row. A skipped one keeps its id, title and ``revision_count``, and a
-    rejected one its raw ``xml``; both have a ``reason``. A frame keeps its ``xml``. The ``place``
-    columns lead each row, and any further input columns follow at its end.
-    """
-    declared = PAGE_WITH_REDIRECT if rules.redirect_tags else PAGE
+@cache
+def _routing_steps(rules: Rules) -> tuple[Column, list[Column]]:
+    """The revision to stage, and the routed columns, which read it from ``_revision``."""
     choose = _latest_revision if rules.latest_revision else _only_revision
     page, revision, fault = F.col("page"), F.col("_revision"), F.col("fault")
     n_revisions = F.array_size(page["revision"])
@@ -203,12 +198,24 @@ def route_pages(
         flat["is_redirect"] = page["is_redirect"] | page["redirect"].isNotNull()
         details["redirect_title"] = page["redirect"]["@title"]
 
-    chosen = parse_pages(fragments, declared, is_page).withColumn(
-        "_revision", F.when(fault.isNull(), choose(page))
-    )
-    routed = chosen.select(
-        *place,
-        *(column.alias(name) for name, column in (flat | details).items()),
-        *(name for name in fragments.columns if name not in (*place, "xml")),
-    )
-    return normalize_fields(routed)
+    columns = [column.alias(name) for name, column in (flat | details).items()]
+    return F.when(fault.isNull(), choose(page)), columns
+
+
+def route_pages(
+    fragments: DataFrame,
+    place: Sequence[str],
+    rules: Rules = Rules(),
+    is_page: Column | None = None,
+) -> DataFrame:
+    """Decide every fragment's ``outcome`` and give it the columns that the outcome calls for.
+
+    A staged page has its flat row. A skipped one keeps its id, title and ``revision_count``, and a
+    rejected one its raw ``xml``; both have a ``reason``. A frame keeps its ``xml``. The ``place``
+    columns lead each row, and any further input columns follow at its end.
+    """
+    declared = PAGE_WITH_REDIRECT if rules.redirect_tags else PAGE
+    revision, columns = _routing_steps(rules)
+    further = [name for name in fragments.columns if name not in (*place, "xml")]
+    chosen = parse_pages(fragments, declared, is_page).withColumn("_revision", revision)
+    return normalize_fields(chosen.select(*place, *columns, *further))

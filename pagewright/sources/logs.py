@@ -1,6 +1,7 @@
 """Metrics logs: one ``[time] JSON`` line for each sample that a load took of its progress."""
 
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,36 +70,23 @@ def _json_values(payload: Column, fields: Sequence[str]) -> Column:
     return F.when(payload.isNotNull(), F.struct(*map(value, fields)))
 
 
-def parse_log_lines(lines: DataFrame, fields: Sequence[str] = tuple(METRICS.names)) -> DataFrame:
-    """Add ``status``, the UTC time ``ts`` and the payload's ``fields`` to rows with a ``line``.
-
-    The status is the first that applies of ``bad_shape``, ``bad_timestamp``, ``bad_json`` and
-    ``no_total``. Otherwise it is ``ok`` and the line is a *point*. Only points have values, and a
-    value of the wrong JSON type is null. ``fields`` must include ``total_pages``.
-    """
+@cache
+def _parsing_steps(fields: tuple[str, ...]) -> list[dict[str, Column]]:
+    """The working columns, step by step, and lastly the results. They are slow to build."""
     line, usual, cut = F.col("line"), F.col("_usual"), F.col("_cut")
     first_bracket = F.instr(line, "] ")
     has_shape = line.startswith("[") & (first_bracket > 2) & (F.length(line) > first_bracket + 1)
-    working = (
-        lines.withColumn("_usual", line.rlike(_USUAL_LINE))
-        .withColumn("_cut", F.when(~usual & has_shape, first_bracket))
-        .withColumns(
-            {
-                "_time": F.substr(line, F.lit(2), cut - 2),
-                "_payload": F.when(cut > 0, json.parse_object(F.substr(line, cut + 2), fields)),
-            }
-        )
-    )
-    parsed = with_columns_once(
-        working,
-        _shaped=usual | cut.isNotNull(),
-        _ts=F.when(usual, F.substring(line, 2, 23).try_cast(TIME)).otherwise(
-            parse_time(F.col("_time"))
-        ),
-        _values=F.when(usual, _usual_values(line, fields)).otherwise(
-            _json_values(F.col("_payload"), fields)
-        ),
-    )
+    pieces = {
+        "_time": F.substr(line, F.lit(2), cut - 2),
+        "_payload": F.when(cut > 0, json.parse_object(F.substr(line, cut + 2), fields)),
+    }
+    usual_time = F.substring(line, 2, len("2024-10-01T00:00:00.500")).try_cast(TIME)
+    other_values = _json_values(F.col("_payload"), fields)
+    parsed = {
+        "_shaped": usual | cut.isNotNull(),
+        "_ts": F.when(usual, usual_time).otherwise(parse_time(F.col("_time"))),
+        "_values": F.when(usual, _usual_values(line, fields)).otherwise(other_values),
+    }
 
     ts, values = F.col("_ts"), F.col("_values")
     is_point = ts.isNotNull() & values["total_pages"].isNotNull()
@@ -109,9 +97,24 @@ def parse_log_lines(lines: DataFrame, fields: Sequence[str] = tuple(METRICS.name
         .when(values.isNull(), "bad_json")
         .otherwise("no_total")
     )
-    return parsed.select(
-        *lines.columns,
-        status.alias("status"),
-        F.when(is_point, ts).alias("ts"),
-        *(F.when(is_point, values[name]).alias(name) for name in fields),
-    )
+    results = {"status": status, "ts": F.when(is_point, ts)}
+    results |= {name: F.when(is_point, values[name]) for name in fields}
+    return [
+        {"_usual": line.rlike(_USUAL_LINE)},
+        {"_cut": F.when(~usual & has_shape, first_bracket)},
+        pieces,
+        parsed,
+        results,
+    ]
+
+
+def parse_log_lines(lines: DataFrame, fields: Sequence[str] = tuple(METRICS.names)) -> DataFrame:
+    """Add ``status``, the UTC time ``ts`` and the payload's ``fields`` to rows with a ``line``.
+
+    The status is the first that applies of ``bad_shape``, ``bad_timestamp``, ``bad_json`` and
+    ``no_total``. Otherwise it is ``ok`` and the line is a *point*. Only points have values, and a
+    value of the wrong JSON type is null. ``fields`` must include ``total_pages``.
+    """
+    *steps, parsed, results = _parsing_steps(tuple(fields))
+    working = with_columns_once(reduce(DataFrame.withColumns, steps, lines), **parsed)
+    return working.withColumns(results).select(*lines.columns, *results)
