@@ -31,6 +31,11 @@ class Fitted:
     quality: dict[str, float | None]
 
 
+def model_path(folder: str) -> str:
+    """Where a job with the output ``folder`` keeps its model."""
+    return f"{folder}/model"
+
+
 def linear_score(model: Model | None, features: Column) -> Column:
     """A fitted linear model as a plain expression over an array of features; null without a model."""
     if model is None:
@@ -42,11 +47,11 @@ def linear_score(model: Model | None, features: Column) -> Column:
     return F.greatest(F.least(score, F.lit(_MAX_SCORE)), F.lit(-_MAX_SCORE))
 
 
-def cross_fit(examples: DataFrame, new_estimator: Callable[[], Estimator], model_path: str) -> DataFrame:
+def cross_fit(examples: DataFrame, new_estimator: Callable[[], Estimator], folder: str) -> DataFrame:
     """Add ``fold`` and the held-out ``score`` to rows with ``run_id``, ``features`` and ``label``.
 
     Rows without a label are scored but not learned from. The score is null if no other fold has a
-    label. A model trained on all labelled rows is saved at ``model_path``.
+    label. A model trained on all labelled rows is saved in ``folder``.
     """
     fold = F.col("fold")
     examples = storage.materialize(examples.withColumn("fold", F.pmod("run_id", F.lit(FOLDS)).cast(INT)))
@@ -60,14 +65,14 @@ def cross_fit(examples: DataFrame, new_estimator: Callable[[], Estimator], model
             return None
         model = new_estimator().fit(labelled.where(~fold.eqNullSafe(held_out)))
         if held_out is None:
-            model.write().overwrite().save(model_path)
+            model.write().overwrite().save(model_path(folder))
         return model
 
     with ThreadPoolExecutor(FOLDS + 1) as pool:
         task = inheritable_thread_target(examples.sparkSession)(fit_without)
         _, *models = pool.map(task, [None, *range(FOLDS)])
     if not present:
-        log.warning("No labelled runs, so no model was saved at %s", model_path)
+        log.warning("No labelled runs, so no model was saved in %s", folder)
 
     scores = [F.when(fold == n, linear_score(m, F.col("features"))) for n, m in enumerate(models)]
     return examples.withColumn("score", F.coalesce(*scores))

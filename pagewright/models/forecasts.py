@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagewright import storage
 from pagewright.functions.times import epoch_millis, per_second
-from pagewright.models.cross_fit import Fitted, cross_fit, linear_score
+from pagewright.models.cross_fit import Fitted, cross_fit, linear_score, model_path
 from pagewright.models.features import log_or_unknown, setup_features
 from pagewright.operators.benchmarks import FAILED, FINISHED
 from pagewright.schemas import DOUBLE
@@ -46,7 +46,7 @@ def _log_error(scored: DataFrame) -> dict[str, float | None]:
     return scored.agg(error.alias("mean_abs_log_error")).first().asDict()
 
 
-def fit_rate_model(runs: DataFrame, configs: DataFrame, model_path: str) -> Fitted:
+def fit_rate_model(runs: DataFrame, configs: DataFrame, folder: str) -> Fitted:
     """Learn the rate of rated runs from their workers and the settings of their configuration."""
     examples = runs.join(configs, "config_id").select(
         "run_id",
@@ -54,14 +54,14 @@ def fit_rate_model(runs: DataFrame, configs: DataFrame, model_path: str) -> Fitt
         F.log("pages_ps").alias("label"),
         setup_features().alias("features"),
     )
-    scored = cross_fit(examples, _ridge, model_path)
+    scored = cross_fit(examples, _ridge, folder)
     predictions = scored.select("run_id", "fold", "actual_ps", F.exp("score").alias("predicted_ps"))
     return _reported("rate", predictions, _log_error(scored))
 
 
-def predict_rates(setups: DataFrame, model_path: str) -> DataFrame:
+def predict_rates(setups: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_ps`` to rows with ``workers`` and the four settings, tried or not."""
-    score = linear_score(LinearRegressionModel.load(model_path), setup_features())
+    score = linear_score(LinearRegressionModel.load(model_path(folder)), setup_features())
     return setups.withColumn("predicted_ps", F.exp(score))
 
 
@@ -101,7 +101,7 @@ def _duration_features(points: DataFrame, register: DataFrame, configs: DataFram
 
 
 def fit_duration_model(
-    points: DataFrame, register: DataFrame, configs: DataFrame, model_path: str
+    points: DataFrame, register: DataFrame, configs: DataFrame, folder: str
 ) -> Fitted:
     """Learn how long finished runs took from their plan, their setup and their first points."""
     points = storage.materialize(points)
@@ -116,16 +116,16 @@ def fit_duration_model(
         .withColumn("label", F.log("actual_ms"))
     )
     features = _duration_features(points, register.where(F.col("outcome") == FINISHED), configs)
-    scored = cross_fit(durations.join(features, "run_id"), _ridge, model_path)
+    scored = cross_fit(durations.join(features, "run_id"), _ridge, folder)
     predictions = scored.select("run_id", "fold", "actual_ms", F.exp("score").alias("predicted_ms"))
     return _reported("duration", predictions, _log_error(scored))
 
 
 def predict_durations(
-    points: DataFrame, register: DataFrame, configs: DataFrame, model_path: str
+    points: DataFrame, register: DataFrame, configs: DataFrame, folder: str
 ) -> DataFrame:
     """``predicted_ms`` for each registered run with a plan, including runs that are under way."""
-    score = linear_score(LinearRegressionModel.load(model_path), F.col("features"))
+    score = linear_score(LinearRegressionModel.load(model_path(folder)), F.col("features"))
     features = _duration_features(points, register, configs)
     return features.select("run_id", F.exp(score).alias("predicted_ms"))
 
@@ -138,7 +138,7 @@ def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_risk_model(register: DataFrame, configs: DataFrame, model_path: str) -> Fitted:
+def fit_risk_model(register: DataFrame, configs: DataFrame, folder: str) -> Fitted:
     """Learn which setups fail, and give every registered run, labelled or not, its ``risk``."""
     failed = F.when(F.col("outcome") == FAILED, True).when(F.col("outcome") == FINISHED, False)
     examples = register.join(configs, "config_id", "left").select(
@@ -147,7 +147,7 @@ def fit_risk_model(register: DataFrame, configs: DataFrame, model_path: str) ->
         failed.cast(DOUBLE).alias("label"),
         _risk_features().alias("features"),
     )
-    scored = cross_fit(examples, _logistic, model_path).withColumn("risk", _probability(F.col("score")))
+    scored = cross_fit(examples, _logistic, folder).withColumn("risk", _probability(F.col("score")))
 
     judged = scored.dropna(subset=["label", "risk"])
     means = judged.agg(F.avg("risk").alias("mean_risk"), F.avg("label").alias("failed_share"))
@@ -158,7 +158,7 @@ def fit_risk_model(register: DataFrame, configs: DataFrame, model_path: str) ->
     return _reported("risk", scored.select("run_id", "fold", "failed", "risk"), quality)
 
 
-def predict_risks(plans: DataFrame, model_path: str) -> DataFrame:
+def predict_risks(plans: DataFrame, folder: str) -> DataFrame:
     """Add ``risk`` to rows with ``workers``, ``planned_pages`` and the four settings."""
-    score = linear_score(LogisticRegressionModel.load(model_path), _risk_features())
+    score = linear_score(LogisticRegressionModel.load(model_path(folder)), _risk_features())
     return plans.withColumn("risk", _probability(score))

@@ -61,14 +61,14 @@ def _extend_within(walks: pa.Table) -> pa.Table:
 
 
 def _extend_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n_held = [], 0
+    held = []
     for batch in batches:
-        held.append(batch)
-        n_held += len(batch)
-        if n_held >= _NODES_IN_MEMORY:
-            yield from _extend_within(pa.Table.from_batches(held)).to_batches()
-            held, n_held = [], 0
-    if n_held:
+        walks = pa.Table.from_batches([*held, batch])
+        while len(walks) >= _NODES_IN_MEMORY:
+            yield from _extend_within(walks[:_NODES_IN_MEMORY]).to_batches()
+            walks = walks[_NODES_IN_MEMORY:]
+        held = walks.to_batches() if len(walks) else []
+    if held:
         yield from _extend_within(pa.Table.from_batches(held)).to_batches()
 
 

@@ -9,8 +9,8 @@ from pagewright.operators.progress import log_points
 from pagewright.sources.tables import read_table, read_tables
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{storage.scratch_folder(spark, 'model')}/model"
+def _folder(spark: SparkSession) -> str:
+    return storage.scratch_folder(spark, "model")
 
 
 def insert_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def insert_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def throughput_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished run's rate beside a held-out prediction from its setup alone."""
     lines, register, configs = read_tables(spark, data_dir, "log_lines", "load_runs", "db_configs")
-    return forecasts.fit_rate_model(rated_runs(lines, register), configs, _model_path(spark)).predictions
+    return forecasts.fit_rate_model(rated_runs(lines, register), configs, _folder(spark)).predictions
 
 
 def scalability_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def scalability_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def finish_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished run's duration beside a held-out forecast from its first seconds."""
     lines, register, configs = read_tables(spark, data_dir, "log_lines", "load_runs", "db_configs")
-    fitted = forecasts.fit_duration_model(log_points(lines), register, configs, _model_path(spark))
+    fitted = forecasts.fit_duration_model(log_points(lines), register, configs, _folder(spark))
     return fitted.predictions
 
 
 def failed_run_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered run's held-out risk of failure, also where nobody noted the outcome."""
     register, configs = read_tables(spark, data_dir, "load_runs", "db_configs")
-    return forecasts.fit_risk_model(register, configs, _model_path(spark)).predictions
+    return forecasts.fit_risk_model(register, configs, _folder(spark)).predictions
 
 
 def run_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Reading a stage back."""
+"""Reading a stage back: a conversion's output folder, or any Parquet files with the flat columns."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,16 @@ from pagewright import storage
 from pagewright.operators.flat_rows import as_stage
 from pagewright.schemas import FLAT_COLUMNS, FLAT_ROW, STAGED, STRING, struct_of
 from pagewright.sinks.stage import pages_path
+from pagewright.sources.tables import stream_parquet
+
+_ONLY_PARQUET = {"pathGlobFilter": "*.parquet"}
+
 
+def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path, **_ONLY_PARQUET)
 
-def with_place(rows: DataFrame) -> DataFrame:
+
+def _with_place(rows: DataFrame) -> DataFrame:
     """Place bare flat rows by their file and their position in it. Placed rows stay as they are."""
     if rows.columns[0] != FLAT_COLUMNS[0]:
         return rows
@@ -21,21 +30,35 @@ def with_place(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_stage(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read a conversion's output folder, or any folder of Parquet files with the flat columns.
-
-    Other files are ignored. Without a ``schema``, the place columns are taken from one file.
-    """
+def _staged_rows(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | None,
+    scan: Callable[[SparkSession, str, StructType], DataFrame],
+) -> DataFrame:
     converted = storage.exists(spark, pages_path(folder))
     path = pages_path(folder) if converted else folder
-
-    def scan(columns: StructType) -> DataFrame:
-        return spark.read.schema(columns).option("pathGlobFilter", "*.parquet").parquet(path)
-
     if schema is None:
-        files = scan(FLAT_ROW).inputFiles()
+        files = _scan(spark, path, FLAT_ROW).inputFiles()
         schema = as_stage(spark.read.parquet(files[0])).schema if files else FLAT_ROW
     if not converted:
-        return with_place(scan(schema))
-    pages = with_place(scan(struct_of(schema, outcome=STRING)))
+        return _with_place(scan(spark, path, schema))
+    pages = _with_place(scan(spark, path, struct_of(schema, outcome=STRING)))
     return as_stage(pages.where(F.col("outcome") == STAGED))
+
+
+def read_stage(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The staged rows in ``folder``, ignoring other files.
+
+    Without a ``schema``, the place columns are those that one of the files has.
+    """
+    return _staged_rows(spark, folder, schema, _scan)
+
+
+def stream_stage(
+    spark: SparkSession, folder: str, max_files: int | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """:func:`read_stage` as a stream that takes at most ``max_files`` files per batch."""
+    return _staged_rows(
+        spark, folder, schema, lambda *source: stream_parquet(*source, max_files, **_ONLY_PARQUET)
+    )

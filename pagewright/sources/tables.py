@@ -71,10 +71,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None, **options: str
 ) -> DataFrame:
     """Follow the Parquet files that arrive at ``path``, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # By default Spark passes over files that are a week older than the newest one it has seen.
