@@ -18,6 +18,7 @@ from pagewright.sources.archives import read_archives
 from pagewright.sources.blocks import read_block_files
 from pagewright.sources.dumps import read_dump_fragments
 from pagewright.sources.stage import read_stage, stream_stage
+from pagewright.sources.tables import FILES_PER_BATCH
 from pagewright.streaming.load import StageLoader
 
 Arguments = argparse.Namespace
@@ -35,7 +36,7 @@ _OPTIONS = {
     "--worker-counts": {"type": int, "nargs": "+", "required": True, "help": "the counts to try"},
     "--batch-rows": {"type": int, "default": DEFAULT_BATCH_ROWS, "help": "rows per insert batch"},
     "--log": {"help": "the metrics log to write, replacing an old one"},
-    "--max-files": {"type": int, "default": 64, "help": "stage files per batch"},
+    "--max-files": {"type": int, "default": FILES_PER_BATCH, "help": "stage files per batch"},
     "--every": {"help": "keep following the stage at this interval, such as '10 seconds'"},
     "--target": {"required": True, "help": "the folder of the written target table"},
     "--tables": {"required": True, "help": "the folder of Parquet tables"},

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from pagewright.schemas import STRING, struct_of
+from pagewright.schemas import BINARY, STRING, struct_of
 
 # None of these special field names is a legal XML name, so no element can be mistaken for one.
 _ATTRIBUTE = "@"
@@ -29,7 +29,8 @@ _OPTIONS = {
 }
 
 # Code points that XML forbids but the parser lets through.
-_NON_CHARACTERS = r"\uFFFE-\uFFFF"
+_NON_CHARACTERS = "\ufffe\uffff"
+
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
 _REMARK = r"<!--.*?-->|<\?.*?\?>"
 _OUTLINE_NAME = "outline-name"
@@ -53,16 +54,37 @@ def _leaf_names(declared: StructType) -> Iterator[str]:
         yield from _leaf_names(item) if isinstance(item, StructType) else [field.name]
 
 
+def _may_have_forbidden_characters(xml: Column) -> Column:
+    """One quick search for the two bytes with which both forbidden code points begin."""
+    return xml.contains(F.lit(_NON_CHARACTERS.encode()[:2]).cast(STRING))
+
+
+def without_bulk(xml: Column, bulky: str) -> Column:
+    """``xml`` with its one ``bulky`` element emptied, if that holds nothing but harmless text.
+
+    Searching bytes is much faster than matching a pattern, so the checks of the markup start here.
+    Anything else, such as a document with several of these elements, is returned unchanged.
+    """
+    opening, closing = f"<{bulky}", f"</{bulky}>"
+    before, after = F.substring_index(xml, opening, 1), F.substring_index(xml, closing, -1)
+    start = F.octet_length(before) + len(opening)
+    size = F.octet_length(xml) - start - F.octet_length(after) - len(closing)
+    inside = F.substr(xml.cast(BINARY), start + 1, size).cast(STRING)
+    troubles = F.array(size < 0, inside.contains("<"), _may_have_forbidden_characters(inside))
+    emptied = F.concat(before, F.lit(f"{opening}/>"), after)
+    return F.when(F.array_max(troubles), xml).otherwise(emptied)
+
+
 def is_plain(xml: Column, root: str, declared: StructType) -> Column:
     """Whether ``xml`` has only lower-case tags, only text in declared values and one ``root``."""
-    text = rf"[^<{_NON_CHARACTERS}]*+"
-    attributes = rf'(?: [a-z:]++="[^"<{_NON_CHARACTERS}]*+")*+ ?'
+    attributes = '(?: [a-z:]+="[^"]*")*+ ?'
     value = "(?:" + "|".join(re.escape(name) for name in sorted(set(_leaf_names(declared)))) + ")"
-    whole_value = rf"{value}{attributes}(?:/>|>{text}</\w++>)"
-    other_tag = rf"(?!{value}\b|/?{root}\b)/?[a-z0-9_]++{attributes}/?>"
-    return xml.rlike(
-        rf"\A\s*+<{root}>(?>{text}<(?:{whole_value}|{other_tag}))*+\s*+</{root}>[ \t\r\n]*+\z"
-    )
+    end_tag = rf"/(?!{root}\b)"
+    whole_value = f"{value}{attributes}(?:/>|>(?>[^<]*)</)"
+    other_tag = rf"(?!{value}\b|{root}\b)[a-z0-9_]+{attributes}/?>"
+    content = f"(?>(?>[^<]*)<(?:{end_tag}|{whole_value}|{other_tag}))*+(?>[^<]*)"
+    matches = xml.rlike(rf"\A\s*+<{root}>{content}</{root}>[ \t\r\n]*+\z")
+    return matches & ~_may_have_forbidden_characters(xml)
 
 
 def hide_other_spellings(xml: Column, declared: StructType) -> Column:
@@ -91,7 +113,7 @@ def is_broken(texts: Column) -> Column:
 
 def has_forbidden_characters(xml: Column) -> Column:
     """Whether ``xml`` holds a code point that makes it ill-formed without breaking the parser."""
-    return xml.rlike(f"[{_NON_CHARACTERS}]")
+    return reduce(or_, map(xml.contains, _NON_CHARACTERS))
 
 
 def outline(xml: Column, depth: int) -> Column:

@@ -1,11 +1,9 @@
 """Splitting each load's throughput curve at the points where its rate shifts."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,8 +12,9 @@ from pagewright.functions.times import epoch_millis, from_epoch_millis, per_seco
 from pagewright.operators.ordered import of_group
 from pagewright.operators.progress import in_line_order, log_steps
 from pagewright.schemas import INT, LONG, struct_of
+from pagewright.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # A longer log is summed into this many stretches, between which a phase can begin.
 RESOLUTION = 512

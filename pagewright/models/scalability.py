@@ -4,19 +4,17 @@ At ``w`` workers the law gives ``unit_ps * w / (1 + contention * (w-1) + crossta
 Contention flattens the curve and crosstalk makes it fall again.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagewright.operators.benchmarks import SETUP
 from pagewright.schemas import DOUBLE, INT, LONG, struct_of
+from pagewright.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MAX_WORKERS = 64
 

@@ -10,21 +10,20 @@ work is done in three steps:
 3. Every other walk is extended once by the finished walk of its hub.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewright import storage
 from pagewright.operators.joins import join_counted
 from pagewright.schemas import LONG
+from pagewright.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # How a walk stands: it may go on at ``target``, it has ended, or it is known to run in a circle.
 _OPEN, _ENDED, _LOOP = 0, 1, 2

@@ -1,18 +1,27 @@
 """Small helpers for adding columns."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fence(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Stop the optimizer from moving filters on ``columns``, or their pruning, below this point.
+
+    The columns pass through a generator that yields exactly one row, and come last in the result.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
 
-    The optimizer pushes a filter through a projection by copying the projected expression into
-    it, which would parse each document again for every condition. It does not push a filter through
-    a generator, and this one yields exactly one row.
+    The optimizer pushes a filter through a projection by copying the projected expression into it,
+    which would parse each document again for every condition.
     """
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+    return fence(rows.withColumns(columns), columns)
 
 
 def fail_where(rows: DataFrame, condition: Column, template: str, *values: Column | str) -> DataFrame:

@@ -10,7 +10,13 @@ from pagewright.functions import markup
 from pagewright.functions.scalars import WHITE_SPACE
 from pagewright.operators.columns import with_columns_once
 from pagewright.operators.ordered import Ordering, row_number
-from pagewright.operators.pages import MISSING_FIELD, REVISION_COLUMNS, holds_page, parse_pages
+from pagewright.operators.pages import (
+    MISSING_FIELD,
+    REVISION_COLUMNS,
+    holds_page,
+    page_markup,
+    parse_pages,
+)
 from pagewright.schemas import FRAME, PAGE, REJECTED, REVISION, SKIPPED, STAGED
 from pagewright.sources.dumps import DUMP_END, DUMP_START
 
@@ -110,12 +116,12 @@ def _undeclared(nodes: Column, parent: str, declared: StructType) -> Column:
 
 def count_ignored_elements(fragments: DataFrame) -> DataFrame:
     """Count the direct children of well-formed pages and revisions that the schema drops."""
-    xml, top = F.col("xml"), F.col("outline")
+    tags, top = F.col("markup"), F.col("outline")
+    syntax_error = markup.is_broken(markup.read_texts(F.col("xml"), StructType([PAGE["id"]])))
     outlined = with_columns_once(
-        fragments.where(holds_page()),
-        outline=markup.outline(xml, markup.depth_of(PAGE)),
-        broken=markup.is_broken(markup.read_texts(xml, StructType([PAGE["id"]])))
-        | markup.has_forbidden_characters(xml),
+        fragments.where(holds_page()).withColumn("markup", page_markup()),
+        outline=markup.outline(tags, markup.depth_of(PAGE)),
+        broken=syntax_error | markup.has_forbidden_characters(tags),
     ).where(~F.col("broken") & markup.is_one_element(top))
 
     page = F.get(markup.children(top), 0)

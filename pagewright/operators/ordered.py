@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagewright.operators.columns import fence
+
 # A segment spans 2**16 consecutive positions, such as line numbers or intervals.
 SEGMENT_BITS = 16
 
@@ -109,8 +111,14 @@ class Ordering:
         return cls([key], [position], segment_of(position))
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled by segment.
+
+        Two branches of the plan read them. The fence keeps the optimizer from tailoring the shuffle
+        to each branch, so Spark runs it, and all the parsing below it, only once.
+        """
         segmented = rows.withColumn(_SEGMENT, F.coalesce(self.segment, F.lit(_BEFORE_ALL)))
-        return segmented.repartition(*self.keys, _SEGMENT)
+        values = [name for name in rows.columns if name not in self.keys]
+        return fence(segmented.repartition(*self.keys, _SEGMENT), values)
 
     def _within_segment(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*self.order)
@@ -118,14 +126,10 @@ class Ordering:
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. One summary row per segment meets the rest of its group."""
         segmented = self._segmented(rows)
-
-        # Touching every column keeps both readers of the shuffle alike after column pruning, so
-        # Spark runs the shuffle, and all the parsing below it, only once.
         summaries = segmented.groupBy(*self.keys, _SEGMENT).agg(
-            F.max(F.hash(*rows.columns)).alias("_every_column"),
-            *(measure.summary.alias(name) for name, measure in measures.items()),
+            *(measure.summary.alias(name) for name, measure in measures.items())
         )
-        group = Window.partitionBy(*self.keys).orderBy(_SEGMENT, "_every_column")
+        group = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         carried = summaries.select(
             *self.keys,
             _SEGMENT,

@@ -64,6 +64,11 @@ def holds_page() -> Column:
     return F.ltrim(F.col("xml"), F.lit(WHITE_SPACE)).startswith(PAGE_START)
 
 
+def page_markup() -> Column:
+    """The ``xml`` of a page without its long text, which has no bearing on its structure."""
+    return markup.without_bulk(F.col("xml"), "text")
+
+
 def _typed(text: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         return F.coalesce(F.transform(text, lambda item: _typed(item, kind.elementType)), F.array())
@@ -118,13 +123,14 @@ def _fault(declared: StructType) -> Column:
 @cache
 def _parsing_steps(declared: StructType) -> list[dict[str, Column]]:
     """The working columns, step by step, and lastly the results. They are slow to build."""
-    xml, plain = F.col("xml"), F.col("_plain")
+    xml, tags, plain = F.col("xml"), F.col("_markup"), F.col("_plain")
     exact_names = F.when(plain, xml).when(~plain, markup.hide_other_spellings(xml, declared))
     return [
-        {"_plain": F.when(F.col("is_page"), markup.is_plain(xml, "page", declared))},
+        {"_markup": page_markup()},
+        {"_plain": F.when(F.col("is_page"), markup.is_plain(tags, "page", declared))},
         {
             "_texts": markup.read_texts(exact_names, declared),
-            "_outline": F.when(~plain, markup.outline(xml, markup.depth_of(declared) + 1)),
+            "_outline": F.when(~plain, markup.outline(tags, markup.depth_of(declared) + 1)),
         },
         {"_page": _typed(F.col("_texts"), declared)},
         {"page": F.col("_page"), "fault": _fault(declared)},

@@ -11,22 +11,21 @@ task:
 3. All segments then find their marks, in parallel.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagewright.functions.times import epoch_millis, per_second
 from pagewright.schemas import LONG, TIME, struct_of
+from pagewright.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # How often a conversion reports its progress.
 CONVERSION_GAP_MS = 10_000

@@ -8,18 +8,9 @@ segmented, so one very long run spreads over the cluster like many short ones.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewright.functions.times import (
-    epoch_millis,
-    from_epoch_millis,
-    interval_number,
-    per_second,
-    span_ms,
-)
+from pagewright.functions.times import from_epoch_millis, interval_number, per_second, span_ms
 from pagewright.operators.ordered import Ordering, next_value, of_group, running_max, running_sum
-from pagewright.schemas import LONG, METRICS
-
-# How often a load reports its rate.
-REPORT_INTERVAL_MS = 500
+from pagewright.schemas import LONG, METRICS, REPORT_INTERVAL_MS
 
 # Above this many queued rows a loader stops reading until its writers catch up.
 QUEUE_LIMIT = 10_000

@@ -12,25 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright import storage
-from pagewright.operators.admission import (
-    OUTRANKED,
-    UNFIT,
-    Verdicts,
-    admit_first,
-    admit_newest,
-)
+from pagewright.operators.admission import OUTRANKED, UNFIT, Verdicts, admit_first, admit_newest
 from pagewright.operators.dump_reports import DUMP_PLACE
 from pagewright.operators.files import route_archive_revisions
 from pagewright.operators.flat_rows import as_stage
 from pagewright.operators.pages import Rules, route_pages
 from pagewright.operators.stage_reports import change_set
 from pagewright.plans.convert import write_routed
-from pagewright.schemas import FLAT_COLUMNS, FLAT_ROW, LONG, SOUND_FILE, STAGED, STRING, struct_of
+from pagewright.schemas import (
+    FLAT_COLUMNS,
+    FLAT_ROW,
+    LONG,
+    SOUND_FILE,
+    STAGED,
+    STRING,
+    TIME,
+    struct_of,
+)
 from pagewright.sinks.keyed_table import INSERT, UPDATE, KeyedTable
 
 log = logging.getLogger(__name__)
 
-_APPLIED_FILE = struct_of(file_name=STRING, n_pages=LONG, table_version=LONG)
+# A file that is fetched again under the same name counts as new.
+_DOWNLOAD = ["file_name", "arrived_ts"]
+_APPLIED_FILE = struct_of(file_name=STRING, arrived_ts=TIME, n_pages=LONG, version=LONG)
 
 
 def page_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,9 +43,9 @@ def page_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, FLAT_ROW, ["page_id"])
 
 
-def applied_files(spark: SparkSession, folder: str) -> KeyedTable:
-    """The change dumps that :func:`apply_archives` has applied, with the version that each made."""
-    return KeyedTable(spark, f"{folder}/applied_files", _APPLIED_FILE, ["file_name"])
+def applied_files(target: KeyedTable) -> KeyedTable:
+    """The change dumps that a target has taken, each with the version that it went into."""
+    return KeyedTable(target.spark, f"{target.path}/applied_files", _APPLIED_FILE, _DOWNLOAD)
 
 
 @dataclass(frozen=True)
@@ -82,17 +87,19 @@ def upsert(stage: DataFrame, target: KeyedTable, folder: str) -> Merge:
 
 
 def apply_archives(archives: DataFrame, target: KeyedTable, folder: str) -> Merge:
-    """Upsert every revision in the sound archives, in whatever order they came.
+    """Upsert every revision in the sound archives that the target has not taken yet.
 
     Files are recorded as applied only after the commit. Applying one again changes nothing, so a
-    stop between the two loses nothing.
+    stop between the two loses nothing, and the order in which files arrive does not matter.
     """
-    pages = write_routed(route_archive_revisions(archives), folder)
+    applied = applied_files(target)
+    new = archives.join(applied.read(), _DOWNLOAD, "left_anti")
+    pages = write_routed(route_archive_revisions(new), folder)
     merge = upsert(as_stage(pages.rows(STAGED)), target, folder)
-    version = F.lit(merge.version).cast(LONG).alias("table_version")
-    applied_files(target.spark, folder).apply(
-        pages.rows(SOUND_FILE).select("file_name", "n_pages", version)
-    )
+
+    sound = pages.rows(SOUND_FILE).select("file_name", "n_pages")
+    version = F.lit(merge.version).cast(LONG)
+    applied.apply(sound.join(new.select(_DOWNLOAD), "file_name").withColumn("version", version))
     return merge
 
 

@@ -4,10 +4,11 @@ No result depends on these settings: the library also runs in a session that som
 in any time zone, with or without ANSI mode.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -39,6 +40,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not install this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the user has left unset."""

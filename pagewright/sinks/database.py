@@ -185,10 +185,9 @@ class PageTable:
             )
             .select(*FLAT_COLUMNS)
         )
-        options = {"numPartitions": str(workers), "batchsize": str(batch_rows)}
-        observed.write.jdbc(
-            self.database.url, self.name, "append", options | dict(self.database.properties)
-        )
+        # The writer's own numPartitions option would end the observation before any row is written.
+        properties = {"batchsize": str(batch_rows), **self.database.properties}
+        observed.write.jdbc(self.database.url, self.name, "append", properties)
         committed_ms = now_ms()
 
         timing, groups = seen.get, []

@@ -1,9 +1,18 @@
 """Writing metrics logs in the line format that :mod:`pagewright.sources.logs` reads."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import Counter
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright.schemas import LONG, METRICS, STRING, struct_of
+from pagewright import storage
+from pagewright.schemas import METRICS, REPORT_INTERVAL_MS
+from pagewright.session import default_settings
+from pagewright.sinks.database import InsertedGroup
+from pagewright.sources.logs import run_from_path
 
 
 def log_line() -> Column:
@@ -29,5 +38,31 @@ def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
         .partitionBy("run_id")
         .text(folder)
     )
-    written = spark.read.schema(struct_of(line=STRING, run_id=LONG)).text(folder)
-    return written.select("run_id", "line")
+    # By default Spark starts one task for each folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(writers)}
+    with default_settings(spark, listing):
+        written = spark.read.text(folder, recursiveFileLookup=True)
+    run_id = run_from_path(F.col("_metadata.file_path"))
+    return written.select(run_id.alias("run_id"), F.col("value").alias("line"))
+
+
+def write_load_log(
+    spark: SparkSession, groups: Sequence[InsertedGroup], offered_ms: int, log_file: str
+) -> None:
+    """Replace ``log_file`` with the log of one load whose rows were all offered at one time.
+
+    A load times only a bounded number of its batches, so this needs no Spark job.
+    """
+    finished = Counter()
+    for group in groups:
+        finished[(group.done_ms // REPORT_INTERVAL_MS + 1) * REPORT_INTERVAL_MS] += group.n_rows
+
+    lines, total, offered = [], 0, finished.total()
+    for end_ms, cycle in sorted(finished.items()):
+        total += cycle
+        overall = 1000 * total / (end_ms - offered_ms) if end_ms > offered_ms else None
+        values = 1000 * cycle / REPORT_INTERVAL_MS, overall, total, cycle, offered - total
+        payload = json.dumps(dict(zip(METRICS.names, values)), separators=(",", ":"))
+        second = datetime.fromtimestamp(end_ms // 1000, UTC)
+        lines.append(f"[{second:%Y-%m-%dT%H:%M:%S}.{end_ms % 1000:03d}Z] {payload}\n")
+    storage.write_small_file(spark, log_file, "".join(lines))

@@ -29,21 +29,22 @@ _USUAL_LINE = (
 _BYTES_PER_PART = 2**42
 
 
-def _run_from_path(path: Column) -> Column:
+def run_from_path(path: Column) -> Column:
+    """The run that a log file belongs to.
+
+    That is the number in a ``run_id=7`` folder, whose part files form one log; or the only number
+    in the file's name, as in ``load-7.log``; or else a hash of the file's path.
+    """
     in_folder = F.regexp_extract(path, r"/run_id=(-?\d+)/", 1)
     in_name = F.regexp_extract(path, r"/[^/\d]*(\d+)[^/\d]*(?:\.bz2)?\z", 1)
     return F.coalesce(in_folder.try_cast(LONG), in_name.try_cast(LONG), F.xxhash64(path))
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read text logs as ``(run_id, line_no, line)``, numbering each run's lines from 1.
-
-    The run is the number in a ``run_id=7`` folder, whose part files form one log; or the only
-    number in the file's name, as in ``load-7.log``; or else a hash of the file's path.
-    """
+    """Read text logs as ``(run_id, line_no, line)``, numbering each run's lines from 1."""
     part = F.regexp_extract("path", r"/part-(\d+)[^/]*\z", 1).try_cast(LONG)
     records = read_records(spark, paths).select(
-        _run_from_path(F.col("path")).alias("run_id"),
+        run_from_path(F.col("path")).alias("run_id"),
         (F.coalesce(part, F.lit(0)) * _BYTES_PER_PART + F.col("split")).alias("piece"),
         F.xxhash64("path").alias("file"),
         "position",

@@ -10,7 +10,7 @@ from pagewright import storage
 from pagewright.operators.flat_rows import as_stage
 from pagewright.schemas import FLAT_COLUMNS, FLAT_ROW, STAGED, STRING, struct_of
 from pagewright.sinks.stage import pages_path
-from pagewright.sources.tables import stream_parquet
+from pagewright.sources.tables import FILES_PER_BATCH, stream_parquet
 
 _ONLY_PARQUET = {"pathGlobFilter": "*.parquet"}
 
@@ -56,7 +56,10 @@ def read_stage(spark: SparkSession, folder: str, schema: StructType | None = Non
 
 
 def stream_stage(
-    spark: SparkSession, folder: str, max_files: int | None = None, schema: StructType | None = None
+    spark: SparkSession,
+    folder: str,
+    max_files: int = FILES_PER_BATCH,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """:func:`read_stage` as a stream that takes at most ``max_files`` files per batch."""
     return _staged_rows(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pagewright import storage
 from pagewright.schemas import (
     BINARY,
     BOOLEAN,
@@ -59,10 +60,33 @@ TABLES = {
     "counter_readings": struct_of(job_id=LONG, ts=TIME, total_pages=LONG),
 }
 
+# How many files a stream takes at once unless told otherwise.
+FILES_PER_BATCH = 1_000
+
+# Tables whose rows cost far more to parse than to shuffle.
+_COSTLY_TO_PARSE = ("dump_fragments", "dump_archives", "log_lines")
+
+# Spark cannot split a Parquet row group, which writers fill up to about this size.
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_TASK_BYTES = 256 * 2**10
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a table that has too few row groups to occupy the cores. Larger ones stay put."""
+    spark, n_files = rows.sparkSession, len(rows.inputFiles())
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * n_files > cores:
+        return rows
+    size = storage.size_of(spark, path)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * max(1, n_files, size // _ROW_GROUP_BYTES) else rows
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, by its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return _spread_if_small(rows, path) if name in _COSTLY_TO_PARSE else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -71,18 +95,20 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files: int = FILES_PER_BATCH,
+    **options: str,
 ) -> DataFrame:
     """Follow the Parquet files that arrive at ``path``, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).options(**options)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     # By default Spark passes over files that are a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d", **options)
+    return reader.schema(schema).parquet(path)
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream. The glob lets a single file stand where a folder is expected."""
     return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", TABLES[name], max_files)

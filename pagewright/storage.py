@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> Iterable[str]:
     """The paths that match a glob pattern."""
     file_system, located = _locate(spark, pattern)

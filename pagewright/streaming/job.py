@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pagewright.session import default_settings
+from pagewright.session import default_settings, is_single_process
 from pagewright.sinks.keyed_table import KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,7 +42,11 @@ class StreamJob(ABC):
         """Follow ``stream`` with a batch ``every`` so often, or else until it has nothing new."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
-        with default_settings(self.spark, _STATE_ON_DISK):
+        settings = dict(_STATE_ON_DISK)
+        if is_single_process(self.spark):
+            # Each partition has a state store of its own, and Spark's default is 200 of them.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> Self:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagewright.operators import throughput
 from pagewright.operators.progress import summarize_logs
 from pagewright.operators.sessions import SESSION_GAP_MS, as_pieces, merge_sessions
-from pagewright.schemas import DOUBLE, LONG, TIME, struct_of
+from pagewright.schemas import DOUBLE, LONG, REPORT_INTERVAL_MS, TIME, struct_of
 from pagewright.sinks.keyed_table import DELETE
 from pagewright.streaming.job import StreamJob
 
@@ -37,7 +37,7 @@ class ThroughputMonitor(StreamJob):
     """Publishes each run's rate per interval. A late event corrects its own interval."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, interval_ms: int = throughput.REPORT_INTERVAL_MS
+        self, spark: SparkSession, folder: str, interval_ms: int = REPORT_INTERVAL_MS
     ) -> None:
         super().__init__(spark, folder)
         self.interval_ms = interval_ms
@@ -101,11 +101,13 @@ class BacklogAlerter(StreamJob):
 
     def _update(self, new_events: DataFrame, batch_id: int) -> None:
         arrived = self._hold(throughput.backlog_changes(new_events, self.interval_ms), "changes")
-        known = self._levels.read(before=batch_id).join(arrived.select("run_id").distinct(), "run_id")
         changes = (
-            known.unionByName(arrived, allowMissingColumns=True)
+            self._levels.read(before=batch_id)
+            .join(arrived.select("run_id").distinct(), "run_id")
+            .withColumns({"old_net": F.col("net"), "old_length": F.col("queue_length")})
+            .unionByName(arrived, allowMissingColumns=True)
             .groupBy("run_id", "interval")
-            .agg(F.sum("net").alias("net"), F.max(F.when(F.col("queue_length").isNotNull(), F.col("net"))).alias("old_net"), F.max("queue_length").alias("old_length"))
+            .agg(*(F.sum(name).alias(name) for name in ("net", "old_net", "old_length")))
         )
         length, old_length = F.col("queue_length"), F.col("old_length")
         unchanged = length.eqNullSafe(old_length) & F.col("net").eqNullSafe(F.col("old_net"))

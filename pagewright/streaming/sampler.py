@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagewright import storage
 from pagewright.functions.times import epoch_micros, from_epoch_micros
+from pagewright.operators.joins import join_counted, salted_join
 from pagewright.operators.sampler import MARK, as_reports, find_marks
-from pagewright.operators.throughput import REPORT_INTERVAL_MS
-from pagewright.schemas import LONG, TIME, struct_of
+from pagewright.schemas import LONG, REPORT_INTERVAL_MS, TIME, struct_of
 from pagewright.streaming.job import StreamJob
 
 _READING = struct_of(job_id=LONG, ts=TIME, total_pages=LONG)
@@ -31,38 +31,45 @@ class CounterSampler(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*_READING.names).dropna().writeStream.foreachBatch(self._update)
 
+    def _readings(self, batch: int | str = "*") -> DataFrame:
+        return self.spark.read.schema(_READING).parquet(f"{self.folder}/readings/{batch}")
+
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        history = f"{self.folder}/readings"
-        storage.write_table(batch, f"{history}/batch={batch_id}")
-        reader = self.spark.read.schema(_READING)
-        arrived = reader.parquet(f"{history}/batch={batch_id}")
+        _, arrived = storage.write_observed(
+            batch, f"{self.folder}/readings/{batch_id}", n_readings=F.count("*")
+        )
         if batch_id == 0:
-            self._marks.apply(find_marks(arrived, self.gap_ms), batch_id)
-            return
+            self._marks.apply(find_marks(self._readings(batch_id), self.gap_ms), batch_id)
+        elif arrived["n_readings"]:
+            self._redo_marks(batch_id)
 
-        earliest = arrived.groupBy("job_id").agg(F.min("ts").alias("earliest"))
-        published = earliest.join(self._marks.read(before=batch_id), "job_id", "left")
-        stands = F.col("ts") < F.col("earliest")
-        anchors = self._hold(
-            published.groupBy("job_id").agg(
-                F.coalesce(F.max(F.when(stands, F.col("ts"))), F.min("earliest")).alias("since"),
-                F.max(F.when(stands, F.col("origin_ms"))).alias("known_origin_ms"),
-            ),
-            "anchors",
+    def _anchors(self, batch_id: int) -> DataFrame:
+        """For each job in a batch: its ``earliest`` new reading, and ``since`` when to walk again."""
+        earliest = self._readings(batch_id).groupBy("job_id").agg(F.min("ts").alias("earliest"))
+        marks = salted_join(self._marks.read(before=batch_id), earliest, "job_id", ["ts"])
+        standing = (
+            marks.where(F.col("ts") < F.col("earliest"))
+            .groupBy("job_id")
+            .agg(F.max("ts").alias("since"), F.max("origin_ms").alias("known_origin_ms"))
         )
+        anchors = earliest.join(standing, "job_id", "left")
+        return self._hold(anchors.withColumn("since", F.coalesce("since", "earliest")), "anchors")
+
+    def _redo_marks(self, batch_id: int) -> None:
+        anchors, ts = self._anchors(batch_id), F.col("ts")
+        n_jobs, oldest_us = anchors.agg(F.count("*"), epoch_micros(F.min("since"))).first()
+
+        def from_anchor(rows: DataFrame, start: str) -> DataFrame:
+            return join_counted(rows, anchors, n_jobs, "job_id", ["ts"]).where(ts >= F.col(start))
 
         # The bound over all jobs lets Parquet statistics skip the files of older batches.
-        (oldest,) = anchors.agg(epoch_micros(F.min("since"))).first()
-        recent = reader.parquet(history).where(F.col("ts") >= from_epoch_micros(F.lit(oldest or 0)))
-        readings = recent.join(anchors, "job_id").where(F.col("ts") >= F.col("since"))
-        is_anchor = F.col("known_origin_ms").isNotNull() & F.col("previous_ms").isNull()
-        redone = (
-            find_marks(readings, self.gap_ms)
-            .join(anchors, "job_id")
-            .where(~is_anchor)
-            .withColumn("origin_ms", F.coalesce("known_origin_ms", "origin_ms"))
+        recent = self._readings().where(ts >= from_epoch_micros(F.lit(oldest_us)))
+        walked = find_marks(from_anchor(recent, "since"), self.gap_ms)
+        redone = from_anchor(self._hold(walked, "marks"), "earliest").withColumn(
+            "origin_ms", F.coalesce("known_origin_ms", "origin_ms")
         )
-        self._marks.replace(published.where(~stands), redone, batch_id)
+        outdated = from_anchor(self._marks.read(before=batch_id), "earliest")
+        self._marks.replace(outdated, redone, batch_id)
 
     def result(self) -> DataFrame:
         return as_reports(self._marks.read())
