@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagewright import storage
 from pagewright.operators.benchmarks import SETUP, timed_inserts, with_default_workers
 from pagewright.operators.progress import summarize_logs
+from pagewright.operators.throughput import QUEUE_LIMIT
 
 # The usual limit for a robust z-score.
 SCORE_LIMIT = 3.5
@@ -16,6 +17,9 @@ MIN_PEERS = 5
 # The column behind each score.
 _SIGNALS = {"rate": "pages_ps", "queue": "peak_queue", "latency": "ms_per_row"}
 
+# Differences well below these amounts do not matter: a queue of 5 rows is as empty as one of 500.
+_UNITS = {"pages_ps": 1, "peak_queue": QUEUE_LIMIT, "ms_per_row": 0.001}
+
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
 
@@ -34,9 +38,9 @@ def _run_signals(lines: DataFrame, events: DataFrame, register: DataFrame) -> Da
 
 
 def _on_log_scale(column: str) -> Column:
-    """Benchmarks vary by factors. A value that is not positive lies at the far low end."""
-    least = 1 if column == "peak_queue" else 1e-3
-    return F.when(F.col(column).isNotNull(), F.log(F.greatest(column, F.lit(least))))
+    """Benchmarks vary by factors, so values are compared as logarithms."""
+    value = F.col(column)
+    return F.log1p(F.when(value < 0, 0).otherwise(value) / _UNITS[column])
 
 
 def score_runs(lines: DataFrame, events: DataFrame, register: DataFrame) -> DataFrame:

@@ -20,11 +20,12 @@ ship_with_tasks(__name__)
 RESOLUTION = 512
 
 # Relative to the rate that a run holds longest: within this band it is steady, below that it stalls.
-STEADY_BAND = 0.15
+STEADY_BAND = 0.2
 STALL_SHARE = 0.1
 
-# Even a log without noise is not split at shifts of a few percent.
-_MIN_RELATIVE_NOISE = 0.05
+# A phase lasts at least this long, and at least this share of its run. Shorter dips are hiccups.
+MIN_PHASE_MS = 2_000
+MIN_PHASE_SHARE = 0.03
 
 # The median distance between two draws from a normal distribution, in standard deviations.
 _MEDIAN_DISTANCE = 0.954
@@ -38,34 +39,49 @@ _SPAN = struct_of(
 _PHASE = struct_of(struct_of(run_id=LONG, phase=INT), _SPAN)
 
 
+def _best_boundaries(pages_before: np.ndarray, ms_before: np.ndarray, penalty: float) -> list[int]:
+    """Optimal partitioning of a cumulative curve into pieces of constant rate.
+
+    This minimizes the time-weighted squared error of the rates plus a penalty for each piece.
+    """
+    shortest_ms = max(MIN_PHASE_MS, MIN_PHASE_SHARE * ms_before[-1])
+    n_starts = np.searchsorted(ms_before, ms_before - shortest_ms, side="right")
+    cost = np.where(ms_before > 0, np.inf, 0.0)
+    last_start = np.zeros(len(cost), dtype=int)
+    for end in np.flatnonzero(n_starts):
+        starts = slice(n_starts[end])
+        gained = pages_before[end] - pages_before[starts]
+        options = cost[starts] - gained * gained / (ms_before[end] - ms_before[starts])
+        last_start[end] = options.argmin()
+        cost[end] = options[last_start[end]] + penalty
+
+    boundaries = [len(cost) - 1]
+    while boundaries[-1]:
+        boundaries.append(int(last_start[boundaries[-1]]))
+    return boundaries[::-1]
+
+
 def phase_starts(pages: np.ndarray, millis: np.ndarray) -> list[int]:
-    """Where phases begin in a series of stretches, by exact optimal partitioning.
+    """Where phases begin in a series of stretches: at shifts that are both significant and large.
 
-    This minimizes the time-weighted squared distance from a piecewise constant rate, plus a penalty
-    per phase. The noise is estimated from neighbouring stretches, which a few shifts do not affect.
+    The noise is estimated from neighbouring stretches, which a few shifts do not affect.
     """
     if len(pages) < 2 or not pages.any():
         return [0]
     pages_before = np.concatenate([[0.0], np.cumsum(pages, dtype=float)])
-    millis_before = np.concatenate([[0.0], np.cumsum(millis, dtype=float)])
-    noise = max(
-        np.median(np.abs(np.diff(pages / millis))) / _MEDIAN_DISTANCE,
-        _MIN_RELATIVE_NOISE * pages_before[-1] / millis_before[-1],
-    )
+    ms_before = np.concatenate([[0.0], np.cumsum(millis, dtype=float)])
+    noise = np.median(np.abs(np.diff(pages / millis))) / _MEDIAN_DISTANCE
     penalty = _PENALTY * noise**2 * np.median(millis) * np.log(len(pages))
-
-    cost = np.zeros(len(pages) + 1)
-    start_of_last = np.zeros(len(pages) + 1, dtype=int)
-    for end in range(1, len(pages) + 1):
-        gained = pages_before[end] - pages_before[:end]
-        options = cost[:end] - gained * gained / (millis_before[end] - millis_before[:end])
-        start_of_last[end] = options.argmin()
-        cost[end] = options[start_of_last[end]] + penalty
-
-    starts = [int(start_of_last[-1])]
-    while starts[-1]:
-        starts.append(int(start_of_last[starts[-1]]))
-    return starts[::-1]
+    boundaries = _best_boundaries(pages_before, ms_before, penalty)
+
+    while len(boundaries) > 2:
+        rates = np.diff(pages_before[boundaries]) / np.diff(ms_before[boundaries])
+        faster = np.maximum(rates[:-1], rates[1:])
+        shifts = np.abs(np.diff(rates)) / np.where(faster > 0, faster, 1)
+        if shifts.min() > STEADY_BAND:
+            break
+        del boundaries[1 + shifts.argmin()]
+    return boundaries[:-1]
 
 
 def _split_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,8 +94,8 @@ def summarize_files(routed: DataFrame) -> DataFrame:
     """Account for every page of each dump file, and tell whether it has its header and trailer."""
     outcome, reason, seq = F.col("outcome"), F.col("reason"), F.col("seq")
     text = F.btrim(F.col("xml"), F.lit(WHITE_SPACE))
-    opened = F.min(seq).eqNullSafe(F.min(F.when(text.startswith(DUMP_START), seq)))
-    closed = F.max(seq).eqNullSafe(F.max(F.when(text.endswith(DUMP_END), seq)))
+    opened = F.min(seq) == F.min(F.when(text.startswith(DUMP_START), seq))
+    closed = F.max(seq) == F.max(F.when(text.endswith(DUMP_END), seq))
     return routed.groupBy("dump_file").agg(
         F.count_if(outcome != FRAME).alias("n_pages"),
         F.count_if(outcome == STAGED).alias("staged"),
@@ -103,7 +103,7 @@ def summarize_files(routed: DataFrame) -> DataFrame:
         F.count_if(reason == "multi_revision").alias("multi_revision"),
         F.count_if(outcome == REJECTED).alias("rejected"),
         F.coalesce(F.sum("text_bytes"), F.lit(0)).alias("text_bytes"),
-        (opened & closed).alias("complete"),
+        F.coalesce(opened & closed, F.lit(False)).alias("complete"),
     )
 
 

@@ -1,7 +1,9 @@
 """Dump files of any size, cut into fragments."""
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ _HEADER = rf"\A\s*+(?:\z|<\?xml\s|<!DOCTYPE\s|{DUMP_START}\b|<siteinfo\b)"
 _XML_DECLARATION = r"\A\s*<\?xml\s[^>]*>"
 
 
+def _placeholders(records: DataFrame) -> DataFrame:
+    """An empty fragment without ``seq`` for each file.
+
+    A file that is empty, or is named ``.bz2`` but holds no bzip2 block, yields neither a record nor
+    an error. Its placeholder makes it show up as incomplete rather than vanish.
+    """
+    names = [re.sub("^file:///", "file:/", path) for path in records.inputFiles()]
+    files = pa.table({"dump_file": pa.array(names, pa.string())})
+    return records.sparkSession.createDataFrame(files).withColumn("xml", F.lit(""))
+
+
 def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read ``.xml`` or ``.xml.bz2`` dumps as ``(dump_file, seq, xml)``: header, pages and trailer.
 
@@ -39,6 +52,7 @@ def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
     )
     ends_dump = F.rtrim(record, F.lit(WHITE_SPACE)).endswith(DUMP_END)
     pieces = F.when(ends_dump, with_trailer).otherwise(F.array(record))
-    return records.select("path", "position", F.posexplode(pieces).alias("piece", "xml")).select(
+    fragments = records.select("path", "position", F.posexplode(pieces).alias("piece", "xml")).select(
         F.col("path").alias("dump_file"), (F.col("position") + F.col("piece")).alias("seq"), "xml"
     )
+    return fragments.unionByName(_placeholders(records), allowMissingColumns=True)

@@ -39,7 +39,7 @@ from tests.support.tables import arrow_table, assert_same_rows, frame, rows_of
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "60000", "spark.sql.files.openCostInBytes": "1"}
 
 XML_TEXT = st.text(
-    st.characters(codec="utf-8", min_codepoint=32, exclude_characters="￾￿")
+    st.characters(codec="utf-8", min_codepoint=32, exclude_characters="\ufffe\uffff")
     | st.sampled_from("\t\n\r<>&")
 )
 
@@ -72,13 +72,15 @@ def test_every_page_is_accounted_for_and_cut_files_are_reported(spark, tmp_path,
     # Dumps made up for the test and cut short on purpose.
     pages = [page_xml(1), page_xml(2, body=""), page_xml("junk"), page_xml(4)]
     documents = {
-        "whole": '﻿<?xml version="1.0"?>\n' + dump_xml(pages),
+        "whole": '\ufeff<?xml version="1.0"?>\n' + dump_xml(pages),
         "no_pages": dump_xml([]),
         "no_header": dump_xml(pages).removeprefix(HEADER),
         "no_trailer": HEADER + "".join(pages),
-        "cut_in_page": HEADER + "".join(pages).removesuffix("</page>\n"),
+        "cut in page": HEADER + "".join(pages).removesuffix("</page>\n"),
     }
     paths = [write_dump(tmp_path / f"{name}.bz2", xml) for name, xml in documents.items()]
+    (uncompressed := tmp_path / "not bzip2.bz2").write_text(dump_xml(pages))
+    paths.append(str(uncompressed))
     conversion = convert.convert_dump_files(spark, paths, str(tmp_path / "out"))
 
     assert {
@@ -89,13 +91,14 @@ def test_every_page_is_accounted_for_and_cut_files_are_reported(spark, tmp_path,
         "no_pages.bz2": (0, 0, True),
         "no_header.bz2": (4, 2, False),
         "no_trailer.bz2": (4, 2, False),
-        "cut_in_page.bz2": (4, 1, False),
+        "cut%20in%20page.bz2": (4, 1, False),
+        "not%20bzip2.bz2": (0, 0, False),
     }
     assert [conversion.counts[outcome] for outcome in (STAGED, SKIPPED, REJECTED)] == [7, 4, 5]
     assert conversion.pages_read == 16
     reasons = sorted(row["reason"] for row in rows_of(conversion.pages.rows(REJECTED)))
     assert reasons == ["bad_integer"] * 4 + ["malformed"]
-    assert "3 dump files lack their header or trailer" in caplog.text
+    assert "4 dump files lack their header or trailer" in caplog.text
 
 
 @pytest.mark.parametrize("job", [convert.convert_fragments, convert.quarantine_faulty_pages])
