@@ -177,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pagewright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        summary = inspect.getdoc(run)
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(*_SHORT_FORMS.get(option, []), option, **_OPTIONS[option])

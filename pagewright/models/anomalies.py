@@ -46,9 +46,9 @@ def _on_log_scale(column: str) -> Column:
 def score_runs(lines: DataFrame, events: DataFrame, register: DataFrame) -> DataFrame:
     """Score each measured run by how far its rate, queue and latency lie from those of its peers.
 
-    The ``peers`` are the runs of the same ``setup``, or if those are too few, the runs with the same
-    ``workers``, or else ``all``. Distances are robust z-scores: from the peers' median, in units
-    of their interquartile spread. ``score`` is the largest and ``signal`` names it.
+    The ``peers`` are the runs of the same ``setup``, or if those are too few, the runs with the
+    same ``workers``, or else ``all``. Distances are robust z-scores: from the peers' median, in
+    units of their interquartile spread. ``score`` is the largest and ``signal`` names it.
     """
     runs = storage.materialize(_run_signals(lines, events, register))
     groups = F.array(
@@ -56,7 +56,8 @@ def score_runs(lines: DataFrame, events: DataFrame, register: DataFrame) -> Data
         F.concat(F.lit("workers "), "workers"),
         F.lit("all"),
     )
-    members = runs.select("*", F.posexplode(groups).alias("breadth", "group")).dropna(subset="group")
+    memberships = runs.select("*", F.posexplode(groups).alias("breadth", "group"))
+    members = memberships.dropna(subset="group")
     quartiles = [
         F.percentile_approx(_on_log_scale(column), [0.25, 0.5, 0.75]).alias(signal)
         for signal, column in _SIGNALS.items()

@@ -1,7 +1,6 @@
 """Honest predictions: each run is scored by a model that has never seen it."""
 
 import logging
-import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -37,24 +36,25 @@ def model_path(folder: str) -> str:
 
 
 def linear_score(model: Model | None, features: Column) -> Column:
-    """A fitted linear model as a plain expression over an array of features; null without a model."""
+    """A fitted linear model as an expression over an array of features; null without a model."""
     if model is None:
         return F.lit(None).cast(DOUBLE)
     weights = F.expr(f"array({', '.join(f'{float(w)!r}D' for w in model.coefficients.toArray())})")
     terms = F.zip_with(features, weights, lambda value, weight: value * weight)
-    intercept = math.copysign(_MAX_SCORE, model.intercept) if math.isinf(model.intercept) else model.intercept
-    score = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+    score = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return F.greatest(F.least(score, F.lit(_MAX_SCORE)), F.lit(-_MAX_SCORE))
 
 
-def cross_fit(examples: DataFrame, new_estimator: Callable[[], Estimator], folder: str) -> DataFrame:
+def cross_fit(
+    examples: DataFrame, new_estimator: Callable[[], Estimator], folder: str
+) -> DataFrame:
     """Add ``fold`` and the held-out ``score`` to rows with ``run_id``, ``features`` and ``label``.
 
     Rows without a label are scored but not learned from. The score is null if no other fold has a
     label. A model trained on all labelled rows is saved in ``folder``.
     """
-    fold = F.col("fold")
-    examples = storage.materialize(examples.withColumn("fold", F.pmod("run_id", F.lit(FOLDS)).cast(INT)))
+    folded = examples.withColumn("fold", F.pmod("run_id", F.lit(FOLDS)).cast(INT))
+    examples, fold = storage.materialize(folded), F.col("fold")
     labelled = examples.dropna(subset="label").select(
         "fold", "label", array_to_vector(F.col("features")).alias("features")
     )

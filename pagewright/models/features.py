@@ -34,7 +34,6 @@ def setup_features(*extra: Column) -> Column:
         *extra,
     )
     disk = F.pmod(F.crc32("disk"), F.lit(_DISK_SLOTS))
-    disks = F.transform(
-        F.sequence(F.lit(0), F.lit(_DISK_SLOTS - 1)), lambda slot: slot.eqNullSafe(disk).cast(DOUBLE)
-    )
+    slots = F.sequence(F.lit(0), F.lit(_DISK_SLOTS - 1))
+    disks = F.transform(slots, lambda slot: slot.eqNullSafe(disk).cast(DOUBLE))
     return F.concat(numbers, disks)

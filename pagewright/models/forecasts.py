@@ -72,7 +72,8 @@ def _early_rates(points: DataFrame) -> DataFrame:
     shuffle, so a long log does not gather in one task.
     """
     in_order = Window.partitionBy("run_id").orderBy("line_no")
-    early = points.withColumn("nth", F.row_number().over(in_order)).where(F.col("nth") <= EARLY_POINTS)
+    numbered = points.withColumn("nth", F.row_number().over(in_order))
+    early = numbered.where(F.col("nth") <= EARLY_POINTS)
     ms, total = epoch_millis("ts"), F.col("total_pages")
     rate = per_second(total - F.lag(total).over(in_order), ms - F.lag(ms).over(in_order))
     return (

@@ -19,7 +19,7 @@ ship_with_tasks(__name__)
 # A longer log is summed into this many stretches, between which a phase can begin.
 RESOLUTION = 512
 
-# Relative to the rate that a run holds longest: within this band it is steady, below that it stalls.
+# Rates within this band of each other are alike, and below this share of the usual rate is a stall.
 STEADY_BAND = 0.2
 STALL_SHARE = 0.1
 
@@ -121,7 +121,8 @@ def _stretches(points: DataFrame, resolution: int) -> DataFrame:
         "gain",
         "elapsed_ms",
     )
-    framed = in_line_order().scan(steps, low=of_group(F.min, "line_no"), high=of_group(F.max, "line_no"))
+    bounds = {"low": of_group(F.min, "line_no"), "high": of_group(F.max, "line_no")}
+    framed = in_line_order().scan(steps, **bounds)
     way_through = (F.col("line_no") - F.col("low")) / (F.col("high") - F.col("low") + 1)
     return (
         framed.groupBy("run_id", F.floor(way_through * resolution))

@@ -41,7 +41,7 @@ def _speedup(workers: np.ndarray, contention: np.ndarray, crosstalk: np.ndarray)
 
 
 def _fit_config(setups: pa.Table) -> pa.Table:
-    """Least squares for one configuration. For given coefficients, ``unit_ps`` has a closed form."""
+    """Least squares for one configuration. Given both coefficients, ``unit_ps`` follows."""
     if len(setups) < _MIN_WORKER_COUNTS:
         return to_arrow_schema(_FIT).empty_table()
     workers, runs, mean, variance = (

@@ -127,7 +127,7 @@ def scaling_by_workers(runs: DataFrame) -> DataFrame:
 def find_regressions(
     runs: DataFrame, history: int = 5, min_history: int = 3, threshold: float = 0.8
 ) -> DataFrame:
-    """Flag runs below ``threshold`` times the median rate of the runs of their setup just before."""
+    """Flag runs below ``threshold`` times the median rate of their setup's preceding runs."""
 
     def preceding(window: WindowSpec) -> dict[str, Column]:
         rates = F.collect_list("pages_ps").over(window.rowsBetween(-history, -1))
@@ -188,7 +188,7 @@ def align_curves(points: DataFrame, register: DataFrame, tick_s: int = 10) -> Da
 
 
 def rates_by_table_size(points: DataFrame, register: DataFrame, band: int = 10_000) -> DataFrame:
-    """Each setup's insert rate while its table held between ``band_start`` and ``band`` more rows."""
+    """Each setup's insert rate by how full its table was, in steps of ``band`` rows."""
     sums = F.sum("pages_gained").alias("pages_gained"), F.sum("elapsed_ms").alias("elapsed_ms")
     return (
         log_steps(points)

@@ -41,7 +41,7 @@ def numbering_gaps(files: DataFrame) -> DataFrame:
 
 
 def stale_blocks(files: DataFrame) -> DataFrame:
-    """Blocks older than a lower-numbered one, which an earlier and longer conversion left behind."""
+    """Blocks older than a lower-numbered one, which an earlier, longer conversion left behind."""
     blocks = _numbered_blocks(files)
     per_number = blocks.groupBy("folder", "file_no").agg(F.max("modified_ts").alias("latest"))
     below = Ordering.by_position("folder", "file_no").scan(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewright import storage
-from pagewright.operators.joins import join_counted
+from pagewright.operators.joins import join_measured, size_measures
 from pagewright.schemas import LONG
 from pagewright.session import ship_with_tasks
 
@@ -71,22 +71,21 @@ def _extend_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from _extend_within(pa.Table.from_batches(held)).to_batches()
 
 
-def _extend_locally(walks: DataFrame, nearness: Sequence[str]) -> tuple[DataFrame, int, int]:
-    """Bring near nodes together and extend their walks. Also counts all walks and the open ones."""
+def _extend_locally(walks: DataFrame, nearness: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Bring near nodes together and extend their walks. Also gives their size and ``n_open``."""
     near = walks.repartitionByRange(*nearness).sortWithinPartitions(*nearness)
-    extended, seen = storage.materialize_observed(
+    return storage.materialize_observed(
         near.mapInArrow(_extend_in_task, walks.schema),
-        n_walks=F.count("*"),
         n_open=F.count_if(F.col("state") == _OPEN),
+        **size_measures(walks),
     )
-    return extended, seen["n_walks"], seen["n_open"]
 
 
-def _extend_by(walks: DataFrame, hubs: DataFrame, n_hubs: int) -> DataFrame:
+def _extend_by(walks: DataFrame, hubs: DataFrame, size: dict) -> DataFrame:
     """Append to each open walk that of its target. A walk whose target does not exist ends."""
     is_open, onward = F.col("state") == _OPEN, F.col("onward")
     by_start = hubs.select(F.col("node").alias("target"), F.struct(*_WALK).alias("onward"))
-    joined = join_counted(walks.where(is_open), by_start, n_hubs, "target", ["node"], "left")
+    joined = join_measured(walks.where(is_open), by_start, size, "target", ["node"], "left")
     # Only a walk in a circle can overflow, and its length is never reported.
     hops = F.try_add(F.try_add(F.col("hops"), onward["hops"]), F.lit(1))
     extended = joined.withColumns(
@@ -115,18 +114,18 @@ def follow_links(links: DataFrame, nearness: Sequence[str] = ("node",)) -> DataF
             "state": F.when(F.col("target").isNull(), _ENDED).otherwise(_OPEN),
         }
     )
-    walks, _, n_open = _extend_locally(start, nearness)
+    walks, seen = _extend_locally(start, nearness)
 
-    if n_open:
+    if seen["n_open"]:
         targets = walks.where(F.col("state") == _OPEN).select(F.col("target").alias("node"))
         hubs = walks.join(targets.distinct(), "node", "left_semi")
-        hubs, n_hubs, n_open = _extend_locally(hubs, nearness)
+        hubs, seen = _extend_locally(hubs, nearness)
         # While any open walk can still end, some walk ends in every pass.
         open_before = None
-        while n_open and n_open != open_before:
-            open_before = n_open
-            hubs, n_hubs, n_open = _extend_locally(_extend_by(hubs, hubs, n_hubs), nearness)
-        walks = _extend_by(walks, hubs, n_hubs)
+        while seen["n_open"] not in (0, open_before):
+            open_before = seen["n_open"]
+            hubs, seen = _extend_locally(_extend_by(hubs, hubs, seen), nearness)
+        walks = _extend_by(walks, hubs, seen)
 
     ended = F.col("state") == _ENDED
     outcome = {name: F.when(ended, F.col(name)) for name in ("last", "target", "hops")}

@@ -24,7 +24,9 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return fence(rows.withColumns(columns), columns)
 
 
-def fail_where(rows: DataFrame, condition: Column, template: str, *values: Column | str) -> DataFrame:
+def fail_where(
+    rows: DataFrame, condition: Column, template: str, *values: Column | str
+) -> DataFrame:
     """Pass all rows on, but fail the job with a formatted message where ``condition`` holds."""
     failure = F.raise_error(F.format_string(template, *values))
     return rows.where(F.when(condition, failure).otherwise(True))

@@ -1,24 +1,36 @@
 """Joins that stay balanced when a side is large or one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of keys that are sent to every executor: some tens of megabytes.
-BROADCAST_ROWS = 250_000
+from pagewright.schemas import STRING
+
+# The most that is sent to every executor.
+BROADCAST_BYTES = 32 * 2**20
+
+# What a value takes in a row, besides the bytes of a string.
+_FIELD_BYTES = 16
 
 # A key is hot if it may hold more than this share of the rows, so at most 100 keys are.
 HOT_SHARE = 0.01
 
 
-def can_broadcast(n_rows: int) -> bool:
-    """Whether a counted table of keys is small enough to send to every executor."""
-    return n_rows <= BROADCAST_ROWS
+def size_measures(rows: DataFrame) -> dict[str, Column]:
+    """The aggregates ``n_rows`` and ``row_bytes``, which bound the size of a table of scalars."""
+    strings = [F.col(field.name) for field in rows.schema if field.dataType == STRING]
+    longest = F.coalesce(F.max(F.octet_length(F.concat_ws("", *strings))), F.lit(0))
+    return {"n_rows": F.count("*"), "row_bytes": longest + _FIELD_BYTES * len(rows.columns)}
+
+
+def can_broadcast(n_rows: int, row_bytes: int) -> bool:
+    """Whether a table with these :func:`size_measures` may be sent to every executor."""
+    return n_rows * row_bytes <= BROADCAST_BYTES
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """A bounded list that includes every hot value of ``key``, found in one pass over the column."""
+    """A bounded list that includes every hot value of ``key``, found in one pass."""
     return rows.select(key).dropna().stat.freqItems([key], HOT_SHARE).collect()[0][0]
 
 
@@ -44,15 +56,15 @@ def salted_join(
     return facts.withColumn("_salt", dealt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def join_counted(
+def join_measured(
     facts: DataFrame,
     lookup: DataFrame,
-    lookup_rows: int,
+    size: Mapping[str, int],
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Broadcast a lookup whose row count shows it to be small, and salt the join otherwise."""
-    if can_broadcast(lookup_rows):
+    """Broadcast a lookup whose measured ``size`` is small enough, and salt the join otherwise."""
+    if can_broadcast(size["n_rows"], size["row_bytes"]):
         return facts.join(F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, spread_by, how)

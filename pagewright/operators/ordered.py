@@ -130,11 +130,11 @@ class Ordering:
             *(measure.summary.alias(name) for name, measure in measures.items())
         )
         group = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
-        carried = summaries.select(
-            *self.keys,
-            _SEGMENT,
-            *(m.across(F.col(name), group).alias(f"_across_{name}") for name, m in measures.items()),
-        )
+        across = {
+            f"_across_{name}": measure.across(F.col(name), group)
+            for name, measure in measures.items()
+        }
+        carried = summaries.withColumns(across).select(*self.keys, _SEGMENT, *across)
 
         segment = self._within_segment()
         local = segmented.withColumns(

@@ -87,11 +87,8 @@ def _lost_values(text: Column, typed: Column, kind: DataType, scalar: DataType)
 
         return [F.array_contains(F.zip_with(text, typed, lost), True)]
     if isinstance(kind, StructType):
-        return [
-            condition
-            for field in kind
-            for condition in _lost_values(text[field.name], typed[field.name], field.dataType, scalar)
-        ]
+        parts = (_lost_values(text[f.name], typed[f.name], f.dataType, scalar) for f in kind)
+        return [condition for part in parts for condition in part]
     return [text.isNotNull() & typed.isNull()] if kind == scalar else []
 
 

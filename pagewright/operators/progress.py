@@ -19,6 +19,8 @@ STALL_MS = 2_000
 # How many points a smoothed rate looks back: about ten seconds of log.
 SMOOTHING_POINTS = 20
 
+_POINT = ("line_no", "ts", "total_pages")
+
 
 def in_line_order() -> Ordering:
     """The order of a run's points."""
@@ -26,24 +28,27 @@ def in_line_order() -> Ordering:
 
 
 def log_points(lines: DataFrame, *fields: str) -> DataFrame:
-    """The points among raw lines, as ``(run_id, line_no, ts, total_pages)`` and further ``fields``."""
+    """The points among raw lines, as ``(run_id, line_no, ts, total_pages)`` and ``fields``."""
     parsed = parse_log_lines(lines, ("total_pages", *fields))
-    return parsed.dropna(subset="ts").select("run_id", "line_no", "ts", "total_pages", *fields)
+    return parsed.dropna(subset="ts").select("run_id", *_POINT, *fields)
 
 
 def progress_curve(points: DataFrame) -> DataFrame:
     """Each point with ``delta_pages``, its gain over the point before, or over 0 for the first."""
-    return in_line_order().look_back(
-        points.select("run_id", "line_no", "ts", "total_pages"),
-        1,
-        lambda window: {"delta_pages": F.col("total_pages") - F.lag("total_pages", 1, 0).over(window)},
-    )
+
+    def gain(window: WindowSpec) -> dict[str, Column]:
+        return {"delta_pages": F.col("total_pages") - F.lag("total_pages", 1, 0).over(window)}
+
+    return in_line_order().look_back(points.select("run_id", *_POINT), 1, gain)
 
 
 def log_steps(points: DataFrame) -> DataFrame:
     """One row per step, at its end point: the ``start`` point, the ``gain`` and ``elapsed_ms``."""
-    point, start = F.struct("line_no", "ts", "total_pages"), F.col("start")
-    paired = in_line_order().look_back(points, 1, lambda window: {"start": F.lag(point).over(window)})
+
+    def previous_point(window: WindowSpec) -> dict[str, Column]:
+        return {"start": F.lag(F.struct(*_POINT)).over(window)}
+
+    paired, start = in_line_order().look_back(points, 1, previous_point), F.col("start")
     return paired.where(start.isNotNull()).withColumns(
         {
             "gain": F.col("total_pages") - start["total_pages"],
@@ -141,8 +146,8 @@ def compare_with_events(points: DataFrame, events: DataFrame) -> DataFrame:
     """Set each logged total against the rows that the run's events had finished by its time.
 
     This as-of join is a running sum over one timeline of finished events and of the instants that
-    points ask about. An instant is asked once per stretch of the log, so that even a log whose clock
-    is stuck does not gather in one task.
+    points ask about. An instant is asked once per stretch of the log, so that even a log whose
+    clock is stuck does not gather in one task.
     """
     asking = storage.materialize(points).withColumn("stretch", segment_of("line_no"))
     instants = asking.select("run_id", "ts", "stretch", F.lit(0).alias("n_rows"))

@@ -40,10 +40,10 @@ def _converted(token: Column, kind: DataType) -> Column:
 def conform_records(records: DataFrame, declared: StructType, strict: bool = False) -> DataFrame:
     """Check the ``doc`` of each record against ``declared`` without converting anything.
 
-    Returns ``record_id``, the declared fields and ``error``: ``malformed``, or the first field whose
-    value has a wrong type. With an error all fields are null; ``strict`` fails the job instead.
-    Unknown keys are ignored, null fits every type and an absent array is empty. An array may hold
-    anything, so its elements stay JSON tokens.
+    Returns ``record_id``, the declared fields and ``error``: ``malformed``, or the first field
+    whose value has a wrong type. With an error all fields are null; ``strict`` fails the job
+    instead. Unknown keys are ignored, null fits every type and an absent array is empty. An array
+    may hold anything, so its elements stay JSON tokens.
     """
     parsed = with_columns_once(records, _object=json.parse_object(F.col("doc"), declared.names))
     error = F.when(F.col("_object").isNull(), "malformed")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from pagewright import storage
 from pagewright.operators.chains import follow_links
 from pagewright.operators.dump_reports import DUMP_PLACE
-from pagewright.operators.joins import join_counted
+from pagewright.operators.joins import join_measured, size_measures
 from pagewright.operators.pages import parse_pages
 from pagewright.schemas import PAGE_WITH_REDIRECT
 
 
 def pages_by_title(fragments: DataFrame) -> DataFrame:
-    """The first faultless page of each title: its ``page_id`` and, if it redirects, its ``target``."""
+    """The first faultless page of each title: its ``page_id`` and any redirect ``target``."""
     page = F.col("page")
     details = F.struct(page["id"].alias("page_id"), page["redirect"]["@title"].alias("target"))
     return (
@@ -26,13 +26,13 @@ def pages_by_title(fragments: DataFrame) -> DataFrame:
 
 def resolve_redirects(titled_pages: DataFrame) -> DataFrame:
     """Follow each redirect until it is ``resolved``, left ``dangling`` or caught in a ``loop``."""
-    pages, seen = storage.materialize_observed(titled_pages, n_pages=F.count("*"))
+    pages, size = storage.materialize_observed(titled_pages, **size_measures(titled_pages))
     walks = follow_links(pages.dropna(subset="target").withColumnRenamed("title", "node"))
     articles = pages.where(F.col("target").isNull()).select(
         F.col("title").alias("target"), F.col("page_id").alias("final_page_id")
     )
     status = F.when(F.col("loops"), "loop").when(F.col("final_page_id").isNull(), "dangling")
-    return join_counted(walks, articles, seen["n_pages"], "target", ["node"], "left").select(
+    return join_measured(walks, articles, size, "target", ["node"], "left").select(
         F.col("node").alias("title"),
         "page_id",
         status.otherwise("resolved").alias("status"),

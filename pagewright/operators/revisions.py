@@ -64,7 +64,7 @@ def current_revisions(feed: DataFrame) -> DataFrame:
 
 
 def missed_revisions(target: DataFrame, feed: DataFrame) -> DataFrame:
-    """For each loaded page that lags behind the feed: how many revisions it lacks, and since when."""
+    """For each loaded page that lags behind the feed: how many revisions it lacks, since when."""
     loaded = target.select(
         "page_id", F.col("revision_id").alias("loaded_revision_id"), F.col("ts").alias("loaded_ts")
     )
@@ -97,7 +97,7 @@ def trace_lineage(feed: DataFrame) -> DataFrame:
 
 
 def forecast_id_overflow(feed: DataFrame, limit: int = MAX_TARGET_ID) -> DataFrame:
-    """Fit a line to each day's greatest revision id and tell in how many days it reaches ``limit``."""
+    """Fit a line to each day's greatest revision id and tell when it reaches ``limit``."""
     days = feed.dropna(subset="ts").groupBy(F.to_date("ts").alias("day"))
     observations = days.agg(F.max("revision_id").alias("greatest"))
     x, y = F.unix_date("day").cast(DOUBLE), F.col("greatest").cast(DOUBLE)

@@ -43,7 +43,7 @@ MARK = struct_of(struct_of(job_id=LONG, ts=TIME, total_pages=LONG), _BEFORE)
 
 
 class _Readings:
-    """The readings of a batch of segments, end to end, each linked to the mark that would follow."""
+    """The readings of a batch of segments, end to end, each linked to the mark it would lead to."""
 
     def __init__(self, segments: pa.RecordBatch, gap_ms: int) -> None:
         lists = segments["readings"]

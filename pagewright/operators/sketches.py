@@ -52,7 +52,10 @@ def changed_pages(feed: DataFrame, precision_bits: int = 15) -> DataFrame:
     months = (
         feed.dropna(subset="ts")
         .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("page_id", precision_bits).alias("pages"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg("page_id", precision_bits).alias("pages"),
+        )
     )
     periods = F.array(
         F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all")
@@ -84,7 +87,7 @@ def most_revised_pages(feed: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def key_ranges(stage: DataFrame, count: int = 16, accuracy: int = 10_000) -> DataFrame:
-    """Cut the page ids into at most ``count`` ranges of nearly equal size, with exact row counts."""
+    """Cut the page ids into at most ``count`` ranges of nearly equal, exactly counted, size."""
     ids = stage.select("page_id").dropna()
     fractions = [number / count for number in range(1, count + 1)]
     bounds = ids.agg(F.percentile_approx("page_id", fractions, accuracy)).scalar()

@@ -136,13 +136,13 @@ def overall_rates(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) -> D
     )
 
 
-def _net_changes(queued_events: DataFrame, leave: Column, interval_ms: int) -> DataFrame:
+def _net_changes(queued: DataFrame, leave: Column, interval_ms: int) -> DataFrame:
     """Per run and interval, the rows that were queued minus those that left at ``leave``."""
     moves = F.stack(
         F.lit(2), "enqueued_ts", "n_rows", _not_before_queued(leave), -F.col("n_rows")
     ).alias("at", "change")
     return (
-        queued_events.select("run_id", moves)
+        queued.select("run_id", moves)
         .dropna(subset="at")
         .groupBy("run_id", interval_number("at", interval_ms).alias("interval"))
         .agg(F.sum("change").alias("net"))
@@ -166,7 +166,7 @@ def backlog_levels(changes: DataFrame) -> DataFrame:
 
 
 def backlog(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) -> DataFrame:
-    """The rows that each run has offered but not yet written, at the end of each active interval."""
+    """The rows that each run has offered but not yet written, after each active interval."""
     levels = backlog_levels(backlog_changes(queued_events(events), interval_ms))
     return levels.select("run_id", interval_end(interval_ms).alias("interval_end"), "queue_length")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from pagewright import storage
 from pagewright.operators.admission import OUTRANKED, UNFIT, admit_last_per_revision
+from pagewright.schemas import INSERT
 from pagewright.sinks.key_value import encode_pairs
-from pagewright.sinks.keyed_table import INSERT
 
 log = logging.getLogger(__name__)
 

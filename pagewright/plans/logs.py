@@ -19,7 +19,10 @@ BAD_LINES = "bad_line"
 
 
 def scan_logs(
-    lines: DataFrame, folder: str, strict: bool = False, fields: Sequence[str] = tuple(METRICS.names)
+    lines: DataFrame,
+    folder: str,
+    strict: bool = False,
+    fields: Sequence[str] = tuple(METRICS.names),
 ) -> Outcomes:
     """Parse lines into ``<folder>/lines``, setting bad ones aside with their status and raw text.
 
@@ -27,12 +30,13 @@ def scan_logs(
     """
     parsed, is_bad = parse_log_lines(lines, fields), F.col("status") != POINT
     if strict:
-        parsed = fail_where(parsed, is_bad, "%s in line %s of run %s", "status", "line_no", "run_id")
-    routed = parsed.withColumns(
-        {"line": F.when(is_bad, F.col("line")), "outcome": F.when(is_bad, BAD_LINES).otherwise(POINTS)}
-    )
+        message = "%s in line %s of run %s"
+        parsed = fail_where(parsed, is_bad, message, "status", "line_no", "run_id")
+    outcome = F.when(is_bad, BAD_LINES).otherwise(POINTS)
+    routed = parsed.withColumns({"line": F.when(is_bad, F.col("line")), "outcome": outcome})
     scanned = write_outcomes(routed, f"{folder}/lines", [POINTS, BAD_LINES])
-    log.info("Read %d points and set aside %d lines", scanned.counts[POINTS], scanned.counts[BAD_LINES])
+    counts = scanned.counts
+    log.info("Read %d points and set aside %d lines", counts[POINTS], counts[BAD_LINES])
     return scanned
 
 

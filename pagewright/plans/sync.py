@@ -22,14 +22,16 @@ from pagewright.plans.convert import write_routed
 from pagewright.schemas import (
     FLAT_COLUMNS,
     FLAT_ROW,
+    INSERT,
     LONG,
     SOUND_FILE,
     STAGED,
     STRING,
     TIME,
+    UPDATE,
     struct_of,
 )
-from pagewright.sinks.keyed_table import INSERT, UPDATE, KeyedTable
+from pagewright.sinks.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,7 @@ class Merge:
     quarantine: DataFrame
 
     def rows_with_action(self) -> DataFrame:
-        """The whole table as this merge left it; it ``inserted``, ``updated`` or ``kept`` each row."""
+        """The table as this merge left it: each row was ``inserted``, ``updated`` or ``kept``."""
         change = F.col("change")
         action = F.when(change == INSERT, "inserted").when(change == UPDATE, "updated")
         rows = self.target.read_with_change(self.version)
@@ -103,7 +105,9 @@ def apply_archives(archives: DataFrame, target: KeyedTable, folder: str) -> Merg
     return merge
 
 
-def refresh(fragments: DataFrame, target: KeyedTable, folder: str, rules: Rules = Rules()) -> DataFrame:
+def refresh(
+    fragments: DataFrame, target: KeyedTable, folder: str, rules: Rules = Rules()
+) -> DataFrame:
     """Make the target equal to a fresh load of a full dump, and return the written change set.
 
     The change set is itself the commit, so what is published and what is applied cannot differ.

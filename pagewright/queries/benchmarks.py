@@ -28,7 +28,8 @@ RUN_SUMMARY_SQL = f"""
 WITH {LOGS}, {REGISTER}
 SELECT run_id, config_name, workers, coalesce(n_points, 0) AS n_points,
        coalesce(bad_lines, 0) AS bad_lines, first_ts, last_ts, final_pages, peak_queue,
-       rate AS pages_ps, CASE WHEN planned_pages > 0 THEN final_pages / planned_pages END AS completion
+       rate AS pages_ps,
+       CASE WHEN planned_pages > 0 THEN final_pages / planned_pages END AS completion
 FROM logs FULL JOIN register USING (run_id) LEFT JOIN db_configs USING (config_id)
 """
 
@@ -50,7 +51,7 @@ WITH {_RATED}, setups AS (
     WHERE config_id = (SELECT min(config_id) FROM db_configs)
 )
 SELECT setups.*,
-       row_number() OVER (PARTITION BY workers ORDER BY median_ps DESC, config_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY workers ORDER BY median_ps DESC, config_id)::INT AS place,
        median_ps / baseline_ps AS vs_baseline
 FROM setups LEFT JOIN baselines USING (workers)
 """
@@ -105,14 +106,16 @@ def aligned_progress_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALIGNED_PROGRESS_CURVES_SQL = f"""
 WITH {LOGS}, {REGISTER}, ticks AS (
-    SELECT run_id, min(ts) AS start, unnest(generate_series(min(ts), max(ts), INTERVAL 10 SECOND)) AS ts
+    SELECT run_id, min(ts) AS start,
+           unnest(generate_series(min(ts), max(ts), INTERVAL 10 SECOND)) AS ts
     FROM points
     GROUP BY run_id
 ), instants AS (
     SELECT run_id, ts, arg_max(total_pages, line_no) AS pages FROM points GROUP BY ALL
 )
 SELECT config_id, workers, (epoch_us(ticks.ts) - epoch_us(start)) // 1000000 AS elapsed_s,
-       count(*) AS n_runs, avg(pages) AS mean_pages, min(pages) AS min_pages, max(pages) AS max_pages
+       count(*) AS n_runs,
+       avg(pages) AS mean_pages, min(pages) AS min_pages, max(pages) AS max_pages
 FROM ticks ASOF JOIN instants USING (run_id, ts) JOIN register USING (run_id)
 WHERE config_id IS NOT NULL
 GROUP BY ALL

@@ -9,7 +9,16 @@ from pagewright.operators import dump_reports, records, redirects
 from pagewright.operators.dump_reports import DUMP_PLACE
 from pagewright.operators.pages import Rules, route_pages
 from pagewright.plans import convert
-from pagewright.schemas import BOOLEAN, FLAT_COLUMNS, LONG, PAGE_RECORD, STAGED, STRING, TIME, struct_of
+from pagewright.schemas import (
+    BOOLEAN,
+    FLAT_COLUMNS,
+    LONG,
+    PAGE_RECORD,
+    STAGED,
+    STRING,
+    TIME,
+    struct_of,
+)
 from pagewright.sources.archives import audit_archives
 from pagewright.sources.tables import read_table, stream_table
 from pagewright.streaming.ingest import DumpConverter
@@ -60,8 +69,9 @@ def single_revision_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each single-revision page as a flat row, with its values as the dump states them."""
-    pages = dump_reports.single_revision_pages(dump_reports.nested_pages(_fragments(spark, data_dir)))
-    return dump_reports.page_revisions(pages).select(*DUMP_PLACE, *FLAT_COLUMNS)
+    pages = dump_reports.nested_pages(_fragments(spark, data_dir))
+    revisions = dump_reports.page_revisions(dump_reports.single_revision_pages(pages))
+    return revisions.select(*DUMP_PLACE, *FLAT_COLUMNS)
 
 
 def project_declared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,12 @@ WITH RECURSIVE readings AS (
     GROUP BY ALL
 ), linked AS MATERIALIZED (
     SELECT r.*, n.ts AS next_ts
-    FROM readings r ASOF LEFT JOIN readings n ON r.job_id = n.job_id AND epoch_ms(r.ms + {gap}) <= n.ts
+    FROM readings r
+    ASOF LEFT JOIN readings n ON r.job_id = n.job_id AND epoch_ms(r.ms + {gap}) <= n.ts
 ), marks AS (
     (SELECT * FROM linked QUALIFY ts = min(ts) OVER (PARTITION BY job_id))
     UNION ALL
-    SELECT linked.* FROM marks JOIN linked ON marks.job_id = linked.job_id AND marks.next_ts = linked.ts
+    SELECT n.* FROM marks m JOIN linked n ON m.job_id = n.job_id AND m.next_ts = n.ts
 )
 SELECT job_id, ts, total_pages, total_pages - lag(total_pages) OVER job AS cycle_pages,
        1000 * cycle_pages / (ms - lag(ms) OVER job) AS pages_ps,
@@ -101,7 +102,7 @@ def throughput_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 THROUGHPUT_OVERALL_SQL = f"""
 WITH {EVENTS}, totals AS (
     SELECT run_id, 500 * (floor(done_ms / 500)::BIGINT + 1) AS end_ms,
-           (sum(sum(n_rows)) OVER (PARTITION BY run_id ORDER BY min(done_ms)))::BIGINT AS total_pages
+           sum(sum(n_rows)) OVER (PARTITION BY run_id ORDER BY min(done_ms))::BIGINT AS total_pages
     FROM unique_events
     WHERE done_ts IS NOT NULL
     GROUP BY run_id, end_ms
@@ -163,18 +164,21 @@ WITH {EVENTS}, moves AS (
     SELECT run_id, greatest(enqueued_ms, coalesce(taken_ms, done_ms)), -n_rows FROM unique_events
     WHERE enqueued_ts IS NOT NULL AND coalesce(taken_ms, done_ms) IS NOT NULL
 ), levels AS (
-    SELECT run_id, ms, sum(sum(n_rows)) OVER run AS level, coalesce(lead(ms) OVER run - ms, 0) AS held
+    SELECT run_id, ms, sum(sum(n_rows)) OVER run AS level,
+           coalesce(lead(ms) OVER run - ms, 0) AS held
     FROM moves
     GROUP BY run_id, ms
     WINDOW run AS (PARTITION BY run_id ORDER BY ms)
+), numbered AS (
+    SELECT *, sum((level <= 10000)::INT) OVER (PARTITION BY run_id ORDER BY ms) AS nth FROM levels
 ), periods AS (
     SELECT run_id, max(level) AS peak, sum(held) FILTER (level > 10000) AS paused, sum(held) AS span
-    FROM (SELECT *, sum((level <= 10000)::INT) OVER (PARTITION BY run_id ORDER BY ms) AS nth FROM levels)
+    FROM numbered
     GROUP BY run_id, nth
 )
 SELECT run_id, max(peak)::BIGINT AS peak_queue, count(paused) AS pauses,
-       coalesce(sum(paused), 0)::BIGINT AS paused_ms, coalesce(max(paused), 0)::BIGINT AS longest_ms,
-       sum(span)::BIGINT AS span_ms
+       coalesce(sum(paused), 0)::BIGINT AS paused_ms,
+       coalesce(max(paused), 0)::BIGINT AS longest_ms, sum(span)::BIGINT AS span_ms
 FROM periods
 GROUP BY run_id
 """
@@ -216,9 +220,9 @@ WITH {EVENTS}, gaps AS (
     FROM unique_events
     WHERE done_ts IS NOT NULL
 ), numbered AS (
-    SELECT *,
-           count(*) FILTER (gap > INTERVAL 2 SECOND) OVER (PARTITION BY run_id ORDER BY done_ts) AS nth
+    SELECT *, count(*) FILTER (gap > INTERVAL 2 SECOND) OVER run AS nth
     FROM gaps
+    WINDOW run AS (PARTITION BY run_id ORDER BY done_ts)
 )
 SELECT run_id, min(done_ts) AS first_ts, max(done_ts) AS last_ts, count(*) AS n_events,
        sum(n_rows)::BIGINT AS n_rows

@@ -19,7 +19,7 @@ LOGS = r"""pieces AS (
     FROM (SELECT *, strpos(line, '] ') AS cut FROM log_lines)
 ), typed AS (
     SELECT run_id, line_no, shaped, json_type(payload) = 'OBJECT' AS is_object,
-           CASE WHEN regexp_full_match(stamp, '\d{4}(-\d\d){2}T\d\d(:\d\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+           CASE WHEN stamp SIMILAR TO '\d{4}(-\d\d){2}T\d\d(:\d\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)?'
                 THEN make_timestamp(epoch_us(TRY_CAST(
                     regexp_replace(stamp, '(T[0-9:.]+)$', '\1Z') AS TIMESTAMPTZ))) END AS ts,
            TRY_CAST((payload -> 'pages_ps')::VARCHAR AS DOUBLE) AS pages_ps,

@@ -21,7 +21,8 @@ def insert_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def throughput_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished run's rate beside a held-out prediction from its setup alone."""
     lines, register, configs = read_tables(spark, data_dir, "log_lines", "load_runs", "db_configs")
-    return forecasts.fit_rate_model(rated_runs(lines, register), configs, _folder(spark)).predictions
+    fitted = forecasts.fit_rate_model(rated_runs(lines, register), configs, _folder(spark))
+    return fitted.predictions
 
 
 def scalability_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +57,5 @@ def throughput_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each run by how unusual its rate, queue and latency are for its setup."""
-    return anomalies.score_runs(*read_tables(spark, data_dir, "log_lines", "load_events", "load_runs"))
+    tables = read_tables(spark, data_dir, "log_lines", "load_events", "load_runs")
+    return anomalies.score_runs(*tables)

@@ -47,7 +47,8 @@ WINDOW history AS (PARTITION BY page_id ORDER BY ts, revision_id)
 
 def table_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each loaded page lags behind the feed."""
-    return revisions.missed_revisions(read_table(spark, data_dir, "wiki_pages"), _feed(spark, data_dir))
+    target = read_table(spark, data_dir, "wiki_pages")
+    return revisions.missed_revisions(target, _feed(spark, data_dir))
 
 
 TABLE_STALENESS_SQL = f"""

@@ -63,7 +63,7 @@ GROUP BY stage_file
 
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows with one spelling for "no parent", whole seconds and a known redirect flag."""
+    """The staged rows with one spelling for "no parent", whole seconds and no unknown flags."""
     return flat_rows.normalize_fields(_stage(spark, data_dir))
 
 
@@ -97,7 +97,8 @@ SELECT column_name, count(*) AS n_rows, count(*) - count(value) AS n_null,
 FROM (
     SELECT *,
            CASE WHEN ends_with(column_name, '_id') THEN TRY_CAST(value AS BIGINT) END AS id,
-           CASE WHEN column_name IN ('sha1', 'revision_text', 'title') THEN strlen(value) END AS size
+           CASE WHEN column_name IN ('sha1', 'revision_text', 'title')
+                THEN strlen(value) END AS size
     FROM (SELECT COLUMNS(* EXCLUDE (stage_file, row_no))::VARCHAR FROM staged_pages)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN ({FLAT}))
 )
@@ -107,7 +108,8 @@ GROUP BY column_name
 
 def kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one key and value per revision, the last write winning, and decode the export."""
-    return decode_pairs(export_pairs(_stage(spark, data_dir), storage.scratch_folder(spark, "export")))
+    folder = storage.scratch_folder(spark, "export")
+    return decode_pairs(export_pairs(_stage(spark, data_dir), folder))
 
 
 KV_EXPORT_SQL = f"""
@@ -181,7 +183,8 @@ WITH {LOADABLE}, judged AS (
 SELECT stage_file, count(*) AS n_rows, count(*) - count(loaded) AS refused,
        count(*) FILTER (loaded) AS present, count(*) FILTER (NOT loaded) AS pending,
        min(row_no) FILTER (NOT loaded) AS first_pending,
-       CASE WHEN pending = 0 THEN 'done' WHEN present = 0 THEN 'untouched' ELSE 'partial' END AS state
+       CASE WHEN pending = 0 THEN 'done'
+            WHEN present = 0 THEN 'untouched' ELSE 'partial' END AS state
 FROM staged_pages LEFT JOIN judged USING (stage_file, row_no)
 GROUP BY stage_file
 """

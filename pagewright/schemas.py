@@ -62,6 +62,11 @@ FRAME = "frame"
 SOUND_FILE = "sound_file"
 DAMAGED_FILE = "damaged_file"
 
+# The ways in which a row of a target table changes.
+INSERT = "insert"
+UPDATE = "update"
+DELETE = "delete"
+
 # The parent id that stands for "no parent".
 NO_PARENT = -1
 

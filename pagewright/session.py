@@ -41,7 +41,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need not install this package."""
+    """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 

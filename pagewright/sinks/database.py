@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +45,6 @@ _JDBC_CLASSES = {
     "jdbc:postgresql:": "org.postgresql.Driver",
 }
 
-# Derby reports a successful drop as an exception with this state.
-_DATABASE_DROPPED = "08006"
-
 
 def now_ms() -> int:
     """The wall clock in epoch milliseconds."""
@@ -144,8 +140,10 @@ class PageTable:
             return None
         return low, self.database.integer(f"SELECT MAX(page_id) FROM {self.name}")
 
-    def read(self, workers: int = DEFAULT_WORKERS, between: tuple[int, int] | None = None) -> DataFrame:
-        """All rows, or those with page ids ``between`` two, read in parallel by ranges of the key."""
+    def read(
+        self, workers: int = DEFAULT_WORKERS, between: tuple[int, int] | None = None
+    ) -> DataFrame:
+        """All rows, or those with page ids ``between`` two, read in parallel by key ranges."""
         low, high = between or self.id_range() or (0, 0)
         options = {"preferTimestampNTZ": "true", "fetchsize": str(DEFAULT_BATCH_ROWS)}
         rows = self.database.spark.read.jdbc(
@@ -164,25 +162,25 @@ class PageTable:
     def insert(
         self, rows: DataFrame, n_rows: int, workers: int, batch_rows: int = DEFAULT_BATCH_ROWS
     ) -> list[InsertedGroup]:
-        """Insert about ``n_rows`` rows with one connection and one transaction per worker.
+        """Insert up to ``n_rows`` rows with one connection and one transaction per worker.
 
-        Returns after the last commit, with the timing of the inserts. Spark's writer pulls the first
-        row of a batch only after it has sent the batch before, so reading the clock as that row
-        passes times the batches without taking any row out of the JVM.
+        Returns after the last commit, with the timing of the inserts. Spark's writer pulls the
+        first row of a batch only after it has sent the batch before, so reading the clock as that
+        row passes times the batches without taking any row out of the JVM.
         """
+        if n_rows == 0:
+            return []
         stride = batch_rows * (1 + n_rows // (batch_rows * MAX_TIMED_BATCHES))
         clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast(LONG)
         worker, taken_ms, seen = F.col("worker"), F.col("taken_ms"), Observation()
+        batch_start = F.when(taken_ms.isNotNull(), F.array(worker, taken_ms))
+        shares = [F.count_if(worker == number).alias(f"rows_{number}") for number in range(workers)]
         observed = (
             rows.select(*FLAT_COLUMNS)
             .repartition(workers, "page_id")
             .withColumn("worker", F.spark_partition_id())
             .withColumn("taken_ms", F.when(row_in_task() % stride == 0, clock))
-            .observe(
-                seen,
-                F.collect_list(F.when(taken_ms.isNotNull(), F.array(worker, taken_ms))).alias("taken"),
-                *(F.count_if(worker == number).alias(f"rows_{number}") for number in range(workers)),
-            )
+            .observe(seen, F.collect_list(batch_start).alias("taken"), *shares)
             .select(*FLAT_COLUMNS)
         )
         # The writer's own numPartitions option would end the observation before any row is written.
@@ -195,40 +193,29 @@ class PageTable:
             share = timing[f"rows_{number}"]
             taken = sorted(ms for by, ms in timing["taken"] if by == number)
             for index, (start, end) in enumerate(zip(taken, [*taken[1:], committed_ms])):
-                groups.append(InsertedGroup(number, start, end, min(stride, share - index * stride)))
+                size = min(stride, share - index * stride)
+                groups.append(InsertedGroup(number, start, end, size))
         return groups
 
 
-@contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """An empty in-memory Derby database. It opens no port, and only this process can see it."""
+def embedded_database(spark: SparkSession) -> Database:
+    """An in-memory Derby database. It opens no port, and only this process can see it."""
     if not is_single_process(spark):
         raise RuntimeError(f"Executors cannot reach an embedded database; set {DATABASE_SETTING}")
+    # Derby would otherwise leave a log file in the working directory.
     system = spark._jvm.java.lang.System.getProperties()
     system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"{_DERBY}memory:pagewright_{uuid.uuid4().hex}"
-    Database(spark, f"{url};create=true").execute(
-        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
-    )
-    try:
-        yield Database(spark, url)
-    finally:
-        try:
-            Database(spark, f"{url};drop=true").execute()
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() != _DATABASE_DROPPED:
-                raise
+    # It locks the whole table for a large transaction, and other workers must outwait that.
+    system.putIfAbsent("derby.locks.waitTimeout", "-1")
+    url = f"{_DERBY}memory:pagewright"
+    Database(spark, f"{url};create=true").execute()
+    return Database(spark, url)
 
 
-@contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
+def session_database(spark: SparkSession) -> Database:
     """The database that the session names, or an embedded one if it names none."""
     address = spark.conf.get(DATABASE_SETTING, None)
-    if address:
-        yield Database.at(spark, address)
-    else:
-        with embedded_database(spark) as database:
-            yield database
+    return Database.at(spark, address) if address else embedded_database(spark)
 
 
 @contextmanager

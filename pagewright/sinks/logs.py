@@ -30,9 +30,10 @@ def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
     """
     spark = metrics.sparkSession
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = metrics.repartitionByRange(writers, "run_id", "ts").sortWithinPartitions("run_id", "ts")
     (
-        ordered.select("run_id", log_line().alias("line"))
+        metrics.repartitionByRange(writers, "run_id", "ts")
+        .sortWithinPartitions("run_id", "ts")
+        .select("run_id", log_line().alias("line"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")

@@ -52,7 +52,8 @@ def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
     )
     ends_dump = F.rtrim(record, F.lit(WHITE_SPACE)).endswith(DUMP_END)
     pieces = F.when(ends_dump, with_trailer).otherwise(F.array(record))
-    fragments = records.select("path", "position", F.posexplode(pieces).alias("piece", "xml")).select(
+    cut = records.select("path", "position", F.posexplode(pieces).alias("piece", "xml"))
+    fragments = cut.select(
         F.col("path").alias("dump_file"), (F.col("position") + F.col("piece")).alias("seq"), "xml"
     )
     return fragments.unionByName(_placeholders(records), allowMissingColumns=True)

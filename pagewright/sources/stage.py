@@ -1,4 +1,4 @@
-"""Reading a stage back: a conversion's output folder, or any Parquet files with the flat columns."""
+"""Reading a stage back: a conversion's output, or any Parquet files with the flat columns."""
 
 from collections.abc import Callable
 

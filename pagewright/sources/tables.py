@@ -1,6 +1,7 @@
 """The Parquet tables that the named queries read, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pagewright import storage
@@ -79,7 +80,8 @@ def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
         return rows
     size = storage.size_of(spark, path)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks >= 2 * max(1, n_files, size // _ROW_GROUP_BYTES) else rows
+    row_groups = max(1, n_files, size // _ROW_GROUP_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * row_groups else rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,6 +96,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def file_follower(spark: SparkSession, max_files: int) -> DataStreamReader:
+    """A reader that takes every arriving file once, at most ``max_files`` per batch."""
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+
+
 def stream_parquet(
     spark: SparkSession,
     path: str,
@@ -101,10 +109,8 @@ def stream_parquet(
     max_files: int = FILES_PER_BATCH,
     **options: str,
 ) -> DataFrame:
-    """Follow the Parquet files that arrive at ``path``, at most ``max_files`` per batch."""
-    # By default Spark passes over files that are a week older than the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d", **options)
-    return reader.schema(schema).parquet(path)
+    """Follow the Parquet files that arrive at ``path``."""
+    return file_follower(spark, max_files).options(**options).schema(schema).parquet(path)
 
 
 def stream_table(

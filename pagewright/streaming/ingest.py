@@ -13,6 +13,8 @@ from pagewright.schemas import (
     FLAT_ROW,
     INT,
     LONG,
+    REJECTED,
+    SKIPPED,
     SOUND_FILE,
     STAGED,
     STRING,
@@ -28,7 +30,12 @@ _DUMP_STAGE = struct_of(struct_of(dump_file=STRING, seq=LONG), FLAT_ROW)
 _BLOCK_STAGE = struct_of(struct_of(folder=STRING, file_name=STRING, position=INT), FLAT_ROW)
 _IMPORTED = struct_of(folder=STRING, page_id=LONG, text_bytes=INT, outcome=STRING)
 _LEDGER = struct_of(
-    folder=STRING, imported_files=LONG, damaged_files=LONG, n_rows=LONG, n_pages=LONG, text_bytes=LONG
+    folder=STRING,
+    imported_files=LONG,
+    damaged_files=LONG,
+    n_rows=LONG,
+    n_pages=LONG,
+    text_bytes=LONG,
 )
 _CURRENT_REVISION = struct_of(page_id=LONG, revision_id=LONG, parent_id=LONG, ts=TIME, sha1=STRING)
 
@@ -46,9 +53,14 @@ class DumpConverter(StreamJob):
     def result(self) -> DataFrame:
         return read_stage(self.spark, self.folder, _DUMP_STAGE)
 
+    def set_aside(self) -> DataFrame:
+        """The skipped and the rejected pages so far, with their ``outcome`` and ``reason``."""
+        pages = self.spark.read.parquet(pages_path(self.folder))
+        return pages.where(F.col("outcome").isin(SKIPPED, REJECTED))
+
 
 class BlockImporter(StreamJob):
-    """Stages the records of arriving block files, and sets damaged files aside with their reason."""
+    """Stages the records of arriving block files, and sets damaged files aside with a reason."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         routed = route_blocks(stream).withColumn("text_bytes", F.octet_length("revision_text"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pagewright import storage
+from pagewright.operators.joins import size_measures
 from pagewright.session import default_settings, is_single_process
 from pagewright.sinks.keyed_table import KeyedTable
 
@@ -45,7 +47,8 @@ class StreamJob(ABC):
         settings = dict(_STATE_ON_DISK)
         if is_single_process(self.spark):
             # Each partition has a state store of its own, and Spark's default is 200 of them.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -58,8 +61,9 @@ class StreamJob(ABC):
         """An output table. Batches commit under their own number, so a replay changes nothing."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
-    def _hold(self, rows: DataFrame, name: str) -> DataFrame:
-        """Compute a batch's intermediate once. The next batch writes over it."""
+    def _hold(self, rows: DataFrame, name: str) -> tuple[DataFrame, dict]:
+        """Compute a batch's intermediate once and measure its size. The next batch replaces it."""
         path = f"{self.folder}/working/{name}"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        _, size = storage.write_observed(rows, path, **size_measures(rows))
+        # A batch belongs to a session without adaptive execution, so read with the job's own.
+        return self.spark.read.schema(rows.schema).parquet(path), size

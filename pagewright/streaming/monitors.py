@@ -11,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagewright.operators import throughput
 from pagewright.operators.progress import summarize_logs
 from pagewright.operators.sessions import SESSION_GAP_MS, as_pieces, merge_sessions
-from pagewright.schemas import DOUBLE, LONG, REPORT_INTERVAL_MS, TIME, struct_of
-from pagewright.sinks.keyed_table import DELETE
+from pagewright.schemas import DELETE, DOUBLE, LONG, REPORT_INTERVAL_MS, TIME, struct_of
 from pagewright.streaming.job import StreamJob
 
 ALERT_INTERVAL_MS = 10_000
@@ -52,7 +51,7 @@ class ThroughputMonitor(StreamJob):
 
 
 class StatusBoard(StreamJob):
-    """Follows growing logs and keeps each run's progress and, from the ``register``, its time left."""
+    """Follows log lines and keeps each run's progress and, by the ``register``, its time left."""
 
     def __init__(self, spark: SparkSession, folder: str, register: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -100,7 +99,7 @@ class BacklogAlerter(StreamJob):
         return throughput.queued_events(stream).writeStream.foreachBatch(self._update)
 
     def _update(self, new_events: DataFrame, batch_id: int) -> None:
-        arrived = self._hold(throughput.backlog_changes(new_events, self.interval_ms), "changes")
+        arrived, _ = self._hold(throughput.backlog_changes(new_events, self.interval_ms), "changes")
         changes = (
             self._levels.read(before=batch_id)
             .join(arrived.select("run_id").distinct(), "run_id")
@@ -138,7 +137,7 @@ class SessionTracker(StreamJob):
         return as_pieces(finished).writeStream.foreachBatch(self._update)
 
     def _update(self, new_pieces: DataFrame, batch_id: int) -> None:
-        arrived = self._hold(new_pieces, "pieces")
+        arrived, _ = self._hold(new_pieces, "pieces")
         reach = F.min("first_ts") - F.make_dt_interval(secs=F.lit(self.gap_ms / 1000))
         affected = (
             self._sessions.read(before=batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagewright import storage
 from pagewright.functions.times import epoch_micros, from_epoch_micros
-from pagewright.operators.joins import join_counted, salted_join
+from pagewright.operators.joins import join_measured, salted_join
 from pagewright.operators.sampler import MARK, as_reports, find_marks
 from pagewright.schemas import LONG, REPORT_INTERVAL_MS, TIME, struct_of
 from pagewright.streaming.job import StreamJob
@@ -44,7 +44,7 @@ class CounterSampler(StreamJob):
             self._redo_marks(batch_id)
 
     def _anchors(self, batch_id: int) -> DataFrame:
-        """For each job in a batch: its ``earliest`` new reading, and ``since`` when to walk again."""
+        """Each job's ``earliest`` reading in a batch, and ``since`` when to walk it again."""
         earliest = self._readings(batch_id).groupBy("job_id").agg(F.min("ts").alias("earliest"))
         marks = salted_join(self._marks.read(before=batch_id), earliest, "job_id", ["ts"])
         standing = (
@@ -53,19 +53,19 @@ class CounterSampler(StreamJob):
             .agg(F.max("ts").alias("since"), F.max("origin_ms").alias("known_origin_ms"))
         )
         anchors = earliest.join(standing, "job_id", "left")
-        return self._hold(anchors.withColumn("since", F.coalesce("since", "earliest")), "anchors")
+        return anchors.withColumn("since", F.coalesce("since", "earliest"))
 
     def _redo_marks(self, batch_id: int) -> None:
-        anchors, ts = self._anchors(batch_id), F.col("ts")
-        n_jobs, oldest_us = anchors.agg(F.count("*"), epoch_micros(F.min("since"))).first()
+        anchors, size = self._hold(self._anchors(batch_id), "anchors")
+        (oldest_us,), ts = anchors.agg(epoch_micros(F.min("since"))).first(), F.col("ts")
 
         def from_anchor(rows: DataFrame, start: str) -> DataFrame:
-            return join_counted(rows, anchors, n_jobs, "job_id", ["ts"]).where(ts >= F.col(start))
+            return join_measured(rows, anchors, size, "job_id", ["ts"]).where(ts >= F.col(start))
 
         # The bound over all jobs lets Parquet statistics skip the files of older batches.
         recent = self._readings().where(ts >= from_epoch_micros(F.lit(oldest_us)))
-        walked = find_marks(from_anchor(recent, "since"), self.gap_ms)
-        redone = from_anchor(self._hold(walked, "marks"), "earliest").withColumn(
+        walked, _ = self._hold(find_marks(from_anchor(recent, "since"), self.gap_ms), "marks")
+        redone = from_anchor(walked, "earliest").withColumn(
             "origin_ms", F.coalesce("known_origin_ms", "origin_ms")
         )
         outdated = from_anchor(self._marks.read(before=batch_id), "earliest")

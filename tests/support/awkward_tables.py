@@ -1,4 +1,4 @@
-"""Awkward rows to add to the given tables. All of them, corrupted or not, are made up for the tests.
+"""Awkward rows to add to the given tables. Corrupted or not, all are made up for the tests.
 
 Positions and times jump far enough to cross the segments that long groups are cut into.
 """
@@ -30,10 +30,36 @@ from tests.support.tables import Tables
 FIRST_ID = 1_000_000
 
 # Just before 1970, and just before the tests' session zone skips and repeats an hour.
-STARTS = (EPOCH - timedelta(seconds=7), datetime(2024, 3, 10, 1, 59, 50), datetime(2024, 11, 3, 1, 59, 50))
+STARTS = (
+    EPOCH - timedelta(seconds=7),
+    datetime(2024, 3, 10, 1, 59, 50),
+    datetime(2024, 11, 3, 1, 59, 50),
+)
 
-INTEGERS = (" 12\n", "+7", "-0", "010", "", "1.0", "0x1A", "1_000", "1 2", "\u0661", "\u00a05", "5L")
-WIDE_INTEGERS = (2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 2**63 - 1, 2**63, -(2**63), "0" * 30 + "9")
+INTEGERS = (
+    " 12\n",
+    "+7",
+    "-0",
+    "010",
+    "",
+    "1.0",
+    "0x1A",
+    "1_000",
+    "1 2",
+    "\u0661",
+    "\u00a05",
+    "5L",
+)
+WIDE_INTEGERS = (
+    2**31 - 1,
+    2**31,
+    -(2**31),
+    -(2**31) - 1,
+    2**63 - 1,
+    2**63,
+    -(2**63),
+    "0" * 30 + "9",
+)
 BOOLEANS = ("true", "YES", "False", "no", "1", "t", " true", "")
 TIMES = (
     "2024-03-10T02:30:00",
@@ -153,7 +179,9 @@ def awkward_pages() -> list[str]:
         *(revision_xml(timestamp=value) for value in (*TIMES, None)),
         *(revision_xml(text=value) for value in (*TEXTS, None)),
         *(one + extra for extra in PAGE_EXTRAS),
-        revision_xml(more='<parentid>-1</parentid><text bytes="0" /><sha1/><minor/><minor/><Text/>'),
+        revision_xml(
+            more='<parentid>-1</parentid><text bytes="0" /><sha1/><minor/><minor/><Text/>'
+        ),
         revision_xml(more="<contributor><id>x</id></contributor><parentid>-2</parentid>"),
         revision_xml("x", "y", "<b/>") + "<is_redirect>z</is_redirect>",
         revision_xml("x", "y") + "<is_redirect>z</is_redirect>",
@@ -169,12 +197,27 @@ def awkward_pages() -> list[str]:
     pages = [page_xml(FIRST_ID + n, f"Page {n}", body) for n, body in enumerate(bodies)]
     whole = page_xml(FIRST_ID, "Page 0", revision_xml(text="repeated"))
     pages += [whole, whole + "x", whole + "<!-- end -->", whole[:-12], whole[:40], "<page></page>"]
-    pages += [page_xml(None), page_xml(None, body=one + one), page_xml(2**31), page_xml("x", body="")]
+    pages += [
+        page_xml(None),
+        page_xml(None, body=one + one),
+        page_xml(2**31),
+        page_xml("x", body=""),
+    ]
 
     links = {f"Chain {n}": f"Chain {n + 1}" for n in range(40)} | {"Chain 40": "Page 1"}
-    links |= {"Self": "Self", "A": "B", "B": "C", "C": "A", "Tail": "A", "Lost": "page 1", "Via": "Lost"}
+    links |= {
+        "Self": "Self",
+        "A": "B",
+        "B": "C",
+        "C": "A",
+        "Tail": "A",
+        "Lost": "page 1",
+        "Via": "Lost",
+    }
     for number, (title, target) in enumerate([*links.items(), ("A", "Page 1"), ("Blank", "")]):
-        pages.append(page_xml(FIRST_ID + 1000 + number, title, f'<redirect title="{target}" />{one}'))
+        pages.append(
+            page_xml(FIRST_ID + 1000 + number, title, f'<redirect title="{target}" />{one}')
+        )
     return pages
 
 
@@ -194,13 +237,17 @@ def _dump_archives(_rng: random.Random) -> Iterator[dict]:
     def packed(document: str) -> bytes:
         return bz2.compress(document.encode())
 
-    whole = dump_xml([page_xml(FIRST_ID + 1, body=revision_xml(text="tie")), "<page/>", "<page a='1'/>"])
+    whole = dump_xml(
+        [page_xml(FIRST_ID + 1, body=revision_xml(text="tie")), "<page/>", "<page a='1'/>"]
+    )
     contents = [packed(dump_xml([page])) for page in awkward_pages()[:100]]
     contents += [
         packed(whole),
         packed(f'\ufeff<?xml version="1.0"?>\n{whole}<!-- end -->'),
         packed(whole[:90]) + packed(whole[90:]),
-        packed(dump_xml([f"<held>{page_xml()}</held>", page_xml(7).replace("<page>", '<page n="1">')])),
+        packed(
+            dump_xml([f"<held>{page_xml()}</held>", page_xml(7).replace("<page>", '<page n="1">')])
+        ),
         packed(f"<export>{whole}{page_xml()}</export>"),
         packed(whole + whole),
         packed(whole[:-5]),
@@ -243,9 +290,25 @@ def _block_files(rng: random.Random) -> Iterator[dict]:
         b"\x94",
         b"",
     ]
-    numbers = [2, 3, 3, 7, 65_535, 65_536, 65_540, 200_000, 2**40, 2**63 - 1, 2**63, 0, *range(9, 15)]
+    numbers = [
+        2,
+        3,
+        3,
+        7,
+        65_535,
+        65_536,
+        65_540,
+        200_000,
+        2**40,
+        2**63 - 1,
+        2**63,
+        0,
+        *range(9, 15),
+    ]
     for folder in ("awkward", "awkward-2"):
-        for index, (number, content) in enumerate(zip(numbers, rng.sample(contents, len(contents)))):
+        for index, (number, content) in enumerate(
+            zip(numbers, rng.sample(contents, len(contents)))
+        ):
             modified = NOON + timedelta(seconds=rng.randrange(5))
             name = f"{number:07d} copy {index}.zwi"
             yield {"folder": folder, "file_name": name, "modified_ts": modified, "content": content}
@@ -270,7 +333,8 @@ def _staged_pages(rng: random.Random) -> Iterator[dict]:
     for number in range(400):
         row = _flat_row(rng, FIRST_ID + rng.choice([0, rng.randrange(150), rng.randrange(150)]))
         if rng.random() < 0.2:
-            row[rng.choice(["page_id", "revision_id", "parent_id"])] = rng.choice([None, 2**31, -(2**63)])
+            bad_id = rng.choice([None, 2**31, -(2**63)])
+            row[rng.choice(["page_id", "revision_id", "parent_id"])] = bad_id
         row["is_redirect"] = _maybe(rng, row["is_redirect"])
         yield row | {"stage_file": rng.choice(["a", "a-1", "\uff5e", "😀"]), "row_no": number - 50}
     yield flat(None) | {"stage_file": "all refused", "row_no": 1}
@@ -284,14 +348,17 @@ def _page_revisions(rng: random.Random) -> list[dict]:
     rows = []
     for number in range(1_500):
         revision_id = FIRST_ID + number
-        elsewhere = rng.choice([None, -1, 5, revision_id, FIRST_ID, FIRST_ID + rng.randrange(1_500)])
+        elsewhere = rng.choice(
+            [None, -1, 5, revision_id, FIRST_ID, FIRST_ID + rng.randrange(1_500)]
+        )
         long_loop = FIRST_ID + 700 + (number + 1) % 300
+        parent_id = revision_id - 1 if number < 700 else long_loop if number < 1000 else elsewhere
         ts = rng.choice([*STARTS, NOON]) + timedelta(hours=rng.choice([0, 1, rng.randrange(900)]))
         rows.append(
             {
                 "revision_id": revision_id,
                 "page_id": FIRST_ID + rng.choice([0, rng.randrange(200)]),
-                "parent_id": revision_id - 1 if number < 700 else long_loop if number < 1000 else elsewhere,
+                "parent_id": parent_id,
                 "ts": _maybe(rng, ts),
                 "sha1": _maybe(rng, "h"),
             }
@@ -332,8 +399,12 @@ def _load_events(rng: random.Random) -> list[dict]:
     rows = []
     for run_id, count in _group_sizes(rng):
         for enqueued in _moments(rng, count):
-            taken = enqueued + timedelta(microseconds=rng.choice([0, 700, 1_200_000, 3_000_000, -900]))
-            done = taken + timedelta(microseconds=rng.choice([0, 500, rng.randrange(10**6), -2_500_000]))
+            taken = enqueued + timedelta(
+                microseconds=rng.choice([0, 700, 1_200_000, 3_000_000, -900])
+            )
+            done = taken + timedelta(
+                microseconds=rng.choice([0, 500, rng.randrange(10**6), -2_500_000])
+            )
             n_rows = rng.choice([0, 1, 5_000, 5_000, 10_001])
             rows.append(
                 {
@@ -355,17 +426,25 @@ def _log_lines(rng: random.Random) -> Iterator[dict]:
         line_no, total = -20, rng.choice([0, -15_000])
         for ts in _moments(rng, count):
             line_no += rng.choice([*[1] * 30, 2, 30_000, 70_000])
-            total = 0 if rng.random() < 0.02 else total + rng.choice([0, 0, 0, 700, rng.randrange(9_000)])
+            total = 0 if rng.random() < 0.02 else total + rng.choice(
+                [0, 0, 0, 700, rng.randrange(9_000)]
+            )
             usual = log_line(ts, total, rng.randrange(20_000))
             zoned = f'[{(ts + timedelta(hours=2)).isoformat()}+02:00] {{"total_pages": {total}}}'
-            bad = rng.choice(["", usual[:-9], usual[1:], usual.replace("T", " "), usual[:27] + "{}"])
+            bad = rng.choice(
+                ["", usual[:-9], usual[1:], usual.replace("T", " "), usual[:27] + "{}"]
+            )
             line = rng.choice([*[usual] * 6, zoned, zoned, zoned, bad])
             yield {"run_id": run_id, "line_no": line_no, "line": line}
 
 
 def _counter_readings(rng: random.Random) -> list[dict]:
     rows = [
-        {"job_id": job_id, "ts": _maybe(rng, ts), "total_pages": _maybe(rng, rng.randrange(-5, 10**6))}
+        {
+            "job_id": job_id,
+            "ts": _maybe(rng, ts),
+            "total_pages": _maybe(rng, rng.randrange(-5, 10**6)),
+        }
         for job_id, count in _group_sizes(rng)
         for ts in _moments(rng, 2 * count)
     ]

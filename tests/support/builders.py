@@ -15,7 +15,9 @@ TRAILER = "</mediawiki>\n"
 
 def revision_xml(revision_id=10, timestamp="2024-05-01T12:00:00Z", text="text", more="") -> str:
     values = {"id": revision_id, "timestamp": timestamp, "text": text}
-    children = "".join(f"<{tag}>{value}</{tag}>" for tag, value in values.items() if value is not None)
+    children = "".join(
+        f"<{tag}>{value}</{tag}>" for tag, value in values.items() if value is not None
+    )
     return f"<revision>{children}{more}</revision>"
 
 

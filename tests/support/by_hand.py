@@ -59,7 +59,13 @@ def xml_tree(document: str | bytes) -> Element | None:
 
 
 PAGE_VALUES = {"title": str, "id": integer, "is_redirect": boolean}
-REVISION_VALUES = {"id": integer, "parentid": integer, "timestamp": utc_time, "sha1": str, "text": str}
+REVISION_VALUES = {
+    "id": integer,
+    "parentid": integer,
+    "timestamp": utc_time,
+    "sha1": str,
+    "text": str,
+}
 _FAULTS = {integer: "bad_integer", boolean: "bad_boolean", utc_time: "bad_timestamp"}
 
 
@@ -87,7 +93,9 @@ class Page:
             return
         faults = set()
         self.values = declared_values(self.element, PAGE_VALUES, faults)
-        self.revisions = [declared_values(r, REVISION_VALUES, faults) for r in self.named("revision")]
+        self.revisions = [
+            declared_values(r, REVISION_VALUES, faults) for r in self.named("revision")
+        ]
         if len(self.revisions) == 1:
             needed = self.values["id"], self.revisions[0]["id"], self.revisions[0]["timestamp"]
             faults |= {"missing_field"} if None in needed else set()
@@ -170,7 +178,11 @@ def _block_records(block: io.BytesIO, order: str) -> Iterator[dict]:
             row = {"page_id": number(), "title": string(), "revision_id": number()}
             row["parent_id"] = None if (parent := number()) == -1 else parent
             row["ts"] = datetime(1970, 1, 1) + timedelta(seconds=number())
-            yield row | {"sha1": string(), "revision_text": string(), "is_redirect": exactly(1) == b"\1"}
+            yield row | {
+                "sha1": string(),
+                "revision_text": string(),
+                "is_redirect": exactly(1) == b"\1",
+            }
         elif marker != b"\xd0":
             raise ValueError("wrong marker")
 
@@ -205,7 +217,8 @@ def opened_blocks(files: Iterable[dict]) -> list[tuple[dict, str, list[dict]]]:
 
 def is_loadable(row: dict) -> bool:
     ids = (row[name] or 0 for name in ("page_id", "revision_id", "parent_id"))
-    return None not in (row["page_id"], row["is_redirect"]) and all(-(2**31) <= n < 2**31 for n in ids)
+    is_filled = None not in (row["page_id"], row["is_redirect"])
+    return is_filled and all(-(2**31) <= n < 2**31 for n in ids)
 
 
 def first_loadable(rows_in_order: Iterable[dict]) -> list[dict]:

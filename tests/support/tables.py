@@ -60,7 +60,9 @@ def _equal(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]
+) -> None:
     """The same rows in any order, with floats equal up to rounding."""
     actual, expected = rows_of(actual), rows_of(expected)
     inexact = {name for row in actual for name, value in row.items() if isinstance(value, float)}

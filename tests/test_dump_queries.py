@@ -58,8 +58,12 @@ def test_convert_latest_revision(spark, tables, pages):
     for page in pages:
         complete = [r for r in page.revisions if None not in (r["id"], r["timestamp"])]
         if complete and not page.fault and page.values["id"] is not None:
-            latest = sorted(complete, key=lambda revision: (revision["timestamp"], revision["id"]))[-1]
-            expected.append(page.place | page.flat_row(latest) | {"revision_count": len(page.revisions)})
+            latest = sorted(
+                complete, key=lambda revision: (revision["timestamp"], revision["id"])
+            )[-1]
+            expected.append(
+                page.place | page.flat_row(latest) | {"revision_count": len(page.revisions)}
+            )
     assert_same_rows(dumps.convert_latest_revision(spark, tables.path), expected)
 
 
@@ -85,7 +89,9 @@ def test_project_declared(spark, tables, pages):
     expected = []
     for page in filter(lambda page: page.fault != "malformed", pages):
         faults = set()
-        values = by_hand.declared_values(page.element, {"id": by_hand.integer, "title": str}, faults)
+        values = by_hand.declared_values(
+            page.element, {"id": by_hand.integer, "title": str}, faults
+        )
         if not faults:
             expected.append(page.place | {"page_id": values["id"], "title": values["title"]})
     assert_same_rows(dumps.project_declared(spark, tables.path), expected)
@@ -136,7 +142,9 @@ def test_conversion_summary(spark, tables, pages):
 def test_ignored_elements(spark, tables, pages):
     occurrences, holders = Counter(), Counter()
     for page in filter(lambda page: page.fault != "malformed", pages):
-        found = [("page", e.tag) for e in page.element if e.tag not in (*by_hand.PAGE_VALUES, "revision")]
+        found = [
+            ("page", e.tag) for e in page.element if e.tag not in (*by_hand.PAGE_VALUES, "revision")
+        ]
         for revision in page.named("revision"):
             found += [("revision", e.tag) for e in revision if e.tag not in by_hand.REVISION_VALUES]
         occurrences.update(found)
@@ -153,7 +161,9 @@ def test_redirect_resolution(spark, tables, pages):
     for page in pages:
         if not page.fault and None not in (page.values["id"], page.values["title"]):
             kept.setdefault(page.values["title"], page)
-    targets = {t: page.redirect_title for t, page in kept.items() if page.redirect_title is not None}
+    targets = {
+        t: page.redirect_title for t, page in kept.items() if page.redirect_title is not None
+    }
 
     expected = []
     for title in targets:
@@ -161,7 +171,12 @@ def test_redirect_resolution(spark, tables, pages):
         while reached in targets and reached not in visited:
             visited.add(reached)
             reached = targets[reached]
-        end = {"status": "dangling", "final_title": reached, "final_page_id": None, "hops": len(visited)}
+        end = {
+            "status": "dangling",
+            "final_title": reached,
+            "final_page_id": None,
+            "hops": len(visited),
+        }
         if reached in targets:
             end |= {"status": "loop", "final_title": None, "hops": None}
         elif reached in kept:
@@ -171,7 +186,9 @@ def test_redirect_resolution(spark, tables, pages):
 
 
 def test_compressed_dump_audit(spark, tables, archives):
-    assert_same_rows(dumps.compressed_dump_audit(spark, tables.path), (audit for audit, _ in archives))
+    assert_same_rows(
+        dumps.compressed_dump_audit(spark, tables.path), (audit for audit, _ in archives)
+    )
 
 
 def test_convert_compressed_dumps(spark, tables, archives):

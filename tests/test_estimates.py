@@ -18,15 +18,25 @@ def large(tables, tmp_path_factory):
     more, rng = Tables(tmp_path_factory.mktemp("large")), random.Random(5)
 
     def page_id():
-        return rng.choice([7, int(rng.paretovariate(0.5)), rng.randrange(10**6), rng.randrange(10**6)])
+        return rng.choice(
+            [7, int(rng.paretovariate(0.5)), rng.randrange(10**6), rng.randrange(10**6)]
+        )
 
     def moment():
         return NOON + timedelta(seconds=rng.randrange(4 * 10**7))
 
     added = {
         "page_revisions": lambda n: {"revision_id": n, "page_id": page_id(), "ts": moment()},
-        "staged_pages": lambda n: {"page_id": n * n, "revision_text": "é" * int(rng.expovariate(0.02))},
-        "load_events": lambda n: {"event_id": n, "run_id": 1, "enqueued_ts": NOON, "done_ts": moment()},
+        "staged_pages": lambda n: {
+            "page_id": n * n,
+            "revision_text": "é" * int(rng.expovariate(0.02)),
+        },
+        "load_events": lambda n: {
+            "event_id": n,
+            "run_id": 1,
+            "enqueued_ts": NOON,
+            "done_ts": moment(),
+        },
     }
     for name, make in added.items():
         more.write(name, [*tables.rows(name), *map(make, range(-60_000, 0))])
@@ -57,14 +67,18 @@ def test_latency_quantiles(spark, large):
     for event in {event["event_id"]: event for event in large.rows("load_events")}.values():
         queued, done = event["enqueued_ts"], event["done_ts"]
         if queued and done and done >= queued:
-            waits[event["run_id"]].append((done - EPOCH) // millisecond - (queued - EPOCH) // millisecond)
+            waits[event["run_id"]].append(
+                (done - EPOCH) // millisecond - (queued - EPOCH) // millisecond
+            )
     found = rows_of(events.approx_latency_quantiles(spark, large.path))
     assert sorted(row["run_id"] for row in found) == sorted(waits)
     for row in found:
         ordered = sorted(waits[row["run_id"]])
         assert (row["n_events"], row["max_ms"]) == (len(ordered), ordered[-1])
         for p in (50, 95, 99):
-            assert holds_rank(ordered, row[f"p{p}_ms"], p * len(ordered) / 100, 0.005 * len(ordered) + 1)
+            assert holds_rank(
+                ordered, row[f"p{p}_ms"], p * len(ordered) / 100, 0.005 * len(ordered) + 1
+            )
 
 
 def test_changed_pages(spark, large):
@@ -73,9 +87,12 @@ def test_changed_pages(spark, large):
         for period in (f"{row['ts']:%Y-%m}", f"{row['ts']:%Y}", "all") if row["ts"] else ():
             pages[period].append(row["page_id"])
     found = rows_of(revisions.approx_changed_pages(spark, large.path))
-    assert {row["period"]: row["n_rows"] for row in found} == {p: len(ids) for p, ids in pages.items()}
+    n_rows = {period: len(ids) for period, ids in pages.items()}
+    assert {row["period"]: row["n_rows"] for row in found} == n_rows
     for row in found:
-        assert row["changed_pages"] == pytest.approx(len(set(pages[row["period"]])), rel=0.05, abs=2)
+        assert row["changed_pages"] == pytest.approx(
+            len(set(pages[row["period"]])), rel=0.05, abs=2
+        )
 
 
 def test_most_revised_pages(spark, large):

@@ -36,7 +36,10 @@ from tests.support.builders import (
 )
 from tests.support.tables import arrow_table, assert_same_rows, frame, rows_of
 
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "60000", "spark.sql.files.openCostInBytes": "1"}
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "60000",
+    "spark.sql.files.openCostInBytes": "1",
+}
 
 XML_TEXT = st.text(
     st.characters(codec="utf-8", min_codepoint=32, exclude_characters="\ufffe\uffff")
@@ -165,7 +168,11 @@ def test_an_archive_too_large_to_hold_is_read_twice(spark, monkeypatch):
 def test_block_folders(spark, tmp_path):
     (source := tmp_path / "in").mkdir()
     sound = block_of([flat(1), flat(2)])
-    for name, content in {"0000001.zwi": sound, "0000003.zwi": sound[:-2], "notes.txt": b"x"}.items():
+    for name, content in {
+        "0000001.zwi": sound,
+        "0000003.zwi": sound[:-2],
+        "notes.txt": b"x",
+    }.items():
         (source / name).write_bytes(content)
 
     manifest = folder_manifest(read_block_files(spark, str(source))).first()

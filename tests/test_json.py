@@ -21,7 +21,9 @@ def conformed(doc):
         return nothing | {"error": "malformed"}
     for key, kind in {"title": str, "id": int, "is_redirect": bool, "revisions": list}.items():
         value = record.get(key)
-        if value is not None and not (by_hand.is_int64(value) if kind is int else type(value) is kind):
+        if value is not None and not (
+            by_hand.is_int64(value) if kind is int else type(value) is kind
+        ):
             return nothing | {"error": key}
     revisions = record.get("revisions", [])
     return {
@@ -74,7 +76,9 @@ def scanned(line):
 
 
 def test_conform_schema(spark, tables):
-    expected = ({"record_id": r["record_id"]} | conformed(r["doc"]) for r in tables.rows("page_records"))
+    expected = (
+        {"record_id": r["record_id"]} | conformed(r["doc"]) for r in tables.rows("page_records")
+    )
     assert_same_rows(dumps.conform_schema(spark, tables.path), expected)
 
 
@@ -85,7 +89,9 @@ def test_lax_cast(spark, tables):
 
 
 def test_records_follow_the_schema_they_are_given(spark):
-    records = frame(spark, "page_records", [{"record_id": 1, "doc": '{"at":"2024-05-01T12:00:00","on":1}'}])
+    records = frame(
+        spark, "page_records", [{"record_id": 1, "doc": '{"at":"2024-05-01T12:00:00","on":1}'}]
+    )
     declared = struct_of(at=TIME, on=BOOLEAN)
     assert conform_records(records, declared).first()["error"] == "on"
     assert tuple(cast_records(records, declared, strict=True).first()) == (1, NOON, True, 0)
@@ -101,7 +107,21 @@ def test_strict_mode_names_the_record(spark, operator):
 def test_log_lines_of_every_kind(spark):
     # Lines made up for the test, most of them corrupted on purpose.
     usual = log_line(NOON, 5)
-    values = ["1", "-1", "007", "1.0", "1e3", "1E-2", '"1"', "true", "null", "[1]", "NaN", "1.", "+1"]
+    values = [
+        "1",
+        "-1",
+        "007",
+        "1.0",
+        "1e3",
+        "1E-2",
+        '"1"',
+        "true",
+        "null",
+        "[1]",
+        "NaN",
+        "1.",
+        "+1",
+    ]
     values += [str(2**63 - 1), str(2**63), "0.1234567890123456789012345"]
     lines = [
         *(f'[{stamp}] {{"total_pages":1}}' for stamp in TIMES),

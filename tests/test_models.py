@@ -19,13 +19,18 @@ from pagewright.sources.tables import read_tables
 from tests.support.builders import NOON, log_of
 from tests.support.tables import Tables, assert_same_rows, frame, rows_of
 
-SETUPS = "workers INT, planned_pages LONG, buffers_mb INT, max_wal_mb INT, sync_commit BOOLEAN, disk STRING"
+SETUPS = (
+    "workers INT, planned_pages LONG,"
+    " buffers_mb INT, max_wal_mb INT, sync_commit BOOLEAN, disk STRING"
+)
 
 
 @pytest.fixture(scope="module")
 def history(spark, data_root):
     """Logs, register and configurations of several hundred runs."""
-    return read_tables(spark, Tables(data_root / "sf0.1").path, "log_lines", "load_runs", "db_configs")
+    return read_tables(
+        spark, Tables(data_root / "sf0.1").path, "log_lines", "load_runs", "db_configs"
+    )
 
 
 def error_against_median(rows, actual, predicted):
@@ -53,7 +58,9 @@ def test_duration_model_beats_the_median_and_sees_only_the_first_points(history,
     assert error_against_median(rows_of(fitted.predictions), "actual_ms", "predicted_ms")[1] <= 0.5
 
     whole = forecasts.predict_durations(points, register, configs, str(tmp_path))
-    begun = forecasts.predict_durations(points.where("line_no < 20"), register, configs, str(tmp_path))
+    begun = forecasts.predict_durations(
+        points.where("line_no < 20"), register, configs, str(tmp_path)
+    )
     assert_same_rows(begun, whole)
 
 
@@ -67,13 +74,17 @@ def test_risk_model_separates_failures_and_is_calibrated(spark, history, tmp_pat
     assert mean(failed + finished) == pytest.approx(len(failed) / len(failed + finished), abs=0.05)
 
     plans = [(8, 90_000, 128, wal, True, "ssd") for wal in (256, 16_384)]
-    cramped, roomy = forecasts.predict_risks(spark.createDataFrame(plans, SETUPS), str(tmp_path)).collect()
+    cramped, roomy = forecasts.predict_risks(
+        spark.createDataFrame(plans, SETUPS), str(tmp_path)
+    ).collect()
     assert 0 < roomy["risk"] < cramped["risk"] < 1
 
 
 def test_a_run_is_never_scored_by_its_own_fold(spark, tmp_path):
     def risks(outcomes):
-        register = frame(spark, "load_runs", ({"run_id": n, "outcome": o} for n, o in outcomes.items()))
+        register = frame(
+            spark, "load_runs", ({"run_id": n, "outcome": o} for n, o in outcomes.items())
+        )
         fitted = forecasts.fit_risk_model(register, frame(spark, "db_configs", []), str(tmp_path))
         return dict(fitted.predictions.select("run_id", "risk").collect())
 
@@ -104,7 +115,9 @@ def test_every_eligible_run_gets_a_finite_prediction(spark, tables, query, condi
         FROM register LEFT JOIN logs USING (run_id) LEFT JOIN db_configs USING (config_id)
         WHERE {condition}
     """
-    assert_same_rows(result.select(*known), tables.sql(f"SELECT {', '.join(known)} FROM ({eligible})"))
+    assert_same_rows(
+        result.select(*known), tables.sql(f"SELECT {', '.join(known)} FROM ({eligible})")
+    )
     assert all(0 < row[prediction] < math.inf for row in rows_of(result))
 
 
@@ -120,13 +133,24 @@ def test_insert_costs_equal_a_direct_least_squares_fit(spark, tables):
     for group in groups:
         observed = np.array(group.pop("observed"))
         costs, (squares,), *_ = np.linalg.lstsq(observed[:, :2], observed[:, 2])
-        group |= {"ms_per_row": costs[0], "ms_per_kb": costs[1], "rmse_ms": (squares / len(observed)) ** 0.5}
+        group |= {
+            "ms_per_row": costs[0],
+            "ms_per_kb": costs[1],
+            "rmse_ms": (squares / len(observed)) ** 0.5,
+        }
     assert_same_rows(models.insert_cost_model(spark, tables.path), groups)
 
 
 def test_insert_costs_are_null_when_all_rows_have_one_size(spark):
     events = [
-        {"event_id": n, "run_id": 1, "taken_ts": NOON, "done_ts": NOON, "n_rows": 3 * n, "n_bytes": 10 * n}
+        {
+            "event_id": n,
+            "run_id": 1,
+            "taken_ts": NOON,
+            "done_ts": NOON,
+            "n_rows": 3 * n,
+            "n_bytes": 10 * n,
+        }
         for n in range(1, 13)
     ]
     register = frame(spark, "load_runs", [{"run_id": 1, "config_id": 4}])
@@ -135,7 +159,9 @@ def test_insert_costs_are_null_when_all_rows_have_one_size(spark):
 
 
 def law(workers, unit_ps, contention, crosstalk):
-    return unit_ps * workers / (1 + contention * (workers - 1) + crosstalk * workers * (workers - 1))
+    return unit_ps * workers / (
+        1 + contention * (workers - 1) + crosstalk * workers * (workers - 1)
+    )
 
 
 def test_scalability_fit_recovers_a_curve_and_beats_a_random_search(spark):
@@ -149,7 +175,9 @@ def test_scalability_fit_recovers_a_curve_and_beats_a_random_search(spark):
     for config_id in range(5, 15):
         runs[config_id] = [(w, float(rng.lognormal(7, 1))) for w in (2, 2, 3, 8, 8, 8, 64)]
     rows = [(config_id, *run) for config_id, own in runs.items() for run in own]
-    fits = scalability.fit_scalability(spark.createDataFrame(rows, "config_id LONG, workers INT, pages_ps DOUBLE"))
+    fits = scalability.fit_scalability(
+        spark.createDataFrame(rows, "config_id LONG, workers INT, pages_ps DOUBLE")
+    )
     fits = {fit["config_id"]: fit for fit in fits.collect()}
 
     assert fits.keys() == runs.keys() - {4}
@@ -161,7 +189,8 @@ def test_scalability_fit_recovers_a_curve_and_beats_a_random_search(spark):
         assert fit["rmse_ps"] == pytest.approx(np.sqrt(np.mean(residuals**2)), abs=1e-6)
         curves = law(workers, 1, *10 ** rng.uniform(-7, 5, (2, 100_000, 1)))
         best = curves * (curves @ rates / (curves**2).sum(axis=1))[:, None]
-        assert fit["rmse_ps"] <= np.sqrt(((best - rates) ** 2).mean(axis=1)).min() + 0.001 * rates.mean()
+        least_found = np.sqrt(((best - rates) ** 2).mean(axis=1)).min()
+        assert fit["rmse_ps"] <= least_found + 0.001 * rates.mean()
 
 
 def test_shape_clusters_are_numbered_compact_and_built_on_exact_shares(spark, tables):
@@ -192,7 +221,9 @@ def test_shape_clusters_are_numbered_compact_and_built_on_exact_shares(spark, ta
 @pytest.mark.parametrize("distinct", [0, 2, 5])
 def test_few_distinct_shapes_fill_as_many_clusters_as_they_can(spark, distinct):
     rows = [(n, 0.1, 0.5, 0.7 + min(n, distinct - 1) / 100) for n in range(40 if distinct else 0)]
-    shares = spark.createDataFrame(rows, "run_id LONG, share_25 DOUBLE, share_50 DOUBLE, share_75 DOUBLE")
+    shares = spark.createDataFrame(
+        rows, "run_id LONG, share_25 DOUBLE, share_50 DOUBLE, share_75 DOUBLE"
+    )
     clusters = {row["cluster"] for row in shapes.cluster_shapes(shares).collect()}
     assert clusters == set(range(1, min(distinct, 4) + 1))
 
@@ -213,7 +244,8 @@ def test_phases_are_found_where_they_were_planted(spark):
     }
     lines = [line for run_id, own in planted.items() for line in log_of(run_id, own)]
     found = defaultdict(list)
-    for row in phases.find_phases(log_points(frame(spark, "log_lines", lines))).orderBy("phase").collect():
+    points = log_points(frame(spark, "log_lines", lines))
+    for row in phases.find_phases(points).orderBy("phase").collect():
         found[row["run_id"]].append(row)
 
     assert {run_id: [row["kind"] for row in rows] for run_id, rows in found.items()} == {
@@ -231,13 +263,13 @@ def test_phases_are_found_where_they_were_planted(spark):
 
 def test_phases_cover_every_usable_step(spark, tables):
     found = models.throughput_phases(spark, tables.path)
-    totals = found.groupBy("run_id").sum("duration_ms", "pages_gained").toDF("run_id", "ms", "pages")
+    totals = found.groupBy("run_id").sum("duration_ms", "pages_gained")
     expected = tables.sql(f"""
         WITH {LOGS}
         SELECT run_id, sum(elapsed_ms)::BIGINT AS ms, sum(gain)::BIGINT AS pages
         FROM steps WHERE elapsed_ms > 0 AND gain >= 0 GROUP BY run_id
     """)
-    assert_same_rows(totals, expected)
+    assert_same_rows(totals.toDF("run_id", "ms", "pages"), expected)
 
 
 def test_a_run_is_anomalous_only_against_its_own_setup(spark):
@@ -247,15 +279,20 @@ def test_a_run_is_anomalous_only_against_its_own_setup(spark):
     lines = [line for n in gain for line in log_of(n, [gain[n]] * 4, 9_000 if n == 9 else 40)]
     register = [{"run_id": n, "config_id": n // 10} for n in range(20)]
     scored = anomalies.score_runs(
-        frame(spark, "log_lines", lines), frame(spark, "load_events", []), frame(spark, "load_runs", register)
+        frame(spark, "log_lines", lines), frame(spark, "load_events", []), frame(
+            spark, "load_runs", register
+        )
     )
     rows = {row["run_id"]: row for row in scored.collect()}
-    assert {n: row["signal"] for n, row in rows.items() if row["anomalous"]} == {9: "queue", 19: "rate"}
+    flagged = {n: row["signal"] for n, row in rows.items() if row["anomalous"]}
+    assert flagged == {9: "queue", 19: "rate"}
     assert rows[19]["rate_z"] < 0 and (rows[19]["peers"], rows[20]["peers"]) == ("setup", "all")
 
 
 def test_every_measured_run_is_scored_once(spark, tables):
     scored = models.anomalous_runs(spark, tables.path)
-    measured = "SELECT run_id FROM log_lines UNION SELECT run_id FROM load_events WHERE done_ts >= taken_ts"
+    measured = """
+        SELECT run_id FROM log_lines UNION SELECT run_id FROM load_events WHERE done_ts >= taken_ts
+    """
     assert_same_rows(scored.select("run_id"), tables.sql(measured))
     assert all(row["score"] is None or 0 <= row["score"] < math.inf for row in rows_of(scored))

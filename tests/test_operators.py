@@ -23,7 +23,9 @@ from tests.support.tables import assert_same_rows, frame, rows_of
 
 def test_segmented_windows_equal_plain_windows(spark):
     rng = random.Random(2)
-    rows = [(rng.choice("aaaabc"), n, rng.randrange(-9, 9)) for n in rng.sample(range(-300, 300), 250)]
+    rows = [
+        (rng.choice("aaaabc"), n, rng.randrange(-9, 9)) for n in rng.sample(range(-300, 300), 250)
+    ]
     table = spark.createDataFrame(rows, "key STRING, position LONG, value LONG")
     ordering = ordered.Ordering(["key"], ["position"], F.shiftright("position", 5))
     plain = Window.partitionBy("key").orderBy("position")
@@ -54,15 +56,17 @@ def test_segmented_windows_equal_plain_windows(spark):
 def test_salted_join_equals_a_plain_join(spark):
     key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 3 == 1, F.col("id"))
     facts = spark.range(3_000).withColumn("key", key)
-    lookup = spark.range(0, 3_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    lookup = spark.range(0, 3_000, 2).select(
+        F.col("id").alias("key"), (-F.col("id")).alias("found")
+    )
     salted = joins.salted_join(facts, lookup, "key", ["id"], "left")
     assert_same_rows(salted, facts.join(lookup, "key", "left"))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
-def test_chains_that_no_single_task_can_follow(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_chains_that_no_single_task_can_follow(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(chains, "_NODES_IN_MEMORY", 10)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     names = random.Random(4).sample(range(1_000), 120)
     links = dict(zip(names, names[1:] + [None]))
     links |= {names[20]: names[3], names[50]: -7, names[60]: names[60]}
@@ -92,7 +96,9 @@ def test_marks_across_many_segments_equal_one_walk(spark, gap_ms):
     for job_id, times in jobs.items():
         mark = None
         for ms in times:
-            readings.append({"job_id": job_id, "ts": EPOCH + timedelta(milliseconds=ms), "total_pages": ms})
+            readings.append(
+                {"job_id": job_id, "ts": EPOCH + timedelta(milliseconds=ms), "total_pages": ms}
+            )
             if mark is None or ms - mark >= gap_ms:
                 before = {"origin_ms": times[0], "previous_ms": mark, "previous_pages": mark}
                 expected.append(readings[-1] | before)
@@ -108,7 +114,9 @@ def test_checksum_audit(spark, tables):
         computed = None if text is None else np.base_repr(number, 36).lower().zfill(31)
         if computed is None or computed != stored:
             status = "no_text" if text is None else "mismatch" if stored else "no_checksum"
-            expected.append({"page_id": row["page_id"], "status": status, "sha1": stored, "computed": computed})
+            expected.append(
+                {"page_id": row["page_id"], "status": status, "sha1": stored, "computed": computed}
+            )
     assert_same_rows(stage.checksum_audit(spark, tables.path), expected)
 
 
@@ -117,7 +125,9 @@ def test_written_log_lines_hold_the_metrics_of_the_events(spark, tables):
     for row in rows:
         stamp, _, payload = row.pop("line").partition("] ")
         assert stamp == f"[{row['ts'].isoformat(timespec='milliseconds')}Z"
-        assert list(by_hand.json_object(payload).items()) == [(name, row[name]) for name in METRICS.names]
+        assert list(by_hand.json_object(payload).items()) == [
+            (name, row[name]) for name in METRICS.names
+        ]
     expected = tables.sql(f"""
         WITH {events.EVENTS}, ends AS (
             SELECT DISTINCT run_id, 500 * (floor(done_ms / 500)::BIGINT + 1) AS ms
@@ -129,7 +139,7 @@ def test_written_log_lines_hold_the_metrics_of_the_events(spark, tables):
                2 * cycle_pages AS pages_ps,
                CASE WHEN ms > min(enqueued_ms)
                     THEN 1000 * total_pages / (ms - min(enqueued_ms)) END AS tot_ps,
-               coalesce(sum(n_rows) FILTER (enqueued_ms < ms AND coalesce(done_ms, ms) >= ms), 0)::BIGINT
+               sum(if(enqueued_ms < ms AND coalesce(done_ms, ms) >= ms, n_rows, 0))::BIGINT
                    AS queue_length
         FROM ends JOIN unique_events USING (run_id)
         GROUP BY run_id, ms
@@ -140,11 +150,17 @@ def test_written_log_lines_hold_the_metrics_of_the_events(spark, tables):
 def test_a_rewritten_log_replaces_only_its_own_run_and_reads_back_in_order(spark, tmp_path):
     def write(seconds_by_run):
         finished = [
-            {"event_id": 1_000 * run_id + n, "run_id": run_id, "done_ts": NOON + timedelta(seconds=n)}
+            {
+                "event_id": 1_000 * run_id + n,
+                "run_id": run_id,
+                "done_ts": NOON + timedelta(seconds=n),
+            }
             for run_id, seconds in seconds_by_run.items()
             for n in range(seconds)
         ]
-        write_run_logs(throughput.sample_metrics(frame(spark, "load_events", finished)), str(tmp_path))
+        write_run_logs(
+            throughput.sample_metrics(frame(spark, "load_events", finished)), str(tmp_path)
+        )
 
     write({1: 300, 2: 9})
     write({2: 4})

@@ -8,9 +8,8 @@ from pagewright.operators.admission import admit_first
 from pagewright.operators.dump_reports import DUMP_PLACE
 from pagewright.operators.pages import route_pages
 from pagewright.queries import benchmarks, dumps, events, logs, models, revisions, stage
-from pagewright.schemas import STAGED
+from pagewright.schemas import INSERT, STAGED
 from pagewright.session import default_settings
-from pagewright.sinks.keyed_table import INSERT
 from pagewright.sources.dumps import read_dump_fragments
 from pagewright.sources.tables import read_table
 from tests.support.builders import dump_xml, page_xml
@@ -19,7 +18,10 @@ from tests.support.builders import dump_xml, page_xml
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
     """Plan as if no table were small enough to be broadcast unasked."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with default_settings(spark, settings):
         yield
 
@@ -58,7 +60,9 @@ def test_a_conversion_parses_each_page_once_in_the_jvm_without_a_shuffle(spark,
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
-def test_branching_plans_read_their_table_once_and_pair_no_rows_blindly(spark, tables, query, table):
+def test_branching_plans_read_their_table_once_and_pair_no_rows_blindly(
+    spark, tables, query, table
+):
     plan = executed_plan(query(spark, tables.path))
     assert len(scans(plan, table)) == 1
     assert not re.search("CartesianProduct|NestedLoop|BroadcastExchange", plan)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pagewright.operators.sampler import thin_readings
 from pagewright.queries import blocks, events, loads, logs, revisions
 from pagewright.sinks.database import embedded_database, temporary_table
+from pagewright.sources.blocks import stream_block_files
 from pagewright.sources.stage import read_stage, stream_stage
 from pagewright.sources.tables import read_table, stream_table
 from pagewright.streaming.ingest import BlockImporter, DumpConverter, ImportLedger, RevisionUpserter
@@ -24,7 +25,7 @@ from pagewright.streaming.monitors import (
 )
 from pagewright.streaming.sampler import CounterSampler
 from tests.support import by_hand
-from tests.support.builders import NOON, flat
+from tests.support.builders import NOON, block_of, flat
 from tests.support.tables import arrow_table, assert_same_rows, frame, rows_of
 
 
@@ -64,7 +65,7 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def table(spark):
-    with embedded_database(spark) as database, temporary_table(database) as empty:
+    with temporary_table(embedded_database(spark)) as empty:
         yield empty
 
 
@@ -80,7 +81,9 @@ def table(spark):
     ids=["rates", "alerts", "sessions", "sampler", "revisions"],
 )
 def test_batches_and_restarts_do_not_change_the_result(feed, tables, job_class, name, sql):
-    assert_same_rows(feed.in_three_parts(name, tables.rows(name), job_class).result(), tables.sql(sql))
+    assert_same_rows(
+        feed.in_three_parts(name, tables.rows(name), job_class).result(), tables.sql(sql)
+    )
 
 
 def test_status_board(spark, feed, tables):
@@ -91,8 +94,20 @@ def test_status_board(spark, feed, tables):
 
 def test_conversion_writes_no_fragment_twice(feed, tables):
     fragments = tables.rows("dump_fragments")
-    expected = (p.place | p.flat_row() for p in by_hand.dump_pages(fragments) if p.is_staged)
-    assert_same_rows(feed.in_three_parts("dump_fragments", fragments, DumpConverter).result(), expected)
+    pages = by_hand.dump_pages(fragments)
+    job = feed.in_three_parts("dump_fragments", fragments, DumpConverter)
+    assert_same_rows(job.result(), (p.place | p.flat_row() for p in pages if p.is_staged))
+    assert job.set_aside().count() == sum(not page.is_staged for page in pages)
+
+
+def test_blocks_dropped_into_a_folder_are_imported_once_however_old(spark, tmp_path):
+    (source := tmp_path / "in").mkdir()
+    job = BlockImporter(spark, str(tmp_path / "job"))
+    for number, modified in ((1, 1_700_000_000), (2, 1_000)):
+        (source / f"{number}.zwi").write_bytes(block_of([flat(number)]))
+        os.utime(source / f"{number}.zwi", (modified, modified))
+        job.catch_up(stream_block_files(spark, str(source)))
+    assert sorted(row["page_id"] for row in job.result().collect()) == [1, 2]
 
 
 def test_the_ledger_follows_the_import(spark, feed, tables):
@@ -127,10 +142,18 @@ def test_a_backlog_is_judged_in_stage_order_whatever_the_age_of_its_files(spark,
 
 def test_a_late_event_joins_two_sessions(feed):
     def finished(second):
-        return {"event_id": second, "run_id": 1, "done_ts": NOON + timedelta(seconds=second), "n_rows": 5}
-
-    assert feed.deliver("load_events", [finished(0), finished(4)], SessionTracker).result().count() == 2
-    (session,) = rows_of(feed.deliver("load_events", [finished(2), finished(4)], SessionTracker).result())
+        return {
+            "event_id": second,
+            "run_id": 1,
+            "done_ts": NOON + timedelta(seconds=second),
+            "n_rows": 5,
+        }
+
+    apart = feed.deliver("load_events", [finished(0), finished(4)], SessionTracker)
+    assert apart.result().count() == 2
+    (session,) = rows_of(
+        feed.deliver("load_events", [finished(2), finished(4)], SessionTracker).result()
+    )
     assert (session["first_ts"], session["n_events"], session["n_rows"]) == (NOON, 3, 15)
 
 
@@ -148,5 +171,6 @@ def test_readings_in_order_continue_from_the_last_mark(spark, feed):
     ]
     assert feed.deliver("counter_readings", readings[:4], CounterSampler).result().count() == 1
     reports = feed.deliver("counter_readings", readings[4:], CounterSampler).result()
-    assert [row[2:] for row in reports.orderBy("ts").collect()] == [(9, 9, 15, 15), (22, 13, 26, 20)]
+    totals_and_rates = [row[2:] for row in reports.orderBy("ts").collect()]
+    assert totals_and_rates == [(9, 9, 15, 15), (22, 13, 26, 20)]
     assert_same_rows(reports, thin_readings(frame(spark, "counter_readings", readings), 500))
