@@ -29,12 +29,18 @@ def _members(keys: Iterable[str]) -> StructType:
 def parse_object(document: Column, keys: Iterable[str]) -> Column:
     """The tokens under ``keys``, or null unless ``document`` is exactly one JSON object."""
     marked = F.regexp_replace(document, _STRING_LITERAL, f'"{_MARK}$1')
-    pair = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
-    parsed = F.from_json(pair, ArrayType(struct_of(_members(keys), end=STRING)), _STRICT)
-    checked = F.transform(
-        F.array(parsed), lambda both: F.when(F.get(both, 1)["end"].isNotNull(), F.get(both, 0))
-    )
-    return checked[0]
+    wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":0}]}'))
+    pair = ArrayType(struct_of(_members(keys), end=STRING))
+    # The parser reads on after some syntax errors, and only admits to them in this column.
+    options = _STRICT | {"columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(wrapped, struct_of(pair=pair, broken=STRING), options)
+
+    def unwrap(wrapper: Column) -> Column:
+        is_whole = wrapper["broken"].isNull() & F.get(wrapper["pair"], 1)["end"].isNotNull()
+        return F.when(is_whole, F.get(wrapper["pair"], 0))
+
+    # Passing the result through a function of one element parses the document only once.
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 def member(parsed_object: Column, key: str) -> Column:

@@ -5,7 +5,8 @@ Positions and times jump far enough to cross the segments that long groups are c
 
 import bz2
 import random
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -139,6 +140,8 @@ DOCUMENTS = (
     '{"x":"a\tb"}',
     '{"x":"\\q"}',
     '{"title":"cut',
+    '{"title":["a"}],"id":1}',
+    '{"title":"\\u00e","id":1}',
     '{"title":"\'a\\"b\\\\ \\u00e9 😀","Title":5,"end":1}',
     '{"\\u0069d":3,"title":""}',
     '{"id":"x","id":4,"title":"a","title":null}',
@@ -170,6 +173,19 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
     return rows + rng.choices(rows, k=len(rows) // 5)
 
 
+def mutations(texts: Sequence[str], pieces: Sequence[str], count: int) -> Iterator[str]:
+    """Texts with a few pieces put in, cut out or capitalized, mostly next to punctuation."""
+    rng = random.Random(count)
+    for text in rng.choices(texts, k=count):
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            edges = [match.start() + rng.randrange(2) for match in re.finditer(r"\W", text)]
+            at = rng.choice([*edges, *rng.choices(range(len(text) + 1), k=5)])
+            head, tail = text[:at], text[at:]
+            longer = rng.choice(pieces) + tail
+            text = head + rng.choice([*[longer] * 6, tail[2:], tail[:1].upper() + tail[1:]])
+        yield text
+
+
 def awkward_pages() -> list[str]:
     """Pages that try each rule of parsing, and redirects that chain, dangle and loop."""
     one = revision_xml()

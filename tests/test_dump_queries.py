@@ -6,7 +6,8 @@ import pytest
 
 from pagewright.queries import dumps, loads
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows
+from tests.support.awkward_tables import awkward_pages, mutations
+from tests.support.tables import Tables, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +157,19 @@ def test_ignored_elements(spark, tables, pages):
     assert_same_rows(dumps.ignored_elements(spark, tables.path), expected)
 
 
+def test_randomly_corrupted_pages(spark, tmp_path):
+    pieces = [*"<>/&;\"' \n=:-é", "<text>", "</text>", "<text/>", "<B/>", "<Id>2</Id>"]
+    pieces += ["<id>1</id>", "&#32;", "<?xml ?>", "<!-- a -- b -->"]
+    pieces += ["<!--", "-->", "<![CDATA[<text>]]>", "<?x?>", "</page>", "<revision/>", " a='>'"]
+    documents = mutations([xml for xml in awkward_pages() if len(xml) < 1_000], pieces, 10_000)
+    fragments = [{"dump_file": "a", "seq": seq, "xml": xml} for seq, xml in enumerate(documents)]
+    corrupted, expected = Tables(tmp_path), by_hand.dump_pages(fragments)
+    corrupted.write("dump_fragments", fragments)
+    test_reject_rows(spark, corrupted, expected)
+    test_convert_with_redirect_tags(spark, corrupted, expected)
+    test_ignored_elements(spark, corrupted, expected)
+
+
 def test_redirect_resolution(spark, tables, pages):
     kept = {}
     for page in pages:

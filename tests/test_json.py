@@ -10,9 +10,9 @@ from pagewright.queries import dumps
 from pagewright.schemas import BOOLEAN, METRICS, PAGE_RECORD, TIME, struct_of
 from pagewright.sources.logs import parse_log_lines
 from tests.support import by_hand
-from tests.support.awkward_tables import DOCUMENTS, TIMES
+from tests.support.awkward_tables import DOCUMENTS, TIMES, mutations
 from tests.support.builders import NOON, log_line
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import Tables, assert_same_rows, frame
 
 
 def conformed(doc):
@@ -88,6 +88,15 @@ def test_lax_cast(spark, tables):
     assert_same_rows(dumps.lax_cast(spark, tables.path), expected)
 
 
+def test_randomly_corrupted_records(spark, tmp_path):
+    pieces = [*'"\\,:{}[] 1-\n\0', "null", ".5", "e1", '"id":2,', '"revisions":[],', '"end":0']
+    documents = mutations(DOCUMENTS[1:], pieces, 10_000)
+    corrupted = Tables(tmp_path)
+    corrupted.write("page_records", ({"record_id": n, "doc": d} for n, d in enumerate(documents)))
+    test_conform_schema(spark, corrupted)
+    test_lax_cast(spark, corrupted)
+
+
 def test_records_follow_the_schema_they_are_given(spark):
     records = frame(
         spark, "page_records", [{"record_id": 1, "doc": '{"at":"2024-05-01T12:00:00","on":1}'}]
