@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagewright import storage
 from pagewright.operators.pages import Rules
-from pagewright.plans import convert, export, load, logs, sync
+from pagewright.plans import convert, database_sync, export, load, logs, sync
 from pagewright.queries.catalog import named_queries
 from pagewright.schemas import DEFAULT_WORKERS
 from pagewright.session import build_session
-from pagewright.sinks.database import DEFAULT_BATCH_ROWS, DEFAULT_TABLE, Database, PageTable
+from pagewright.sinks.database import (
+    DEFAULT_BATCH_ROWS,
+    DEFAULT_TABLE,
+    Database,
+    LoadSettings,
+    PageTable,
+)
 from pagewright.sources.archives import read_archives
 from pagewright.sources.blocks import read_block_files
 from pagewright.sources.dumps import read_dump_fragments
@@ -56,8 +62,8 @@ def _table(spark: SparkSession, args: Arguments) -> PageTable:
     return PageTable(Database.at(spark, args.db_url), args.table)
 
 
-def _settings(args: Arguments) -> load.LoadSettings:
-    return load.LoadSettings(args.workers, args.batch_rows)
+def _settings(args: Arguments) -> LoadSettings:
+    return LoadSettings(args.workers, args.batch_rows)
 
 
 def _save(rows: DataFrame, args: Arguments, name: str) -> None:
@@ -116,6 +122,18 @@ def _sweep(spark: SparkSession, args: Arguments) -> None:
     _save(rates, args, "rates")
 
 
+def _upsert_db(spark: SparkSession, args: Arguments) -> None:
+    """Merge a stage into a database table, newer revisions replacing older ones."""
+    stage = read_stage(spark, args.stage)
+    database_sync.upsert(stage, _table(spark, args), args.out_dir, _settings(args))
+
+
+def _repair_db(spark: SparkSession, args: Arguments) -> None:
+    """Make a database table equal to a stage, deleting the pages that the stage lacks."""
+    stage = read_stage(spark, args.stage)
+    database_sync.repair(stage, _table(spark, args), args.out_dir, _settings(args))
+
+
 def _resume(spark: SparkSession, args: Arguments) -> None:
     """Add to a written table the staged pages that it lacks."""
     sync.resume(read_stage(spark, args.stage), sync.page_table(spark, args.target), args.out_dir)
@@ -163,6 +181,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "load-dumps": (_load_dumps, [*_CONVERSION, *_CONNECTION, "--log"]),
     "load-stream": (_load_stream, ["--stage", "--out-dir", *_CONNECTION, "--max-files", "--every"]),
     "sweep": (_sweep, ["--stage", "--out-dir", "--db-url", "--worker-counts", "--batch-rows"]),
+    "upsert-db": (_upsert_db, ["--stage", "--out-dir", *_CONNECTION]),
+    "repair-db": (_repair_db, ["--stage", "--out-dir", *_CONNECTION]),
     "resume": (_resume, ["--stage", "--target", "--out-dir"]),
     "upsert": (_upsert, ["--stage", "--target", "--out-dir"]),
     "apply-changes": (_apply_changes, ["--input", "--target", "--out-dir"]),

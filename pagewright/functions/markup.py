@@ -122,7 +122,7 @@ def outline(xml: Column, depth: int) -> Column:
     Every tag is renamed to ``e`` and keeps its name in an attribute, so one fixed schema reads any
     document. The result is a node above the top-level elements.
     """
-    # What only looks like a tag must go first. CDATA and references leave text, remarks a space.
+    # What only looks like a tag must go first. CDATA and escapes leave text, remarks a space.
     tags_only = F.regexp_replace(xml, rf"(?s)(?=<!\[(C)){_CDATA}|&(#)|{_REMARK}", "$1$2 ")
     opened = F.regexp_replace(tags_only, r"<([^\s<>/!?]++)", f'<e {_OUTLINE_NAME}="$1"')
     closed = F.regexp_replace(opened, r"</[^\s<>]*+", "</e")

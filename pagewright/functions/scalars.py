@@ -18,7 +18,7 @@ FALSE_WORDS = ("false", "no")
 
 DATE_AND_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _TIME = rf"\A({DATE_AND_CLOCK}(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
-_INTEGER = rf"\A[{WHITE_SPACE}]*+([+-]?\d++)[{WHITE_SPACE}]*+\z"
+_INTEGER = r"\A[ \t\r\n]*+([+-]?\d++)[ \t\r\n]*+\z"
 
 
 def parse_integer(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewright.operators.benchmarks import SETUP, run_setups, timed_inserts
+from pagewright.operators.flat_rows import is_loadable, place_columns
 from pagewright.schemas import DOUBLE
 
 MIN_EVENTS = 10
@@ -55,3 +56,25 @@ def fit_insert_costs(events: DataFrame, register: DataFrame) -> DataFrame:
         (1000 * per_byte).alias("ms_per_kb"),
         F.sqrt(squared_error / F.col("n_events")).alias("rmse_ms"),
     )
+
+
+def estimate_load_times(stage: DataFrame, costs: DataFrame) -> DataFrame:
+    """How long each setup with known costs would take for a stage, if its workers never waited.
+
+    A load inserts each page's first loadable row, whose size is taken to be that of its text.
+    """
+    size = F.coalesce(F.octet_length("revision_text"), F.lit(0))
+    first = F.min_by(size, F.struct(*place_columns(stage)))
+    sizes = stage.where(is_loadable()).groupBy("page_id").agg(first.alias("size"))
+    n_bytes = F.coalesce(F.sum("size"), F.lit(0))
+    totals = sizes.agg(F.struct(F.count("*").alias("n_rows"), n_bytes.alias("text_bytes")))
+
+    row_ms = F.col("ms_per_row") * F.col("n_rows")
+    text_ms = F.col("ms_per_kb") * F.col("text_bytes") / 1000
+    return (
+        costs.where(F.col("ms_per_row").isNotNull() & (F.col("workers") >= 1))
+        .withColumn("totals", totals.scalar())
+        .select("*", "totals.*")
+        .withColumn("estimated_ms", (row_ms + text_ms) / F.col("workers"))
+        .select(*SETUP, "n_rows", "text_bytes", "estimated_ms")
+    )

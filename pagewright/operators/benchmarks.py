@@ -27,7 +27,7 @@ SETUP = ("config_id", "workers")
 FINISHED = "finished"
 FAILED = "failed"
 
-# A silent stretch is filled with ticks in blocks of this many, so that no array grows with it.
+# A long silence is filled with ticks in blocks of this many, which different tasks expand.
 _TICKS_PER_BLOCK = 4_096
 
 # Active periods are matched on grids whose cells last 2**bits ms: from 16 ms to 70 minutes.
@@ -149,8 +149,8 @@ def find_regressions(
     )
 
 
-def _values_at_ticks(points: DataFrame, tick_s: int) -> DataFrame:
-    """Each run's latest ``total_pages`` at every ``tick`` from its earliest point to its latest."""
+def _held_values(points: DataFrame, tick_s: int) -> DataFrame:
+    """The totals that each run shows at its ticks, each with the range of ticks that it holds."""
     tick_us = tick_s * 1_000_000
     timed = points.select("run_id", "line_no", epoch_micros("ts").alias("us"), "total_pages")
     spanned = in_line_order().scan(timed, start=of_group(F.min, "us"), end=of_group(F.max, "us"))
@@ -164,19 +164,20 @@ def _values_at_ticks(points: DataFrame, tick_s: int) -> DataFrame:
     )
 
     held = Ordering.by_position("run_id", "first_tick").scan(changes, next=next_value("first_tick"))
-    last_tick, block = F.coalesce(F.col("next") - 1, "final_tick"), F.col("block")
-    blocks = F.sequence("first_tick", last_tick, F.lit(_TICKS_PER_BLOCK))
-    ticks = F.sequence(block, F.least(block + _TICKS_PER_BLOCK - 1, last_tick))
-    return held.withColumn("block", F.explode(blocks)).select(
-        "run_id", F.explode(ticks).alias("tick"), "total_pages"
-    )
+    last_tick = F.coalesce(F.col("next") - 1, "final_tick")
+    return held.select("run_id", "first_tick", last_tick.alias("last_tick"), "total_pages")
 
 
 def align_curves(points: DataFrame, register: DataFrame, tick_s: int = 10) -> DataFrame:
     """Lay the progress curves of each setup's runs over one another, every ``tick_s`` seconds."""
+    blocks = F.sequence("first_tick", "last_tick", F.lit(_TICKS_PER_BLOCK))
+    ticks = F.sequence("block", F.least(F.col("block") + _TICKS_PER_BLOCK - 1, "last_tick"))
     return (
-        _values_at_ticks(points, tick_s)
+        _held_values(points, tick_s)
         .join(run_setups(register), "run_id")
+        .withColumn("block", F.explode(blocks))
+        .repartition("run_id", "block")
+        .withColumn("tick", F.explode(ticks))
         .groupBy(*SETUP, (F.col("tick") * tick_s).alias("elapsed_s"))
         .agg(
             F.count("*").alias("n_runs"),

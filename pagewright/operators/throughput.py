@@ -15,13 +15,31 @@ from pagewright.schemas import LONG, METRICS, REPORT_INTERVAL_MS
 # Above this many queued rows a loader stops reading until its writers catch up.
 QUEUE_LIMIT = 10_000
 
+_WATERMARKED = "_watermarked"
+
+
+def limit_lateness(
+    events: DataFrame, ts: str, lateness: str | None, interval_ms: int = 1
+) -> DataFrame:
+    """Let a stream forget, and ignore, intervals of ``ts`` that are more than ``lateness`` old."""
+    if lateness is None:
+        return events
+    start = F.timestamp_millis(interval_number(ts, interval_ms) * interval_ms)
+    return events.withColumn(_WATERMARKED, start).withWatermark(_WATERMARKED, lateness)
+
+
+def _expiry_key(events: DataFrame) -> list[str]:
+    """The column that state must be keyed by to expire, if lateness is limited."""
+    return [name for name in events.columns if name == _WATERMARKED]
+
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """Each event once, with only ``run_id`` and ``columns``. An unknown row count is 0."""
-    needed = events.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
-    needed = needed.select("event_id", "run_id", *columns)
-    # A stream remembers what it is deduplicated by, so there the id alone is cheaper.
-    unique = needed.dropDuplicates(["event_id"]) if events.isStreaming else needed.distinct()
+    key = ["event_id", *_expiry_key(events)]
+    counted = events.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
+    needed = counted.select(*key, "run_id", *columns)
+    # A stream remembers what it is deduplicated by, so there the key alone is cheaper.
+    unique = needed.dropDuplicates(key) if events.isStreaming else needed.distinct()
     return unique.drop("event_id")
 
 
@@ -61,12 +79,13 @@ def count_rows(events: DataFrame) -> DataFrame:
 
 def interval_rates(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) -> DataFrame:
     """The rows finished in each interval that has any event, and their rate. Works on streams."""
-    start = from_epoch_millis(interval_number("done_ts", interval_ms) * interval_ms)
+    start = F.window("done_ts", f"{interval_ms} milliseconds")["start"]
     return (
         distinct_events(events.dropna(subset="done_ts"), "done_ts", "n_rows")
-        .groupBy("run_id", start.alias("interval_start"))
+        .groupBy("run_id", start.alias("interval_start"), *_expiry_key(events))
         .agg(F.sum("n_rows").alias("cycle_pages"))
         .withColumn("pages_ps", per_second("cycle_pages", F.lit(interval_ms)))
+        .drop(_WATERMARKED)
     )
 
 

@@ -1,4 +1,4 @@
-"""Jobs that bring a filled target table up to date without reloading it.
+"""Jobs that bring a written Parquet table up to date without reloading it.
 
 Each ends in one commit that holds only the changed rows. A stopped job leaves the table as it was,
 and a repeated one finds nothing left to change.
@@ -11,14 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright import storage
 from pagewright.operators.admission import OUTRANKED, UNFIT, Verdicts, admit_first, admit_newest
-from pagewright.operators.dump_reports import DUMP_PLACE
 from pagewright.operators.files import route_archive_revisions
 from pagewright.operators.flat_rows import as_stage
-from pagewright.operators.pages import Rules, route_pages
+from pagewright.operators.pages import Rules
 from pagewright.operators.stage_reports import change_set
-from pagewright.plans.convert import write_routed
+from pagewright.plans.convert import convert_fragments, write_routed
 from pagewright.schemas import (
     FLAT_COLUMNS,
     FLAT_ROW,
@@ -67,11 +65,9 @@ class Merge:
         return rows.select(*FLAT_COLUMNS, action.otherwise("kept").alias("action"))
 
 
-def _commit(verdicts: Verdicts, refused: DataFrame, target: KeyedTable, folder: str) -> Merge:
-    quarantine = storage.write_table(refused, f"{folder}/refused")
-    changes = verdicts.rows(INSERT, UPDATE).select(*FLAT_COLUMNS, F.col("verdict").alias("change"))
+def _commit(verdicts: Verdicts, target: KeyedTable, quarantine: DataFrame) -> Merge:
     version = target.next_version()
-    target.apply(changes, version)
+    target.apply(verdicts.changes(), version)
     log.info("Committed version %d of %s: %s", version, target.path, verdicts.counts)
     return Merge(target, version, verdicts.counts, quarantine)
 
@@ -79,13 +75,13 @@ def _commit(verdicts: Verdicts, refused: DataFrame, target: KeyedTable, folder:
 def resume(stage: DataFrame, target: KeyedTable, folder: str) -> Merge:
     """Add the first loadable row of each page that the target lacks. Other rows are not touched."""
     verdicts = admit_first(stage, target.read())
-    return _commit(verdicts, verdicts.refused(OUTRANKED, UNFIT), target, folder)
+    return _commit(verdicts, target, verdicts.quarantine(folder, OUTRANKED, UNFIT))
 
 
 def upsert(stage: DataFrame, target: KeyedTable, folder: str) -> Merge:
     """Insert new pages and replace rows by strictly newer revisions. Nothing is deleted."""
     verdicts = admit_newest(stage, target.read())
-    return _commit(verdicts, verdicts.refused(UNFIT), target, folder)
+    return _commit(verdicts, target, verdicts.quarantine(folder, UNFIT))
 
 
 def apply_archives(archives: DataFrame, target: KeyedTable, folder: str) -> Merge:
@@ -112,7 +108,6 @@ def refresh(
 
     The change set is itself the commit, so what is published and what is applied cannot differ.
     """
-    pages = write_routed(route_pages(fragments, DUMP_PLACE, rules), folder)
-    verdicts = admit_first(as_stage(pages.rows(STAGED)))
-    storage.write_table(verdicts.refused(OUTRANKED, UNFIT), f"{folder}/refused")
+    verdicts = admit_first(convert_fragments(fragments, folder, rules).stage)
+    verdicts.quarantine(folder, OUTRANKED, UNFIT)
     return target.apply(change_set(verdicts.rows(INSERT), target.read()))

@@ -18,6 +18,12 @@ def insert_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_cost.fit_insert_costs(*read_tables(spark, data_dir, "load_events", "load_runs"))
 
 
+def load_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each benchmarked setup would take to load the current stage."""
+    stage = read_table(spark, data_dir, "staged_pages")
+    return insert_cost.estimate_load_times(stage, insert_cost_model(spark, data_dir))
+
+
 def throughput_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished run's rate beside a held-out prediction from its setup alone."""
     lines, register, configs = read_tables(spark, data_dir, "log_lines", "load_runs", "db_configs")

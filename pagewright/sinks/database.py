@@ -5,7 +5,7 @@ import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -18,8 +18,6 @@ from pagewright.session import is_single_process
 
 DATABASE_SETTING = "spark.pagewright.database.url"
 DEFAULT_TABLE = "wiki_pages"
-
-# Rows that one connection has in flight.
 DEFAULT_BATCH_ROWS = 500
 
 # However large a load is, at most this many of its batches are timed.
@@ -51,6 +49,25 @@ def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
 
+@dataclass(frozen=True)
+class LoadSettings:
+    """How rows are sent to a database.
+
+    Each of the ``workers`` has one connection with ``batch_rows`` in flight. Its share of a load is
+    one transaction, unless that exceeds ``transaction_rows``: then every batch is committed, so a
+    failure loses little. A load gives up after so many ``attempts`` in a row that add nothing.
+    """
+
+    workers: int = DEFAULT_WORKERS
+    batch_rows: int = DEFAULT_BATCH_ROWS
+    transaction_rows: int = 1_000_000
+    attempts: int = 3
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 1:
+            raise ValueError(f"Load settings must be positive: {self}")
+
+
 class InsertedGroup(NamedTuple):
     """Consecutive rows of one connection: when it took them and when it had sent them."""
 
@@ -85,32 +102,35 @@ class Database:
         )
 
     @contextmanager
-    def _statement(self) -> Iterator:
+    def _transaction(self) -> Iterator:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        # DriverManager does not see jars added with --jars or --packages, but the gateway does.
+        # DriverManager does not see jars added with --jars or --packages; this loader does.
         known = [name for prefix, name in _JDBC_CLASSES.items() if self.url.startswith(prefix)]
         if known:
             loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
             connection = loader.loadClass(known[0]).newInstance().connect(self.url, properties)
         else:
             connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
         try:
             yield connection.createStatement()
+            connection.commit()
         finally:
+            connection.rollback()
             connection.close()
 
     def execute(self, *statements: str) -> None:
-        """Run statements that return no rows."""
-        with self._statement() as statement:
+        """Run statements that return no rows, all in one transaction."""
+        with self._transaction() as statement:
             for sql in statements:
                 statement.execute(sql)
 
     def integer(self, query: str) -> int | None:
         """The single, possibly null, integer that a query returns."""
-        with self._statement() as statement:
+        with self._transaction() as statement:
             result = statement.executeQuery(query)
             result.next()
             return result.getObject(1)
@@ -160,9 +180,9 @@ class PageTable:
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in FLAT_ROW))
 
     def insert(
-        self, rows: DataFrame, n_rows: int, workers: int, batch_rows: int = DEFAULT_BATCH_ROWS
+        self, rows: DataFrame, n_rows: int, settings: LoadSettings = LoadSettings()
     ) -> list[InsertedGroup]:
-        """Insert up to ``n_rows`` rows with one connection and one transaction per worker.
+        """Insert up to ``n_rows`` rows over one connection per worker.
 
         Returns after the last commit, with the timing of the inserts. Spark's writer pulls the
         first row of a batch only after it has sent the batch before, so reading the clock as that
@@ -170,6 +190,7 @@ class PageTable:
         """
         if n_rows == 0:
             return []
+        workers, batch_rows = settings.workers, settings.batch_rows
         stride = batch_rows * (1 + n_rows // (batch_rows * MAX_TIMED_BATCHES))
         clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast(LONG)
         worker, taken_ms, seen = F.col("worker"), F.col("taken_ms"), Observation()
@@ -185,6 +206,8 @@ class PageTable:
         )
         # The writer's own numPartitions option would end the observation before any row is written.
         properties = {"batchsize": str(batch_rows), **self.database.properties}
+        if n_rows > workers * settings.transaction_rows:
+            properties["isolationLevel"] = "NONE"
         observed.write.jdbc(self.database.url, self.name, "append", properties)
         committed_ms = now_ms()
 

@@ -1,5 +1,6 @@
 """Paths on the cluster's shared file system, and the intermediate tables kept there."""
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -29,6 +30,16 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest that changes when any of the files is added, dropped or replaced."""
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        file_system, located = _locate(spark, path)
+        status = file_system.getFileStatus(located)
+        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> Iterable[str]:
     """The paths that match a glob pattern."""
     file_system, located = _locate(spark, pattern)

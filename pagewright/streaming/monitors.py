@@ -2,6 +2,9 @@
 
 A repeated event counts once and a late one counts in full, so every view ends up equal to its batch
 operator, whatever the arrival order. Each batch commits only the rows that it changed.
+
+That takes state for every event ever seen. A monitor that is to run for ever can be given a
+``lateness``, such as ``"1 day"``. It then forgets older events and ignores any that still arrive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +39,20 @@ class ThroughputMonitor(StreamJob):
     """Publishes each run's rate per interval. A late event corrects its own interval."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, interval_ms: int = REPORT_INTERVAL_MS
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval_ms: int = REPORT_INTERVAL_MS,
+        lateness: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.interval_ms = interval_ms
+        self.lateness = lateness
         self._rates = self._table("rates", _RATE, ["run_id", "interval_start"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = throughput.interval_rates(stream, self.interval_ms).writeStream
+        events = throughput.limit_lateness(stream, "done_ts", self.lateness, self.interval_ms)
+        writer = throughput.interval_rates(events, self.interval_ms).writeStream
         return writer.outputMode("update").foreachBatch(self._rates.apply)
 
     def result(self) -> DataFrame:
@@ -88,15 +97,18 @@ class BacklogAlerter(StreamJob):
         folder: str,
         limit: int = throughput.QUEUE_LIMIT,
         interval_ms: int = ALERT_INTERVAL_MS,
+        lateness: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.limit = limit
         self.interval_ms = interval_ms
+        self.lateness = lateness
         self._levels = self._table("levels", _LEVEL, ["run_id", "interval"])
         self._alerts = self._table("alerts", _ALERT, ["run_id", "interval_end"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return throughput.queued_events(stream).writeStream.foreachBatch(self._update)
+        events = throughput.limit_lateness(stream, "enqueued_ts", self.lateness)
+        return throughput.queued_events(events).writeStream.foreachBatch(self._update)
 
     def _update(self, new_events: DataFrame, batch_id: int) -> None:
         arrived, _ = self._hold(throughput.backlog_changes(new_events, self.interval_ms), "changes")
@@ -127,13 +139,21 @@ class BacklogAlerter(StreamJob):
 class SessionTracker(StreamJob):
     """Keeps each run's bursts of inserts. A late event may extend a session or join two."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap_ms: int = SESSION_GAP_MS,
+        lateness: str | None = None,
+    ) -> None:
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
+        self.lateness = lateness
         self._sessions = self._table("sessions", _SESSION, ["run_id", "first_ts"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        finished = throughput.distinct_events(stream.dropna(subset="done_ts"), "done_ts", "n_rows")
+        events = throughput.limit_lateness(stream, "done_ts", self.lateness)
+        finished = throughput.distinct_events(events.dropna(subset="done_ts"), "done_ts", "n_rows")
         return as_pieces(finished).writeStream.foreachBatch(self._update)
 
     def _update(self, new_pieces: DataFrame, batch_id: int) -> None:

@@ -14,6 +14,7 @@ from pagewright.operators.progress import log_points
 from pagewright.queries import models
 from pagewright.queries.benchmarks import REGISTER
 from pagewright.queries.events import EVENTS
+from pagewright.queries.loads import LOAD_STAGE_SQL
 from pagewright.queries.logs import LOGS
 from pagewright.sources.tables import read_tables
 from tests.support.builders import NOON, log_of
@@ -141,6 +142,18 @@ def test_insert_costs_equal_a_direct_least_squares_fit(spark, tables):
     assert_same_rows(models.insert_cost_model(spark, tables.path), groups)
 
 
+def test_load_time_estimate_applies_the_costs_to_the_rows_that_would_be_loaded(spark, tables):
+    loaded = tables.sql(LOAD_STAGE_SQL)
+    text_bytes = sum(len((row["revision_text"] or "").encode()) for row in loaded)
+    expected = []
+    for cost in rows_of(models.insert_cost_model(spark, tables.path).where("workers >= 1")):
+        busy_ms = cost["ms_per_row"] * len(loaded) + cost["ms_per_kb"] * text_bytes / 1000
+        setup = {"config_id": cost["config_id"], "workers": cost["workers"]}
+        totals = {"n_rows": len(loaded), "text_bytes": text_bytes}
+        expected.append(setup | totals | {"estimated_ms": busy_ms / cost["workers"]})
+    assert_same_rows(models.load_time_estimate(spark, tables.path), expected)
+
+
 def test_insert_costs_are_null_when_all_rows_have_one_size(spark):
     events = [
         {

@@ -3,6 +3,7 @@
 import os
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -157,6 +158,20 @@ def test_a_late_event_joins_two_sessions(feed):
     assert (session["first_ts"], session["n_events"], session["n_rows"]) == (NOON, 3, 15)
 
 
+@pytest.mark.parametrize("job_class", [ThroughputMonitor, BacklogAlerter, SessionTracker])
+def test_limited_lateness_frees_state_and_ignores_only_older_events(spark, feed, job_class):
+    def event(minute):
+        ts = NOON + timedelta(minutes=minute)
+        times = {"enqueued_ts": ts, "done_ts": ts + timedelta(seconds=10)}
+        return {"event_id": minute, "run_id": 1, "n_rows": 20_000} | times
+
+    limited, untimed = partial(job_class, lateness="10 minutes"), {"event_id": -1, "run_id": 1}
+    feed.deliver("load_events", [event(0), event(60), untimed], limited)
+    job = feed.deliver("load_events", [event(0), event(1), event(55), event(60)], limited)
+    assert job.result().count() == 3
+    assert spark.read.format("statestore").load(f"{job.folder}/checkpoint").count() == 2
+
+
 def test_a_late_correction_withdraws_an_alert(feed):
     stuck = {"event_id": 1, "run_id": 1, "enqueued_ts": NOON, "n_rows": 10_001}
     correction = stuck | {"event_id": 2, "enqueued_ts": NOON - timedelta(hours=1), "n_rows": -1}
