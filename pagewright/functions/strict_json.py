@@ -17,9 +17,12 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pagewright.schemas import DOUBLE, LONG, STRING, struct_of
 
+# By default the parser gives up on a string of more than 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _MARK = "'"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 
 def _members(keys: Iterable[str]) -> StructType:

@@ -21,6 +21,7 @@ from pagewright.operators.ordered import Ordering, next_value, of_group
 from pagewright.operators.progress import in_line_order, log_steps, summarize_logs
 from pagewright.operators.throughput import distinct_events
 from pagewright.schemas import DEFAULT_WORKERS
+from pagewright.session import shuffle_partitions
 
 SETUP = ("config_id", "workers")
 
@@ -176,7 +177,8 @@ def align_curves(points: DataFrame, register: DataFrame, tick_s: int = 10) -> Da
         _held_values(points, tick_s)
         .join(run_setups(register), "run_id")
         .withColumn("block", F.explode(blocks))
-        .repartition("run_id", "block")
+        # Blocks are small until they are expanded, so Spark must not merge these partitions.
+        .repartition(shuffle_partitions(points.sparkSession), "run_id", "block")
         .withColumn("tick", F.explode(ticks))
         .groupBy(*SETUP, (F.col("tick") * tick_s).alias("elapsed_s"))
         .agg(

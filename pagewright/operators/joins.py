@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewright.schemas import STRING
+from pagewright.session import shuffle_partitions
 
 # The most that is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
@@ -48,7 +49,7 @@ def salted_join(
     ``spread_by``, and only their lookup rows are repeated. ``how`` must not keep unmatched lookup
     rows. Pass ``hot`` if there is a cheaper place to look for hot keys than ``facts``.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts.sparkSession)
     is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys(facts, key) if hot is None else hot)
     dealt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pagewright import storage
-from pagewright.functions.times import epoch_micros, epoch_millis, per_second, span_ms
+from pagewright.functions.times import epoch_millis, interval_number, per_second, span_ms
 from pagewright.operators.ordered import Ordering, running_sum, segment_of
-from pagewright.operators.throughput import distinct_events
+from pagewright.operators.throughput import finished_events
 from pagewright.sources.logs import POINT, parse_log_lines
 
 # A blocked loader logs nothing, so this much silence counts as standing still.
@@ -19,6 +19,7 @@ STALL_MS = 2_000
 # How many points a smoothed rate looks back: about ten seconds of log.
 SMOOTHING_POINTS = 20
 
+_TIMELINE_SEGMENT_MS = 15_000
 _POINT = ("line_no", "ts", "total_pages")
 
 
@@ -151,15 +152,15 @@ def compare_with_events(points: DataFrame, events: DataFrame) -> DataFrame:
     """
     asking = storage.materialize(points).withColumn("stretch", segment_of("line_no"))
     instants = asking.select("run_id", "ts", "stretch", F.lit(0).alias("n_rows"))
-    finished = distinct_events(events.dropna(subset="done_ts"), "done_ts", "n_rows")
     timeline = (
-        finished.withColumnRenamed("done_ts", "ts")
+        finished_events(events)
+        .withColumnRenamed("done_ts", "ts")
         .unionByName(instants, allowMissingColumns=True)
         .groupBy("run_id", "ts", "stretch")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
     # Events have no stretch, and null sorts first: they count for points of the same instant.
-    by_time = Ordering(["run_id"], ["ts", "stretch"], F.shiftright(epoch_micros("ts"), 27))
+    by_time = Ordering(["run_id"], ["ts", "stretch"], interval_number("ts", _TIMELINE_SEGMENT_MS))
     answers = by_time.scan(timeline, event_rows=running_sum("n_rows"))
     return asking.join(answers, ["run_id", "ts", "stretch"]).select(
         *points.columns,

@@ -5,6 +5,8 @@ be missing. Events are summed per run and interval before any window sees them,
 segmented, so one very long run spreads over the cluster like many short ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,32 +17,21 @@ from pagewright.schemas import LONG, METRICS, REPORT_INTERVAL_MS
 # Above this many queued rows a loader stops reading until its writers catch up.
 QUEUE_LIMIT = 10_000
 
-_WATERMARKED = "_watermarked"
-
 
-def limit_lateness(
-    events: DataFrame, ts: str, lateness: str | None, interval_ms: int = 1
-) -> DataFrame:
-    """Let a stream forget, and ignore, intervals of ``ts`` that are more than ``lateness`` old."""
-    if lateness is None:
-        return events
-    start = F.timestamp_millis(interval_number(ts, interval_ms) * interval_ms)
-    return events.withColumn(_WATERMARKED, start).withWatermark(_WATERMARKED, lateness)
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Each event once, with only ``run_id`` and ``columns``. An unknown row count is 0."""
+    needed = events.fillna(0, ["n_rows"]).select("event_id", "run_id", *columns)
+    return needed.distinct().drop("event_id")
 
 
-def _expiry_key(events: DataFrame) -> list[str]:
-    """The column that state must be keyed by to expire, if lateness is limited."""
-    return [name for name in events.columns if name == _WATERMARKED]
+def finished_events(events: DataFrame) -> DataFrame:
+    """``run_id``, ``done_ts`` and ``n_rows`` of the distinct events that were inserted."""
+    return distinct_events(events.dropna(subset="done_ts"), "done_ts", "n_rows")
 
 
-def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
-    """Each event once, with only ``run_id`` and ``columns``. An unknown row count is 0."""
-    key = ["event_id", *_expiry_key(events)]
-    counted = events.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
-    needed = counted.select(*key, "run_id", *columns)
-    # A stream remembers what it is deduplicated by, so there the key alone is cheaper.
-    unique = needed.dropDuplicates(key) if events.isStreaming else needed.distinct()
-    return unique.drop("event_id")
+def _queued_events(events: DataFrame, *columns: str) -> DataFrame:
+    queued = events.dropna(subset="enqueued_ts")
+    return distinct_events(queued, "enqueued_ts", "done_ts", "n_rows", *columns)
 
 
 def interval_end(interval_ms: int) -> Column:
@@ -77,15 +68,15 @@ def count_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def interval_rates(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) -> DataFrame:
-    """The rows finished in each interval that has any event, and their rate. Works on streams."""
+def interval_rates(
+    finished: DataFrame, interval_ms: int = REPORT_INTERVAL_MS, by: Sequence[str] = ("run_id",)
+) -> DataFrame:
+    """The rows of :func:`finished_events` in each interval that has any, and their rate."""
     start = F.window("done_ts", f"{interval_ms} milliseconds")["start"]
     return (
-        distinct_events(events.dropna(subset="done_ts"), "done_ts", "n_rows")
-        .groupBy("run_id", start.alias("interval_start"), *_expiry_key(events))
+        finished.groupBy(*by, start.alias("interval_start"))
         .agg(F.sum("n_rows").alias("cycle_pages"))
         .withColumn("pages_ps", per_second("cycle_pages", F.lit(interval_ms)))
-        .drop(_WATERMARKED)
     )
 
 
@@ -168,12 +159,6 @@ def _net_changes(queued: DataFrame, leave: Column, interval_ms: int) -> DataFram
     )
 
 
-def queued_events(events: DataFrame, *columns: str) -> DataFrame:
-    """The distinct events that were ever queued."""
-    queued = events.dropna(subset="enqueued_ts")
-    return distinct_events(queued, "enqueued_ts", "done_ts", "n_rows", *columns)
-
-
 def backlog_changes(queued: DataFrame, interval_ms: int) -> DataFrame:
     """The ``net`` change of each run's unwritten rows in every ``interval`` that sees any move."""
     return _net_changes(queued, F.col("done_ts"), interval_ms)
@@ -186,7 +171,7 @@ def backlog_levels(changes: DataFrame) -> DataFrame:
 
 def backlog(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) -> DataFrame:
     """The rows that each run has offered but not yet written, after each active interval."""
-    levels = backlog_levels(backlog_changes(queued_events(events), interval_ms))
+    levels = backlog_levels(backlog_changes(_queued_events(events), interval_ms))
     return levels.select("run_id", interval_end(interval_ms).alias("interval_end"), "queue_length")
 
 
@@ -195,7 +180,7 @@ def backpressure(events: DataFrame, limit: int = QUEUE_LIMIT) -> DataFrame:
 
     Long pauses mean that the database held the load back; none mean that the reader did.
     """
-    changes = _net_changes(queued_events(events, "taken_ts"), F.coalesce("taken_ts", "done_ts"), 1)
+    changes = _net_changes(_queued_events(events, "taken_ts"), F.coalesce("taken_ts", "done_ts"), 1)
     ms, level = F.col("interval"), F.col("level")
     levels = _by_interval().scan(changes, level=running_sum("net"), next_ms=next_value("interval"))
 

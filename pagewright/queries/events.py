@@ -72,7 +72,7 @@ GROUP BY run_id
 
 def throughput_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each load finished per half second, and their rate."""
-    return throughput.interval_rates(_events(spark, data_dir))
+    return throughput.interval_rates(throughput.finished_events(_events(spark, data_dir)))
 
 
 THROUGHPUT_INTERVAL_SQL = f"""

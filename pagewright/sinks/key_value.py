@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagewright.functions.strict_json import ANY_LENGTH
 from pagewright.schemas import FLAT_COLUMNS, FLAT_ROW
 
 KEY_PREFIX = "r:"
@@ -20,4 +21,5 @@ def encode_pairs(rows: DataFrame) -> DataFrame:
 
 def decode_pairs(pairs: DataFrame) -> DataFrame:
     """The inverse of :func:`encode_pairs`: each key with its flat row."""
-    return pairs.select("kv_key", F.inline(F.array(F.from_json("kv_value", FLAT_ROW, _JSON))))
+    row = F.from_json("kv_value", FLAT_ROW, {"mode": "FAILFAST", **_JSON, **ANY_LENGTH})
+    return pairs.select("kv_key", F.inline(F.array(row)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagewright import storage
 from pagewright.schemas import METRICS, REPORT_INTERVAL_MS
-from pagewright.session import default_settings
+from pagewright.session import default_settings, shuffle_partitions
 from pagewright.sinks.database import InsertedGroup
 from pagewright.sources.logs import run_from_path
 
@@ -29,7 +29,7 @@ def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
     and time, so most logs are one file, and a very long one is several whose names keep its order.
     """
     spark = metrics.sparkSession
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writers = shuffle_partitions(spark)
     (
         metrics.repartitionByRange(writers, "run_id", "ts")
         .sortWithinPartitions("run_id", "ts")

@@ -1,0 +1,42 @@
+"""Passing on each load event of a stream once, however often and however late it arrives."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagewright.functions.times import interval_number
+from pagewright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# State expires only if it is keyed by this column, which exists if lateness is limited.
+WATERMARKED = "watermarked"
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
+
+
+def first_arrivals(
+    stream: DataFrame, times: Sequence[str], lateness: str | None = None, interval_ms: int = 1
+) -> DataFrame:
+    """``run_id``, ``n_rows`` and ``times`` of each new event that has the first of those times.
+
+    With a ``lateness``, intervals of that time are forgotten once they are so much older than the
+    newest one, and their events are ignored from then on.
+    """
+    timed = stream.dropna(subset=times[0]).fillna(0, ["n_rows"])
+    needed = timed.select("event_id", "run_id", "n_rows", *times)
+    # Unlike a batch, a stream drops no duplicates before the shuffle, so every copy of a much
+    # repeated event would go to one task.
+    events, key = needed.mapInArrow(_drop_nearby_copies, needed.schema), ["event_id"]
+    if lateness:
+        start = F.timestamp_millis(interval_number(times[0], interval_ms) * interval_ms)
+        events = events.withColumn(WATERMARKED, start).withWatermark(WATERMARKED, lateness)
+        key.append(WATERMARKED)
+    return events.dropDuplicates(key).drop("event_id")

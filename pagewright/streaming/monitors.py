@@ -15,6 +15,7 @@ from pagewright.operators import throughput
 from pagewright.operators.progress import summarize_logs
 from pagewright.operators.sessions import SESSION_GAP_MS, as_pieces, merge_sessions
 from pagewright.schemas import DELETE, DOUBLE, LONG, REPORT_INTERVAL_MS, TIME, struct_of
+from pagewright.streaming.events import WATERMARKED, first_arrivals
 from pagewright.streaming.job import StreamJob
 
 ALERT_INTERVAL_MS = 10_000
@@ -51,9 +52,10 @@ class ThroughputMonitor(StreamJob):
         self._rates = self._table("rates", _RATE, ["run_id", "interval_start"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = throughput.limit_lateness(stream, "done_ts", self.lateness, self.interval_ms)
-        writer = throughput.interval_rates(events, self.interval_ms).writeStream
-        return writer.outputMode("update").foreachBatch(self._rates.apply)
+        finished = first_arrivals(stream, ["done_ts"], self.lateness, self.interval_ms)
+        by = ["run_id", WATERMARKED] if self.lateness else ["run_id"]
+        rates = throughput.interval_rates(finished, self.interval_ms, by).select(*_RATE.names)
+        return rates.writeStream.outputMode("update").foreachBatch(self._rates.apply)
 
     def result(self) -> DataFrame:
         return self._rates.read()
@@ -107,8 +109,8 @@ class BacklogAlerter(StreamJob):
         self._alerts = self._table("alerts", _ALERT, ["run_id", "interval_end"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = throughput.limit_lateness(stream, "enqueued_ts", self.lateness)
-        return throughput.queued_events(events).writeStream.foreachBatch(self._update)
+        queued = first_arrivals(stream, ["enqueued_ts", "done_ts"], self.lateness)
+        return queued.writeStream.foreachBatch(self._update)
 
     def _update(self, new_events: DataFrame, batch_id: int) -> None:
         arrived, _ = self._hold(throughput.backlog_changes(new_events, self.interval_ms), "changes")
@@ -152,8 +154,7 @@ class SessionTracker(StreamJob):
         self._sessions = self._table("sessions", _SESSION, ["run_id", "first_ts"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = throughput.limit_lateness(stream, "done_ts", self.lateness)
-        finished = throughput.distinct_events(events.dropna(subset="done_ts"), "done_ts", "n_rows")
+        finished = first_arrivals(stream, ["done_ts"], self.lateness)
         return as_pieces(finished).writeStream.foreachBatch(self._update)
 
     def _update(self, new_pieces: DataFrame, batch_id: int) -> None:

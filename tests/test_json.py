@@ -4,14 +4,16 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pagewright.operators.records import cast_records, conform_records
 from pagewright.queries import dumps
 from pagewright.schemas import BOOLEAN, METRICS, PAGE_RECORD, TIME, struct_of
+from pagewright.sinks.key_value import decode_pairs, encode_pairs
 from pagewright.sources.logs import parse_log_lines
 from tests.support import by_hand
 from tests.support.awkward_tables import DOCUMENTS, TIMES, mutations
-from tests.support.builders import NOON, log_line
+from tests.support.builders import NOON, flat, log_line
 from tests.support.tables import Tables, assert_same_rows, frame
 
 
@@ -97,6 +99,13 @@ def test_randomly_corrupted_records(spark, tmp_path):
     test_lax_cast(spark, corrupted)
 
 
+def test_a_very_long_text_survives_as_a_json_value(spark):
+    rows = frame(spark, "wiki_pages", [flat(1, revision_text='é"')]).repartition(1)
+    long_rows = rows.withColumn("revision_text", F.repeat("revision_text", 10_500_000))
+    decoded = decode_pairs(encode_pairs(long_rows))
+    assert decoded.select(F.length("revision_text")).first()[0] == 21_000_000
+
+
 def test_records_follow_the_schema_they_are_given(spark):
     records = frame(
         spark, "page_records", [{"record_id": 1, "doc": '{"at":"2024-05-01T12:00:00","on":1}'}]
