@@ -12,7 +12,7 @@ from pagewright.operators.pages import Rules
 from pagewright.plans import convert, database_sync, export, load, logs, sync
 from pagewright.queries.catalog import named_queries
 from pagewright.schemas import DEFAULT_WORKERS
-from pagewright.session import build_session
+from pagewright.session import build_session, default_settings
 from pagewright.sinks.database import (
     DEFAULT_BATCH_ROWS,
     DEFAULT_TABLE,
@@ -167,8 +167,9 @@ def _progress(spark: SparkSession, args: Arguments) -> None:
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query over a folder of tables."""
-    _save(named_queries()[args.name](spark, args.tables), args, args.name)
+    """Run a named query over a folder of tables, keeping its result and all else that it writes."""
+    with default_settings(spark, {storage.OUTPUT_FOLDER_SETTING: args.out_dir}):
+        _save(named_queries()[args.name](spark, args.tables), args, args.name)
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {

@@ -77,7 +77,7 @@ def without_bulk(xml: Column, bulky: str) -> Column:
 
 def is_plain(xml: Column, root: str, declared: StructType) -> Column:
     """Whether ``xml`` has only lower-case tags, only text in declared values and one ``root``."""
-    attributes = '(?: [a-z:]+="[^"]*")*+ ?'
+    attributes = '(?: [a-z0-9:]+="[^"]*")*+ ?'
     value = "(?:" + "|".join(re.escape(name) for name in sorted(set(_leaf_names(declared)))) + ")"
     end_tag = rf"/(?!{root}\b)"
     whole_value = f"{value}{attributes}(?:/>|>(?>[^<]*)</)"

@@ -65,7 +65,7 @@ def predict_rates(setups: DataFrame, folder: str) -> DataFrame:
     return setups.withColumn("predicted_ps", F.exp(score))
 
 
-def _early_rates(points: DataFrame) -> DataFrame:
+def early_rates(points: DataFrame) -> DataFrame:
     """Each run's median step rate over its first points, and over the later half of them.
 
     Medians ignore a repeated line or a reset. Spark keeps only the first points of a run before the
@@ -95,7 +95,7 @@ def _duration_features(points: DataFrame, register: DataFrame, configs: DataFram
     )
     return (
         register.where(F.col("planned_pages") > 0)
-        .join(_early_rates(points), "run_id", "left")
+        .join(early_rates(points), "run_id", "left")
         .join(configs, "config_id", "left")
         .select("run_id", features.alias("features"))
     )

@@ -1,7 +1,9 @@
 """Joins that stay balanced when a side is large or one key is hot."""
 
+import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from pagewright.session import shuffle_partitions
 # The most that is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
+# A hot key is cut into pieces of about a quarter of an average partition, but no smaller than this.
+MIN_PIECE_ROWS = 5_000
+_PIECES_PER_PARTITION = 4
+_MAX_HOT_KEYS = 20_000
+
 # What a value takes in a row, besides the bytes of a string.
 _FIELD_BYTES = 16
 
-# A key is hot if it may hold more than this share of the rows, so at most 100 keys are.
-HOT_SHARE = 0.01
-
 
 def size_measures(rows: DataFrame) -> dict[str, Column]:
     """The aggregates ``n_rows`` and ``row_bytes``, which bound the size of a table of scalars."""
@@ -30,9 +34,16 @@ def can_broadcast(n_rows: int, row_bytes: int) -> bool:
     return n_rows * row_bytes <= BROADCAST_BYTES
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """A bounded list that includes every hot value of ``key``, found in one pass."""
-    return rows.select(key).dropna().stat.freqItems([key], HOT_SHARE).collect()[0][0]
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """Into how many pieces to cut each hot value of ``key``, null included, by the value's hash.
+
+    One pass of a frequent-items sketch finds them, and their number is bounded whatever the data.
+    """
+    pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
+    frequent = F.call_function("approx_top_k", F.xxhash64(key), F.lit(pieces), F.lit(20 * pieces))
+    n_rows, candidates = rows.agg(F.count("*"), frequent).collect()[0]
+    piece_rows = max(MIN_PIECE_ROWS, n_rows / pieces)
+    return {value: math.ceil(n / piece_rows) for value, n in candidates if n > piece_rows}
 
 
 def salted_join(
@@ -41,20 +52,28 @@ def salted_join(
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: list | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Join on ``key`` without sending all facts of a hot or null key to one task.
+    """Join on ``key`` without sending all facts of a hot key to one task.
 
-    Such facts are dealt over as many salts as there are shuffle partitions, by a hash of
-    ``spread_by``, and only their lookup rows are repeated. ``how`` must not keep unmatched lookup
-    rows. Pass ``hot`` if there is a cheaper place to look for hot keys than ``facts``.
+    Such facts are dealt over several salts by a hash of ``spread_by``, and only their lookup rows
+    are repeated. ``how`` must not keep unmatched lookup rows. Pass ``hot`` if there is a cheaper
+    place to look for :func:`hot_keys` than ``facts``.
     """
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys(facts, key) if hot is None else hot)
-    dealt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every))
-    return facts.withColumn("_salt", dealt).join(repeated, [key, "_salt"], how).drop("_salt")
+    hot = hot_keys(facts, key) if hot is None else hot
+    if not hot:
+        return facts.join(lookup, key, how)
+    listed = pa.table({"_hash": list(hot), "_pieces": list(hot.values())})
+    cuts = F.broadcast(facts.sparkSession.createDataFrame(listed))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_hash", F.xxhash64(key)).join(cuts, "_hash", "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+    dealt = salted(facts, F.pmod(F.xxhash64(*spread_by), pieces))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def join_measured(

@@ -6,7 +6,7 @@ batches and streams alike.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ from pagewright.schemas import (
     STAGED,
     TIME,
 )
+from pagewright.session import built_once
 from pagewright.sources.dumps import PAGE_START
 
 MISSING_FIELD = "missing_field"
@@ -117,9 +118,9 @@ def _fault(declared: StructType) -> Column:
     return fault
 
 
-@cache
+@built_once
 def _parsing_steps(declared: StructType) -> list[dict[str, Column]]:
-    """The working columns, step by step, and lastly the results. They are slow to build."""
+    """The working columns, step by step, and lastly the results."""
     xml, tags, plain = F.col("xml"), F.col("_markup"), F.col("_plain")
     exact_names = F.when(plain, xml).when(~plain, markup.hide_other_spellings(xml, declared))
     return [
@@ -173,7 +174,7 @@ def _latest_revision(page: Column) -> Column:
     return F.when(page["id"].isNotNull(), F.get(page["revision"], latest))
 
 
-@cache
+@built_once
 def _routing_steps(rules: Rules) -> tuple[Column, list[Column]]:
     """The revision to stage, and the routed columns, which read it from ``_revision``."""
     choose = _latest_revision if rules.latest_revision else _only_revision

@@ -24,14 +24,13 @@ def _day() -> Column:
 def nest_by_page(feed: DataFrame) -> DataFrame:
     """One record per page with all its revision ids, ordered by time (nulls first), then id.
 
-    A long history is sorted day by day in many tasks. The task that builds the page's row only
-    joins finished lists of ids end to end.
+    A long history is deduplicated and sorted day by day in many tasks. The task that builds the
+    page's row only joins finished lists of ids end to end. That row must still fit into memory, so
+    for histories of a hundred million revisions use :func:`validity_periods`.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("ts", "revision_id")))["revision_id"]
-    days = (
-        _once_each(feed, "ts")
-        .groupBy("page_id", _day().alias("day"))
-        .agg(in_order.alias("ids"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    in_order = F.sort_array(F.collect_set(F.struct("ts", "revision_id")))["revision_id"]
+    days = feed.groupBy("page_id", _day().alias("day")).agg(
+        in_order.alias("ids"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     lists = F.sort_array(F.collect_list(F.struct("day", "ids")))["ids"]
     return days.groupBy("page_id").agg(

@@ -1,7 +1,9 @@
 """Named queries over a folder of Parquet tables (see :mod:`pagewright.sources.tables`).
 
 Each is a function of ``(spark, data_dir)`` that runs a job or operator over whole tables. Jobs
-write into a new folder under ``spark.checkpoint.dir`` and return what they wrote.
+write into a new folder and return what they wrote. That folder lies under
+``spark.pagewright.output.dir`` if it is set, and is otherwise a temporary one under
+``spark.checkpoint.dir``.
 
 A ``*_SQL`` constant states the same result for DuckDB, as plainly as possible and without regard to
 scale. The tests compare each query with it.

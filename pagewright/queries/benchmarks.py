@@ -20,7 +20,7 @@ _RATED = f"""{LOGS}, {REGISTER}, rated AS (
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one row per run from its log, its register entry and its configuration."""
     tables = read_tables(spark, data_dir, "log_lines", "load_runs", "db_configs")
-    path = f"{storage.scratch_folder(spark, 'summary')}/runs"
+    path = f"{storage.output_folder(spark, 'summary')}/runs"
     return storage.write_table(benchmarks.summarize_runs(*tables), path)
 
 

@@ -22,12 +22,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the records of all undamaged blocks into a stage and read it back."""
-    return import_blocks(_files(spark, data_dir), storage.scratch_folder(spark, "import")).stage
+    return import_blocks(_files(spark, data_dir), storage.output_folder(spark, "import")).stage
 
 
 def stream_block_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the blocks as a stream and return the ledger of what each folder contributed."""
-    folder = storage.scratch_folder(spark, "import")
+    folder = storage.output_folder(spark, "import")
     importer = BlockImporter(spark, f"{folder}/stage")
     importer.catch_up(stream_table(spark, data_dir, "block_files"))
     return ImportLedger(spark, f"{folder}/ledger").catch_up(importer.imported()).result()

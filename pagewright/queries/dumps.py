@@ -29,7 +29,7 @@ def _fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _converted(spark: SparkSession, data_dir: str, rules: Rules) -> convert.Conversion:
-    folder = storage.scratch_folder(spark, "conversion")
+    folder = storage.output_folder(spark, "conversion")
     return convert.convert_fragments(_fragments(spark, data_dir), folder, rules)
 
 
@@ -52,7 +52,7 @@ def convert_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the fragments as a stream and return the stage once it has caught up."""
-    job = DumpConverter(spark, storage.scratch_folder(spark, "conversion"))
+    job = DumpConverter(spark, storage.output_folder(spark, "conversion"))
     return job.catch_up(stream_table(spark, data_dir, "dump_fragments")).result()
 
 
@@ -102,7 +102,7 @@ def skipped_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty pages with their fault and raw text, and read the quarantine back."""
-    folder = storage.scratch_folder(spark, "quarantine")
+    folder = storage.output_folder(spark, "quarantine")
     return convert.quarantine_faulty_pages(_fragments(spark, data_dir), folder)
 
 
@@ -124,7 +124,7 @@ def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_compressed_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the sound downloaded archives into one stage and read it back."""
     archives = read_table(spark, data_dir, "dump_archives")
-    return convert.convert_archives(archives, storage.scratch_folder(spark, "conversion")).stage
+    return convert.convert_archives(archives, storage.output_folder(spark, "conversion")).stage
 
 
 def compressed_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ GROUP BY ALL
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the events as a stream and return the published half-second rates."""
-    job = ThroughputMonitor(spark, storage.scratch_folder(spark, "rates"))
+    job = ThroughputMonitor(spark, storage.output_folder(spark, "rates"))
     return job.catch_up(stream_table(spark, data_dir, "load_events")).result()
 
 
@@ -131,7 +131,7 @@ GROUP BY run_id, interval_end
 
 def stream_backlog_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the events as a stream and return the alerts for backlogs above 10,000 rows."""
-    job = BacklogAlerter(spark, storage.scratch_folder(spark, "alerts"))
+    job = BacklogAlerter(spark, storage.output_folder(spark, "alerts"))
     return job.catch_up(stream_table(spark, data_dir, "load_events")).result()
 
 
@@ -148,7 +148,7 @@ QUALIFY queue_length > 10000
 def metrics_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each load's metrics log from its events, and parse the written lines."""
     metrics = throughput.sample_metrics(_events(spark, data_dir))
-    lines = write_run_logs(metrics, f"{storage.scratch_folder(spark, 'logs')}/logs")
+    lines = write_run_logs(metrics, f"{storage.output_folder(spark, 'logs')}/logs")
     return parse_log_lines(lines).select("run_id", "ts", *METRICS.names, "line")
 
 
@@ -210,7 +210,7 @@ GROUP BY run_id, worker, run_rows, run_ms
 
 def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the events as a stream and return each load's bursts of inserts."""
-    job = SessionTracker(spark, storage.scratch_folder(spark, "sessions"))
+    job = SessionTracker(spark, storage.output_folder(spark, "sessions"))
     return job.catch_up(stream_table(spark, data_dir, "load_events")).result()
 
 
@@ -246,7 +246,7 @@ PROGRESS_SAMPLER_SQL = _THINNED.format(gap=10_000)
 
 def stream_sampler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the counters as a stream and return reports at least half a second apart."""
-    job = CounterSampler(spark, storage.scratch_folder(spark, "reports"))
+    job = CounterSampler(spark, storage.output_folder(spark, "reports"))
     return job.catch_up(stream_table(spark, data_dir, "counter_readings")).result()
 
 

@@ -55,7 +55,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every log line into a typed row, giving each bad line a reason."""
-    scanned = scan_logs(_lines(spark, data_dir), storage.scratch_folder(spark, "logs"))
+    scanned = scan_logs(_lines(spark, data_dir), storage.output_folder(spark, "logs"))
     return scanned.table.select("run_id", "line_no", "status", "ts", *METRICS.names)
 
 
@@ -72,7 +72,7 @@ FROM typed LEFT JOIN points p USING (run_id, line_no)
 
 def progress_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's curve of pages loaded over time."""
-    return progress_of_lines(_lines(spark, data_dir), storage.scratch_folder(spark, "logs"))
+    return progress_of_lines(_lines(spark, data_dir), storage.output_folder(spark, "logs"))
 
 
 PROGRESS_SERIES_SQL = f"""
@@ -145,7 +145,7 @@ FROM points p ASOF LEFT JOIN finished f ON p.run_id = f.run_id AND p.ts >= f.don
 def stream_log_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the logs as a stream and return the board of each load's progress and time left."""
     register = read_table(spark, data_dir, "load_runs")
-    job = StatusBoard(spark, storage.scratch_folder(spark, "status"), register)
+    job = StatusBoard(spark, storage.output_folder(spark, "status"), register)
     return job.catch_up(stream_table(spark, data_dir, "log_lines")).result()
 
 

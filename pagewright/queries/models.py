@@ -10,7 +10,7 @@ from pagewright.sources.tables import read_table, read_tables
 
 
 def _folder(spark: SparkSession) -> str:
-    return storage.scratch_folder(spark, "model")
+    return storage.output_folder(spark, "model")
 
 
 def insert_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:

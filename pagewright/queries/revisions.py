@@ -32,7 +32,7 @@ GROUP BY page_id
 def revision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history table that says when each revision was its page's newest."""
     periods = revisions.validity_periods(_feed(spark, data_dir))
-    return storage.write_table(periods, f"{storage.scratch_folder(spark, 'history')}/periods")
+    return storage.write_table(periods, f"{storage.output_folder(spark, 'history')}/periods")
 
 
 REVISION_INTERVALS_SQL = f"""
@@ -63,7 +63,7 @@ GROUP BY page_id, w.revision_id
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed as a stream and return each page's current revision."""
-    job = RevisionUpserter(spark, storage.scratch_folder(spark, "revisions"))
+    job = RevisionUpserter(spark, storage.output_folder(spark, "revisions"))
     return job.catch_up(stream_table(spark, data_dir, "page_revisions")).result()
 
 

@@ -35,7 +35,7 @@ def _target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rewritten(stage: DataFrame) -> DataFrame:
-    folder = storage.scratch_folder(stage.sparkSession, "stage")
+    folder = storage.output_folder(stage.sparkSession, "stage")
     write_stage(stage, folder)
     return read_stage(stage.sparkSession, folder, stage.schema)
 
@@ -108,7 +108,7 @@ GROUP BY column_name
 
 def kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one key and value per revision, the last write winning, and decode the export."""
-    folder = storage.scratch_folder(spark, "export")
+    folder = storage.output_folder(spark, "export")
     return decode_pairs(export_pairs(_stage(spark, data_dir), folder))
 
 

@@ -5,15 +5,21 @@ in any time zone, with or without ANSI mode.
 """
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark import SparkConf, cloudpickle
+from pyspark import SparkConf, SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # In local mode this is the memory of all tasks, each of which may have several files open.
+    "spark.driver.memory": "4g",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -45,6 +51,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the columns that ``build`` returns, for as long as their Spark context lasts.
+
+    Every node of an expression takes several calls into the JVM, so a large one takes seconds.
+    """
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def build_or_reuse(*arguments: Hashable) -> T:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return build_or_reuse
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

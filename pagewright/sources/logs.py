@@ -1,7 +1,7 @@
 """Metrics logs: one ``[time] JSON`` line for each sample that a load took of its progress."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pagewright.functions.scalars import DATE_AND_CLOCK, parse_time
 from pagewright.operators.columns import with_columns_once
 from pagewright.operators.ordered import Ordering, row_number
 from pagewright.schemas import LONG, METRICS, TIME
+from pagewright.session import built_once
 from pagewright.sources.text import read_records
 
 POINT = "ok"
@@ -71,9 +72,9 @@ def _json_values(payload: Column, fields: Sequence[str]) -> Column:
     return F.when(payload.isNotNull(), F.struct(*map(value, fields)))
 
 
-@cache
+@built_once
 def _parsing_steps(fields: tuple[str, ...]) -> list[dict[str, Column]]:
-    """The working columns, step by step, and lastly the results. They are slow to build."""
+    """The working columns, step by step, and lastly the results."""
     line, usual, cut = F.col("line"), F.col("_usual"), F.col("_cut")
     first_bracket = F.instr(line, "] ")
     has_shape = line.startswith("[") & (first_bracket > 2) & (F.length(line) > first_bracket + 1)

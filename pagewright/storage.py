@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pagewright.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.pagewright.output.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -80,6 +81,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for what a named query writes. It is kept only if the session says where."""
+    kept_in = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    return f"{kept_in}/{label}-{uuid.uuid4().hex}" if kept_in else scratch_folder(spark, label)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and read it."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -5,11 +5,12 @@ import random
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pagewright import storage
+from pagewright import cli, storage
 from pagewright.operators import chains, joins, ordered, throughput
 from pagewright.operators.sampler import find_marks
 from pagewright.queries import events, stage
@@ -53,12 +54,13 @@ def test_segmented_windows_equal_plain_windows(spark):
     assert_same_rows(ordering.look_back(table, 3, recent), table.withColumns(recent(plain)))
 
 
-def test_salted_join_equals_a_plain_join(spark):
+def test_salted_join_cuts_only_hot_keys_and_equals_a_plain_join(spark):
     key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 3 == 1, F.col("id"))
-    facts = spark.range(3_000).withColumn("key", key)
-    lookup = spark.range(0, 3_000, 2).select(
-        F.col("id").alias("key"), (-F.col("id")).alias("found")
-    )
+    facts = spark.range(90_000).withColumn("key", key)
+    lookup = spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS found")
+    # Key 4 and null fill exactly four pieces each, and the sketch may count a little too high.
+    pieces = list(joins.hot_keys(facts, "key").values())
+    assert len(pieces) == 2 and set(pieces) <= {4, 5}
     salted = joins.salted_join(facts, lookup, "key", ["id"], "left")
     assert_same_rows(salted, facts.join(lookup, "key", "left"))
 
@@ -67,6 +69,7 @@ def test_salted_join_equals_a_plain_join(spark):
 def test_chains_that_no_single_task_can_follow(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(chains, "_NODES_IN_MEMORY", 10)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
     names = random.Random(4).sample(range(1_000), 120)
     links = dict(zip(names, names[1:] + [None]))
     links |= {names[20]: names[3], names[50]: -7, names[60]: names[60]}
@@ -173,3 +176,9 @@ def test_a_rewritten_log_replaces_only_its_own_run_and_reads_back_in_order(spark
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     shared = storage.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in storage.materialize(spark.range(3)).inputFiles())
+
+
+def test_the_query_command_keeps_the_result_and_the_tables_behind_it(spark, tables, tmp_path):
+    cli.main(["query", "kv_export", "--tables", tables.path, "--out-dir", str(tmp_path)])
+    (pairs,) = tmp_path.glob("export-*/pairs")
+    assert pq.read_table(pairs).num_rows == pq.read_table(tmp_path / "kv_export").num_rows > 0

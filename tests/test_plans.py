@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from pagewright.models import forecasts
+from pagewright.operators import joins
 from pagewright.operators.admission import admit_first
 from pagewright.operators.dump_reports import DUMP_PLACE
 from pagewright.operators.pages import route_pages
+from pagewright.operators.progress import log_points
 from pagewright.queries import benchmarks, dumps, events, logs, models, revisions, stage
 from pagewright.schemas import INSERT, STAGED
 from pagewright.session import default_settings
@@ -73,7 +76,9 @@ def test_branching_plans_read_their_table_once_and_pair_no_rows_blindly(
     [stage.constraint_check, stage.stage_file_progress, revisions.table_staleness],
     ids=lambda query: query.__name__,
 )
-def test_checks_of_keys_are_salted_and_read_no_texts(spark, tables, query):
+def test_checks_of_keys_are_salted_and_read_no_texts(spark, tables, query, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 1_000)
     plan = executed_plan(query(spark, tables.path))
     assert "_salt" in plan and "revision_text" not in plan
 
@@ -81,3 +86,8 @@ def test_checks_of_keys_are_salted_and_read_no_texts(spark, tables, query):
 def test_admitted_texts_are_not_shuffled_when_few_rows_are_refused(spark, tables):
     plan = executed_plan(admit_first(read_table(spark, tables.path, "staged_pages")).rows(INSERT))
     assert "hashpartitioning" not in plan
+
+
+def test_only_the_first_points_of_a_long_log_are_shuffled_for_a_forecast(spark, tables):
+    early = forecasts.early_rates(log_points(read_table(spark, tables.path, "log_lines")))
+    assert re.search(r"WindowGroupLimit .* Partial", executed_plan(early))
