@@ -88,8 +88,8 @@ def apply_archives(archives: DataFrame, target: KeyedTable, folder: str) -> Merg
     """Upsert every revision in the sound archives that the target has not taken yet.
 
     Files are recorded as applied only after the commit. Applying one again changes nothing, so a
-    stop between the two loses nothing, and the order in which files arrive does not matter. A file's
-    faulty pages are met only once, so each run keeps its quarantine in ``<folder>/version-<n>``.
+    stop between the two loses nothing, and the order in which files arrive does not matter.
+    Faulty pages are met only once, so each run keeps its quarantine in ``<folder>/version-<n>``.
     """
     applied, folder = applied_files(target), f"{folder}/version-{target.next_version()}"
     new = archives.join(applied.read(), _DOWNLOAD, "left_anti")

@@ -224,7 +224,10 @@ class PageTable:
 def embedded_database(spark: SparkSession) -> Database:
     """An in-memory Derby database. It opens no port, and only this process can see it."""
     if not is_single_process(spark):
-        raise RuntimeError(f"Executors cannot reach an embedded database; set {DATABASE_SETTING}")
+        raise RuntimeError(
+            "An in-memory Derby database is private to one process, so executors cannot reach it."
+            f" Set {DATABASE_SETTING} to the address of a shared database."
+        )
     # Derby would otherwise leave a log file in the working directory.
     system = spark._jvm.java.lang.System.getProperties()
     system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
