@@ -7,15 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright.functions.scalars import WHITE_SPACE
 from pagewright.sources.text import read_records
 
 PAGE_START = "<page>"
+PAGE_END = "</page>"
 DUMP_START = "<mediawiki"
 DUMP_END = "</mediawiki>"
 
-_HEADER = rf"\A\s*+(?:\z|<\?xml\s|<!DOCTYPE\s|{DUMP_START}\b|<siteinfo\b)"
-_XML_DECLARATION = r"\A\s*<\?xml\s[^>]*>"
+_HEADER = rf"\A\s*+(?:\z|(?s:<[?!].*?)?{DUMP_START}\b|<siteinfo\b)"
+_PROLOG = rf"(?s)\A\s*+<[?!].*?(?={DUMP_START}\b)"
+
+# What may follow a page without being part of it: the trailer, or anything else that opens.
+_AFTER_PAGE = rf"\A\s*+(?:{DUMP_END}|<[^/])"
 
 
 def _placeholders(records: DataFrame) -> DataFrame:
@@ -36,22 +39,20 @@ def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
     stream at its block boundaries, so the dump is cut there, at every ``<page>``. Cutting at the
     opening tag leaves each page its own closing tag, and a page that was cut short stays malformed.
 
-    This relies on what dump writers guarantee: page tags are bare and texts are escaped. A file
-    that breaks the rule yields malformed pages; :mod:`pagewright.sources.archives` reads it whole.
+    This relies on what dump writers guarantee: page tags are bare and directly under the root, and
+    texts are escaped. :mod:`pagewright.sources.archives` needs none of that, but cannot split.
     """
     record = F.col("value")
-    is_header = F.left(record, F.lit(256)).rlike(_HEADER) & ~record.contains("</page>")
-    restored = F.when(is_header, F.regexp_replace(record, _XML_DECLARATION, "")).otherwise(
+    tail = F.substring_index(record, PAGE_END, -1)
+    has_end = F.octet_length(tail) < F.octet_length(record)
+    is_header = ~has_end & record.rlike(_HEADER)
+    restored = F.when(is_header, F.regexp_replace(record, _PROLOG, "")).otherwise(
         F.concat(F.lit(PAGE_START), record)
     )
     records = read_records(spark, paths, PAGE_START).withColumn("value", restored)
 
-    trailer = rf"{DUMP_END}\s*\z"
-    with_trailer = F.array(
-        F.regexp_replace(record, trailer, ""), F.regexp_extract(record, trailer, 0)
-    )
-    ends_dump = F.rtrim(record, F.lit(WHITE_SPACE)).endswith(DUMP_END)
-    pieces = F.when(ends_dump, with_trailer).otherwise(F.array(record))
+    page_and_tail = F.array(F.left(record, F.length(record) - F.length(tail)), tail)
+    pieces = F.when(has_end & tail.rlike(_AFTER_PAGE), page_and_tail).otherwise(F.array(record))
     cut = records.select("path", "position", F.posexplode(pieces).alias("piece", "xml"))
     fragments = cut.select(
         F.col("path").alias("dump_file"), (F.col("position") + F.col("piece")).alias("seq"), "xml"

@@ -25,6 +25,7 @@ from pagewright.sinks.stage import append_pages, pages_path
 from pagewright.sources.stage import read_stage
 from pagewright.sources.tables import stream_parquet
 from pagewright.streaming.job import StreamJob
+from pagewright.streaming.repeats import drop_nearby_repeats
 
 _DUMP_STAGE = struct_of(struct_of(dump_file=STRING, seq=LONG), FLAT_ROW)
 _BLOCK_STAGE = struct_of(struct_of(folder=STRING, file_name=STRING, position=INT), FLAT_ROW)
@@ -83,7 +84,8 @@ class ImportLedger(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         outcome = F.col("outcome")
-        new_pages = stream.where(outcome == STAGED).select("folder", "page_id").dropDuplicates()
+        pages = stream.where(outcome == STAGED).select("folder", "page_id")
+        new_pages = drop_nearby_repeats(pages, pages.columns).dropDuplicates()
         ledger = (
             stream.unionByName(new_pages, allowMissingColumns=True)
             .groupBy("folder")

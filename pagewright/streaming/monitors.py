@@ -15,8 +15,8 @@ from pagewright.operators import throughput
 from pagewright.operators.progress import summarize_logs
 from pagewright.operators.sessions import SESSION_GAP_MS, as_pieces, merge_sessions
 from pagewright.schemas import DELETE, DOUBLE, LONG, REPORT_INTERVAL_MS, TIME, struct_of
-from pagewright.streaming.events import WATERMARKED, first_arrivals
 from pagewright.streaming.job import StreamJob
+from pagewright.streaming.repeats import WATERMARKED, first_arrivals
 
 ALERT_INTERVAL_MS = 10_000
 

@@ -1,25 +1,29 @@
-"""Passing on each load event of a stream once, however often and however late it arrives."""
+"""Passing on each row of a stream once, however often and however late it arrives."""
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewright.functions.times import interval_number
-from pagewright.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # State expires only if it is keyed by this column, which exists if lateness is limited.
 WATERMARKED = "watermarked"
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+def drop_nearby_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch, ahead of ``dropDuplicates``.
+
+    Unlike a batch query, a stream drops no duplicates before its shuffle, so every copy of a much
+    repeated row would go to one task.
+    """
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(drop, stream.schema)
 
 
 def first_arrivals(
@@ -32,9 +36,7 @@ def first_arrivals(
     """
     timed = stream.dropna(subset=times[0]).fillna(0, ["n_rows"])
     needed = timed.select("event_id", "run_id", "n_rows", *times)
-    # Unlike a batch, a stream drops no duplicates before the shuffle, so every copy of a much
-    # repeated event would go to one task.
-    events, key = needed.mapInArrow(_drop_nearby_copies, needed.schema), ["event_id"]
+    events, key = drop_nearby_repeats(needed, ["event_id"]), ["event_id"]
     if lateness:
         start = F.timestamp_millis(interval_number(times[0], interval_ms) * interval_ms)
         events = events.withColumn(WATERMARKED, start).withWatermark(WATERMARKED, lateness)

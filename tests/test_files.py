@@ -76,7 +76,8 @@ def test_every_page_is_accounted_for_and_cut_files_are_reported(spark, tmp_path,
     pages = [page_xml(1), page_xml(2, body=""), page_xml("junk"), page_xml(4)]
     documents = {
         "whole": '\ufeff<?xml version="1.0"?>\n' + dump_xml(pages),
-        "no_pages": dump_xml([]),
+        "no_pages": "<!-- nothing changed -->" + dump_xml([]),
+        "siblings": dump_xml(f"{page}<logitem><id>x</id></logitem>" for page in pages),
         "no_header": dump_xml(pages).removeprefix(HEADER),
         "no_trailer": HEADER + "".join(pages),
         "cut in page": HEADER + "".join(pages).removesuffix("</page>\n"),
@@ -92,15 +93,16 @@ def test_every_page_is_accounted_for_and_cut_files_are_reported(spark, tmp_path,
     } == {
         "whole.bz2": (4, 2, True),
         "no_pages.bz2": (0, 0, True),
+        "siblings.bz2": (4, 2, True),
         "no_header.bz2": (4, 2, False),
         "no_trailer.bz2": (4, 2, False),
         "cut%20in%20page.bz2": (4, 1, False),
         "not%20bzip2.bz2": (0, 0, False),
     }
-    assert [conversion.counts[outcome] for outcome in (STAGED, SKIPPED, REJECTED)] == [7, 4, 5]
-    assert conversion.pages_read == 16
+    assert [conversion.counts[outcome] for outcome in (STAGED, SKIPPED, REJECTED)] == [9, 5, 6]
+    assert conversion.pages_read == 20
     reasons = sorted(row["reason"] for row in rows_of(conversion.pages.rows(REJECTED)))
-    assert reasons == ["bad_integer"] * 4 + ["malformed"]
+    assert reasons == ["bad_integer"] * 5 + ["malformed"]
     assert "4 dump files lack their header or trailer" in caplog.text
 
 
