@@ -34,6 +34,11 @@ def can_broadcast(n_rows: int, row_bytes: int) -> bool:
     return n_rows * row_bytes <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int) -> DataFrame:
+    """Mark one side of a join on a unique key for a broadcast, or else for a merge join."""
+    return rows.hint("broadcast" if can_broadcast(n_rows, row_bytes) else "merge")
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """Into how many pieces to cut each hot value of ``key``, null included, by the value's hash.
 

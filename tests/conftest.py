@@ -15,6 +15,7 @@ def pytest_addoption(parser):
         "--tables",
         help="run the query tests on this folder of TEST_DATA_DIR, without adding awkward rows",
     )
+    parser.addoption("--seed", type=int, default=1, help="draw other awkward rows")
 
 
 @pytest.fixture(scope="session")
@@ -39,4 +40,5 @@ def tables(request, data_root, tmp_path_factory) -> Tables:
     """The smallest given tables with many awkward rows added, unless ``--tables`` names others."""
     if chosen := request.config.getoption("--tables", default=None):
         return Tables(data_root / chosen)
-    return write_awkward_tables(Tables(data_root / "sf0.001"), tmp_path_factory.mktemp("tables"))
+    given, seed = Tables(data_root / "sf0.001"), request.config.getoption("--seed", default=1)
+    return write_awkward_tables(given, tmp_path_factory.mktemp("tables"), seed)

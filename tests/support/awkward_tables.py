@@ -483,7 +483,7 @@ _AWKWARD_ROWS = {
 }
 
 
-def write_awkward_tables(given: Tables, folder: Path, seed: int = 1) -> Tables:
+def write_awkward_tables(given: Tables, folder: Path, seed: int) -> Tables:
     """Write the given tables with the awkward rows mixed in, in no particular order."""
     tables, rng = Tables(folder), random.Random(seed)
     for name in TABLES:
