@@ -135,7 +135,7 @@ def find_regressions(
         return {"earlier": F.sort_array(rates)}
 
     dated = runs.dropna(subset="started_ts").select("run_id", *SETUP, "started_ts", "pages_ps")
-    by_start = Ordering(SETUP, ["started_ts", "run_id"], F.unix_date(F.to_date("started_ts")))
+    by_start, dated = Ordering.by_sorting(dated, SETUP, ["started_ts", "run_id"])
     known = F.array_size("earlier")
     middle = F.get("earlier", F.shiftright(known - 1, 1)) + F.get("earlier", F.shiftright(known, 1))
     baseline = F.when(known >= min_history, middle / 2)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagewright import storage
 from pagewright.operators.columns import fence
 
 # A segment spans 2**16 consecutive positions, such as line numbers or intervals.
@@ -110,6 +111,19 @@ class Ordering:
         """Order by one integer column that does not repeat within a group."""
         return cls([key], [position], segment_of(position))
 
+    @classmethod
+    def by_sorting(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> tuple["Ordering", DataFrame]:
+        """Order by columns whose values may crowd anywhere, such as times or measurements.
+
+        A distributed sort gives the rows a ``position``, so no segment can be large. Positions
+        could differ if computed twice, so the rows are written, and returned with the ordering.
+        """
+        in_order = rows.orderBy(*keys, *order)
+        placed = in_order.withColumn("position", F.monotonically_increasing_id())
+        return cls(keys, ["position"], segment_of("position")), storage.materialize(placed)
+
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """The rows, shuffled by segment.
 

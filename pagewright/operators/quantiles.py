@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 from pagewright.functions.times import floor_div
 from pagewright.operators.ordered import Ordering, of_group, running_sum
 
-# Values within about half a percent of each other share a segment.
-_SEGMENTS_PER_E_FOLD = 200
-
 
 def rank_values(counted: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group ``(keys, value, n)`` rows, with values of at least 0, for the aggregates below."""
+    """Group ``(keys, value, n)`` rows for the aggregates below."""
     histogram = counted.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
-    ascending = Ordering(keys, ["value"], F.floor(F.log1p("value") * _SEGMENTS_PER_E_FOLD))
+    ascending, histogram = Ordering.by_sorting(histogram, keys, ["value"])
     ranked = ascending.scan(histogram, last_rank=running_sum("n"), size=of_group(F.sum, "n"))
     return ranked.groupBy(*keys)
 

@@ -1,6 +1,6 @@
 """Page histories from a feed of revisions in which rows may be late or repeated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewright.functions.times import interval_number
@@ -17,10 +17,6 @@ def _once_each(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.select("revision_id", "page_id", *columns).distinct()
 
 
-def _day() -> Column:
-    return interval_number("ts", _DAY_MS)
-
-
 def nest_by_page(feed: DataFrame) -> DataFrame:
     """One record per page with all its revision ids, ordered by time (nulls first), then id.
 
@@ -29,7 +25,7 @@ def nest_by_page(feed: DataFrame) -> DataFrame:
     for histories of a hundred million revisions use :func:`validity_periods`.
     """
     in_order = F.sort_array(F.collect_set(F.struct("ts", "revision_id")))["revision_id"]
-    days = feed.groupBy("page_id", _day().alias("day")).agg(
+    days = feed.groupBy("page_id", interval_number("ts", _DAY_MS).alias("day")).agg(
         in_order.alias("ids"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     lists = F.sort_array(F.collect_list(F.struct("day", "ids")))["ids"]
@@ -43,10 +39,9 @@ def nest_by_page(feed: DataFrame) -> DataFrame:
 
 def validity_periods(feed: DataFrame) -> DataFrame:
     """Number each page's dated revisions and give each the period in which it was the newest."""
-    history = Ordering(["page_id"], ["ts", "revision_id"], _day())
-    periods = history.scan(
-        _once_each(feed.dropna(subset="ts"), "ts"), version=row_number(), valid_to=next_value("ts")
-    )
+    dated = _once_each(feed.dropna(subset="ts"), "ts")
+    history, dated = Ordering.by_sorting(dated, ["page_id"], ["ts", "revision_id"])
+    periods = history.scan(dated, version=row_number(), valid_to=next_value("ts"))
     return periods.select(
         "revision_id", "page_id", "version", F.col("ts").alias("valid_from"), "valid_to"
     )

@@ -54,6 +54,14 @@ def test_segmented_windows_equal_plain_windows(spark):
     assert_same_rows(ordering.look_back(table, 3, recent), table.withColumns(recent(plain)))
 
 
+def test_a_group_whose_times_are_all_equal_is_still_cut_into_bounded_segments(spark):
+    crowded = spark.range(200_000).selectExpr("1 AS key", "0 AS ts", "-id AS tie_break")
+    ordering, placed = ordered.Ordering.by_sorting(crowded, ["key"], ["ts", "tie_break"])
+    assert placed.groupBy(ordering.segment).count().agg(F.max("count")).first()[0] <= 2**16
+    numbered = ordering.scan(placed, nth=ordered.row_number())
+    assert numbered.where("nth = 200000 + tie_break").count() == 200_000
+
+
 def test_salted_join_cuts_only_hot_keys_and_equals_a_plain_join(spark):
     key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 3 == 1, F.col("id"))
     facts = spark.range(90_000).withColumn("key", key)

@@ -53,8 +53,7 @@ def test_a_conversion_parses_each_page_once_in_the_jvm_without_a_shuffle(spark,
         (logs.corrected_rates, "log_lines"),
         (logs.load_stalls, "log_lines"),
         (benchmarks.aligned_progress_curves, "log_lines"),
-        (benchmarks.config_ranking, "log_lines"),
-        (benchmarks.run_regressions, "log_lines"),
+        (benchmarks.throughput_by_table_size, "log_lines"),
         (models.throughput_phases, "log_lines"),
         (benchmarks.overlapping_runs, "load_events"),
         (events.throughput_overall, "load_events"),
