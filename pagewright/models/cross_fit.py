@@ -65,6 +65,7 @@ def cross_fit(
             return None
         model = new_estimator().fit(labelled.where(~fold.eqNullSafe(held_out)))
         if held_out is None:
+            storage.claim(examples.sparkSession, model_path(folder))
             model.write().overwrite().save(model_path(folder))
         return model
 

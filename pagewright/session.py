@@ -22,7 +22,7 @@ DEFAULTS = {
     "spark.driver.memory": "4g",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression doubles the JVM calls to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

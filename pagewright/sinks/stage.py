@@ -7,7 +7,7 @@ single pass over the dump and a single commit::
     <folder>/pages/outcome=skipped/    pages that were dropped, with the reason
     <folder>/pages/outcome=rejected/   the quarantine, with fault and raw text
 
-Only ``<folder>/pages`` is ever replaced; whatever else the folder holds is left alone.
+Only ``<folder>/pages`` is ever replaced, and only if this library wrote it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pagewright import storage
 from pagewright.schemas import STAGED
 from pagewright.session import default_settings
 
@@ -48,6 +49,7 @@ def write_outcomes(rows: DataFrame, path: str, outcomes: Sequence[str], **option
     """Write ``rows`` split by outcome, in place of an earlier table, counting them on the way."""
     spark, seen = rows.sparkSession, Observation()
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
+    storage.claim(spark, path)
     with default_settings(spark, _UNSORTED_WRITE):
         writer = rows.observe(seen, *counts).write.options(**options)
         writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "outcome")

@@ -3,7 +3,9 @@
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUT_FOLDER_SETTING = "spark.pagewright.output.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -78,31 +82,66 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
+    _made_in_block.get([]).append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, for jobs that never end."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            file_system, located = _locate(spark, path)
+            file_system.cancelDeleteOnExit(located)
+            file_system.delete(located, True)
+
+
 def output_folder(spark: SparkSession, label: str) -> str:
     """A new folder for what a named query writes. It is kept only if the session says where."""
     kept_in = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
     return f"{kept_in}/{label}-{uuid.uuid4().hex}" if kept_in else scratch_folder(spark, label)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and read it."""
+def claim(spark: SparkSession, path: str) -> None:
+    """Make sure that replacing ``path`` can cost nothing but this library's own earlier output.
+
+    A hidden marker is left beside the path, where it survives a write that stops midway.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    marker = f"{parent}{slash}.{name}.pagewright"
+    if exists(spark, marker):
+        return
+    if exists(spark, path):
+        raise FileExistsError(f"{path} was not written by this library, so it is not replaced")
+    write_small_file(spark, marker, "")
+
+
+def _write_and_read(rows: DataFrame, path: str, mode: str) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite", compression="zstd")
+    writer.parquet(path, mode, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_observed(rows: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """:func:`write_table`, with ``aggregates`` of the rows worked out during the same pass."""
+def _observed(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     seen = Observation()
-    observed = rows.observe(seen, *(column.alias(name) for name, column in aggregates.items()))
-    return write_table(observed, path), seen.get
+    return rows.observe(seen, *(column.alias(name) for name, column in aggregates.items())), seen
 
 
-def _step_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'step')}/rows"
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the Parquet table at ``path``, in place of our earlier one, and read it."""
+    claim(rows.sparkSession, path)
+    return _write_and_read(rows, path, "overwrite")
+
+
+def write_observed(rows: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`write_table`, with ``aggregates`` of the rows worked out during the same pass."""
+    observed, seen = _observed(rows, aggregates)
+    return write_table(observed, path), seen.get
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -111,9 +150,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike a checkpoint, can be read column by column and tells the optimizer its
     true size.
     """
-    return write_table(rows, _step_path(rows.sparkSession))
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", "error")
 
 
 def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, with ``aggregates`` of the rows worked out during the same pass."""
-    return write_observed(rows, _step_path(rows.sparkSession), **aggregates)
+    observed, seen = _observed(rows, aggregates)
+    return materialize(observed), seen.get

@@ -137,6 +137,14 @@ def test_stage_files_are_bounded_and_a_rerun_replaces_only_them(spark, tmp_path)
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_someone_else_made_is_never_replaced(spark, tmp_path):
+    (source := tmp_path / "pages").mkdir()
+    (source / "0000001.zwi").write_bytes(block_of([flat(1)]))
+    with pytest.raises(FileExistsError):
+        convert.import_block_folders(spark, str(source), str(tmp_path))
+    assert (source / "0000001.zwi").exists()
+
+
 def test_bare_parquet_files_are_placed_by_name_and_position(spark, tmp_path):
     for name, ids in {"2.parquet": [7], "1.parquet": [9, 8]}.items():
         pq.write_table(arrow_table("wiki_pages", map(flat, ids)), tmp_path / name)

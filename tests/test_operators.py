@@ -186,6 +186,13 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(shared in path for path in storage.materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    earlier = storage.scratch_folder(spark, "test")
+    with storage.short_lived_scratch(spark):
+        inside = storage.scratch_folder(spark, "test")
+    assert storage.exists(spark, earlier) and not storage.exists(spark, inside)
+
+
 def test_the_query_command_keeps_the_result_and_the_tables_behind_it(spark, tables, tmp_path):
     cli.main(["query", "kv_export", "--tables", tables.path, "--out-dir", str(tmp_path)])
     (pairs,) = tmp_path.glob("export-*/pairs")
