@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagewright import storage
 from pagewright.operators.pages import Rules
-from pagewright.plans import convert, database_sync, export, load, logs, sync
+from pagewright.plans import convert, database_sync, export, gather, load, logs, sync
 from pagewright.queries.catalog import named_queries
 from pagewright.schemas import DEFAULT_WORKERS
 from pagewright.session import build_session, default_settings
@@ -24,7 +24,7 @@ from pagewright.sources.archives import read_archives
 from pagewright.sources.blocks import read_block_files
 from pagewright.sources.dumps import read_dump_fragments
 from pagewright.sources.stage import read_stage, stream_stage
-from pagewright.sources.tables import FILES_PER_BATCH
+from pagewright.sources.tables import FILES_PER_BATCH, table_path
 from pagewright.streaming.load import StageLoader
 
 Arguments = argparse.Namespace
@@ -46,6 +46,7 @@ _OPTIONS = {
     "--every": {"help": "keep following the stage at this interval, such as '10 seconds'"},
     "--target": {"required": True, "help": "the folder of the written target table"},
     "--tables": {"required": True, "help": "the folder of Parquet tables"},
+    "kind": {"choices": list(gather.FILE_READERS), "help": "the table to write"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
 _SHORT_FORMS = {"--workers": ["-w"]}
@@ -70,6 +71,10 @@ def _save(rows: DataFrame, args: Arguments, name: str) -> None:
     storage.write_table(rows, f"{args.out_dir}/{name}").show(truncate=40)
 
 
+def _keep_events(done: load.Load, args: Arguments) -> None:
+    storage.write_table(done.events, table_path(args.out_dir, "load_events"))
+
+
 def _convert(spark: SparkSession, args: Arguments) -> None:
     """Convert XML dumps of any size into a stage."""
     convert.convert_dump_files(spark, args.input, args.out_dir, _rules(args), args.strict)
@@ -93,19 +98,23 @@ def _create_table(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load a stage into a database table, or finish a stopped load."""
     stage = read_stage(spark, args.stage)
-    load.load_pages(stage, _table(spark, args), args.out_dir, _settings(args), args.log)
+    done = load.load_pages(stage, _table(spark, args), args.out_dir, _settings(args), args.log)
+    _keep_events(done, args)
 
 
 def _load_blocks(spark: SparkSession, args: Arguments) -> None:
     """Load folders of block files into a database table."""
     files = read_block_files(spark, args.input)
-    load.load_blocks(files, _table(spark, args), args.out_dir, _settings(args), args.log)
+    _, done = load.load_blocks(files, _table(spark, args), args.out_dir, _settings(args), args.log)
+    _keep_events(done, args)
 
 
 def _load_dumps(spark: SparkSession, args: Arguments) -> None:
     """Convert XML dumps and load them, resuming after any stop."""
     fragments, table = read_dump_fragments(spark, args.input), _table(spark, args)
-    load.load_dumps(fragments, table, args.out_dir, _settings(args), args.log, _rules(args))
+    settings, rules = _settings(args), _rules(args)
+    _, done = load.load_dumps(fragments, table, args.out_dir, settings, args.log, rules)
+    _keep_events(done, args)
 
 
 def _load_stream(spark: SparkSession, args: Arguments) -> None:
@@ -166,6 +175,11 @@ def _progress(spark: SparkSession, args: Arguments) -> None:
     _save(logs.progress_of_files(spark, args.input, args.out_dir, args.strict), args, "progress")
 
 
+def _gather(spark: SparkSession, args: Arguments) -> None:
+    """Gather raw files into one of the tables that the named queries read."""
+    gather.gather_files(spark, args.input, args.tables, args.kind)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of tables, keeping its result and all else that it writes."""
     with default_settings(spark, {storage.OUTPUT_FOLDER_SETTING: args.out_dir}):
@@ -190,6 +204,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "refresh": (_refresh, [*_CONVERSION, "--target"]),
     "export": (_export, ["--stage", "--out-dir"]),
     "progress": (_progress, ["--input", "--out-dir", "--strict"]),
+    "gather": (_gather, ["kind", "--input", "--tables"]),
     "query": (_query, ["name", "--tables", "--out-dir"]),
 }
 

@@ -87,6 +87,11 @@ def is_plain(xml: Column, root: str, declared: StructType) -> Column:
     return matches & ~_may_have_forbidden_characters(xml)
 
 
+def bare_tags(plain_xml: Column) -> Column:
+    """A document for which :func:`is_plain` holds, without its attributes and text."""
+    return F.regexp_replace(plain_xml, ' [a-z0-9:]++="[^"]*+"|(>)[^<]*+', "$1")
+
+
 def hide_other_spellings(xml: Column, declared: StructType) -> Column:
     """Double every name that has a capital, so that it cannot match a lower-case declared name."""
     hidden = F.regexp_replace(

@@ -114,17 +114,32 @@ def _undeclared(nodes: Column, parent: str, declared: StructType) -> Column:
     )
 
 
-def count_ignored_elements(fragments: DataFrame) -> DataFrame:
-    """Count the direct children of well-formed pages and revisions that the schema drops."""
-    tags, top = F.col("markup"), F.col("outline")
+def _page_outlines(fragments: DataFrame) -> DataFrame:
+    """The ``outline`` of the well-formed pages, with the number of ``pages`` that share it.
+
+    Pages differ in their texts far more than in their tags, so few outlines need to be built.
+    """
+    tags, top = F.col("tags"), F.col("outline")
     syntax_error = markup.is_broken(markup.read_texts(F.col("xml"), StructType([PAGE["id"]])))
+    shape = F.when(markup.is_plain(tags, "page", PAGE), markup.bare_tags(tags)).otherwise(tags)
+    shapes = (
+        with_columns_once(fragments.where(holds_page()), broken=syntax_error)
+        .where(~F.col("broken"))
+        .select(page_markup().alias("tags"))
+        .groupBy(shape.alias("tags"))
+        .agg(F.count("*").alias("pages"))
+    )
     outlined = with_columns_once(
-        fragments.where(holds_page()).withColumn("markup", page_markup()),
+        shapes,
         outline=markup.outline(tags, markup.depth_of(PAGE)),
-        broken=syntax_error | markup.has_forbidden_characters(tags),
-    ).where(~F.col("broken") & markup.is_one_element(top))
+        forbidden=markup.has_forbidden_characters(tags),
+    )
+    return outlined.where(markup.is_one_element(top) & ~F.col("forbidden"))
+
 
-    page = F.get(markup.children(top), 0)
+def count_ignored_elements(fragments: DataFrame) -> DataFrame:
+    """Count the direct children of well-formed pages and revisions that the schema drops."""
+    page = F.get(markup.children(F.col("outline")), 0)
     revisions = markup.children(page, "revision")
     in_revisions = F.flatten(F.transform(revisions, lambda node: markup.children(node)))
     ignored = F.concat(
@@ -137,8 +152,12 @@ def count_ignored_elements(fragments: DataFrame) -> DataFrame:
         return element.withField("first", ~element.eqNullSafe(F.get("ignored", index - 1)))
 
     return (
-        outlined.select(F.sort_array(ignored).alias("ignored"))
-        .select(F.inline(F.transform("ignored", mark_first)))
+        _page_outlines(fragments)
+        .select("pages", F.sort_array(ignored).alias("ignored"))
+        .select("pages", F.inline(F.transform("ignored", mark_first)))
         .groupBy("parent", "element")
-        .agg(F.count("*").alias("occurrences"), F.count_if("first").alias("n_pages"))
+        .agg(
+            F.sum("pages").alias("occurrences"),
+            F.sum(F.when(F.col("first"), F.col("pages"))).alias("n_pages"),
+        )
     )

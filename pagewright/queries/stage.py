@@ -10,7 +10,7 @@ from pagewright.schemas import FLAT_COLUMNS
 from pagewright.sinks.key_value import decode_pairs
 from pagewright.sinks.stage import write_stage
 from pagewright.sources.stage import read_stage
-from pagewright.sources.tables import read_table
+from pagewright.sources.tables import read_table, table_path
 
 FLAT = ", ".join(FLAT_COLUMNS)
 
@@ -51,7 +51,7 @@ STAGE_WRITE_SQL = "SELECT * FROM staged_pages"
 def stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read Parquet files as one stage, and give the rows and text that each stage file adds."""
     text_bytes = F.coalesce(F.sum(F.octet_length("revision_text")), F.lit(0))
-    files = read_stage(spark, f"{data_dir}/staged_pages.parquet").groupBy("stage_file")
+    files = read_stage(spark, table_path(data_dir, "staged_pages")).groupBy("stage_file")
     return files.agg(F.count("*").alias("n_rows"), text_bytes.alias("text_bytes"))
 
 

@@ -72,6 +72,11 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 256 * 2**10
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal out a table that has too few row groups to occupy the cores. Larger ones stay put."""
     spark, n_files = rows.sparkSession, len(rows.inputFiles())
@@ -85,8 +90,8 @@ def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, by its declared schema."""
-    path = f"{folder}/{name}.parquet"
+    """Read a table by its declared schema."""
+    path = table_path(folder, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
     return _spread_if_small(rows, path) if name in _COSTLY_TO_PARSE else rows
 

@@ -11,11 +11,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from pagewright import cli
 from pagewright.operators.block_folders import folder_manifest
 from pagewright.operators.dump_reports import DUMP_PLACE, number_pages
 from pagewright.operators.pages import route_pages
 from pagewright.plans import convert, logs
 from pagewright.plans.monitor import logged_progress
+from pagewright.queries.catalog import named_queries
 from pagewright.schemas import FLAT_COLUMNS, REJECTED, SKIPPED, STAGED
 from pagewright.session import default_settings
 from pagewright.sinks.stage import write_stage
@@ -210,6 +212,26 @@ def test_text_logs_take_their_run_from_the_path(spark, tmp_path):
         logs.progress_of_files(spark, str(source), str(tmp_path / "out"), strict=True)
 
 
+def test_gathered_files_serve_the_named_queries(spark, tmp_path):
+    (raw := tmp_path / "raw").mkdir()
+    (raw / "load-3.log").write_text("\n".join(row["line"] for row in log_of(3, [9, 0, 0, 0, 0, 9])))
+    (raw / "0000002.zwi").write_bytes(block_of([]))
+    write_dump(raw / "dump.xml.bz2", dump_xml([page_xml()]))
+    tables = str(tmp_path / "tables")
+    suffixes = {"log_lines": "log", "block_files": "zwi", "dump_fragments": "bz2"}
+    for kind, suffix in (suffixes | {"dump_archives": "bz2"}).items():
+        cli.main(["gather", kind, "--input", f"{raw}/*.{suffix}", "--tables", tables])
+
+    def only_row(name):
+        (row,) = named_queries()[name](spark, tables).collect()
+        return row
+
+    assert only_row("load_stalls")[:3] == (3, 2, 6)
+    assert only_row("block_number_gaps")["first_no"] == 1
+    assert only_row("conversion_summary")["complete"]
+    assert only_row("compressed_dump_audit")["n_pages"] == 1
+
+
 def test_long_jobs_report_their_progress(spark, caplog):
     with caplog.at_level(logging.INFO, "pagewright"), logged_progress(spark, "Converting", 0.01):
         deadline = time.monotonic() + 30
