@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # In local mode this is the memory of all tasks, each of which may have several files open.
     "spark.driver.memory": "4g",
+    # One open file per outcome spares a conversion's tasks from sorting their texts by outcome.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression doubles the JVM calls to build a plan.
@@ -72,7 +74,10 @@ def ship_with_tasks(module_name: str) -> None:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the user has left unset."""
+    """Apply, for the length of a block, those of ``settings`` that the user has left unset.
+
+    Other threads see them come and go, so they must be safe to change under a running query.
+    """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
