@@ -11,7 +11,7 @@ from pagewright.sources.tables import read_tables
 
 REGISTER = "register AS (SELECT * REPLACE (coalesce(workers, 2) AS workers) FROM load_runs)"
 
-_RATED = f"""{LOGS}, {REGISTER}, rated AS (
+RATED = f"""{LOGS}, {REGISTER}, rated AS (
     SELECT * FROM register JOIN logs USING (run_id)
     WHERE outcome = 'finished' AND config_id IS NOT NULL AND rate > 0
 )"""
@@ -41,7 +41,7 @@ def config_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFIG_RANKING_SQL = f"""
-WITH {_RATED}, setups AS (
+WITH {RATED}, setups AS (
     SELECT workers, config_id, config_name, count(*) AS n_runs, median(rate) AS median_ps,
            min(rate) AS min_ps, max(rate) AS max_ps
     FROM rated JOIN db_configs USING (config_id)
@@ -64,7 +64,7 @@ def worker_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORKER_SCALING_SQL = f"""
-WITH {_RATED}, setups AS (
+WITH {RATED}, setups AS (
     SELECT config_id, workers, count(*) AS n_runs, median(rate) AS median_ps
     FROM rated
     WHERE workers >= 1
@@ -85,7 +85,7 @@ def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_REGRESSIONS_SQL = f"""
-WITH {_RATED}
+WITH {RATED}
 SELECT run_id, config_id, workers, rate AS pages_ps,
        CASE WHEN count(*) OVER recent >= 3 THEN median(rate) OVER recent END AS baseline_ps,
        rate / baseline_ps AS ratio, ratio < 0.8 AS regressed

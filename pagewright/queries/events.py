@@ -152,6 +152,25 @@ def metrics_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_log_lines(lines).select("run_id", "ts", *METRICS.names, "line")
 
 
+# Every column of metrics_log_write but the line, in which floats may be spelled in several ways.
+LOGGED_METRICS_SQL = f"""
+WITH {EVENTS}, ends AS (
+    SELECT DISTINCT run_id, 500 * (floor(done_ms / 500)::BIGINT + 1) AS ms
+    FROM unique_events WHERE done_ts IS NOT NULL
+)
+SELECT run_id, epoch_ms(ms) AS ts,
+       (sum(n_rows) FILTER (done_ms < ms))::BIGINT AS total_pages,
+       (sum(n_rows) FILTER (done_ms < ms AND done_ms >= ms - 500))::BIGINT AS cycle_pages,
+       2 * cycle_pages AS pages_ps,
+       CASE WHEN ms > min(enqueued_ms)
+            THEN 1000 * total_pages / (ms - min(enqueued_ms)) END AS tot_ps,
+       sum(if(enqueued_ms < ms AND coalesce(done_ms, ms) >= ms, n_rows, 0))::BIGINT
+           AS queue_length
+FROM ends JOIN unique_events USING (run_id)
+GROUP BY run_id, ms
+"""
+
+
 def backpressure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how long each load's queue stood above 10,000 rows."""
     return throughput.backpressure(_events(spark, data_dir))

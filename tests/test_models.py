@@ -12,10 +12,7 @@ from pagewright.models import anomalies, forecasts, insert_cost, phases, scalabi
 from pagewright.operators.benchmarks import rated_runs
 from pagewright.operators.progress import log_points
 from pagewright.queries import models
-from pagewright.queries.benchmarks import REGISTER
-from pagewright.queries.events import EVENTS
 from pagewright.queries.loads import LOAD_STAGE_SQL
-from pagewright.queries.logs import LOGS
 from pagewright.sources.tables import read_tables
 from tests.support.builders import NOON, log_of
 from tests.support.tables import Tables, assert_same_rows, frame, rows_of
@@ -95,42 +92,23 @@ def test_a_run_is_never_scored_by_its_own_fold(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "condition"),
+    ("query", "sql"),
     [
-        (models.throughput_model, "outcome = 'finished' AND rate > 0 AND config_name IS NOT NULL"),
-        (
-            models.finish_time_forecast,
-            "outcome = 'finished' AND planned_pages > 0 AND n_points > 10 AND span > 0",
-        ),
-        (models.failed_run_classifier, "true"),
+        (models.throughput_model, models.ACTUAL_RATES_SQL),
+        (models.finish_time_forecast, models.ACTUAL_DURATIONS_SQL),
+        (models.failed_run_classifier, models.FAILURE_LABELS_SQL),
     ],
     ids=["rate", "duration", "risk"],
 )
-def test_every_eligible_run_gets_a_finite_prediction(spark, tables, query, condition):
+def test_every_eligible_run_gets_a_finite_prediction(spark, tables, query, sql):
     result = query(spark, tables.path)
     *known, prediction = result.columns
-    eligible = f"""
-        WITH {LOGS}, {REGISTER}
-        SELECT run_id, (run_id % 5 + 5) % 5 AS fold, rate AS actual_ps, span AS actual_ms,
-               CASE outcome WHEN 'failed' THEN true WHEN 'finished' THEN false END AS failed
-        FROM register LEFT JOIN logs USING (run_id) LEFT JOIN db_configs USING (config_id)
-        WHERE {condition}
-    """
-    assert_same_rows(
-        result.select(*known), tables.sql(f"SELECT {', '.join(known)} FROM ({eligible})")
-    )
+    assert_same_rows(result.select(*known), tables.sql(sql))
     assert all(0 < row[prediction] < math.inf for row in rows_of(result))
 
 
 def test_insert_costs_equal_a_direct_least_squares_fit(spark, tables):
-    groups = tables.sql(f"""
-        WITH {EVENTS}, {REGISTER}
-        SELECT config_id, workers, count(*) AS n_events,
-               list([n_rows, n_bytes / 1000, done_ms - taken_ms]) AS observed
-        FROM unique_events JOIN register USING (run_id)
-        WHERE config_id IS NOT NULL AND n_rows > 0 AND n_bytes > 0 AND done_ts >= taken_ts
-        GROUP BY ALL HAVING n_events >= 10
-    """)
+    groups = tables.sql(models.INSERT_OBSERVATIONS_SQL)
     for group in groups:
         observed = np.array(group.pop("observed"))
         costs, (squares,), *_ = np.linalg.lstsq(observed[:, :2], observed[:, 2])
@@ -208,19 +186,7 @@ def test_scalability_fit_recovers_a_curve_and_beats_a_random_search(spark):
 
 def test_shape_clusters_are_numbered_compact_and_built_on_exact_shares(spark, tables):
     result = models.run_shape_clusters(spark, tables.path)
-    shares = ", ".join(
-        f"(arg_max(total_pages, line_no) FILTER (100 * (ms - start) <= {percent} * span)"
-        f" - arg_min(total_pages, line_no)) / (final_pages - arg_min(total_pages, line_no))"
-        f" AS share_{percent}"
-        for percent in (25, 50, 75)
-    )
-    expected = tables.sql(f"""
-        WITH {LOGS}
-        SELECT run_id, {shares}
-        FROM (SELECT *, arg_min(ms, line_no) OVER (PARTITION BY run_id) AS start FROM points)
-        JOIN logs USING (run_id) WHERE rate > 0 GROUP BY run_id, final_pages
-    """)
-    assert_same_rows(result.drop("cluster", "distance"), expected)
+    assert_same_rows(result.drop("cluster", "distance"), tables.sql(models.PROGRESS_SHARES_SQL))
 
     rows = np.array(result.orderBy("run_id").collect())
     triples, clusters = rows[:, 1:4], rows[:, 4].astype(int)
@@ -277,11 +243,7 @@ def test_phases_are_found_where_they_were_planted(spark):
 def test_phases_cover_every_usable_step(spark, tables):
     found = models.throughput_phases(spark, tables.path)
     totals = found.groupBy("run_id").sum("duration_ms", "pages_gained")
-    expected = tables.sql(f"""
-        WITH {LOGS}
-        SELECT run_id, sum(elapsed_ms)::BIGINT AS ms, sum(gain)::BIGINT AS pages
-        FROM steps WHERE elapsed_ms > 0 AND gain >= 0 GROUP BY run_id
-    """)
+    expected = tables.sql(models.USABLE_STEP_TOTALS_SQL)
     assert_same_rows(totals.toDF("run_id", "ms", "pages"), expected)
 
 
@@ -304,8 +266,5 @@ def test_a_run_is_anomalous_only_against_its_own_setup(spark):
 
 def test_every_measured_run_is_scored_once(spark, tables):
     scored = models.anomalous_runs(spark, tables.path)
-    measured = """
-        SELECT run_id FROM log_lines UNION SELECT run_id FROM load_events WHERE done_ts >= taken_ts
-    """
-    assert_same_rows(scored.select("run_id"), tables.sql(measured))
+    assert_same_rows(scored.select("run_id"), tables.sql(models.MEASURED_RUNS_SQL))
     assert all(row["score"] is None or 0 <= row["score"] < math.inf for row in rows_of(scored))

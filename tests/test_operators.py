@@ -139,23 +139,7 @@ def test_written_log_lines_hold_the_metrics_of_the_events(spark, tables):
         assert list(by_hand.json_object(payload).items()) == [
             (name, row[name]) for name in METRICS.names
         ]
-    expected = tables.sql(f"""
-        WITH {events.EVENTS}, ends AS (
-            SELECT DISTINCT run_id, 500 * (floor(done_ms / 500)::BIGINT + 1) AS ms
-            FROM unique_events WHERE done_ts IS NOT NULL
-        )
-        SELECT run_id, epoch_ms(ms) AS ts,
-               (sum(n_rows) FILTER (done_ms < ms))::BIGINT AS total_pages,
-               (sum(n_rows) FILTER (done_ms < ms AND done_ms >= ms - 500))::BIGINT AS cycle_pages,
-               2 * cycle_pages AS pages_ps,
-               CASE WHEN ms > min(enqueued_ms)
-                    THEN 1000 * total_pages / (ms - min(enqueued_ms)) END AS tot_ps,
-               sum(if(enqueued_ms < ms AND coalesce(done_ms, ms) >= ms, n_rows, 0))::BIGINT
-                   AS queue_length
-        FROM ends JOIN unique_events USING (run_id)
-        GROUP BY run_id, ms
-    """)
-    assert_same_rows(rows, expected)
+    assert_same_rows(rows, tables.sql(events.LOGGED_METRICS_SQL))
 
 
 def test_a_rewritten_log_replaces_only_its_own_run_and_reads_back_in_order(spark, tmp_path):
