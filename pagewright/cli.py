@@ -36,6 +36,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "--redirect-tags": {"action": "store_true", "help": "let a <redirect> element flag a page"},
     "--latest-revision": {"action": "store_true", "help": "keep the newest of several revisions"},
+    "--allow-incomplete": {"action": "store_true", "help": "go on although dump files are cut"},
     "--db-url": {"required": True, "help": "a JDBC URL or postgres://user:password@host/database"},
     "--table": {"default": DEFAULT_TABLE, "help": "the target table (default: %(default)s)"},
     "--workers": {"type": int, "default": DEFAULT_WORKERS, "help": "connections to load over"},
@@ -162,7 +163,8 @@ def _apply_changes(spark: SparkSession, args: Arguments) -> None:
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Make a written table equal to a full dump."""
     fragments, target = read_dump_fragments(spark, args.input), sync.page_table(spark, args.target)
-    sync.refresh(fragments, target, args.out_dir, _rules(args)).groupBy("change").count().show()
+    changes = sync.refresh(fragments, target, args.out_dir, _rules(args), args.allow_incomplete)
+    changes.groupBy("change").count().show()
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -201,7 +203,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "resume": (_resume, ["--stage", "--target", "--out-dir"]),
     "upsert": (_upsert, ["--stage", "--target", "--out-dir"]),
     "apply-changes": (_apply_changes, ["--input", "--target", "--out-dir"]),
-    "refresh": (_refresh, [*_CONVERSION, "--target"]),
+    "refresh": (_refresh, [*_CONVERSION, "--target", "--allow-incomplete"]),
     "export": (_export, ["--stage", "--out-dir"]),
     "progress": (_progress, ["--input", "--out-dir", "--strict"]),
     "gather": (_gather, ["kind", "--input", "--tables"]),

@@ -157,6 +157,7 @@ def find_marks(readings: DataFrame, gap_ms: int) -> DataFrame:
         .agg(earliest.alias("first"))
         .groupBy("job_id", F.shiftright("ms", _SEGMENT_BITS).alias("segment"))
         .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+        # The join below would add this filter to one branch only, which would undo their sharing.
         .where(F.col("job_id").isNotNull() & F.col("segment").isNotNull())
     )
     entries = (

@@ -103,12 +103,20 @@ def apply_archives(archives: DataFrame, target: KeyedTable, folder: str) -> Merg
 
 
 def refresh(
-    fragments: DataFrame, target: KeyedTable, folder: str, rules: Rules = Rules()
+    fragments: DataFrame,
+    target: KeyedTable,
+    folder: str,
+    rules: Rules = Rules(),
+    allow_incomplete: bool = False,
 ) -> DataFrame:
     """Make the target equal to a fresh load of a full dump, and return the written change set.
 
     The change set is itself the commit, so what is published and what is applied cannot differ.
+    The pages that a cut dump file lacks would be deleted, so by default such a file is refused.
     """
-    verdicts = admit_first(convert_fragments(fragments, folder, rules).stage)
+    conversion = convert_fragments(fragments, folder, rules)
+    if not (allow_incomplete or conversion.files.where(~F.col("complete")).isEmpty()):
+        raise ValueError(f"Some dump files are incomplete; see {folder}/files")
+    verdicts = admit_first(conversion.stage)
     verdicts.quarantine(folder, OUTRANKED, UNFIT)
     return target.apply(change_set(verdicts.rows(INSERT), target.read()))

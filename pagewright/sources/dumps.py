@@ -1,6 +1,5 @@
 """Dump files of any size, cut into fragments."""
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -27,7 +26,8 @@ def _placeholders(records: DataFrame) -> DataFrame:
     A file that is empty, or is named ``.bz2`` but holds no bzip2 block, yields neither a record nor
     an error. Its placeholder makes it show up as incomplete rather than vanish.
     """
-    names = [re.sub("^file:///", "file:/", path) for path in records.inputFiles()]
+    # A scan spells a path without a host with one slash.
+    names = [path.replace(":///", ":/", 1) for path in records.inputFiles()]
     files = pa.table({"dump_file": pa.array(names, pa.string())})
     return records.sparkSession.createDataFrame(files).withColumn("xml", F.lit(""))
 

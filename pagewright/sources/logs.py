@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pagewright.functions import strict_json as json
 from pagewright.functions.scalars import DATE_AND_CLOCK, parse_time
-from pagewright.operators.columns import with_columns_once
-from pagewright.operators.ordered import Ordering, row_number
+from pagewright.operators.columns import fail_where, with_columns_once
+from pagewright.operators.ordered import Ordering, of_group, row_number
 from pagewright.schemas import LONG, METRICS, TIME
 from pagewright.session import built_once
 from pagewright.sources.text import read_records
@@ -26,6 +26,8 @@ _USUAL_LINE = (
     + r"\}\z"
 )
 
+_PART_FILE = r"/part-(\d+)[^/]*\z"
+
 # The part number and split offset of a record, packed into one rising number.
 _BYTES_PER_PART = 2**42
 
@@ -42,17 +44,23 @@ def run_from_path(path: Column) -> Column:
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read text logs as ``(run_id, line_no, line)``, numbering each run's lines from 1."""
-    part = F.regexp_extract("path", r"/part-(\d+)[^/]*\z", 1).try_cast(LONG)
+    """Read text logs as ``(run_id, line_no, line)``, numbering each run's lines from 1.
+
+    Two logs whose paths name the same run are an error, rather than being mixed into one.
+    """
+    part = F.regexp_extract("path", _PART_FILE, 1).try_cast(LONG)
     records = read_records(spark, paths).select(
         run_from_path(F.col("path")).alias("run_id"),
         (F.coalesce(part, F.lit(0)) * _BYTES_PER_PART + F.col("split")).alias("piece"),
-        F.xxhash64("path").alias("file"),
+        F.xxhash64(F.regexp_replace("path", _PART_FILE, "")).alias("log"),
         "position",
         F.col("value").alias("line"),
     )
-    in_log = Ordering(["run_id"], ["piece", "file", "position"], F.col("piece"))
-    return in_log.scan(records, line_no=row_number()).select("run_id", "line_no", "line")
+    in_log = Ordering(["run_id"], ["piece", "position"], F.col("piece"))
+    numbered = in_log.scan(records, line_no=row_number(), one_log=of_group(F.min, "log"))
+    mixed = F.col("log") != F.col("one_log")
+    checked = fail_where(numbered, mixed, "More than one log belongs to run %s", "run_id")
+    return checked.select("run_id", "line_no", "line")
 
 
 def _usual_values(line: Column, fields: Sequence[str]) -> Column:

@@ -212,6 +212,13 @@ def test_text_logs_take_their_run_from_the_path(spark, tmp_path):
         logs.progress_of_files(spark, str(source), str(tmp_path / "out"), strict=True)
 
 
+def test_two_logs_that_name_one_run_are_not_mixed(spark, tmp_path):
+    for name in ("fast-1.log", "slow-1.log"):
+        (tmp_path / name).write_text(log_of(1, [])[0]["line"])
+    with pytest.raises(PySparkException, match="More than one log belongs to run 1"):
+        read_log_lines(spark, str(tmp_path)).collect()
+
+
 def test_gathered_files_serve_the_named_queries(spark, tmp_path):
     (raw := tmp_path / "raw").mkdir()
     (raw / "load-3.log").write_text("\n".join(row["line"] for row in log_of(3, [9, 0, 0, 0, 0, 9])))
