@@ -141,6 +141,8 @@ def _upsert_db(spark: SparkSession, args: Arguments) -> None:
 def _repair_db(spark: SparkSession, args: Arguments) -> None:
     """Make a database table equal to a stage, deleting the pages that the stage lacks."""
     stage = read_stage(spark, args.stage)
+    if stage.isEmpty():
+        raise SystemExit(f"{args.stage} holds no staged rows; a repair would empty the table")
     database_sync.repair(stage, _table(spark, args), args.out_dir, _settings(args))
 
 
