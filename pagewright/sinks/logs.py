@@ -14,6 +14,13 @@ from pagewright.session import default_settings, shuffle_partitions
 from pagewright.sinks.database import InsertedGroup
 from pagewright.sources.logs import run_from_path
 
+# On a local disk Hadoop puts a checksum file beside each log. That doubles the files to create, and
+# makes a log unreadable once another tool has changed it.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def log_line() -> Column:
     """``[2024-10-01T00:00:00.500Z] {"pages_ps":...}`` from ``ts`` and the metrics columns."""
@@ -35,7 +42,7 @@ def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
         .sortWithinPartitions("run_id", "ts")
         .select("run_id", log_line().alias("line"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **_NO_LOCAL_CHECKSUMS)
         .partitionBy("run_id")
         .text(folder)
     )
