@@ -1,12 +1,13 @@
 """Joins that stay balanced when a side is large or one key is hot."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewright import storage
 from pagewright.schemas import STRING
 from pagewright.session import shuffle_partitions
 
@@ -29,6 +30,11 @@ def size_measures(rows: DataFrame) -> dict[str, Column]:
     return {"n_rows": F.count("*"), "row_bytes": longest + _FIELD_BYTES * len(rows.columns)}
 
 
+def measured(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Compute a table of scalars once, and give it with its :func:`size_measures`."""
+    return storage.materialize_observed(rows, **size_measures(rows))
+
+
 def can_broadcast(n_rows: int, row_bytes: int) -> bool:
     """Whether a table with these :func:`size_measures` may be sent to every executor."""
     return n_rows * row_bytes <= BROADCAST_BYTES
@@ -68,8 +74,9 @@ def salted_join(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    listed = pa.table({"_hash": list(hot), "_pieces": list(hot.values())})
-    cuts = F.broadcast(facts.sparkSession.createDataFrame(listed))
+    listed = json.dumps([{"_hash": value, "_pieces": n} for value, n in hot.items()])
+    parsed = F.from_json(F.lit(listed), "array<struct<_hash: long, _pieces: long>>")
+    cuts = F.broadcast(facts.sparkSession.range(0, 1, 1, 1).select(F.inline(parsed)))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -93,3 +100,10 @@ def join_measured(
     if can_broadcast(size["n_rows"], size["row_bytes"]):
         return facts.join(F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, spread_by, how)
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_measured` for a lookup that has yet to be computed and measured."""
+    return join_measured(facts, *measured(lookup), key, spread_by, how)

@@ -77,7 +77,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal out a table that has too few row groups to occupy the cores. Larger ones stay put."""
     spark, n_files = rows.sparkSession, len(rows.inputFiles())
     cores = spark.sparkContext.defaultParallelism
@@ -93,7 +93,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table by its declared schema."""
     path = table_path(folder, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
-    return _spread_if_small(rows, path) if name in _COSTLY_TO_PARSE else rows
+    return spread_if_small(rows, path) if name in _COSTLY_TO_PARSE else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -23,6 +24,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, located = _locate(spark, path)
@@ -51,37 +58,56 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterable[str]:
     return (status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace one file with text that is already in memory."""
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The bytes of one file that is known to be small, such as a vocabulary."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Create or replace one file with content that is already in memory."""
     file_system, located = _locate(spark, path)
     stream = file_system.create(located, True)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
 
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="pagewright-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
     A cluster must name it. Only a single-process session falls back on a temporary folder.
     """
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not is_single_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagewright-"))
-    return context.getCheckpointDir()
+    return f"file:{_single_process_folder()}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def lasting_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/pagewright-{label}-{uuid.uuid4().hex}"
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
+    return path
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`lasting_folder` that goes sooner if made within :func:`short_lived_scratch`."""
+    path = lasting_folder(spark, label)
     _made_in_block.get([]).append(path)
     return path
 
@@ -107,6 +133,15 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return f"{kept_in}/{label}-{uuid.uuid4().hex}" if kept_in else scratch_folder(spark, label)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and give its :func:`qualified` path."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    return qualified(spark, path)
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Make sure that replacing ``path`` can cost nothing but this library's own earlier output.
 
