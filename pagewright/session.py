@@ -5,13 +5,16 @@ in any time zone, with or without ANSI mode.
 """
 
 import sys
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import lru_cache, wraps
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import SparkConf, SparkContext, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -53,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """Rows that are in memory as a table, which no Python task has to read."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember the columns that ``build`` returns, for as long as their Spark context lasts.
 

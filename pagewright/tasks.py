@@ -1,9 +1,12 @@
-"""What Python tasks need on an executor: this package's code, and files in shared storage."""
+"""What Python tasks need on an executor: this package's code, and files in shared storage.
+
+Tasks reach files through Arrow, which knows mounted folders, HDFS, S3 and Google Cloud Storage.
+"""
 
 import io
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import quote
@@ -11,13 +14,19 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagewright import storage
 
 # Hadoop's names of the file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Rows go back to the JVM when they hold this much, counting a fixed amount for their small values.
+_BATCH_BYTES = 2 * 2**20
+_ROW_BYTES = 512
+
 _supplied_contexts = WeakSet()
 
 
@@ -37,11 +46,46 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def map_rows(
+    rows: DataFrame, process: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each task's rows through ``process``, for work on files and whole records."""
+    ship_package(rows.sparkSession)
+    result = StructType.fromDDL(schema)
+    layout = to_arrow_schema(result)
+
+    def process_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, 64) for batch in batches for at in range(0, len(batch), 64))
+        held, size = [], 0
+        for row in process(row for few in slices for row in few.to_pylist()):
+            held.append(row)
+            size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, bytes))
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*held)), layout)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch(list(zip(*held)), layout)
+
+    return rows.mapInArrow(process_batches, result)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
+def list_files(path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time of a file, or of all below a folder but hidden ones."""
+    file_system, located = _locate(path)
+    found = [file_system.get_file_info(located)]
+    if found[0].type == fs.FileType.Directory:
+        found = file_system.get_file_info(fs.FileSelector(located, recursive=True))
+    for entry in found:
+        below = entry.path.removeprefix(located)
+        if entry.is_file and "/." not in below and "/_" not in below:
+            yield path + below, entry.size, entry.mtime_ns
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any offset, by its :func:`~pagewright.storage.qualified` path."""
     file_system, located = _locate(path)
