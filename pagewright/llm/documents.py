@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagewright.llm.ragged import Ragged, stretches
@@ -15,7 +14,6 @@ from pagewright.tasks import ship_package
 
 # A task works on about this much text at once, or on one longer text.
 BATCH_BYTES = 2 * 2**20
-_ROW_BYTES = 512
 
 # What tells documents apart, even if their ids are null or repeat.
 KEY = ("doc_id", "text_hash")
@@ -86,29 +84,3 @@ def map_column(
             yield pa.record_batch(kept + [new[name] for name in added.names], result.names)
 
     return rows.mapInArrow(compute_batches, result)
-
-
-def map_rows(
-    rows: DataFrame, process: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Stream each task's rows through ``process``, for work on files and whole records.
-
-    Its tuples are handed back to Spark whenever they hold :data:`BATCH_BYTES`.
-    """
-    ship_package(rows.sparkSession)
-    result = StructType.fromDDL(schema)
-    layout = to_arrow_schema(result)
-
-    def process_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(at, 64) for batch in batches for at in range(0, len(batch), 64))
-        held, size = [], 0
-        for row in process(row for few in slices for row in few.to_pylist()):
-            held.append(row)
-            size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, bytes))
-            if size >= BATCH_BYTES:
-                yield pa.record_batch(list(zip(*held)), layout)
-                held, size = [], 0
-        if held:
-            yield pa.record_batch(list(zip(*held)), layout)
-
-    return rows.mapInArrow(process_batches, result)

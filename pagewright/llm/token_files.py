@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright import storage
-from pagewright.llm.documents import doc_id, map_rows, small_batches, valid_text
+from pagewright.llm.documents import doc_id, small_batches, valid_text
 from pagewright.llm.grammar import Grammar, compress
 from pagewright.llm.ragged import Ragged, offsets_of, stretches
 from pagewright.llm.tokenizer import TextEncoder
 from pagewright.operators.ordered import Ordering, running_sum
 from pagewright.session import shuffle_partitions
-from pagewright.tasks import create_file, open_file, ship_package
+from pagewright.tasks import create_file, map_rows, open_file, ship_package
 
 SHARD_TOKENS = 2**21
 MANIFEST = "manifest.parquet"

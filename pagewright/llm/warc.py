@@ -22,10 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright import storage
-from pagewright.llm.documents import map_rows
 from pagewright.operators.columns import with_columns_once
 from pagewright.operators.joins import join_lookup
-from pagewright.tasks import create_file, open_file
+from pagewright.tasks import create_file, map_rows, open_file
 
 MIN_REVISIT_BYTES = 1_000
 ARCHIVE_BYTES = 2**30
