@@ -20,7 +20,7 @@ from pagewright.llm.words import Words, alphabet, ngrams
 # Words, runs of punctuation and line ends are all tokens. Case is kept: shouting is a signal.
 _TOKENS = alphabet(rb"[0-9A-Za-z\x80-\xFF]", rb"\n", rb"\S")
 
-# Bucket 0 is the intercept. Bucket n counts the n-grams that repeat an earlier one of their text.
+# Bucket 0 is the intercept. Bucket n tells how often a text repeats its n-grams.
 _INTERCEPT = 0
 
 
@@ -49,8 +49,8 @@ class NgramFeatures:
             cells, counts = np.unique(cells, return_counts=True)
             owners, totals = cells >> self.bits, np.maximum(grams.lengths, 1)
             yield owners, cells & (2**self.bits - 1), np.sqrt(counts / totals[owners])
-            repeats = grams.lengths - np.bincount(owners, minlength=len(texts))
-            yield every_text, np.full(len(texts), n), repeats / totals
+            n_distinct = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+            yield every_text, np.full(len(texts), n), np.log(totals / n_distinct)
 
     def vectors(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's distinct buckets and their values."""
