@@ -2,24 +2,28 @@
 
 Frequent pairs of symbols are replaced by new ones, again and again. Instead of one pair at a time,
 each pass replaces a growing number of the most frequent ones, and where two overlap the more
-frequent wins. A shard therefore takes about ten passes over arrays, not one step per rule.
+frequent wins. A shard therefore takes a few passes over arrays, not one step per rule.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
-from pagewright.llm.ragged import offsets_of
+from pagewright.llm.ragged import Ragged, offsets_of
+from pagewright.llm.words import STEP
 
 # A rule takes the room of about three symbols, so it pays from its fourth use.
 MIN_USES = 4
 
-_FIRST_PASS_RULES = 64
+# The first pass takes so many pairs, and each later one so many times more than the one before.
+_FIRST_PASS_RULES, _GROWTH = 512, 8
 
 # Compression ends with the first pass that takes all frequent pairs and saves less than this share.
 _LEAST_GAIN = 0.01
 
+# So many pairs fit the processor's cache.
+_STRETCH = 2**15
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -38,7 +42,7 @@ class Grammar:
         return np.concatenate([np.ones(self.n_terminals, np.int64), self.lengths])
 
     def with_rules(self, pairs: np.ndarray) -> "Grammar":
-        left, right, lengths = pairs >> 32, pairs & 0xFFFFFFFF, self.symbol_lengths()
+        left, right, lengths = pairs & 0xFFFFFFFF, pairs >> 32, self.symbol_lengths()
         return Grammar(
             self.n_terminals,
             np.concatenate([self.left, left]),
@@ -61,19 +65,51 @@ class Grammar:
             places = np.concatenate([places, places + lengths[left]])
         return ids
 
+    def expand_all(self, symbols: np.ndarray) -> np.ndarray:
+        """All that a long sequence stands for, with each rule unfolded only once."""
+        offsets = offsets_of(self.symbol_lengths())
+        phrases = Ragged(self.expand(np.arange(len(offsets) - 1), 0, offsets[-1]), offsets)
+        return phrases.take(symbols).values
+
+
+def _pairs(symbols: np.ndarray) -> np.ndarray:
+    """Every two neighbours of 32 bits seen as one integer, the left one in its lower half."""
+    return np.ndarray(max(0, len(symbols) - 1), "<i8", symbols, strides=(4,))
+
 
 def _frequent(pairs: np.ndarray) -> np.ndarray:
     """The pairs that are worth a rule, most frequent first."""
-    distinct, counts = np.unique(pairs, return_counts=True)
-    worthy = np.flatnonzero(counts >= MIN_USES)
-    return distinct[worthy[np.argsort(-counts[worthy], kind="stable")]]
+    ordered = np.sort(pairs)
+    lasting = ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES]
+    starts, stops = np.flatnonzero(np.diff(lasting, prepend=False, append=False)).reshape(-1, 2).T
+    return ordered[starts[np.argsort(starts - stops, kind="stable")]]
+
+
+def _find(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and ranks of the chosen pairs, by a table with one entry per hash value.
+
+    Where two of them meet in that table, the rarer waits for a later pass.
+    """
+    bits = len(chosen).bit_length() + 4
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * STEP >> np.uint64(64 - bits)).view(np.int64)
+
+    table = np.zeros(2**bits, np.int32)
+    table[slots(chosen)[::-1]] = np.arange(len(chosen))[::-1]
+    places, ranks = [], []
+    for start in range(0, len(pairs), _STRETCH):
+        stretch = pairs[start : start + _STRETCH].copy()
+        likely = table.take(slots(stretch))
+        found = np.flatnonzero(chosen.take(likely) == stretch)
+        places.append((found + start).astype(np.int32))
+        ranks.append(likely.take(found))
+    return np.concatenate(places), np.concatenate(ranks)
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places and ranks of occurrences of the chosen pairs that do not overlap."""
-    ranks = pd.Index(chosen).get_indexer(pairs)
-    places = np.flatnonzero(ranks >= 0)
-    ranks = ranks[places]
+    places, ranks = _find(pairs, chosen)
 
     # In a run of one symbol, every second pair is taken.
     continues = np.flatnonzero((np.diff(places) == 1) & (np.diff(ranks) == 0)) + 1
@@ -90,10 +126,10 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
 
 def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """A grammar, and the sequence of its symbols that stands for ``ids``."""
-    symbols, no_rules = ids.astype(np.int64), np.zeros(0, np.int64)
+    symbols, no_rules = ids.astype("<i4"), np.zeros(0, np.int64)
     grammar = Grammar(int(symbols.max(initial=0)) + 1, no_rules, no_rules, no_rules)
     allowance = _FIRST_PASS_RULES
-    while len(frequent := _frequent(pairs := symbols[:-1] << 32 | symbols[1:])):
+    while len(frequent := _frequent(pairs := _pairs(symbols))):
         chosen = frequent[:allowance]
         places, ranks = _occurrences(pairs, chosen)
         pays = np.bincount(ranks, minlength=len(chosen)) >= MIN_USES
@@ -103,5 +139,5 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
         symbols, grammar = np.delete(symbols, places + 1), grammar.with_rules(chosen[pays])
         if len(frequent) <= allowance and len(places) <= _LEAST_GAIN * len(symbols):
             break
-        allowance = min(4 * allowance, len(ids))
+        allowance = min(_GROWTH * allowance, len(ids))
     return grammar, symbols

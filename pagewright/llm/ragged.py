@@ -18,7 +18,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
     """For each start, that many consecutive integers."""
     offsets = offsets_of(lengths)
-    return Ragged(np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1]), offsets)
+    values = np.repeat(starts - offsets[:-1], lengths)
+    values += np.arange(len(values), dtype=np.min_scalar_type(len(values)))
+    return Ragged(values, offsets)
 
 
 def stretches(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -85,7 +87,7 @@ class Ragged:
         """The lists with these numbers."""
         starts = self.offsets[chosen]
         places = ranges(starts, self.offsets[chosen + 1] - starts)
-        return places.holding(self.values[places.values])
+        return places.holding(self.values.take(places.values))
 
     def where(self, keep: np.ndarray) -> "Ragged":
         """Every list, with only the values marked in ``keep``."""

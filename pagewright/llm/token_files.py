@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright import storage
-from pagewright.llm.documents import doc_id, small_batches, valid_text
+from pagewright.llm.documents import doc_id, small_batches, text
 from pagewright.llm.grammar import Grammar, compress
 from pagewright.llm.ragged import Ragged, offsets_of, stretches
 from pagewright.llm.tokenizer import TextEncoder
@@ -139,6 +139,8 @@ class ShardReader:
         count = min(after_stop * _SYMBOLS_PER_MARK, self._header.n_symbols) - first
         at, before = self._symbols_at + _packed_size(first, bits), self._marks[after_start - 1]
         symbols = _unpack(self._file.read_at(_packed_size(count, bits), at), bits, count)
+        if stop - start == self.doc_offsets[-1]:
+            return self.grammar.expand_all(symbols)
         return self.grammar.expand(symbols, start - before, stop - before)
 
 
@@ -191,7 +193,7 @@ def write_token_files(
             sizes = {"n_docs": [len(ids)], "n_tokens": [len(ids.values)], "n_bytes": [len(content)]}
             yield pa.record_batch(place | bounds | sizes)
 
-    ordered = docs.select(doc_id(), valid_text()).orderBy("doc_id", F.xxhash64("text"))
+    ordered = docs.select(doc_id(), text()).orderBy("doc_id", F.xxhash64("text"))
     shards = storage.materialize(ordered.mapInArrow(write, _SHARDS))
     in_order = Ordering(["corpus"], ["number"], segment=F.col("task"))
     placed = in_order.scan(shards.withColumn("corpus", F.lit(0)), end=running_sum("n_tokens"))

@@ -1,95 +1,161 @@
 """Encoding many texts with a ``tokenizers`` vocabulary, without encoding any word twice."""
 
+import re
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from pagewright.llm.ragged import Ragged, offsets_of
-from pagewright.llm.words import NOT_WHITE_SPACE, Words, distinct
+from pagewright.llm.ragged import Ragged, offsets_of, ranges
+from pagewright.llm.words import NOT_WHITE_SPACE, Words, alphabet, distinct
 
-# A worker's memory of words starts afresh when it holds this many ids: about 70 MB in all.
-REMEMBERED_IDS = 6_000_000
+# A memory starts afresh when it is half full, at a million words and about 50 MB.
+MEMORY_SLOTS = 2**21
 
 _WORDS_PER_CALL = 512
 _SEPARATOR = "\n"
-_PROBE = "It's  a\ttest,\r\n12 \x0b\x0c é 漢字 ."
+_SPACED_PROBE = "It's  a\ttest,\r\n12 \x0b\x0c é 漢字 ."
+_LETTERS = alphabet(rb"[A-Za-z]")
+
+
+class _Memory:
+    """The ids of the words met so far: a table of their 64-bit hashes, with linear probing."""
+
+    def __init__(self, encode_new: Callable[[Ragged], Ragged]) -> None:
+        self._encode_new = encode_new
+        self._clear(MEMORY_SLOTS)
+
+    def _clear(self, n_slots: int) -> None:
+        # A slot holds a hash, and where that word's ids start and how many they are.
+        self._slots = np.zeros(n_slots, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
+        self._ids, self._n_words, self._n_ids = np.zeros(2 * n_slots, np.int32), 0, 0
+
+    def _claim(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each distinct hash, and whether it got it just now."""
+        stored, new = self._slots["hash"], np.zeros(len(hashes), bool)
+        slots, waiting = (hashes % np.uint64(len(stored))).view(np.int64), np.arange(len(hashes))
+        while len(waiting):
+            at, wanted = slots[waiting], hashes[waiting]
+            new[waiting] = free = stored[at] == 0
+            stored[at[free]] = wanted[free]
+            waiting = waiting[stored[at] != wanted]
+            slots[waiting] = (slots[waiting] + 1) % len(stored)
+        return slots, new
+
+    def encode(self, words: Words) -> Ragged:
+        """For each text, the ids of its words in a row."""
+        hashes = words.hashes().values
+        examples, numbers = distinct(hashes)
+        if max(2 * (self._n_words + len(examples)), self._n_ids // 2) > len(self._slots):
+            self._clear(max(MEMORY_SLOTS, 2 * len(examples)))
+        slots, new = self._claim(hashes[examples])
+
+        learned, at = self._encode_new(words.spelled(examples[new])), slots[new]
+        end = self._n_ids + len(learned.values)
+        if end > len(self._ids):
+            self._ids = np.resize(self._ids, end)
+        self._ids[self._n_ids : end] = learned.values
+        self._slots["start"][at] = self._n_ids + learned.starts
+        self._slots["length"][at] = learned.lengths
+        self._n_words, self._n_ids = self._n_words + len(learned), end
+
+        entries = self._slots.take(slots)
+        places = ranges(entries["start"], entries["length"])
+        return places.holding(self._ids[places.values]).take(numbers).joined(words.offsets)
+
+
+def _as_ragged(ids: list[list[int]]) -> Ragged:
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([*map(len, ids)]))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Ragged) -> Ragged:
+    strings = (text.tobytes().decode(errors="replace") for text in texts)
+    # One text per call keeps the library on the task's own core.
+    ids = [tokenizer.encode_batch_fast([one], add_special_tokens=False)[0].ids for one in strings]
+    return _as_ragged(ids)
+
+
+def _encodes_as(tokenizer: Tokenizer, whole: str, *parts: str) -> bool:
+    first, *rest = (tokenizer.encode(one, add_special_tokens=False).ids for one in (whole, *parts))
+    return first == sum(rest, [])
+
+
+def _stem_enders(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes before which the tokenizer ends a run of ASCII letters, having lower-cased it."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    enders = np.zeros(256, bool)
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return enders
+    if not any(re.match("[A-Za-z]", token) for token in added):
+        for mark in punctuation + _SEPARATOR:
+            enders[ord(mark)] = pieces(ascii_letters + mark) == [ascii_letters.lower(), *pieces(mark)]
+    return enders
+
+
+class _WordEncoder:
+    """Remembers words, and among new words their stems, so that "Word," costs less after "word"."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._enders = tokenizer, _stem_enders(tokenizer)
+        tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._words = _Memory(self._encode_by_stems)
+        self._stems, self._endings = _Memory(self._ask_model), _Memory(self._ask_library)
+
+    def _ask_model(self, stems: Ragged) -> Ragged:
+        """Stems are normalised and split already, so they go straight to the library's model."""
+        lines = stems.ending_in(ord(_SEPARATOR)).values.tobytes().decode().splitlines()
+        tokenize = self._tokenizer.model.tokenize
+        return _as_ragged([[token.id for token in tokenize(stem)] for stem in lines])
+
+    def _ask_library(self, pieces: Ragged) -> Ragged:
+        calls = np.append(np.arange(0, len(pieces), _WORDS_PER_CALL), len(pieces))
+        ids = _encode_each(self._tokenizer, pieces.ending_in(ord(_SEPARATOR)).joined(calls)).values
+        ends = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        return Ragged(ids[~ends], np.append(0, np.flatnonzero(ends) - np.arange(len(pieces))))
+
+    def _encode_by_stems(self, words: Ragged) -> Ragged:
+        lines = words.ending_in(ord(_SEPARATOR))
+        others = np.flatnonzero(np.frombuffer(_LETTERS, np.uint8)[lines.values] == 0)
+        after_letters = others[np.searchsorted(others, lines.starts)]
+        stems = (after_letters - lines.starts) * self._enders[lines.values[after_letters]]
+        lines.values[ranges(lines.starts, stems).values] |= ord("a") - ord("A")
+
+        one_each = np.arange(len(words) + 1)
+        heads = self._stems.encode(Words(lines.values, lines.starts, stems, one_each))
+        rests = Words(lines.values, lines.starts + stems, words.lengths - stems, one_each)
+        tails = self._endings.encode(rests)
+        ids = np.insert(heads.values, np.repeat(heads.offsets[1:], tails.lengths), tails.values)
+        return Ragged(ids, heads.offsets + tails.offsets)
+
+    def encode(self, texts: Ragged) -> Ragged:
+        return self._words.encode(Words.split(texts, NOT_WHITE_SPACE))
 
 
 class TextEncoder:
     """Gives the library's ids for whole texts, without added special tokens.
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. The library
-    then sees only the words that the worker does not remember, by their 64-bit hashes. Any other
-    tokenizer is given the texts as they are.
+    then sees only what the worker has not met before. Any other tokenizer is given the texts as
+    they are. Bytes that are no UTF-8 count as U+FFFD.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._forget()
 
-    def _forget(self) -> None:
-        # Sorted hashes, each with the number of its list of ids. The largest hash ends a search.
-        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self._ids = Ragged(np.zeros(0, np.int32), np.zeros(2, np.int64))
-
-    def _load(self) -> Tokenizer:
+    @cached_property
+    def encode(self) -> Callable[[Ragged], Ragged]:
+        """The function from texts to their ids. Each worker builds it once."""
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _library(self) -> tuple[Tokenizer, int | None]:
-        """The tokenizer and, if it works word by word, the id of an added separator of words."""
-        tokenizer = self._load()
-        whole, *words = _encode_each(tokenizer, [_PROBE, *_PROBE.split()])
-        if not np.array_equal(whole, np.concatenate(words)):
-            return tokenizer, None
-        tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        return tokenizer, tokenizer.token_to_id(_SEPARATOR)
-
-    def _learn(self, hashes: np.ndarray, spellings: Ragged) -> None:
-        """Remember the ids of new words, given in the order of their hashes."""
-        tokenizer, separator = self._library
-        calls = np.append(np.arange(0, len(spellings), _WORDS_PER_CALL), len(spellings))
-        lines = _strings(spellings.ending_in(ord(_SEPARATOR)).joined(calls))
-        ids = _encode_each(tokenizer, lines).values
-        ends = np.flatnonzero(ids == separator) - np.arange(len(hashes)) + self._ids.offsets[-1]
-        at = np.searchsorted(self._hashes, hashes)
-        self._hashes = np.insert(self._hashes, at, hashes)
-        self._entries = np.insert(self._entries, at, len(self._ids) + np.arange(len(hashes)))
-        self._ids = Ragged(
-            np.concatenate([self._ids.values, ids[ids != separator]]),
-            np.concatenate([self._ids.offsets, ends]),
-        )
-
-    def encode(self, texts: Ragged) -> Ragged:
-        """The ids of each text of valid UTF-8."""
-        tokenizer, separator = self._library
-        if separator is None:
-            return _encode_each(tokenizer, _strings(texts))
-        if len(self._ids.values) > REMEMBERED_IDS:
-            self._forget()
-        words = Words.split(texts, NOT_WHITE_SPACE)
-        all_hashes = words.hashes().values
-        examples, numbers = distinct(all_hashes)
-        order = np.argsort(all_hashes[examples])
-        hashes = all_hashes[examples[order]]
-        new = self._hashes[np.searchsorted(self._hashes, hashes)] != hashes
-        self._learn(hashes[new], words.spelled(examples[order[new]]))
-        entries = np.empty(len(order), np.int64)
-        entries[order] = self._entries[np.searchsorted(self._hashes, hashes)]
-        return self._ids.take(entries).take(numbers).joined(words.offsets)
-
-
-def _strings(texts: Ragged) -> list[str]:
-    return texts.to_binary().view(pa.string()).to_pylist()
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
-    # One text per call keeps the library on the task's own core.
-    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-    return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([*map(len, ids)]))
+        if _encodes_as(tokenizer, _SPACED_PROBE, *_SPACED_PROBE.split()):
+            return _WordEncoder(tokenizer).encode
+        return lambda texts: _encode_each(tokenizer, texts)
