@@ -70,8 +70,12 @@ def cross_fit(
         return model
 
     with ThreadPoolExecutor(FOLDS + 1) as pool:
-        task = inheritable_thread_target(examples.sparkSession)(fit_without)
-        _, *models = pool.map(task, [None, *range(FOLDS)])
+        # Each wrapper holds one copy of Spark's local properties, which threads must not share.
+        fits = [
+            pool.submit(inheritable_thread_target(examples.sparkSession)(fit_without), held_out)
+            for held_out in (None, *range(FOLDS))
+        ]
+        _, *models = (fit.result() for fit in fits)
     if not present:
         log.warning("No labelled runs, so no model was saved in %s", folder)
 
