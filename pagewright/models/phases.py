@@ -1,42 +1,48 @@
-"""Splitting each load's throughput curve at the points where its rate shifts."""
+"""Splitting each load's throughput curve at the points where its rate shifts.
 
-from collections.abc import Iterator
+Shifts are looked for between any two steps of a log, in segments of a few minutes that are searched
+in parallel. Like phases on either side of a seam are then joined: first within groups of segments,
+then within groups of those, and so on. A short stall is thus found in a log of any length, and no
+task holds more of a run than its phases.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagewright.functions.times import epoch_millis, from_epoch_millis, per_second
-from pagewright.operators.ordered import of_group
+from pagewright.operators.ordered import row_number
 from pagewright.operators.progress import in_line_order, log_steps
 from pagewright.schemas import INT, LONG, struct_of
 from pagewright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A longer log is summed into this many stretches, between which a phase can begin.
-RESOLUTION = 512
+# A segment has 2**9 steps. Seams are closed among 2**12 segments, 2**24 of them, and then all.
+_SEGMENT_BITS = 9
+_SEAM_BITS = (12, 12, 63)
 
 # Rates within this band of each other are alike, and below this share of the usual rate is a stall.
 STEADY_BAND = 0.2
 STALL_SHARE = 0.1
 
-# A phase lasts at least this long, and at least this share of its run. Shorter dips are hiccups.
+# A phase lasts at least this long. Shorter dips are hiccups.
 MIN_PHASE_MS = 2_000
-MIN_PHASE_SHARE = 0.03
 
 # The median distance between two draws from a normal distribution, in standard deviations.
 _MEDIAN_DISTANCE = 0.954
 
-# A new phase must save this many noise variances for each e-fold of the number of stretches.
+# A new phase must save this many noise variances for each e-fold of the number of steps.
 _PENALTY = 4.0
 
-_SPAN = struct_of(
-    first_line=LONG, last_line=LONG, start_ms=LONG, end_ms=LONG, duration_ms=LONG, pages_gained=LONG
-)
-_PHASE = struct_of(struct_of(run_id=LONG, phase=INT), _SPAN)
+_FIRST_VALUES, _LAST_VALUES = ("first_line", "start_ms"), ("last_line", "end_ms")
+_SUMS = ("duration_ms", "pages_gained")
+_SPAN = struct_of(**dict.fromkeys(_FIRST_VALUES + _LAST_VALUES + _SUMS, LONG))
+_PHASE = struct_of(struct_of(run_id=LONG, part=LONG, phase=INT), _SPAN)
 
 
 def _best_boundaries(pages_before: np.ndarray, ms_before: np.ndarray, penalty: float) -> list[int]:
@@ -44,14 +50,10 @@ def _best_boundaries(pages_before: np.ndarray, ms_before: np.ndarray, penalty: f
 
     This minimizes the time-weighted squared error of the rates plus a penalty for each piece.
     """
-    shortest_ms = max(MIN_PHASE_MS, MIN_PHASE_SHARE * ms_before[-1])
-    n_starts = np.searchsorted(ms_before, ms_before - shortest_ms, side="right")
-    cost = np.where(ms_before > 0, np.inf, 0.0)
-    last_start = np.zeros(len(cost), dtype=int)
-    for end in np.flatnonzero(n_starts):
-        starts = slice(n_starts[end])
-        gained = pages_before[end] - pages_before[starts]
-        options = cost[starts] - gained * gained / (ms_before[end] - ms_before[starts])
+    cost, last_start = np.zeros(len(ms_before)), np.zeros(len(ms_before), dtype=int)
+    for end in range(1, len(cost)):
+        gained = pages_before[end] - pages_before[:end]
+        options = cost[:end] - gained * gained / (ms_before[end] - ms_before[:end])
         last_start[end] = options.argmin()
         cost[end] = options[last_start[end]] + penalty
 
@@ -61,92 +63,108 @@ def _best_boundaries(pages_before: np.ndarray, ms_before: np.ndarray, penalty: f
     return boundaries[::-1]
 
 
-def phase_starts(pages: np.ndarray, millis: np.ndarray) -> list[int]:
-    """Where phases begin in a series of stretches: at shifts that are both significant and large.
+def _before(amounts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0.0], np.cumsum(amounts, dtype=float)])
 
-    The noise is estimated from neighbouring stretches, which a few shifts do not affect.
-    """
-    if len(pages) < 2 or not pages.any():
-        return [0]
-    pages_before = np.concatenate([[0.0], np.cumsum(pages, dtype=float)])
-    ms_before = np.concatenate([[0.0], np.cumsum(millis, dtype=float)])
-    noise = np.median(np.abs(np.diff(pages / millis))) / _MEDIAN_DISTANCE
-    penalty = _PENALTY * noise**2 * np.median(millis) * np.log(len(pages))
-    boundaries = _best_boundaries(pages_before, ms_before, penalty)
 
+def _joined(pages: np.ndarray, millis: np.ndarray, boundaries: list[int], whole: bool) -> list[int]:
+    """Join each hiccup to its likelier neighbour, and neighbours whose rates are alike.
+
+    Unless the spans are a ``whole`` run, a short piece at either end may go on beyond the seam.
+    """
+    pages_before, ms_before = _before(pages), _before(millis)
     while len(boundaries) > 2:
-        rates = np.diff(pages_before[boundaries]) / np.diff(ms_before[boundaries])
+        durations = np.diff(ms_before[boundaries])
+        rates = np.diff(pages_before[boundaries]) / durations
         faster = np.maximum(rates[:-1], rates[1:])
         shifts = np.abs(np.diff(rates)) / np.where(faster > 0, faster, 1)
-        if shifts.min() > STEADY_BAND:
+        short = durations < MIN_PHASE_MS
+        short[[0, -1]] &= whole
+        removable = (shifts <= STEADY_BAND) | short[:-1] | short[1:]
+        if not removable.any():
             break
-        del boundaries[1 + shifts.argmin()]
-    return boundaries[:-1]
-
-
-def _split_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        flat = batch["stretches"].flatten()
-        column = {name: flat.field(name).to_numpy() for name in _SPAN.names}
-        pages, millis = column["pages_gained"], column["duration_ms"]
-        phases, low = [], 0
-        for run_id, size in zip(batch["run_id"].to_pylist(), batch["stretches"].value_lengths()):
-            high = low + size.as_py()
-            starts = [low + start for start in phase_starts(pages[low:high], millis[low:high])]
-            phases += (
-                {
-                    "run_id": run_id,
-                    "phase": number,
-                    "first_line": column["first_line"][start],
-                    "last_line": column["last_line"][end - 1],
-                    "start_ms": column["start_ms"][start],
-                    "end_ms": column["end_ms"][end - 1],
-                    "duration_ms": millis[start:end].sum(),
-                    "pages_gained": pages[start:end].sum(),
-                }
-                for number, (start, end) in enumerate(zip(starts, [*starts[1:], high]), start=1)
+        del boundaries[1 + np.where(removable, shifts, np.inf).argmin()]
+    return boundaries
+
+
+def _shifts(pages: np.ndarray, millis: np.ndarray) -> list[int]:
+    """The boundaries in a series of steps: at shifts that are both significant and large.
+
+    The noise is estimated from neighbouring steps, which a few shifts do not affect.
+    """
+    if len(pages) < 2 or not pages.any():
+        return [0, len(pages)]
+    noise = np.median(np.abs(np.diff(pages / millis))) / _MEDIAN_DISTANCE
+    penalty = _PENALTY * noise**2 * np.median(millis) * np.log(len(pages))
+    boundaries = _best_boundaries(_before(pages), _before(millis), penalty)
+    return _joined(pages, millis, boundaries, whole=False)
+
+
+def _regrouped(
+    spans: DataFrame, bits: int, boundaries_of: Callable[[np.ndarray, np.ndarray], list[int]]
+) -> DataFrame:
+    """Gather ``2 ** bits`` parts of a run into one, and sum its spans between new boundaries."""
+
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = batch["spans"].flatten()
+            column = {name: flat.field(name).to_numpy() for name in _SPAN.names}
+            pages, millis = column["pages_gained"], column["duration_ms"]
+            found = [
+                (row, number, low + start, low + end - 1)
+                for row, (low, high) in enumerate(pairwise(batch["spans"].offsets.to_pylist()))
+                for number, (start, end) in enumerate(
+                    pairwise(boundaries_of(pages[low:high], millis[low:high])), start=1
+                )
+            ]
+            rows, numbers, firsts, lasts = np.array(found).T
+            yield pa.record_batch(
+                [batch["run_id"].take(rows), batch["part"].take(rows), numbers.astype(np.int32)]
+                + [column[name][firsts] for name in _FIRST_VALUES]
+                + [column[name][lasts] for name in _LAST_VALUES]
+                + [np.add.reduceat(column[name], firsts) for name in _SUMS],
+                _PHASE.names,
             )
-            low = high
-        yield pa.RecordBatch.from_pylist(phases, to_arrow_schema(_PHASE))
+
+    parts = spans.groupBy("run_id", F.shiftright("part", bits).alias("part"))
+    gathered = parts.agg(F.sort_array(F.collect_list(F.struct(*_SPAN.names))).alias("spans"))
+    return gathered.mapInArrow(regroup, _PHASE)
+
+
+def _across_seams(whole: bool) -> Callable[[np.ndarray, np.ndarray], list[int]]:
+    return lambda pages, millis: _joined(pages, millis, list(range(len(pages) + 1)), whole)
 
 
-def _stretches(points: DataFrame, resolution: int) -> DataFrame:
-    """Each run with all its usable steps, summed into an array of at most ``resolution`` spans."""
+def _steps(points: DataFrame) -> DataFrame:
+    """Each usable step as a span and a part of its own."""
     usable = log_steps(points).where((F.col("elapsed_ms") > 0) & (F.col("gain") >= 0))
     steps = usable.select(
         "run_id",
         "line_no",
-        F.col("start.line_no").alias("start_line"),
-        epoch_millis("ts").alias("ms"),
-        "gain",
-        "elapsed_ms",
+        F.col("start.line_no").alias("first_line"),
+        epoch_millis("ts").alias("end_ms"),
+        F.col("elapsed_ms").alias("duration_ms"),
+        F.col("gain").alias("pages_gained"),
     )
-    bounds = {"low": of_group(F.min, "line_no"), "high": of_group(F.max, "line_no")}
-    framed = in_line_order().scan(steps, **bounds)
-    way_through = (F.col("line_no") - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    return (
-        framed.groupBy("run_id", F.floor(way_through * resolution))
-        .agg(
-            F.min("start_line").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-            F.min_by(F.col("ms") - F.col("elapsed_ms"), "line_no").alias("start_ms"),
-            F.max_by("ms", "line_no").alias("end_ms"),
-            F.sum("elapsed_ms").alias("duration_ms"),
-            F.sum("gain").alias("pages_gained"),
-        )
-        .groupBy("run_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_SPAN.names))).alias("stretches"))
+    return in_line_order().scan(steps, number=row_number()).withColumns(
+        {
+            "part": F.col("number") - 1,
+            "last_line": F.col("line_no"),
+            "start_ms": F.col("end_ms") - F.col("duration_ms"),
+        }
     )
 
 
-def find_phases(points: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
+def find_phases(points: DataFrame) -> DataFrame:
     """One row per run and phase, with its lines, times, pages, rate and ``kind``.
 
     Measured against the rate of the run's longest productive phase, a phase is ``steady``, a
     ``surge``, a ``stall``, a ``warm_up`` before the run first reaches that rate, or a ``slowdown``
     after it. Steps in which time or the counter ran backward are left out.
     """
-    phases = _stretches(points, resolution).mapInArrow(_split_runs, _PHASE)
+    phases = _regrouped(_steps(points), _SEGMENT_BITS, _shifts)
+    for bits in _SEAM_BITS:
+        phases = _regrouped(phases, bits, _across_seams(whole=bits == _SEAM_BITS[-1]))
     run = Window.partitionBy("run_id")
     rate, relative = F.col("pages_ps"), F.col("relative_rate")
     prominence = F.struct(rate > 0, "duration_ms", -F.col("phase"))

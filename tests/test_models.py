@@ -2,13 +2,23 @@
 
 import math
 import random
+import threading
 from collections import defaultdict
 from statistics import mean, median
 
 import numpy as np
 import pytest
-
-from pagewright.models import anomalies, forecasts, insert_cost, phases, scalability, shapes
+from pyspark.ml.regression import LinearRegression
+
+from pagewright.models import (
+    anomalies,
+    cross_fit,
+    forecasts,
+    insert_cost,
+    phases,
+    scalability,
+    shapes,
+)
 from pagewright.operators.benchmarks import rated_runs
 from pagewright.operators.progress import log_points
 from pagewright.queries import models
@@ -235,11 +245,39 @@ def test_phases_are_found_where_they_were_planted(spark):
         5: ["steady"],
     }
     assert [row["first_line"] for row in found[1]] == [1, 13, 73, 83, 108]
-    assert found[3][1]["first_line"] == pytest.approx(2_001, abs=6_000 / phases.RESOLUTION)
+    assert found[3][1]["first_line"] == 2_001
     for run_id, rows in found.items():
         assert sum(row["pages_gained"] for row in rows) == sum(planted[run_id])
 
 
+def test_short_phases_are_found_in_logs_of_any_length_and_across_seams(spark):
+    rng, lines = random.Random(12), []
+    stall_at = {1: 640, 2: 15_000, 3: 1_023, 4: 905}
+    for run_id, start in stall_at.items():
+        levels = [300] * 120 + [1_000] * (start - 120) + [0] * 120 + [1_000] * start
+        lines += log_of(run_id, [round(level * rng.gauss(1, 0.08)) for level in levels])
+    found = phases.find_phases(log_points(frame(spark, "log_lines", lines))).sort(1, 2)
+    assert [(row.run_id, row.kind, row.first_line - 1) for row in found.collect()] == [
+        (run_id, *phase)
+        for run_id, start in stall_at.items()
+        for phase in (("warm_up", 0), ("steady", 120), ("stall", start), ("steady", start + 120))
+    ]
+
+
+def test_fitting_threads_share_no_properties(spark, tmp_path):
+    context, together, seen = spark.sparkContext, threading.Barrier(cross_fit.FOLDS + 1), []
+
+    def new_estimator():
+        context.setLocalProperty("fit", str(threading.get_ident()))
+        together.wait(timeout=60)
+        seen.append(context.getLocalProperty("fit"))
+        return LinearRegression()
+
+    examples = spark.range(30).selectExpr("id run_id", "array(id + 0d) features", "id + 1d label")
+    cross_fit.cross_fit(examples, new_estimator, str(tmp_path))
+    assert len(set(seen)) == cross_fit.FOLDS + 1
+
+
 def test_phases_cover_every_usable_step(spark, tables):
     found = models.throughput_phases(spark, tables.path)
     totals = found.groupBy("run_id").sum("duration_ms", "pages_gained")
