@@ -31,6 +31,7 @@ _OPTIONS = {
 # Code points that XML forbids but the parser lets through.
 _NON_CHARACTERS = "\ufffe\uffff"
 
+_CDATA_END = "]]>"
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
 _REMARK = r"<!--(?:-?[^-])*+-->|<\?(?!(?i:xml)[\s?])[\p{L}_:][\p{L}\d_:.-]*+(?:\s.*?)?\?>"
 _OUTLINE_NAME = "outline-name"
@@ -55,8 +56,8 @@ def _leaf_names(declared: StructType) -> Iterator[str]:
 
 
 def _may_have_forbidden_characters(xml: Column) -> Column:
-    """One quick search for the two bytes with which both forbidden code points begin."""
-    return xml.contains(F.lit(_NON_CHARACTERS.encode()[:2]).cast(STRING))
+    """Quick searches for a CDATA end and for the bytes that begin both forbidden code points."""
+    return xml.contains(_CDATA_END) | xml.contains(F.lit(_NON_CHARACTERS.encode()[:2]).cast(STRING))
 
 
 def without_bulk(xml: Column, bulky: str) -> Column:
@@ -117,8 +118,14 @@ def is_broken(texts: Column) -> Column:
 
 
 def has_forbidden_characters(xml: Column) -> Column:
-    """Whether ``xml`` holds a code point that makes it ill-formed without breaking the parser."""
-    return reduce(or_, map(xml.contains, _NON_CHARACTERS))
+    """Whether ``xml`` holds characters that make it ill-formed but need not break the parser.
+
+    These are two code points, and ``]]>`` in text, which it misses at the edge of its buffer.
+    """
+    tag = r"""<(?:[^"'<>]++|"[^"<]*+"|'[^'<]*+')*+>"""
+    text_only = F.regexp_replace(xml, f"(?s){_CDATA}|{_REMARK}|{tag}", " ")
+    stray_end = xml.contains(_CDATA_END) & text_only.contains(_CDATA_END)
+    return reduce(or_, map(xml.contains, _NON_CHARACTERS), stray_end)
 
 
 def outline(xml: Column, depth: int) -> Column:

@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pagewright.schemas import DOUBLE, LONG, STRING, struct_of
 
-# By default the parser gives up on a string of more than 20 million characters.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# By default the parser gives up on very long strings and numbers, and on deep nesting.
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 _MARK = "'"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -51,6 +51,13 @@ def member(parsed_object: Column, key: str) -> Column:
     return parsed_object[_MARK + key]
 
 
+def has_key(document: Column, key: str) -> Column:
+    """Whether a JSON object has ``key``, even with a null value."""
+    # Inside strings the exchange is harmless: it turns one valid escape into another at most.
+    key, filled = key.replace("null", "true"), F.replace(document, F.lit("null"), F.lit("true"))
+    return member(parse_object(filled, [key]), key).isNotNull()
+
+
 def is_integer(token: Column) -> Column:
     """Whether the token is a number, of any size, written without fraction or exponent."""
     return token.rlike(r"\A-?\d+\z")
@@ -78,7 +85,7 @@ def as_boolean(token: Column) -> Column:
 
 def as_array(token: Column) -> Column:
     """The tokens of the elements if the token is an array, else null."""
-    return F.when(token.startswith("["), F.from_json(token, ArrayType(STRING)))
+    return F.when(token.startswith("["), F.from_json(token, ArrayType(STRING), _STRICT))
 
 
 def as_object(token: Column, keys: Iterable[str]) -> Column:

@@ -52,7 +52,7 @@ def conform_records(records: DataFrame, declared: StructType, strict: bool = Fal
         token = json.member(F.col("_object"), field.name)
         value = _exactly(token, field.dataType)
         if isinstance(field.dataType, ArrayType):
-            absent = token.isNull() & ~F.array_contains(F.json_object_keys("doc"), field.name)
+            absent = token.isNull() & ~json.has_key(F.col("doc"), field.name)
             value = F.when(absent, F.array()).otherwise(value)
         values[field.name] = value
         error = error.when(token.isNotNull() & F.col(field.name).isNull(), field.name)
