@@ -80,6 +80,12 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def set_if_unset(spark: SparkSession, name: str, value: str) -> None:
+    """Apply a setting for good, unless the user has, because running work goes on reading it."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the user has left unset.

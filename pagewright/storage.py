@@ -1,14 +1,14 @@
 """Paths on the cluster's shared file system, and the intermediate tables kept there."""
 
-import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pagewright.session import is_single_process
 
@@ -42,14 +42,10 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A digest that changes when any of the files is added, dropped or replaced."""
-    digest = hashlib.sha256()
-    for path in sorted(paths):
-        file_system, located = _locate(spark, path)
-        status = file_system.getFileStatus(located)
-        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
-    return digest.hexdigest()
+def fingerprint(spark: SparkSession, paths: str | Sequence[str]) -> int:
+    """A number that changes when any of the files is added, dropped or replaced."""
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> Iterable[str]:
@@ -78,6 +74,38 @@ def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> No
         stream.close()
 
 
+def publish_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """:func:`write_small_file`, so that no reader sees half of it where the file system allows."""
+    parent, slash, name = path.rpartition("/")
+    unfinished = f"{parent}{slash}.{name}.{uuid.uuid4().hex}"
+    write_small_file(spark, unfinished, content)
+    file_system, written = _locate(spark, unfinished)
+    if not file_system.rename(written, _locate(spark, path)[1]):
+        write_small_file(spark, path, content)
+        file_system.delete(written, False)
+
+
+@contextmanager
+def growing_file(spark: SparkSession, path: str) -> Iterator[Callable[[str], None]]:
+    """Create or replace a file, and give a function whose text readers can see at once."""
+    shared, located = _locate(spark, path)
+    # Local checksums would hold back the last bytes. They are turned off in an instance of our own.
+    file_system = shared.newInstance(shared.getUri(), spark._jsc.hadoopConfiguration())
+    file_system.setWriteChecksum(False)
+    stream = file_system.create(located, True)
+
+    def append(text: str) -> None:
+        stream.write(text.encode())
+        stream.flush()
+        stream.hflush()
+
+    try:
+        yield append
+    finally:
+        stream.close()
+        file_system.close()
+
+
 @cache
 def _single_process_folder() -> str:
     return tempfile.mkdtemp(prefix="pagewright-")
