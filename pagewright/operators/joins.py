@@ -22,6 +22,9 @@ _MAX_HOT_KEYS = 20_000
 # What a value takes in a row, besides the bytes of a string.
 _FIELD_BYTES = 16
 
+# A sieve is a Bloom filter of at most so many 64-bit cells, which fit a broadcast.
+_SIEVE_CELLS = 2**20
+
 
 def size_measures(rows: DataFrame) -> dict[str, Column]:
     """The aggregates ``n_rows`` and ``row_bytes``, which bound the size of a table of scalars."""
@@ -45,6 +48,32 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int) -> DataFram
     return rows.hint("broadcast" if can_broadcast(n_rows, row_bytes) else "merge")
 
 
+def join_sparse(
+    bulky: DataFrame, lookup: DataFrame, size: Mapping[str, int], keys: Sequence[str], how: str
+) -> DataFrame:
+    """An ``inner`` or ``left`` join on unique keys in which few of the ``bulky`` rows have a match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled.
+    """
+    keys = list(keys)
+    if can_broadcast(size["n_rows"], size["row_bytes"]):
+        return bulky.join(F.broadcast(lookup), keys, how)
+    hashed = F.xxhash64(*keys)
+    cell = F.shiftrightunsigned(hashed, 12) % _SIEVE_CELLS
+    low, high = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
+        for part in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = low.bitwiseOR(high)
+    sieve = lookup.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    sifted = bulky.join(F.broadcast(sieve), cell == F.col("_cell"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = sifted.where(passes).select(*bulky.columns).join(lookup.hint("merge"), keys, how)
+    unmatched = sifted.where(~passes).select(*bulky.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """Into how many pieces to cut each hot value of ``key``, null included, by the value's hash.
 

@@ -19,10 +19,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagewright import storage
 from pagewright.schemas import STAGED
+from pagewright.session import DEFAULTS, set_if_unset
 
 MAX_ROWS_PER_FILE = 5_000
 FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)}
 
+# One open file per outcome spares the tasks from sorting their texts by outcome.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class Outcomes:
@@ -46,6 +50,7 @@ def write_outcomes(rows: DataFrame, path: str, outcomes: Sequence[str], **option
     spark, seen = rows.sparkSession, Observation()
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
     storage.claim(spark, path)
+    set_if_unset(spark, _OPEN_FILES, DEFAULTS[_OPEN_FILES])
     writer = rows.observe(seen, *counts).write.options(**options)
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "outcome")
     return Outcomes(spark.read.schema(rows.schema).parquet(path), seen.get)
