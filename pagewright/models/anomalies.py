@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagewright import storage
 from pagewright.operators.benchmarks import SETUP, timed_inserts, with_default_workers
+from pagewright.operators.joins import join_lookup
 from pagewright.operators.progress import summarize_logs
 from pagewright.operators.throughput import QUEUE_LIMIT
 
@@ -64,9 +65,10 @@ def score_runs(lines: DataFrame, events: DataFrame, register: DataFrame) -> Data
     ]
     yardsticks = members.groupBy("group").agg(F.count("*").alias("n_peers"), *quartiles)
     usable = yardsticks.where((F.col("n_peers") >= MIN_PEERS) | (F.col("group") == "all"))
+    scalars = [F.col(name)[n].alias(f"{name}_{n}") for name in _SIGNALS for n in range(3)]
 
     def z_score(signal: str) -> Column:
-        low, median, high = (F.col(signal)[index] for index in range(3))
+        low, median, high = (F.col(f"{signal}_{n}") for n in range(3))
         spread = F.greatest((high - low) / _QUARTILE_SPREAD, F.lit(_MIN_LOG_SPREAD))
         return ((_on_log_scale(_SIGNALS[signal]) - median) / spread).alias(f"{signal}_z")
 
@@ -78,7 +80,7 @@ def score_runs(lines: DataFrame, events: DataFrame, register: DataFrame) -> Data
         *map(z_score, _SIGNALS),
     )
     scored = (
-        members.join(usable, "group")
+        join_lookup(members, usable.select("group", "n_peers", *scalars), "group", ["run_id"])
         .groupBy("run_id")
         .agg(F.min_by(judged, "breadth").alias("narrowest"))
         .select("run_id", "narrowest.*")

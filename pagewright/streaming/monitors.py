@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagewright.operators import throughput
+from pagewright.operators.joins import join_measured
 from pagewright.operators.progress import summarize_logs
 from pagewright.operators.sessions import SESSION_GAP_MS, as_pieces, merge_sessions
 from pagewright.schemas import DELETE, DOUBLE, LONG, REPORT_INTERVAL_MS, TIME, struct_of
@@ -90,7 +91,7 @@ class BacklogAlerter(StreamJob):
     """Keeps an alert for every interval that ends with more than ``limit`` rows unwritten.
 
     A late event shifts all later levels of its run, so it may add, change or withdraw alerts. The
-    levels are recomputed from each interval's net change; earlier events are never read again.
+    levels are recomputed from the earliest changed interval on; events are never read again.
     """
 
     def __init__(
@@ -114,9 +115,16 @@ class BacklogAlerter(StreamJob):
 
     def _update(self, new_events: DataFrame, batch_id: int) -> None:
         arrived, _ = self._hold(throughput.backlog_changes(new_events, self.interval_ms), "changes")
+        touched = arrived.groupBy("run_id").agg(F.min("interval").alias("since"))
+        stored = self._levels.read(before=batch_id)
+        stored = join_measured(stored, *self._hold(touched, "runs"), "run_id", ["interval"])
+        earlier = F.col("interval") < F.col("since")
+        # A run's last unaffected level stands in for all its earlier changes.
+        level = F.max_by("queue_length", "interval")
+        carried = stored.where(earlier).groupBy("run_id")
+        carried = carried.agg(F.max("interval"), level, level).toDF(*_LEVEL.names)
         changes = (
-            self._levels.read(before=batch_id)
-            .join(arrived.select("run_id").distinct(), "run_id")
+            carried.union(stored.where(~earlier).select(*_LEVEL.names))
             .withColumns({"old_net": F.col("net"), "old_length": F.col("queue_length")})
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy("run_id", "interval")
@@ -160,9 +168,9 @@ class SessionTracker(StreamJob):
     def _update(self, new_pieces: DataFrame, batch_id: int) -> None:
         arrived, _ = self._hold(new_pieces, "pieces")
         reach = F.min("first_ts") - F.make_dt_interval(secs=F.lit(self.gap_ms / 1000))
+        touched = self._hold(arrived.groupBy("run_id").agg(reach.alias("reach")), "runs")
         affected = (
-            self._sessions.read(before=batch_id)
-            .join(arrived.groupBy("run_id").agg(reach.alias("reach")), "run_id")
+            join_measured(self._sessions.read(before=batch_id), *touched, "run_id", ["first_ts"])
             .where(F.col("last_ts") >= F.col("reach"))
             .drop("reach")
         )

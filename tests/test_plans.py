@@ -6,16 +6,19 @@ import pytest
 
 from pagewright.models import forecasts
 from pagewright.operators import joins
-from pagewright.operators.admission import admit_first
+from pagewright.operators.admission import OUTRANKED, admit_first
 from pagewright.operators.dump_reports import DUMP_PLACE
 from pagewright.operators.pages import route_pages
 from pagewright.operators.progress import log_points
+from pagewright.operators.stage_reports import change_set
 from pagewright.queries import benchmarks, dumps, events, logs, models, revisions, stage
 from pagewright.schemas import INSERT, STAGED
 from pagewright.session import default_settings
+from pagewright.sinks.stage import write_stage
 from pagewright.sources.dumps import read_dump_fragments
 from pagewright.sources.tables import read_table
-from tests.support.builders import dump_xml, page_xml
+from tests.support.builders import dump_xml, flat, page_xml
+from tests.support.tables import frame
 
 
 @pytest.fixture(autouse=True)
@@ -87,6 +90,45 @@ def test_admitted_texts_are_not_shuffled_when_few_rows_are_refused(spark, tables
     assert "hashpartitioning" not in plan
 
 
+def rows_shuffled_with(rows, column: str) -> int:
+    """Run a plan, and count the rows that carried ``column`` through any shuffle."""
+
+    def below(node) -> int:
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        moved = node.nodeName() == "Exchange" and column in node.schema().simpleString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if moved else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_only_contested_texts_are_shuffled_when_nothing_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = (flat(n % 1_000) | {"stage_file": "a", "row_no": n} for n in range(1_020))
+    verdicts = admit_first(frame(spark, "staged_pages", rows))
+    assert rows_shuffled_with(verdicts.rows(INSERT), "revision_text") == 20
+    assert rows_shuffled_with(verdicts.rows(OUTRANKED), "revision_text") == 20
+
+
+def test_a_change_set_moves_only_the_texts_that_changed(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    wanted, target = (frame(spark, "wiki_pages", map(flat, range(n, n + 500))) for n in (0, 3))
+    assert rows_shuffled_with(change_set(wanted, target), "revision_text") == 6
+
+
+def test_runs_do_not_meet_on_their_common_yardstick(spark, tables):
+    assert "hashpartitioning(group" not in executed_plan(models.anomalous_runs(spark, tables.path))
+
+
+def test_a_conversion_need_not_sort_in_a_session_that_someone_else_built(spark, tmp_path):
+    foreign, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    foreign.conf.unset(setting)
+    write_stage(frame(foreign, "staged_pages", [flat(1)]), str(tmp_path))
+    assert int(foreign.conf.get(setting)) > 1
+
+
 def test_only_the_first_points_of_a_long_log_are_shuffled_for_a_forecast(spark, tables):
     early = forecasts.early_rates(log_points(read_table(spark, tables.path, "log_lines")))
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(early))
