@@ -104,6 +104,7 @@ def summarize_files(routed: DataFrame) -> DataFrame:
         F.count_if(outcome == REJECTED).alias("rejected"),
         F.coalesce(F.sum("text_bytes"), F.lit(0)).alias("text_bytes"),
         F.coalesce(opened & closed, F.lit(False)).alias("complete"),
+        *([F.max("damage").alias("damage")] if "damage" in routed.columns else []),
     )
 
 

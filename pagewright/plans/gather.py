@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pagewright import storage
 from pagewright.sources.archives import read_archives
 from pagewright.sources.blocks import read_block_files
-from pagewright.sources.dumps import read_dump_fragments
 from pagewright.sources.logs import read_log_lines
+from pagewright.sources.split_dumps import read_dump_files
 from pagewright.sources.tables import TABLES, table_path
 
 FILE_READERS = {
-    "dump_fragments": read_dump_fragments,
+    "dump_fragments": read_dump_files,
     "dump_archives": read_archives,
     "block_files": read_block_files,
     "log_lines": read_log_lines,

@@ -20,6 +20,7 @@ from pagewright.schemas import (
     struct_of,
 )
 from pagewright.sources.archives import audit_archives
+from pagewright.sources.split_dumps import read_dump_pieces
 from pagewright.sources.tables import read_table, stream_table
 from pagewright.streaming.ingest import DumpConverter
 
@@ -38,6 +39,13 @@ def convert_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return _converted(spark, data_dir, Rules()).stage.select(*FLAT_COLUMNS)
 
 
+def convert_split_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the compressed dumps that are sound throughout, each shared among many tasks."""
+    fragments = read_dump_pieces(read_table(spark, data_dir, "dump_pieces"))
+    stage = convert.convert_fragments(fragments, storage.output_folder(spark, "conversion")).stage
+    return stage.withColumnRenamed("seq", "ordinal")
+
+
 def convert_with_redirect_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the dumps, letting a ``<redirect>`` element flag a page and name its target."""
     staged = _converted(spark, data_dir, Rules(redirect_tags=True)).pages.rows(STAGED)

@@ -1,4 +1,4 @@
-"""Dump files of any size, cut into fragments."""
+"""Salvaging pages from dump files that are not sound as a whole."""
 
 from collections.abc import Sequence
 
@@ -39,8 +39,9 @@ def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
     stream at its block boundaries, so the dump is cut there, at every ``<page>``. Cutting at the
     opening tag leaves each page its own closing tag, and a page that was cut short stays malformed.
 
-    This relies on what dump writers guarantee: page tags are bare and directly under the root, and
-    texts are escaped. :mod:`pagewright.sources.archives` needs none of that, but cannot split.
+    A broken page spoils no other, and a broken bzip2 stream is read as far as it goes. In return
+    this relies on what dump writers guarantee: page tags are bare and directly under the root, and
+    texts are escaped. :mod:`pagewright.sources.split_dumps` needs none of that.
     """
     record = F.col("value")
     tail = F.substring_index(record, PAGE_END, -1)
@@ -49,7 +50,8 @@ def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
     restored = F.when(is_header, F.regexp_replace(record, _PROLOG, "")).otherwise(
         F.concat(F.lit(PAGE_START), record)
     )
-    records = read_records(spark, paths, PAGE_START).withColumn("value", restored)
+    records = read_records(spark, paths, PAGE_START, ignoreCorruptFiles="true")
+    records = records.withColumn("value", restored)
 
     page_and_tail = F.array(F.left(record, F.length(record) - F.length(tail)), tail)
     pieces = F.when(has_end & tail.rlike(_AFTER_PAGE), page_and_tail).otherwise(F.array(record))

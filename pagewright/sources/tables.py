@@ -20,6 +20,8 @@ from pagewright.schemas import (
 TABLES = {
     # Full dumps, cut into header, pages and trailer; seq rises through each file.
     "dump_fragments": struct_of(dump_file=STRING, seq=LONG, xml=STRING),
+    # Full bzip2 dumps, cut anywhere; a file is its pieces in the order of seq.
+    "dump_pieces": struct_of(dump_file=STRING, seq=LONG, content=BINARY),
     # Small bzip2 dumps of recent changes, as downloaded.
     "dump_archives": struct_of(file_name=STRING, arrived_ts=TIME, content=BINARY),
     # Pages as loosely typed JSON.

@@ -13,7 +13,7 @@ POSITIONS_PER_BYTE = 2**16
 
 
 def read_records(
-    spark: SparkSession, paths: str | Sequence[str], separator: str | None = None
+    spark: SparkSession, paths: str | Sequence[str], separator: str | None = None, **options: str
 ) -> DataFrame:
     """Cut files at ``separator``, or at line ends, into ``(path, split, position, value)``.
 
@@ -21,7 +21,8 @@ def read_records(
     through each file, with gaps. Plain and bzip2 files are both read by many tasks at once.
     """
     split = F.col("_metadata.file_block_start")
-    return spark.read.text(paths, lineSep=separator).select(
+    records = spark.read.options(**options).text(paths, lineSep=separator)
+    return records.select(
         F.col("_metadata.file_path").alias("path"),
         split.alias("split"),
         (split * POSITIONS_PER_BYTE + 2 * row_in_task()).alias("position"),

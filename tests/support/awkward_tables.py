@@ -487,6 +487,6 @@ def write_awkward_tables(given: Tables, folder: Path, seed: int) -> Tables:
     """Write the given tables with the awkward rows mixed in, in no particular order."""
     tables, rng = Tables(folder), random.Random(seed)
     for name in TABLES:
-        rows = [*given.rows(name), *_AWKWARD_ROWS[name](rng)]
+        rows = [*given.rows(name), *(_AWKWARD_ROWS[name](rng) if name in _AWKWARD_ROWS else ())]
         tables.write(name, rng.sample(rows, len(rows)))
     return tables

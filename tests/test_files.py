@@ -87,7 +87,7 @@ def test_every_page_is_accounted_for_and_cut_files_are_reported(spark, tmp_path,
     paths = [write_dump(tmp_path / f"{name}.bz2", xml) for name, xml in documents.items()]
     (uncompressed := tmp_path / "not bzip2.bz2").write_text(dump_xml(pages))
     paths.append(str(uncompressed))
-    conversion = convert.convert_dump_files(spark, paths, str(tmp_path / "out"))
+    conversion = convert.convert_dump_files(spark, paths, str(tmp_path / "out"), salvage=True)
 
     assert {
         row["dump_file"].rpartition("/")[2]: (row["n_pages"], row["staged"], row["complete"])
@@ -108,6 +108,15 @@ def test_every_page_is_accounted_for_and_cut_files_are_reported(spark, tmp_path,
     assert "4 dump files lack their header or trailer" in caplog.text
 
 
+def test_pages_are_salvaged_from_a_cut_download(spark, tmp_path):
+    rng = random.Random(4)
+    pages = (page_xml(n, body=revision_xml(text=rng.randbytes(200).hex())) for n in range(700))
+    write_dump(dump := tmp_path / "dump.xml.bz2", dump_xml(pages))
+    dump.write_bytes(dump.read_bytes()[:-20_000])
+    conversion = convert.convert_dump_files(spark, str(dump), str(tmp_path), salvage=True)
+    assert 0 < conversion.counts[STAGED] < 700 and not conversion.files.first()["complete"]
+
+
 @pytest.mark.parametrize("job", [convert.convert_fragments, convert.quarantine_faulty_pages])
 def test_strict_conversion_fails_only_on_a_fault(spark, tmp_path, job):
     pages = [page_xml(1), page_xml(2, body=""), page_xml(3, body=revision_xml(timestamp="never"))]
@@ -240,8 +249,10 @@ def test_gathered_files_serve_the_named_queries(spark, tmp_path):
 
 
 def test_long_jobs_report_their_progress(spark, caplog):
-    with caplog.at_level(logging.INFO, "pagewright"), logged_progress(spark, "Converting", 0.01):
+    reporting = logged_progress(spark, "Converting", 0.01, spark.sparkContext.accumulator(5))
+    with caplog.at_level(logging.INFO, "pagewright"), reporting:
         deadline = time.monotonic() + 30
         while not caplog.records and time.monotonic() < deadline:
             time.sleep(0.01)
     assert "Converting: 0 of 0 tasks" in caplog.text
+    assert "Converting: 5 pages, 500.00 per second" in caplog.text
