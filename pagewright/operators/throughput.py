@@ -84,7 +84,8 @@ def sample_metrics(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) ->
     """What each run would log at the end ``ts`` of every interval in which it finished an event.
 
     ``tot_ps`` is the mean rate since the run's first row was offered, and ``queue_length`` counts
-    the rows that were offered before ``ts`` but not finished by then.
+    the rows that were offered before ``ts`` but not finished by then. ``line_no`` numbers the
+    run's ``n_lines`` samples from 1.
     """
     rows, none = F.col("n_rows"), F.lit(None).cast(LONG)
     queued, done = F.col("enqueued_ts"), F.col("done_ts")
@@ -109,8 +110,11 @@ def sample_metrics(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) ->
             F.min("enqueued_ts").alias("offered"),
         )
     )
+    is_sample = F.col("cycle_pages").isNotNull().cast(LONG)
     running = _by_interval().scan(
         intervals,
+        line_no=running_sum(is_sample),
+        n_lines=of_group(F.sum, is_sample),
         total_pages=running_sum(F.coalesce("cycle_pages", F.lit(0))),
         queue_length=running_sum("change"),
         first_offered=of_group(F.min, "offered"),
@@ -121,7 +125,7 @@ def sample_metrics(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) ->
         "tot_ps": per_second("total_pages", span_ms("first_offered", ts)),
     }
     sampled = running.dropna(subset="cycle_pages").withColumns(rates)
-    return sampled.select("run_id", ts.alias("ts"), *METRICS.names)
+    return sampled.select("run_id", ts.alias("ts"), *METRICS.names, "line_no", "n_lines")
 
 
 def overall_rates(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) -> DataFrame:

@@ -1,27 +1,26 @@
 """The target table in a relational database, reached over JDBC."""
 
 import re
-import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass, field
-from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright.operators.columns import row_in_task
-from pagewright.schemas import DEFAULT_WORKERS, FLAT_COLUMNS, FLAT_ROW, LONG
+from pagewright import storage
+from pagewright.schemas import DEFAULT_WORKERS, FLAT_COLUMNS, FLAT_ROW
 from pagewright.session import is_single_process
 
 DATABASE_SETTING = "spark.pagewright.database.url"
 DEFAULT_TABLE = "wiki_pages"
 DEFAULT_BATCH_ROWS = 500
+DEFAULT_TRANSACTION_ROWS = 5_000
 
-# However large a load is, at most this many of its batches are timed.
-MAX_TIMED_BATCHES = 100_000
+# A table is read over one connection per core, but no more than this many, unless told otherwise.
+_MAX_READERS = 16
 
 # The columns and constraints of the target table.
 _CREATE_TABLE = """
@@ -44,23 +43,17 @@ _JDBC_CLASSES = {
 }
 
 
-def now_ms() -> int:
-    """The wall clock in epoch milliseconds."""
-    return time.time_ns() // 1_000_000
-
-
 @dataclass(frozen=True)
 class LoadSettings:
     """How rows are sent to a database.
 
-    Each of the ``workers`` has one connection with ``batch_rows`` in flight. Its share of a load is
-    one transaction, unless that exceeds ``transaction_rows``: then every batch is committed, so a
-    failure loses little. A load gives up after so many ``attempts`` in a row that add nothing.
+    Each of the ``workers`` has one connection with ``batch_rows`` in flight, and commits after at
+    most ``transaction_rows``. A load gives up when a transaction has failed ``attempts`` times.
     """
 
     workers: int = DEFAULT_WORKERS
     batch_rows: int = DEFAULT_BATCH_ROWS
-    transaction_rows: int = 1_000_000
+    transaction_rows: int = DEFAULT_TRANSACTION_ROWS
     attempts: int = 3
 
     def __post_init__(self) -> None:
@@ -68,15 +61,6 @@ class LoadSettings:
             raise ValueError(f"Load settings must be positive: {self}")
 
 
-class InsertedGroup(NamedTuple):
-    """Consecutive rows of one connection: when it took them and when it had sent them."""
-
-    worker: int | None
-    taken_ms: int
-    done_ms: int
-    n_rows: int
-
-
 @dataclass(frozen=True)
 class Database:
     """A JDBC address and its connection properties. Neither is ever printed."""
@@ -101,6 +85,17 @@ class Database:
             {name: unquote(value) for name, value in login.items() if value},
         )
 
+    @property
+    def host(self) -> str | None:
+        """The server's name, if the address has one."""
+        return urlsplit(self.url.removeprefix("jdbc:").partition(";")[0]).hostname
+
+    def read_by_page_id(self, relation: str, bounds: tuple[int, int], workers: int) -> DataFrame:
+        """A table or subquery, read in parallel by ranges of its ``page_id``."""
+        options = {"preferTimestampNTZ": "true", "fetchsize": str(DEFAULT_BATCH_ROWS)}
+        options |= self.properties
+        return self.spark.read.jdbc(self.url, relation, "page_id", *bounds, workers, None, options)
+
     @contextmanager
     def _transaction(self) -> Iterator:
         jvm = self.spark._jvm
@@ -160,65 +155,36 @@ class PageTable:
             return None
         return low, self.database.integer(f"SELECT MAX(page_id) FROM {self.name}")
 
-    def read(
-        self, workers: int = DEFAULT_WORKERS, between: tuple[int, int] | None = None
-    ) -> DataFrame:
-        """All rows, or those with page ids ``between`` two, read in parallel by key ranges."""
-        low, high = between or self.id_range() or (0, 0)
-        options = {"preferTimestampNTZ": "true", "fetchsize": str(DEFAULT_BATCH_ROWS)}
-        rows = self.database.spark.read.jdbc(
-            self.database.url,
-            self.name,
-            column="page_id",
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=workers,
-            properties=options | dict(self.database.properties),
-        )
-        if between:
-            rows = rows.where(F.col("page_id").between(low, high))
+    def read(self, workers: int | None = None) -> DataFrame:
+        """All rows, read in parallel by key ranges."""
+        workers = workers or min(self.database.spark.sparkContext.defaultParallelism, _MAX_READERS)
+        rows = self.database.read_by_page_id(self.name, self.id_range() or (0, 0), workers)
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in FLAT_ROW))
 
-    def insert(
-        self, rows: DataFrame, n_rows: int, settings: LoadSettings = LoadSettings()
-    ) -> list[InsertedGroup]:
-        """Insert up to ``n_rows`` rows over one connection per worker.
+    def present(self, rows: DataFrame, workers: int = DEFAULT_WORKERS) -> DataFrame:
+        """A fixed copy of those page ids of ``rows`` that the table holds.
 
-        Returns after the last commit, with the timing of the inserts. Spark's writer pulls the
-        first row of a batch only after it has sent the batch before, so reading the clock as that
-        row passes times the batches without taking any row out of the JVM.
+        The database looks them up by its primary key, so the cost does not grow with the table.
         """
-        if n_rows == 0:
-            return []
-        workers, batch_rows = settings.workers, settings.batch_rows
-        stride = batch_rows * (1 + n_rows // (batch_rows * MAX_TIMED_BATCHES))
-        clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast(LONG)
-        worker, taken_ms, seen = F.col("worker"), F.col("taken_ms"), Observation()
-        batch_start = F.when(taken_ms.isNotNull(), F.array(worker, taken_ms))
-        shares = [F.count_if(worker == number).alias(f"rows_{number}") for number in range(workers)]
-        observed = (
-            rows.select(*FLAT_COLUMNS)
-            .repartition(workers, "page_id")
-            .withColumn("worker", F.spark_partition_id())
-            .withColumn("taken_ms", F.when(row_in_task() % stride == 0, clock))
-            .observe(seen, F.collect_list(batch_start).alias("taken"), *shares)
-            .select(*FLAT_COLUMNS)
-        )
-        # The writer's own numPartitions option would end the observation before any row is written.
+        database, bounds, asked = self.database, self.id_range(), rows.select("page_id")
+        if bounds is None:
+            return asked.limit(0)
+        keys = f"page_ids_{uuid.uuid4().hex[:12]}"
+        database.execute(f"CREATE TABLE {keys} (page_id INTEGER)")
+        try:
+            asked = asked.where(F.col("page_id").between(*bounds)).distinct().repartition(workers)
+            asked.write.jdbc(database.url, keys, "append", dict(database.properties))
+            joined = f"SELECT k.page_id FROM {keys} k JOIN {self.name} t ON k.page_id = t.page_id"
+            found = database.read_by_page_id(f"({joined}) j", bounds, workers)
+            return storage.materialize(found.selectExpr("bigint(page_id) AS page_id").distinct())
+        finally:
+            database.execute(f"DROP TABLE {keys}")
+
+    def insert(self, rows: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS) -> None:
+        """Insert a bounded number of rows as one transaction. None of them leaves the JVM."""
         properties = {"batchsize": str(batch_rows), **self.database.properties}
-        if n_rows > workers * settings.transaction_rows:
-            properties["isolationLevel"] = "NONE"
-        observed.write.jdbc(self.database.url, self.name, "append", properties)
-        committed_ms = now_ms()
-
-        timing, groups = seen.get, []
-        for number in range(workers):
-            share = timing[f"rows_{number}"]
-            taken = sorted(ms for by, ms in timing["taken"] if by == number)
-            for index, (start, end) in enumerate(zip(taken, [*taken[1:], committed_ms])):
-                size = min(stride, share - index * stride)
-                groups.append(InsertedGroup(number, start, end, size))
-        return groups
+        writer = rows.select(*FLAT_COLUMNS).coalesce(1).write
+        writer.jdbc(self.database.url, self.name, "append", properties)
 
 
 def embedded_database(spark: SparkSession) -> Database:

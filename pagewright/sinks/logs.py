@@ -1,19 +1,16 @@
 """Writing metrics logs in the line format that :mod:`pagewright.sources.logs` reads."""
 
-import json
-from collections import Counter
-from collections.abc import Sequence
-from datetime import UTC, datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewright import storage
-from pagewright.schemas import METRICS, REPORT_INTERVAL_MS
+from pagewright.schemas import METRICS
 from pagewright.session import default_settings, shuffle_partitions
-from pagewright.sinks.database import InsertedGroup
 from pagewright.sources.logs import run_from_path
 
+# A longer log is shared among several writers.
+LINES_PER_PART = 2**16
+
 # On a local disk Hadoop puts a checksum file beside each log. That doubles the files to create, and
 # makes a log unreadable once another tool has changed it.
 _NO_LOCAL_CHECKSUMS = {
@@ -32,17 +29,23 @@ def log_line() -> Column:
 def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
     """Write each run's log to ``<folder>/run_id=<id>/`` and return all ``(run_id, line)`` there.
 
-    A run's earlier log is replaced and those of other runs stay. Rows are spread by ranges of run
-    and time, so most logs are one file, and a very long one is several whose names keep its order.
+    ``metrics`` come from :func:`~pagewright.operators.throughput.sample_metrics`. A run's earlier
+    log is replaced and those of other runs stay. Most logs are one file. A very long one goes to
+    consecutive writers, so the names of its files keep its order.
     """
     spark = metrics.sparkSession
     writers = shuffle_partitions(spark)
+    n_parts = F.least(F.ceil(F.col("n_lines") / LINES_PER_PART), F.lit(writers))
+    part = F.floor((F.col("line_no") - 1) * n_parts / F.col("n_lines"))
+    writer = F.pmod(F.xxhash64("run_id"), writers - n_parts + 1) + part
+    # Replacing only some runs costs one more move per run, which a new folder is spared.
+    replaced = "dynamic" if storage.exists(spark, folder) else "static"
     (
-        metrics.repartitionByRange(writers, "run_id", "ts")
+        metrics.repartitionById(writers, writer.cast("int"))
         .sortWithinPartitions("run_id", "ts")
         .select("run_id", log_line().alias("line"))
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_NO_LOCAL_CHECKSUMS)
+        .write.mode("overwrite" if replaced == "dynamic" else "error")
+        .options(partitionOverwriteMode=replaced, **_NO_LOCAL_CHECKSUMS)
         .partitionBy("run_id")
         .text(folder)
     )
@@ -52,25 +55,3 @@ def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
         written = spark.read.text(folder, recursiveFileLookup=True)
     run_id = run_from_path(F.col("_metadata.file_path"))
     return written.select(run_id.alias("run_id"), F.col("value").alias("line"))
-
-
-def write_load_log(
-    spark: SparkSession, groups: Sequence[InsertedGroup], offered_ms: int, log_file: str
-) -> None:
-    """Replace ``log_file`` with the log of one load whose rows were all offered at one time.
-
-    A load times only a bounded number of its batches, so this needs no Spark job.
-    """
-    finished = Counter()
-    for group in groups:
-        finished[(group.done_ms // REPORT_INTERVAL_MS + 1) * REPORT_INTERVAL_MS] += group.n_rows
-
-    lines, total, offered = [], 0, finished.total()
-    for end_ms, cycle in sorted(finished.items()):
-        total += cycle
-        overall = 1000 * total / (end_ms - offered_ms) if end_ms > offered_ms else None
-        values = 1000 * cycle / REPORT_INTERVAL_MS, overall, total, cycle, offered - total
-        payload = json.dumps(dict(zip(METRICS.names, values)), separators=(",", ":"))
-        second = datetime.fromtimestamp(end_ms // 1000, UTC)
-        lines.append(f"[{second:%Y-%m-%dT%H:%M:%S}.{end_ms % 1000:03d}Z] {payload}\n")
-    storage.write_small_file(spark, log_file, "".join(lines))

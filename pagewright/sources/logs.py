@@ -1,5 +1,6 @@
 """Metrics logs: one ``[time] JSON`` line for each sample that a load took of its progress."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,6 +27,7 @@ _USUAL_LINE = (
     + r"\}\z"
 )
 
+_RUN_IN_PATH = r"/run_id=(-?\d+)/", r"/[^/\d]*(\d+)[^/\d]*(?:\.bz2)?$"
 _PART_FILE = r"/part-(\d+)[^/]*\z"
 
 # The part number and split offset of a record, packed into one rising number.
@@ -38,9 +40,14 @@ def run_from_path(path: Column) -> Column:
     That is the number in a ``run_id=7`` folder, whose part files form one log; or the only number
     in the file's name, as in ``load-7.log``; or else a hash of the file's path.
     """
-    in_folder = F.regexp_extract(path, r"/run_id=(-?\d+)/", 1)
-    in_name = F.regexp_extract(path, r"/[^/\d]*(\d+)[^/\d]*(?:\.bz2)?\z", 1)
-    return F.coalesce(in_folder.try_cast(LONG), in_name.try_cast(LONG), F.xxhash64(path))
+    named = (F.regexp_extract(path, pattern, 1).try_cast(LONG) for pattern in _RUN_IN_PATH)
+    return F.coalesce(*named, F.xxhash64(path))
+
+
+def run_named_by(path: str) -> int | None:
+    """The number that :func:`run_from_path` finds in one path, if any."""
+    found = filter(None, (re.search(pattern, f"/{path}", re.ASCII) for pattern in _RUN_IN_PATH))
+    return next((int(match[1]) for match in found if abs(int(match[1])) < 2**63), None)
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

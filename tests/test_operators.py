@@ -142,7 +142,11 @@ def test_written_log_lines_hold_the_metrics_of_the_events(spark, tables):
     assert_same_rows(rows, tables.sql(events.LOGGED_METRICS_SQL))
 
 
-def test_a_rewritten_log_replaces_only_its_own_run_and_reads_back_in_order(spark, tmp_path):
+def test_a_rewritten_log_replaces_only_its_own_run_and_reads_back_in_order(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("pagewright.sinks.logs.LINES_PER_PART", 100)
+
     def write(seconds_by_run):
         finished = [
             {
