@@ -2,30 +2,36 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagewright import storage
 from pagewright.operators.pages import Rules
-from pagewright.plans import convert, database_sync, export, gather, load, logs, sync
+from pagewright.plans import benchmark, convert, database_sync, export, gather, load, logs, sync
 from pagewright.queries.catalog import named_queries
 from pagewright.schemas import DEFAULT_WORKERS
 from pagewright.session import build_session, default_settings
 from pagewright.sinks.database import (
     DEFAULT_BATCH_ROWS,
     DEFAULT_TABLE,
+    DEFAULT_TRANSACTION_ROWS,
     Database,
     LoadSettings,
     PageTable,
 )
+from pagewright.sinks.run_records import Configuration, RunRecords
 from pagewright.sources.archives import read_archives
 from pagewright.sources.blocks import read_block_files
-from pagewright.sources.dumps import read_dump_fragments
+from pagewright.sources.growing_logs import follow_logs
+from pagewright.sources.split_dumps import read_dump_files
 from pagewright.sources.stage import read_stage, stream_stage
-from pagewright.sources.tables import FILES_PER_BATCH, table_path
+from pagewright.sources.tables import FILES_PER_BATCH
 from pagewright.streaming.load import StageLoader
+from pagewright.streaming.logs import LogFollower
 
 Arguments = argparse.Namespace
 
@@ -34,6 +40,7 @@ _OPTIONS = {
     "--stage": {"required": True, "help": "a conversion's output, or a folder of Parquet files"},
     "--out-dir": {"required": True, "help": "the folder for the job's tables and quarantine"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
+    "--salvage": {"action": "store_true", "help": "take what pages damaged files still hold"},
     "--redirect-tags": {"action": "store_true", "help": "let a <redirect> element flag a page"},
     "--latest-revision": {"action": "store_true", "help": "keep the newest of several revisions"},
     "--allow-incomplete": {"action": "store_true", "help": "go on although dump files are cut"},
@@ -42,9 +49,14 @@ _OPTIONS = {
     "--workers": {"type": int, "default": DEFAULT_WORKERS, "help": "connections to load over"},
     "--worker-counts": {"type": int, "nargs": "+", "required": True, "help": "the counts to try"},
     "--batch-rows": {"type": int, "default": DEFAULT_BATCH_ROWS, "help": "rows per insert batch"},
+    "--commit-rows": {"type": int, "default": DEFAULT_TRANSACTION_ROWS, "help": "rows per commit"},
     "--log": {"help": "the metrics log to write, replacing an old one"},
+    "--records": {"help": "the folder of tables that runs are added to (default: --out-dir)"},
+    "--config": {"type": json.loads, "help": "the database's config_id, name and settings as JSON"},
+    "--configs": {"type": Path, "required": True, "help": "a JSON list of these, each with db_url"},
     "--max-files": {"type": int, "default": FILES_PER_BATCH, "help": "stage files per batch"},
-    "--every": {"help": "keep following the stage at this interval, such as '10 seconds'"},
+    "--every": {"help": "keep following the input at this interval, such as '10 seconds'"},
+    "--logs": {"required": True, "help": "a growing metrics log, or a folder of them"},
     "--target": {"required": True, "help": "the folder of the written target table"},
     "--tables": {"required": True, "help": "the folder of Parquet tables"},
     "kind": {"choices": list(gather.FILE_READERS), "help": "the table to write"},
@@ -53,7 +65,10 @@ _OPTIONS = {
 _SHORT_FORMS = {"--workers": ["-w"]}
 
 _CONVERSION = ("--input", "--out-dir", "--redirect-tags", "--latest-revision")
-_CONNECTION = ("--db-url", "--table", "--workers", "--batch-rows")
+_SIZES = ("--batch-rows", "--commit-rows")
+_CONNECTION = ("--db-url", "--table", "--workers", *_SIZES)
+_RECORDS = ("--records", "--config")
+_LOAD = (*_CONNECTION, *_RECORDS, "--log")
 
 
 def _rules(args: Arguments) -> Rules:
@@ -65,20 +80,27 @@ def _table(spark: SparkSession, args: Arguments) -> PageTable:
 
 
 def _settings(args: Arguments) -> LoadSettings:
-    return LoadSettings(args.workers, args.batch_rows)
+    return LoadSettings(vars(args).get("workers", 1), args.batch_rows, args.commit_rows)
 
 
 def _save(rows: DataFrame, args: Arguments, name: str) -> None:
     storage.write_table(rows, f"{args.out_dir}/{name}").show(truncate=40)
 
 
-def _keep_events(done: load.Load, args: Arguments) -> None:
-    storage.write_table(done.events, table_path(args.out_dir, "load_events"))
+def _records(spark: SparkSession, args: Arguments) -> RunRecords:
+    configuration = args.config and Configuration(**args.config)
+    return RunRecords(spark, args.records or args.out_dir, configuration)
+
+
+def _load_options(spark: SparkSession, args: Arguments) -> dict:
+    target = {"table": _table(spark, args), "folder": args.out_dir, "settings": _settings(args)}
+    return target | {"log_file": args.log, "records": _records(spark, args)}
 
 
 def _convert(spark: SparkSession, args: Arguments) -> None:
     """Convert XML dumps of any size into a stage."""
-    convert.convert_dump_files(spark, args.input, args.out_dir, _rules(args), args.strict)
+    rules = _rules(args)
+    convert.convert_dump_files(spark, args.input, args.out_dir, rules, args.strict, args.salvage)
 
 
 def _convert_archives(spark: SparkSession, args: Arguments) -> None:
@@ -98,24 +120,20 @@ def _create_table(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load a stage into a database table, or finish a stopped load."""
-    stage = read_stage(spark, args.stage)
-    done = load.load_pages(stage, _table(spark, args), args.out_dir, _settings(args), args.log)
-    _keep_events(done, args)
+    load.load_pages(read_stage(spark, args.stage), **_load_options(spark, args))
 
 
 def _load_blocks(spark: SparkSession, args: Arguments) -> None:
-    """Load folders of block files into a database table."""
+    """Load folders of block files into a database table, and list each file's pages."""
     files = read_block_files(spark, args.input)
-    _, done = load.load_blocks(files, _table(spark, args), args.out_dir, _settings(args), args.log)
-    _keep_events(done, args)
+    imported, _ = load.load_blocks(files, **_load_options(spark, args))
+    for file in imported.files.orderBy("folder", "file_name").toLocalIterator():
+        print(f"{file.folder}/{file.file_name}: {file.status}, {file.n_pages or 0} pages")
 
 
 def _load_dumps(spark: SparkSession, args: Arguments) -> None:
     """Convert XML dumps and load them, resuming after any stop."""
-    fragments, table = read_dump_fragments(spark, args.input), _table(spark, args)
-    settings, rules = _settings(args), _rules(args)
-    _, done = load.load_dumps(fragments, table, args.out_dir, settings, args.log, rules)
-    _keep_events(done, args)
+    load.load_dump_files(args.input, rules=_rules(args), **_load_options(spark, args))
 
 
 def _load_stream(spark: SparkSession, args: Arguments) -> None:
@@ -128,10 +146,21 @@ def _load_stream(spark: SparkSession, args: Arguments) -> None:
 def _sweep(spark: SparkSession, args: Arguments) -> None:
     """Load a stage at several worker counts and compare the rates."""
     stage, database = read_stage(spark, args.stage), Database.at(spark, args.db_url)
-    rates = load.sweep_workers(stage, database, args.worker_counts, args.out_dir, args.batch_rows)
+    records, settings = _records(spark, args), _settings(args)
+    rates = benchmark.sweep_workers(stage, database, args.worker_counts, records, settings)
     _save(rates, args, "rates")
 
 
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """Load a stage into the empty table of each database configuration and compare the runs."""
+    tables = {}
+    for entry in json.loads(args.configs.read_text()):
+        database, name = Database.at(spark, entry.pop("db_url")), entry.pop("table", DEFAULT_TABLE)
+        tables[Configuration(**entry)] = PageTable(database, name)
+    stage, settings = read_stage(spark, args.stage), _settings(args)
+    _save(benchmark.compare_configurations(stage, tables, args.out_dir, settings), args, "compared")
+
+
 def _upsert_db(spark: SparkSession, args: Arguments) -> None:
     """Merge a stage into a database table, newer revisions replacing older ones."""
     stage = read_stage(spark, args.stage)
@@ -164,7 +193,7 @@ def _apply_changes(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Make a written table equal to a full dump."""
-    fragments, target = read_dump_fragments(spark, args.input), sync.page_table(spark, args.target)
+    fragments, target = read_dump_files(spark, args.input), sync.page_table(spark, args.target)
     changes = sync.refresh(fragments, target, args.out_dir, _rules(args), args.allow_incomplete)
     changes.groupBy("change").count().show()
 
@@ -179,6 +208,15 @@ def _progress(spark: SparkSession, args: Arguments) -> None:
     _save(logs.progress_of_files(spark, args.input, args.out_dir, args.strict), args, "progress")
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Follow growing metrics logs into a table of lines and a status board."""
+    job = LogFollower(spark, args.out_dir)
+    query = job.start(follow_logs(spark, args.logs), args.every)
+    while not query.awaitTermination(10):
+        job.status().show(truncate=40)
+    job.status().show(truncate=40)
+
+
 def _gather(spark: SparkSession, args: Arguments) -> None:
     """Gather raw files into one of the tables that the named queries read."""
     gather.gather_files(spark, args.input, args.tables, args.kind)
@@ -195,11 +233,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "convert-archives": (_convert_archives, [*_CONVERSION, "--strict"]),
     "import-blocks": (_import_blocks, ["--input", "--out-dir", "--strict"]),
     "create-table": (_create_table, ["--db-url", "--table"]),
-    "load": (_load, ["--stage", "--out-dir", *_CONNECTION, "--log"]),
-    "load-blocks": (_load_blocks, ["--input", "--out-dir", *_CONNECTION, "--log"]),
-    "load-dumps": (_load_dumps, [*_CONVERSION, *_CONNECTION, "--log"]),
+    "load": (_load, ["--stage", "--out-dir", *_LOAD]),
+    "load-blocks": (_load_blocks, ["--input", "--out-dir", *_LOAD]),
+    "load-dumps": (_load_dumps, [*_CONVERSION, *_LOAD]),
     "load-stream": (_load_stream, ["--stage", "--out-dir", *_CONNECTION, "--max-files", "--every"]),
-    "sweep": (_sweep, ["--stage", "--out-dir", "--db-url", "--worker-counts", "--batch-rows"]),
+    "sweep": (_sweep, ["--stage", "--out-dir", "--db-url", "--worker-counts", *_SIZES, *_RECORDS]),
+    "compare": (_compare, ["--stage", "--out-dir", "--configs", "--workers", *_SIZES]),
     "upsert-db": (_upsert_db, ["--stage", "--out-dir", *_CONNECTION]),
     "repair-db": (_repair_db, ["--stage", "--out-dir", *_CONNECTION]),
     "resume": (_resume, ["--stage", "--target", "--out-dir"]),
@@ -208,6 +247,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "refresh": (_refresh, [*_CONVERSION, "--target", "--allow-incomplete"]),
     "export": (_export, ["--stage", "--out-dir"]),
     "progress": (_progress, ["--input", "--out-dir", "--strict"]),
+    "follow": (_follow, ["--logs", "--out-dir", "--every"]),
     "gather": (_gather, ["kind", "--input", "--tables"]),
     "query": (_query, ["name", "--tables", "--out-dir"]),
 }
