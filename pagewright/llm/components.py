@@ -34,7 +34,7 @@ def _label_remnant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    """Give ``node, component`` rows the component that their own one has as a node of ``merged``."""
+    """Give ``node, component`` rows the component that theirs has as a node of ``merged``."""
     renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     joined = join_lookup(labels, renamed, "component", ["node"], "left")
     return joined.select("node", F.coalesce("merged", "component").alias("component"))

@@ -37,7 +37,7 @@ _MOST_STARS_PER_PASS = 256
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of shingles have a Jaccard index of ``percent`` or more."""
+    """Documents are linked if their shingle sets have a Jaccard index of ``percent`` or more."""
 
     shingle_words: int = 5
     percent: int = 80

@@ -158,7 +158,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 def look_up(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """The blocks with any candidate: ``block`` and, under each query's name, its documents' bits."""
+    """The blocks with any candidate: ``block`` and, under each query's name, its matches' bits."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
     listed = index.where(F.col("trigram").isin([trigram.encode() for trigram in wanted]))
     entries = F.collect_list(F.struct(F.col("trigram").cast("string"), "bits"))

@@ -66,7 +66,7 @@ def page_records(
     """``page_id, record``: the bytes of one record per row of ``page_id, url, html``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the largest ``page_id`` is the response and
-    the others revisit it. Repeated rows give equal records, and a null id is smaller than any other.
+    the others revisit it. Repeated rows give equal records; a null id is the smallest.
     Null HTML is an empty payload and a missing URL becomes ``urn:page:<id>``. ``captured`` is the
     ISO 8601 time of all records. Ids and the payload's length are kept in extension fields.
     """

@@ -55,8 +55,8 @@ def test_chains_borderline_copies_and_odd_texts(spark):
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2))
     copies = [edited(rng, base, rng.randrange(1, 7)) for _ in range(80)]
-    exactly_four_fifths = ["a b c d e f g", "A\tb\nc d e f g h", "a b c d e f", "a b", "a  B", "b a"]
-    texts = [*odd_texts(), *chain, *copies, *copies[:5], *exactly_four_fifths, None, ""]
+    at_the_limit = ["a b c d e f g", "A\tb\nc d e f g h", "a b c d e f", "a b", "a  B", "b a"]
+    texts = [*odd_texts(), *chain, *copies, *copies[:5], *at_the_limit, None, ""]
     rng.shuffle(texts)
     check(spark, texts, 4)
 

@@ -79,11 +79,10 @@ def test_doubtful_patterns_scan_everything(pattern):
     assert trigram_query(pattern) == EVERY_TEXT
 
 
+SHAPES = st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "Bc", "abc", "[ab]", "[^a]", ".", r"\d", "é"]),
-    lambda part: st.builds(
-        str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}"]), part, part
-    ),
+    lambda part: st.builds(str.format, SHAPES, part, part),
     max_leaves=8,
 )
 

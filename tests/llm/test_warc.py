@@ -56,7 +56,7 @@ def test_pages_survive_and_large_copies_become_revisits(spark, tmp_path, nothing
         restored[row.fields.get("page-id"), payload.decode()] += 1
     assert restored == Counter((None if n is None else str(n), html or "") for n, _, html in rows)
     revisits = [row for row in read if row.fields["warc-type"] == "revisit"]
-    assert [(row.fields["refers-to-page-id"], row.payload) for row in revisits] == [("19", b"")] * 20
+    assert [(r.fields["refers-to-page-id"], r.payload) for r in revisits] == [("19", b"")] * 20
 
 
 def test_foreign_and_damaged_archives(spark, tmp_path):
