@@ -1,7 +1,7 @@
 """Comparing benchmark loads across database configurations and worker counts.
 
 A *setup* is a configuration with a worker count. Logs and events are reduced per run before they
-meet the register of runs, so a very long run does not skew those joins.
+meet the register of runs. Where a run still has many rows, that join is broadcast or salted.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,7 @@ from pagewright.functions.times import (
     span_ms,
 )
 from pagewright.operators import quantiles
+from pagewright.operators.joins import join_lookup
 from pagewright.operators.ordered import Ordering, next_value, of_group
 from pagewright.operators.progress import in_line_order, log_steps, summarize_logs
 from pagewright.operators.throughput import distinct_events
@@ -45,6 +46,10 @@ def run_setups(register: DataFrame) -> DataFrame:
     return with_default_workers(register).dropna(subset="config_id").select("run_id", *SETUP)
 
 
+def _with_setups(rows: DataFrame, register: DataFrame, spread_by: str) -> DataFrame:
+    return join_lookup(rows, run_setups(register), "run_id", [spread_by])
+
+
 def rated_runs(lines: DataFrame, register: DataFrame) -> DataFrame:
     """The finished runs that name a configuration, with the positive rate of their logs."""
     finished = with_default_workers(register).where(F.col("outcome") == FINISHED)
@@ -175,7 +180,7 @@ def align_curves(points: DataFrame, register: DataFrame, tick_s: int = 10) -> Da
     ticks = F.sequence("block", F.least(F.col("block") + _TICKS_PER_BLOCK - 1, "last_tick"))
     return (
         _held_values(points, tick_s)
-        .join(run_setups(register), "run_id")
+        .transform(_with_setups, register, "first_tick")
         .withColumn("block", F.explode(blocks))
         # Blocks are small until they are expanded, so Spark must not merge these partitions.
         .repartition(shuffle_partitions(points.sparkSession), "run_id", "block")
@@ -199,7 +204,7 @@ def rates_by_table_size(points: DataFrame, register: DataFrame, band: int = 10_0
         .withColumnRenamed("gain", "pages_gained")
         .groupBy("run_id", floor_to("start.total_pages", band).alias("band_start"))
         .agg(*sums)
-        .join(run_setups(register), "run_id")
+        .transform(_with_setups, register, "band_start")
         .groupBy(*SETUP, "band_start")
         .agg(F.count("*").alias("n_runs"), *sums)
         .withColumn("pages_ps", per_second("pages_gained", "elapsed_ms"))
@@ -265,7 +270,7 @@ def latency_percentiles(events: DataFrame, register: DataFrame) -> DataFrame:
         timed_inserts(events)
         .groupBy("run_id", F.col("insert_ms").alias("value"))
         .agg(F.count("*").alias("n"))
-        .join(run_setups(register), "run_id")
+        .transform(_with_setups, register, "value")
     )
     return quantiles.rank_values(counted, SETUP).agg(
         F.sum("n").alias("n_events"),

@@ -70,7 +70,10 @@ def test_branching_plans_read_their_table_once_and_pair_no_rows_blindly(
 ):
     plan = executed_plan(query(spark, tables.path))
     assert len(scans(plan, table)) == 1
-    assert not re.search("CartesianProduct|NestedLoop|BroadcastExchange", plan)
+    assert not re.search("CartesianProduct|NestedLoop", plan)
+    # Only a table that was written and measured first may be broadcast.
+    broadcast = re.findall(r"(?s)BroadcastExchange.*?(FileScan[^\n]*)", plan)
+    assert all("pagewright-step-" in scan for scan in broadcast)
 
 
 @pytest.mark.parametrize(
