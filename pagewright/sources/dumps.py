@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewright import storage
 from pagewright.sources.text import read_records
 
 PAGE_START = "<page>"
@@ -19,6 +20,9 @@ _PROLOG = rf"(?s)\A\s*+<[?!].*?(?={DUMP_START}\b)"
 # What may follow a page without being part of it: the trailer, or anything else that opens.
 _AFTER_PAGE = rf"\A\s*+(?:{DUMP_END}|<[^/])"
 
+# Markup that may hide a page from this reader, or show it one that is none.
+_UNUSUAL = r"<(?:[!?]|page[\s/])"
+
 
 def _placeholders(records: DataFrame) -> DataFrame:
     """An empty fragment without ``seq`` for each file.
@@ -26,9 +30,7 @@ def _placeholders(records: DataFrame) -> DataFrame:
     A file that is empty, or is named ``.bz2`` but holds no bzip2 block, yields neither a record nor
     an error. Its placeholder makes it show up as incomplete rather than vanish.
     """
-    # A scan spells a path without a host with one slash.
-    names = [path.replace(":///", ":/", 1) for path in records.inputFiles()]
-    files = pa.table({"dump_file": pa.array(names, pa.string())})
+    files = pa.table({"dump_file": pa.array(storage.input_files(records), pa.string())})
     return records.sparkSession.createDataFrame(files).withColumn("xml", F.lit(""))
 
 
@@ -41,7 +43,8 @@ def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
 
     A broken page spoils no other, and a broken bzip2 stream is read as far as it goes. In return
     this relies on what dump writers guarantee: page tags are bare and directly under the root, and
-    texts are escaped. :mod:`pagewright.sources.split_dumps` needs none of that.
+    texts are escaped. A fragment that casts doubt on this has the ``damage`` ``unusual_markup``.
+    :mod:`pagewright.sources.split_dumps` needs no such guarantee.
     """
     record = F.col("value")
     tail = F.substring_index(record, PAGE_END, -1)
@@ -59,4 +62,5 @@ def read_dump_fragments(spark: SparkSession, paths: str | Sequence[str]) -> Data
     fragments = cut.select(
         F.col("path").alias("dump_file"), (F.col("position") + F.col("piece")).alias("seq"), "xml"
     )
+    fragments = fragments.withColumn("damage", F.when(cut.xml.rlike(_UNUSUAL), "unusual_markup"))
     return fragments.unionByName(_placeholders(records), allowMissingColumns=True)

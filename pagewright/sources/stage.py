@@ -39,7 +39,7 @@ def _staged_rows(
     converted = storage.exists(spark, pages_path(folder))
     path = pages_path(folder) if converted else folder
     if schema is None:
-        files = _scan(spark, path, FLAT_ROW).inputFiles()
+        files = storage.input_files(_scan(spark, path, FLAT_ROW))
         schema = as_stage(spark.read.parquet(files[0])).schema if files else FLAT_ROW
     if not converted:
         return _with_place(scan(spark, path, schema))

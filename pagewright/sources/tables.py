@@ -81,7 +81,7 @@ def table_path(folder: str, name: str) -> str:
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal out a table that has too few row groups to occupy the cores. Larger ones stay put."""
-    spark, n_files = rows.sparkSession, len(rows.inputFiles())
+    spark, n_files = rows.sparkSession, len(storage.input_files(rows))
     cores = spark.sparkContext.defaultParallelism
     if 2 * n_files > cores:
         return rows

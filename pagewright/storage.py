@@ -42,6 +42,15 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The files behind ``rows``, as a scan spells them: a path without a host has one slash.
+
+    ``DataFrame.inputFiles`` would ask the JVM for each name in turn.
+    """
+    names = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
+    return [name.replace(":///", ":/", 1) for name in names.mkString("\n").split("\n") if name]
+
+
 def fingerprint(spark: SparkSession, paths: str | Sequence[str]) -> int:
     """A number that changes when any of the files is added, dropped or replaced."""
     listing = spark.read.format("binaryFile").load(paths)

@@ -108,6 +108,19 @@ def test_every_page_is_accounted_for_and_cut_files_are_reported(spark, tmp_path,
     assert "4 dump files lack their header or trailer" in caplog.text
 
 
+def test_salvage_reports_markup_that_it_may_misread(spark, tmp_path):
+    pages = {
+        "spaced": page_xml().replace("<page>", "<page >"),
+        "comment": f"<!--{page_xml()}-->",
+        "cdata": page_xml(title="<![CDATA[<page>]]>"),
+        "usual": page_xml(),
+    }
+    paths = [write_dump(tmp_path / f"{n}.bz2", dump_xml([page_xml(), p])) for n, p in pages.items()]
+    files = convert.convert_dump_files(spark, paths, str(tmp_path), salvage=True).files
+    damage = [row.damage for row in files.orderBy("dump_file").collect()]
+    assert damage == ["unusual_markup"] * 3 + [None]
+
+
 def test_pages_are_salvaged_from_a_cut_download(spark, tmp_path):
     rng = random.Random(4)
     pages = (page_xml(n, body=revision_xml(text=rng.randbytes(200).hex())) for n in range(700))
