@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from pagewright.operators.sampler import thin_readings
 from pagewright.queries import blocks, events, loads, logs, revisions
-from pagewright.sinks.database import embedded_database, temporary_table
+from pagewright.sinks.database import Database, embedded_database, temporary_table
 from pagewright.sources.blocks import stream_block_files
 from pagewright.sources.stage import read_stage, stream_stage
 from pagewright.sources.tables import read_table, stream_table
@@ -141,6 +141,23 @@ def test_a_backlog_is_judged_in_stage_order_whatever_the_age_of_its_files(spark,
     assert job.events().count() == 2
 
 
+def test_a_batch_reads_back_only_its_own_keys(spark, table, tmp_path, monkeypatch):
+    (stage := tmp_path / "stage").mkdir()
+    for number in range(4):
+        scattered = map(flat, [-1, *range(number, 200, 4)])
+        pq.write_table(arrow_table("wiki_pages", scattered), stage / f"{number}.parquet")
+    read, counts = Database.read_by_page_id, []
+
+    def counted(*arguments):
+        counts.append(read(*arguments).count())
+        return read(*arguments)
+
+    monkeypatch.setattr(Database, "read_by_page_id", counted)
+    job = StageLoader(spark, str(tmp_path / "job"), table)
+    job.catch_up(stream_stage(spark, str(stage), max_files=1))
+    assert counts == [1, 1, 1] and job.result().count() == 201
+
+
 def test_a_late_event_joins_two_sessions(feed):
     def finished(second):
         return {
