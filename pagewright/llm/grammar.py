@@ -18,9 +18,6 @@ MIN_USES = 4
 # The first pass takes so many pairs, and each later one so many times more than the one before.
 _FIRST_PASS_RULES, _GROWTH = 512, 8
 
-# Compression ends with the first pass that takes all frequent pairs and saves less than this share.
-_LEAST_GAIN = 0.01
-
 # So many pairs fit the processor's cache.
 _STRETCH = 2**15
 
@@ -88,7 +85,7 @@ def _frequent(pairs: np.ndarray) -> np.ndarray:
 def _find(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places and ranks of the chosen pairs, by a table with one entry per hash value.
 
-    Where two of them meet in that table, the rarer waits for a later pass.
+    Where two of them meet in that table, the rarer is passed over.
     """
     bits = len(chosen).bit_length() + 4
 
@@ -107,10 +104,8 @@ def _find(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(places), np.concatenate(ranks)
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places and ranks of occurrences of the chosen pairs that do not overlap."""
-    places, ranks = _find(pairs, chosen)
-
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the occurrences that :func:`_find` gives, those that can be replaced together."""
     # In a run of one symbol, every second pair is taken.
     continues = np.flatnonzero((np.diff(places) == 1) & (np.diff(ranks) == 0)) + 1
     opens_run = np.diff(continues, prepend=-1) != 1
@@ -124,20 +119,29 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     return places[winners], ranks[winners]
 
 
+def _around(symbols: np.ndarray, n_pairs: int) -> np.ndarray:
+    """The places of the pairs that hold any of the symbols at these sorted places."""
+    places = np.stack([symbols - 1, symbols], axis=1).ravel()
+    return places[(np.diff(places, prepend=-1) > 0) & (places < n_pairs)]
+
+
 def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """A grammar, and the sequence of its symbols that stands for ``ids``."""
     symbols, no_rules = ids.astype("<i4"), np.zeros(0, np.int64)
     grammar = Grammar(int(symbols.max(initial=0)) + 1, no_rules, no_rules, no_rules)
-    allowance = _FIRST_PASS_RULES
-    while len(frequent := _frequent(pairs := _pairs(symbols))):
-        chosen = frequent[:allowance]
-        places, ranks = _occurrences(pairs, chosen)
+    allowance, watched = _FIRST_PASS_RULES, None
+    while True:
+        pairs = _pairs(symbols) if watched is None else _pairs(symbols)[watched]
+        if not len(frequent := _frequent(pairs)):
+            return grammar, symbols
+        places, ranks = _find(pairs, chosen := frequent[:allowance])
+        places, ranks = _without_overlaps(places if watched is None else watched[places], ranks)
         pays = np.bincount(ranks, minlength=len(chosen)) >= MIN_USES
         paying = pays[ranks]
         places, new_symbols = places[paying], np.cumsum(pays) - 1 + len(grammar.lengths)
         symbols[places] = grammar.n_terminals + new_symbols[ranks[paying]]
         symbols, grammar = np.delete(symbols, places + 1), grammar.with_rules(chosen[pays])
-        if len(frequent) <= allowance and len(places) <= _LEAST_GAIN * len(symbols):
-            break
+        if watched is not None or len(frequent) <= allowance:
+            # Every frequent pair has had its turn. New ones can only arise beside the new symbols.
+            watched = _around(places - np.arange(len(places)), len(symbols) - 1)
         allowance = min(_GROWTH * allowance, len(ids))
-    return grammar, symbols

@@ -4,13 +4,13 @@ import re
 from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
-from string import ascii_letters, punctuation
+from string import punctuation
 
 import numpy as np
 from tokenizers import AddedToken, Tokenizer
 
 from pagewright.llm.ragged import Ragged, offsets_of, ranges
-from pagewright.llm.words import NOT_WHITE_SPACE, Words, alphabet, distinct
+from pagewright.llm.words import NOT_WHITE_SPACE, Words, distinct
 
 # A memory starts afresh when it is half full, at a million words and about 50 MB.
 MEMORY_SLOTS = 2**21
@@ -18,7 +18,9 @@ MEMORY_SLOTS = 2**21
 _WORDS_PER_CALL = 512
 _SEPARATOR = "\n"
 _SPACED_PROBE = "It's  a\ttest,\r\n12 \x0b\x0c é 漢字 ."
-_LETTERS = alphabet(rb"[A-Za-z]")
+
+# The Latin, Greek and Cyrillic letters. None of them combines with another when normalised.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 class _Memory:
@@ -83,36 +85,52 @@ def _encodes_as(tokenizer: Tokenizer, whole: str, *parts: str) -> bool:
     return first == sum(rest, [])
 
 
-def _stem_enders(tokenizer: Tokenizer) -> np.ndarray:
-    """The bytes before which the tokenizer ends a run of ASCII letters, having lower-cased it."""
+def _stem_rules(tokenizer: Tokenizer) -> tuple[re.Pattern, dict[int, str]]:
+    """A pattern that cuts a line into stem and ending, and how the model spells a stem's letters.
+
+    A stem is a leading run of letters that the tokenizer hands to its model as one piece. Which
+    letters and which marks after them behave so is learned by trying each one.
+    """
 
     def pieces(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text)
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    enders = np.zeros(256, bool)
-    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return enders
-    if not any(re.match("[A-Za-z]", token) for token in added):
-        for mark in punctuation + _SEPARATOR:
-            enders[ord(mark)] = pieces(ascii_letters + mark) == [ascii_letters.lower(), *pieces(mark)]
-    return enders
+    spelled, stem = {}, ""
+    if tokenizer.pre_tokenizer and not any(token[:1].isalpha() for token in added):
+        alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        spelled = {ord(c): own for c, own in alone.items() if pieces(f"a{c}a") == [f"a{own}a"]}
+    if spelled:
+        marks = "".join(mark for mark in punctuation if pieces(f"a{mark}") == ["a", *pieces(mark)])
+        stem = f"[{''.join(map(chr, spelled))}]++(?=[\\n{re.escape(marks)}])|"
+    return re.compile(f"({stem})(.*)\\n"), spelled
+
+
+def _as_words(lines: str) -> Words:
+    """Each line, even an empty one, as a text of one word."""
+    data = np.frombuffer(lines.encode(), np.uint8)
+    ends = np.flatnonzero(data == ord(_SEPARATOR))
+    lengths = np.diff(ends, prepend=-1) - 1
+    return Words(data, ends - lengths, lengths, np.arange(len(ends) + 1))
+
+
+def _as_lines(words: Ragged) -> str:
+    return words.ending_in(ord(_SEPARATOR)).values.tobytes().decode(errors="replace")
 
 
 class _WordEncoder:
     """Remembers words, and among new words their stems, so that "Word," costs less after "word"."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._enders = tokenizer, _stem_enders(tokenizer)
+        self._tokenizer, (self._parts, self._spelled) = tokenizer, _stem_rules(tokenizer)
         tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._words = _Memory(self._encode_by_stems)
         self._stems, self._endings = _Memory(self._ask_model), _Memory(self._ask_library)
 
     def _ask_model(self, stems: Ragged) -> Ragged:
         """Stems are normalised and split already, so they go straight to the library's model."""
-        lines = stems.ending_in(ord(_SEPARATOR)).values.tobytes().decode().splitlines()
-        tokenize = self._tokenizer.model.tokenize
+        tokenize, lines = self._tokenizer.model.tokenize, _as_lines(stems).split(_SEPARATOR)[:-1]
         return _as_ragged([[token.id for token in tokenize(stem)] for stem in lines])
 
     def _ask_library(self, pieces: Ragged) -> Ragged:
@@ -122,16 +140,10 @@ class _WordEncoder:
         return Ragged(ids[~ends], np.append(0, np.flatnonzero(ends) - np.arange(len(pieces))))
 
     def _encode_by_stems(self, words: Ragged) -> Ragged:
-        lines = words.ending_in(ord(_SEPARATOR))
-        others = np.flatnonzero(np.frombuffer(_LETTERS, np.uint8)[lines.values] == 0)
-        after_letters = others[np.searchsorted(others, lines.starts)]
-        stems = (after_letters - lines.starts) * self._enders[lines.values[after_letters]]
-        lines.values[ranges(lines.starts, stems).values] |= ord("a") - ord("A")
-
-        one_each = np.arange(len(words) + 1)
-        heads = self._stems.encode(Words(lines.values, lines.starts, stems, one_each))
-        rests = Words(lines.values, lines.starts + stems, words.lengths - stems, one_each)
-        tails = self._endings.encode(rests)
+        # Splitting at the pattern gives, for each line, an empty gap and then its two parts.
+        parts = [*self._parts.split(_as_lines(words)), "", ""]
+        heads = self._stems.encode(_as_words(_SEPARATOR.join(parts[1::3]).translate(self._spelled)))
+        tails = self._endings.encode(_as_words(_SEPARATOR.join(parts[2::3])))
         ids = np.insert(heads.values, np.repeat(heads.offsets[1:], tails.lengths), tails.values)
         return Ragged(ids, heads.offsets + tails.offsets)
 
