@@ -12,6 +12,7 @@ Links and components stay in tables throughout. Shingles are compared by 64-bit
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,7 @@ from pagewright.operators.joins import (
     hot_keys,
     join_lookup,
     join_measured,
+    join_sparse,
     measured,
     salted_join,
 )
@@ -82,8 +84,9 @@ def _signed(docs: DataFrame, similarity: Similarity, banding: Banding) -> DataFr
 def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, shingles`` for the wanted nodes only, with the hashes packed into bytes."""
     wanted, size = measured(wanted.select(*KEY, "node"))
-    keyed = broadcast_if_small(wanted.select(F.struct(*KEY).alias("key"), "node"), **size)
-    texts = docs.select(F.struct(*key_columns()).alias("key"), text()).join(keyed, "key")
+    texts = docs.select(F.struct(*key_columns()).alias("key"), text())
+    keyed = wanted.select(F.struct(*KEY).alias("key"), "node")
+    texts = join_sparse(texts, keyed, size, ["key"], "inner")
     return storage.materialize(
         map_column(
             texts.select("node", "text").distinct(),
@@ -108,7 +111,7 @@ class _StarSearch:
     """
 
     def __init__(self, sets: DataFrame, similarity: Similarity) -> None:
-        self._sets, self._similarity = sets, similarity
+        self._sets, self._similarity, self._draws = sets, similarity, count()
         self.labels, self._n_labels = measured(sets.select("node", sets.node.alias("component")))
 
     def open_members(self, members: DataFrame) -> DataFrame | None:
@@ -120,8 +123,8 @@ class _StarSearch:
             (F.min("component") < F.max("component")).alias("mixed"),
             # The smaller set of a link could also be linked with one of its own size.
             F.min(F.when(reached(most, 2 * size), size)).alias("smallest"),
-            # A member drawn by lot is most likely one of the largest component.
-            F.min_by("component", F.xxhash64("node")).alias("crowd"),
+            # A member drawn afresh by lot is most likely one of the largest component.
+            F.min_by("component", F.xxhash64("node", F.lit(next(self._draws)))).alias("crowd"),
         )
         buckets, found = measured(buckets.where(F.col("mixed") & F.col("smallest").isNotNull()))
         if not found["n_rows"]:

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from itertools import accumulate, groupby, tee
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
