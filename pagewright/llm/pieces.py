@@ -12,18 +12,19 @@ that it does not come back as a space.
 
 import heapq
 import sys
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright import storage
 from pagewright.llm.documents import doc_id, key_columns, map_column, valid_text
-from pagewright.llm.ragged import Ragged, offsets_of, stretches
+from pagewright.llm.ragged import Ragged, offsets_of, ranges, stretches
 from pagewright.llm.words import code_points, mix
 
 _SPACE_MARK = "\u2581"
@@ -38,8 +39,28 @@ _LONG_RUN = 64
 _STRETCH = 2**17
 
 
-def _pair(left, right):
-    return left << 32 | right
+class PairTable:
+    """A sparse table over pairs of pieces whose rows are laid over one another without clashes."""
+
+    def __init__(self, entries: Mapping[tuple[int, int], int], n_pieces: int, default: int) -> None:
+        rows, random = defaultdict(dict), np.random.default_rng(0)
+        for (left, right), value in entries.items():
+            rows[left][right] = value
+        self._default, self._origins = default, np.zeros(n_pieces, np.int64)
+        # A cell names the row that it belongs to, and its value.
+        self._cells = np.full((2 * (n_pieces + len(entries)), 2), -1, np.int32)
+        for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+            rights = np.fromiter(row, np.int64)
+            options = random.integers(len(self._cells) - n_pieces, size=64)
+            free = options[(self._cells[options[:, None] + rights, 0] < 0).all(axis=1)]
+            self._origins[left] = origin = free[0] if len(free) else len(self._cells)
+            if not len(free):
+                self._cells = np.pad(self._cells, ((0, n_pieces), (0, 0)), constant_values=-1)
+            self._cells[origin + rights] = [(left, value) for value in row.values()]
+
+    def get(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        rows, values = self._cells.take(self._origins.take(lefts) + rights, axis=0).T
+        return (values - self._default) * (rows == lefts) + self._default
 
 
 @dataclass(frozen=True)
@@ -50,12 +71,11 @@ class PieceModel:
     surfaces: Ragged
     of_character: np.ndarray
     of_byte: np.ndarray
-    # The pairs of pieces that merge, and what they give; the last entry stands for "nothing".
-    pairs: pd.Index
-    products: np.ndarray
+    # What the pairs of pieces that merge give, and each piece's place on an agenda.
+    merges: dict[tuple[int, int], int]
     priorities: np.ndarray
     # The pairs of characters that stand side by side in some piece. No merge spans any other.
-    bonds: pd.Index
+    bonds: set[tuple[int, int]]
 
     @classmethod
     def load(cls, spark: SparkSession, model_file: str) -> "PieceModel":
@@ -85,18 +105,17 @@ class PieceModel:
                 of_character[ord(piece)] = n
             for cut in range(1, len(piece)):
                 if piece[:cut] in pieces and piece[cut:] in pieces:
-                    merges[_pair(pieces[piece[:cut]], pieces[piece[cut:]])] = n
+                    merges[pieces[piece[:cut]], pieces[piece[cut:]]] = n
         _, ranks = np.unique([-source.get_score(n) for n in ids], return_inverse=True)
-        bonds = {_pair(pieces[a], pieces[b]) for piece in pieces for a, b in pairwise(piece)}
+        bonds = {(pieces[a], pieces[b]) for piece in pieces for a, b in pairwise(piece)}
         return cls(
             unknown,
             Ragged(np.frombuffer(b"".join(surfaces), np.uint8), offsets_of([*map(len, surfaces)])),
             of_character,
             of_byte,
-            pd.Index(list(merges)),
-            np.array([*merges.values(), unknown]),
+            merges,
             np.where(np.array(ids) == unknown, _NO_CANDIDATE, ranks << 32),
-            pd.Index(sorted(bonds)),
+            bonds,
         )
 
     def decode(self, ids: Ragged) -> Ragged:
@@ -115,7 +134,8 @@ class DropoutEncoder:
         if not 0 <= dropout <= 1:
             raise ValueError("dropout must be from 0 to 1")
         self._model, self._threshold = model, np.uint64(dropout * 2**63)
-        self._product_of = dict(zip(model.pairs.tolist(), model.products.tolist()))
+        self._products = PairTable(model.merges, len(model.surfaces), model.unknown)
+        self._bonds = PairTable(dict.fromkeys(model.bonds, 1), len(model.surfaces), 0)
 
     def _skips(self, salts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return mix(salts + pieces) >> np.uint64(1) < self._threshold
@@ -126,15 +146,18 @@ class DropoutEncoder:
         symbols = np.append(runs.values, model.unknown)
         following, preceding = np.arange(1, end + 2), np.arange(-1, end)
         following[runs.offsets - 1] = preceding[runs.starts] = end
-        products, agenda = np.empty(end + 1, np.int64), np.full(end + 1, _NO_CANDIDATE)
+        # The first candidates are all neighbours, except across the ends of runs and in long ones.
+        rights = np.append(symbols[1:], model.unknown)
+        rights[runs.offsets - 1] = model.unknown
+        long = runs.lengths > _LONG_RUN
+        rights[ranges(runs.starts[long], runs.lengths[long]).values] = model.unknown
+        products = self._products.get(symbols, rights)
+        agenda = model.priorities.take(products) | np.arange(end + 1)
+
+        def propose(at: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> None:
+            products[at] = found = self._products.get(lefts, rights)
+            agenda[at] = model.priorities.take(found) | at
 
-        def propose(at: np.ndarray) -> None:
-            pairs = _pair(symbols[at], symbols[following[at]])
-            products[at] = found = model.products[model.pairs.get_indexer(pairs)]
-            agenda[at] = model.priorities[found] | at
-
-        short = runs.lengths <= _LONG_RUN
-        propose(np.flatnonzero(np.repeat(short, runs.lengths) & (following[:-1] < end)))
         active = runs.starts
         while len(active):
             best = np.minimum.reduceat(agenda, active)
@@ -144,11 +167,12 @@ class DropoutEncoder:
             skips = self._skips(salts[at], products[at])
             skipped[at[skips]] += 1
             at = at[~skips]
-            gone = following[at]
-            symbols[at], symbols[gone], agenda[gone] = products[at], _MERGED_AWAY, _NO_CANDIDATE
+            gone, merged, before = following[at], products[at], preceding[at]
+            symbols[at], symbols[gone], agenda[gone] = merged, _MERGED_AWAY, _NO_CANDIDATE
             following[at] = after = following[gone]
             preceding[after] = at
-            propose(np.concatenate([at, preceding[at]]))
+            propose(at, merged, symbols[after])
+            propose(before, symbols[before], merged)
         runs.values[:] = symbols[:-1]
 
     def _merge_alone(self, run: np.ndarray, salts: np.ndarray, skipped: np.ndarray) -> None:
@@ -157,7 +181,7 @@ class DropoutEncoder:
         following, preceding = [*range(1, end + 1), end], [end, *range(end)]
 
         def product(at: int) -> int | None:
-            return self._product_of.get(_pair(symbols[at], symbols[following[at]]))
+            return self._model.merges.get((symbols[at], symbols[following[at]]))
 
         def propose(at: int) -> None:
             if (piece := product(at)) is not None:
@@ -186,11 +210,12 @@ class DropoutEncoder:
         spaced = Ragged(spaced, texts.offsets + offsets_of(filled))
         points = code_points(spaced)
         symbols = model.of_character[points.values].astype(np.int64)
-        salts = np.repeat(keys, points.lengths) + (points.positions() << 32)
+        salts = np.arange(0, len(symbols) << 32, 1 << 32)
+        salts += np.repeat(keys - (points.starts << 32), points.lengths)
         skipped = np.zeros(len(symbols), np.int32)
 
         opens_run = np.ones(len(symbols) + 1, bool)
-        opens_run[1:-1] = model.bonds.get_indexer(_pair(symbols[:-1], symbols[1:])) < 0
+        opens_run[1:-1] = self._bonds.get(symbols[:-1], symbols[1:]) == 0
         opens_run[points.offsets] = True
         edges = np.flatnonzero(opens_run)
         for first, stop in stretches(edges, _STRETCH):
@@ -201,12 +226,15 @@ class DropoutEncoder:
             part = slice(edges[run], edges[run + 1])
             self._merge_alone(symbols[part], salts[part], skipped[part])
 
-        leads = (spaced.values & 0xC0) != 0x80
-        ids = symbols.astype(np.int32)[np.cumsum(leads) - 1]
-        in_bytes = ids == model.unknown
+        # A character's further bytes belong to its piece, unless it has to be spelled in bytes.
+        further = np.flatnonzero((spaced.values & 0xC0) == 0x80)
+        behind = further - np.arange(len(further))
+        fill = np.where(symbols[behind - 1] == model.unknown, model.unknown, _MERGED_AWAY)
+        ids = np.insert(symbols.astype(np.int32), behind, fill)
+        in_bytes = np.flatnonzero(ids == model.unknown)
         ids[in_bytes] = model.of_byte[spaced.values[in_bytes]]
-        keep = in_bytes | (leads & (ids != _MERGED_AWAY))
-        return spaced.holding(ids).where(keep), points.holding(skipped).sums().astype(np.int64)
+        n_skipped = points.holding(skipped).sums().astype(np.int64)
+        return spaced.holding(ids).where(ids != _MERGED_AWAY), n_skipped
 
 
 def encode_pieces(
