@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from pagewright.llm.ragged import Ragged, stretches
 from pagewright.operators.joins import broadcast_if_small, measured
+from pagewright.session import set_if_unset
 from pagewright.tasks import ship_package
 
 # A task works on about this much text at once, or on one longer text.
 BATCH_BYTES = 2 * 2**20
 
+# Spark's own default is 64 MB, which the JVM and the worker would each hold outside the heap.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What tells documents apart, even if their ids are null or repeat.
 KEY = ("doc_id", "text_hash")
 
@@ -53,11 +57,16 @@ def _contents(column: pa.Array) -> Ragged:
     return Ragged.of_lists(column) if pa.types.is_list(column.type) else Ragged.of_bytes(column)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about :data:`BATCH_BYTES` values in each."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches so that ``column`` holds about ``size`` values in each."""
     for batch in batches:
-        for first, stop in stretches(_contents(batch[column]).offsets, BATCH_BYTES):
+        for first, stop in stretches(_contents(batch[column]).offsets, size):
             yield batch.slice(first, stop - first)
+    # A worker outlives its task, and would otherwise keep its peak memory through later stages.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_column(
@@ -66,6 +75,7 @@ def map_column(
     compute: Callable[..., Mapping[str, np.ndarray | pa.Array]],
     schema: str,
     using: Iterable[str] = (),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replace a column of texts or lists by the columns of ``schema``, batch by batch.
 
@@ -73,12 +83,13 @@ def map_column(
     columns named in ``using``, which are used up too. All other columns are passed through.
     """
     ship_package(rows.sparkSession)
+    set_if_unset(rows.sparkSession, _ARROW_BATCH_SETTING, str(2 * BATCH_BYTES))
     using, added = list(using), StructType.fromDDL(schema)
     passed = [field for field in rows.schema if field.name not in (column, *using)]
     result = StructType(passed + added.fields)
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, column):
+        for batch in small_batches(batches, column, batch_bytes):
             new = compute(_contents(batch[column]), *(batch[name].to_numpy() for name in using))
             kept = [batch[field.name] for field in passed]
             yield pa.record_batch(kept + [new[name] for name in added.names], result.names)

@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright import storage
@@ -38,6 +38,9 @@ _NO_CANDIDATE = 2**62
 _LONG_RUN = 64
 _STRETCH = 2**17
 
+# Encoding takes some sixty bytes of memory for each byte of text.
+_BATCH_BYTES = 2**19
+
 
 class PairTable:
     """A sparse table over pairs of pieces whose rows are laid over one another without clashes."""
@@ -133,7 +136,7 @@ class DropoutEncoder:
     def __init__(self, model: PieceModel, dropout: float) -> None:
         if not 0 <= dropout <= 1:
             raise ValueError("dropout must be from 0 to 1")
-        self._model, self._threshold = model, np.uint64(dropout * 2**63)
+        self.model, self._threshold = model, np.uint64(dropout * 2**63)
         self._products = PairTable(model.merges, len(model.surfaces), model.unknown)
         self._bonds = PairTable(dict.fromkeys(model.bonds, 1), len(model.surfaces), 0)
 
@@ -142,7 +145,7 @@ class DropoutEncoder:
 
     def _merge_together(self, runs: Ragged, salts: np.ndarray, skipped: np.ndarray) -> None:
         """Work off the agendas of many short runs in place, one candidate of each at a time."""
-        model, end = self._model, len(runs.values)
+        model, end = self.model, len(runs.values)
         symbols = np.append(runs.values, model.unknown)
         following, preceding = np.arange(1, end + 2), np.arange(-1, end)
         following[runs.offsets - 1] = preceding[runs.starts] = end
@@ -177,15 +180,15 @@ class DropoutEncoder:
 
     def _merge_alone(self, run: np.ndarray, salts: np.ndarray, skipped: np.ndarray) -> None:
         """Work off the agenda of one long run in place, with a heap, to the same result."""
-        symbols, end, agenda = [*run.tolist(), self._model.unknown], len(run), []
+        symbols, end, agenda = [*run.tolist(), self.model.unknown], len(run), []
         following, preceding = [*range(1, end + 1), end], [end, *range(end)]
 
         def product(at: int) -> int | None:
-            return self._model.merges.get((symbols[at], symbols[following[at]]))
+            return self.model.merges.get((symbols[at], symbols[following[at]]))
 
         def propose(at: int) -> None:
             if (piece := product(at)) is not None:
-                heapq.heappush(agenda, (int(self._model.priorities[piece]), at, piece))
+                heapq.heappush(agenda, (int(self.model.priorities[piece]), at, piece))
 
         for at in range(end):
             propose(at)
@@ -205,7 +208,7 @@ class DropoutEncoder:
 
     def encode(self, texts: Ragged, keys: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """Each text's ids and number of skipped merges, under its 64-bit key."""
-        model, filled = self._model, texts.lengths > 0
+        model, filled = self.model, texts.lengths > 0
         spaced = np.insert(texts.values, texts.starts[filled], ord(" "))
         spaced = Ragged(spaced, texts.offsets + offsets_of(filled))
         points = code_points(spaced)
@@ -237,22 +240,30 @@ class DropoutEncoder:
         return spaced.holding(ids).where(ids != _MERGED_AWAY), n_skipped
 
 
+def _as_text(spelled: str) -> Column:
+    return F.make_valid_utf8(F.col(spelled).cast("string"))
+
+
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0
+    docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0, decode: bool = False
 ) -> DataFrame:
     """``doc_id, text_hash, ids, n_skipped`` for every row, without a shuffle.
 
     An empty text has no ids. Copies of a text are cut differently unless they share their id.
+    ``decode`` adds the ``text`` of :func:`decode_pieces`, without a second worker for each task.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(DropoutEncoder(model, dropout))
 
     def encode(texts: Ragged, keys: np.ndarray):
         ids, n_skipped = encoder.value.encode(texts, keys)
-        return {"ids": ids.to_lists(), "n_skipped": n_skipped}
+        decoded = {"text": encoder.value.model.decode(ids).to_binary()} if decode else {}
+        return {"ids": ids.to_lists(), "n_skipped": n_skipped, **decoded}
 
     key = F.xxhash64(F.lit(seed).cast("long"), doc_id()).alias("key")
     texts = docs.select(*key_columns(), valid_text(), key)
-    return map_column(texts, "text", encode, "ids array<int>, n_skipped long", using=["key"])
+    schema = "ids array<int>, n_skipped long" + (", text binary" if decode else "")
+    encoded = map_column(texts, "text", encode, schema, ["key"], _BATCH_BYTES)
+    return encoded.withColumn("text", _as_text("text")) if decode else encoded
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -266,5 +277,5 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
         return {"ids": ids.to_lists(), "text": shared.value.decode(ids).to_binary()}
 
     lists = encoded.drop("text").withColumn("ids", F.col("ids").cast("array<int>"))
-    decoded = map_column(lists, "ids", decode, "ids array<int>, text binary")
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    decoded = map_column(lists, "ids", decode, "ids array<int>, text binary", (), _BATCH_BYTES)
+    return decoded.withColumn("text", _as_text("text"))

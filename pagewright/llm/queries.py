@@ -20,7 +20,7 @@ from pagewright.llm.documents import KEY, key_columns
 from pagewright.llm.exact_dedup import find_exact_copies
 from pagewright.llm.language import fit_language_model, identify_languages
 from pagewright.llm.near_dedup import Similarity, find_near_copies
-from pagewright.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from pagewright.llm.pieces import PieceModel, encode_pieces
 from pagewright.llm.quality import fit_quality_model, score_quality
 from pagewright.llm.secrets import BASE_RULES, find_secrets
 from pagewright.llm.sharding import assign_shards, equal_text_links
@@ -106,11 +106,12 @@ EXACT_COPIES_SQL = f"""
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """Each document's ids under merge-dropout, and whether they decode to its text."""
     model = PieceModel.load(docs.sparkSession, vocabulary_file(PIECE_MODEL))
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, decode=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         "n_skipped",
+        F.sha2("text", 256).alias("decoded_sha256"),
         (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
     )
 

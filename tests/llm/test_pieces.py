@@ -45,9 +45,9 @@ def test_seeds_vary_the_ids_but_not_what_they_spell(spark, model, library):
     first = by_id(decode_pieces(encode_pieces(docs, model, seed=1), model))
     for number, content in enumerate(TEXTS):
         assert first[number].text == library.decode(first[number].ids) == (content or "")
-    again = by_id(encode_pieces(docs.repartition(2), model, seed=1))
+    again = by_id(encode_pieces(docs.repartition(2), model, seed=1, decode=True))
     other, last = by_id(encode_pieces(docs, model, seed=2)), len(TEXTS) - 1
-    assert all(again[number].ids == row.ids for number, row in first.items())
+    assert all(again[number].asDict() == row.asDict() for number, row in first.items())
     assert other[last].ids != first[last].ids != first[None].ids
 
 
