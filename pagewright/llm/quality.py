@@ -17,6 +17,8 @@ from pagewright.llm.ragged import Ragged, stretches
 from pagewright.llm.sampling import SampleBound, draw_sample, fit_on_executor
 from pagewright.llm.words import Words, alphabet, ngrams
 
+SAMPLE = SampleBound(rows=10_000, bytes=32 * 2**20)
+
 # Words, runs of punctuation and line ends are all tokens. Case is kept: shouting is a signal.
 _TOKENS = alphabet(rb"[0-9A-Za-z\x80-\xFF]", rb"\n", rb"\S")
 
@@ -115,7 +117,7 @@ class QualityModel:
 def fit_quality_model(
     examples: DataFrame,
     label: str = "quality",
-    sample: SampleBound = SampleBound(rows=10_000, bytes=32 * 2**20),
+    sample: SampleBound = SAMPLE,
     features: NgramFeatures = NgramFeatures(),
     optimiser: Ftrl = Ftrl(),
 ) -> QualityModel:

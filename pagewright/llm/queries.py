@@ -21,11 +21,11 @@ from pagewright.llm.exact_dedup import find_exact_copies
 from pagewright.llm.language import fit_language_model, identify_languages
 from pagewright.llm.near_dedup import Similarity, find_near_copies
 from pagewright.llm.pieces import PieceModel, encode_pieces
-from pagewright.llm.quality import fit_quality_model, score_quality
+from pagewright.llm.quality import SAMPLE, fit_quality_model, score_quality
+from pagewright.llm.sampling import labelled_texts
 from pagewright.llm.secrets import BASE_RULES, find_secrets
 from pagewright.llm.sharding import assign_shards, equal_text_links
 from pagewright.llm.token_files import read_token_files, write_token_files
-from pagewright.operators.joins import broadcast_if_small, measured
 from pagewright.sources.tables import spread_if_small, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,8 +70,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of one fifth of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(5).eqNullSafe(0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    labels, size = measured(labels.select("doc_id", "quality").distinct())
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(labels, **size), "doc_id")
+    examples = labelled_texts(docs, labels, "quality", SAMPLE)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return score_quality(docs, fit_quality_model(examples)).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagewright import storage
 from pagewright.llm.ragged import Ragged
 from pagewright.operators.joins import join_measured, measured
 from pagewright.tasks import ship_package
@@ -24,6 +25,18 @@ class SampleBound:
     bytes: int
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> DataFrame:
+    """The ``text`` and ``label`` of at most ``bound.rows`` rows of a separate table of labels.
+
+    Those rows are drawn first, by a hash of their ``doc_id``, so that no text has to be shuffled to
+    meet its label however many labels there are.
+    """
+    known = labels.select("doc_id", label).dropna().distinct()
+    drawn = known.orderBy(F.xxhash64("doc_id"), label).limit(bound.rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return storage.materialize(texts.drop("doc_id"))
+
+
 def draw_sample(examples: DataFrame, bound: SampleBound, *, balanced: bool) -> DataFrame:
     """Draw rows of ``(label, text)`` by a hash of both, in the order of that hash.
 

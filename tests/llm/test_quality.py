@@ -9,7 +9,7 @@ import pytest
 
 from pagewright.llm.quality import Ftrl, fit_quality_model, score_quality
 from pagewright.llm.ragged import Ragged
-from pagewright.llm.sampling import SampleBound, draw_sample
+from pagewright.llm.sampling import SampleBound, draw_sample, labelled_texts
 from tests.llm.corpus import by_id, documents, odd_texts, prose
 
 LABELLED = "doc_id long, text string, quality int"
@@ -74,3 +74,12 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     sample = draw_sample(examples, bound, balanced=True).collect()
     assert 25 < len(sample) <= 100 and sample.count(("rare", "copy")) == 1
     assert draw_sample(examples.repartition(5), bound, balanced=True).collect() == sample
+
+
+def test_labels_are_bounded_before_they_meet_their_texts(spark):
+    docs = documents(spark, ((n, str(n)) for n in range(300)))
+    rows = [(n, n % 2 if n % 3 else None) for n in range(300)] * 2 + [(None, 1)]
+    labels = documents(spark, rows, "doc_id long, quality int")
+    drawn = labelled_texts(docs, labels, "quality", SampleBound(50, 10**6)).collect()
+    assert len(set(drawn)) == len(drawn) == 50
+    assert all(int(row.text) % 2 == row.quality for row in drawn)
