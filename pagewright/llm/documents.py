@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,23 @@ def small_batches(
         pool.release_unused()
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    ship_package(spark)
+    set_if_unset(spark, _ARROW_BATCH_SETTING, str(2 * BATCH_BYTES))
+
+
+def where_text(docs: DataFrame, texts: Column, accept: Callable[[Ragged], np.ndarray]) -> DataFrame:
+    """The rows whose text ``accept`` marks, batch by batch. Other columns never leave the JVM."""
+    _prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def accepted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in small_batches((pa.record_batch({"text": one}) for one in columns), "text"):
+            yield pa.array(accept(Ragged.of_bytes(batch["text"])))
+
+    return docs.where(accepted(texts))
+
+
 def map_column(
     rows: DataFrame,
     column: str,
@@ -82,8 +99,7 @@ def map_column(
     ``compute`` gets the column's bytes or values as a :class:`Ragged`, then the non-null numeric
     columns named in ``using``, which are used up too. All other columns are passed through.
     """
-    ship_package(rows.sparkSession)
-    set_if_unset(rows.sparkSession, _ARROW_BATCH_SETTING, str(2 * BATCH_BYTES))
+    _prepare_workers(rows.sparkSession)
     using, added = list(using), StructType.fromDDL(schema)
     passed = [field for field in rows.schema if field.name not in (column, *using)]
     result = StructType(passed + added.fields)

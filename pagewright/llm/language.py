@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewright.llm.crf import Posterior
-from pagewright.llm.documents import key_columns, map_column, valid_text, without
+from pagewright.llm.documents import key_columns, map_column, valid_text, where_text
 from pagewright.llm.ragged import Ragged, offsets_of, ranges, struct_lists
 from pagewright.llm.sampling import SampleBound, draw_sample, fit_on_executor
 from pagewright.llm.words import Words, code_points, distinct, lower_ascii, mix, ngrams
@@ -226,6 +226,10 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _lettered_text() -> Column:
+    return F.when(_has_letter(), valid_text()).otherwise("").alias("text")
+
+
 def fit_language_model(
     examples: DataFrame,
     label: str = "lang",
@@ -252,8 +256,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         nothing = f'{{"lang_pred": "{UNDETERMINED}", "score": 0, "n_words": 0, "spans": []}}'
         return docs.select(*key_columns(), F.inline(F.array(F.from_json(F.lit(nothing), _TAGS))))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    lettered = F.when(_has_letter(), valid_text()).otherwise("").alias("text")
-    texts = docs.select(*key_columns(), lettered)
+    texts = docs.select(*key_columns(), _lettered_text())
     return map_column(texts, "text", lambda batch: shared.value.tag(batch), _TAGS)
 
 
@@ -266,11 +269,17 @@ def keep_identified(
     """Drop texts without a letter, and those of which no language has ``min_score`` of the words.
 
     A text that mixes two languages evenly therefore stays. Given ``languages``, texts that are
-    mainly in another one go too. Without a model, only texts without a letter go.
+    mainly in another one go too. Without a model, only texts without a letter go. Each row is
+    judged where it lies, so no text is shuffled however many are dropped.
     """
     if model is None:
         return docs.where(_has_letter())
-    accepted = (F.col("n_words") > 0) & (F.col("score") >= min_score)
-    if languages is not None:
-        accepted &= F.col("lang_pred").isin(*languages)
-    return without(docs, identify_languages(docs, model).where(~accepted))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    wanted = list(model.languages if languages is None else languages)
+
+    def accept(texts: Ragged) -> np.ndarray:
+        tags = shared.value.tag(texts)
+        is_wanted = np.isin(tags["lang_pred"].to_pylist(), wanted)
+        return is_wanted & (tags["n_words"] > 0) & (tags["score"] >= min_score)
+
+    return where_text(docs, _lettered_text(), accept)
