@@ -48,32 +48,6 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int) -> DataFram
     return rows.hint("broadcast" if can_broadcast(n_rows, row_bytes) else "merge")
 
 
-def join_sparse(
-    bulky: DataFrame, lookup: DataFrame, size: Mapping[str, int], keys: Sequence[str], how: str
-) -> DataFrame:
-    """An ``inner`` or ``left`` join on unique keys in which few of the ``bulky`` rows have a match.
-
-    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
-    only the rows that pass it are shuffled.
-    """
-    keys = list(keys)
-    if can_broadcast(size["n_rows"], size["row_bytes"]):
-        return bulky.join(F.broadcast(lookup), keys, how)
-    hashed = F.xxhash64(*keys)
-    cell = F.shiftrightunsigned(hashed, 12) % _SIEVE_CELLS
-    low, high = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
-        for part in (hashed, F.shiftright(hashed, 6))
-    )
-    bits = low.bitwiseOR(high)
-    sieve = lookup.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    sifted = bulky.join(F.broadcast(sieve), cell == F.col("_cell"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    joined = sifted.where(passes).select(*bulky.columns).join(lookup.hint("merge"), keys, how)
-    unmatched = sifted.where(~passes).select(*bulky.columns)
-    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
-
-
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """Into how many pieces to cut each hot value of ``key``, null included, by the value's hash.
 
@@ -136,3 +110,44 @@ def join_lookup(
 ) -> DataFrame:
     """:func:`join_measured` for a lookup that has yet to be computed and measured."""
     return join_measured(facts, *measured(lookup), key, spread_by, how)
+
+
+def _sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys pass a Bloom filter of the lookup's, and those that cannot match."""
+    hashed = F.xxhash64(*keys)
+    cell = F.shiftrightunsigned(hashed, 12) % _SIEVE_CELLS
+    low, high = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
+        for part in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = low.bitwiseOR(high)
+    sieve = lookup.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    sifted = rows.join(F.broadcast(sieve), cell == F.col("_cell"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return sifted.where(passes).select(*rows.columns), sifted.where(~passes).select(*rows.columns)
+
+
+def join_sparse(
+    bulky: DataFrame,
+    lookup: DataFrame,
+    size: Mapping[str, int],
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """An ``inner``, ``left`` or ``left_anti`` join in which few ``bulky`` rows have a match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled. A single key that may be hot needs ``spread_by``, as in
+    :func:`salted_join`.
+    """
+    keys = list(keys)
+    if can_broadcast(size["n_rows"], size["row_bytes"]):
+        return bulky.join(F.broadcast(lookup), keys, how)
+    passing, unmatched = _sift(bulky, lookup, keys)
+    if spread_by:
+        [key] = keys
+        joined = salted_join(passing, lookup.hint("merge"), key, spread_by, how)
+    else:
+        joined = passing.join(lookup.hint("merge"), keys, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)

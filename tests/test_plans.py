@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale and that results alone do not show."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -18,6 +19,7 @@ from pagewright.sinks.stage import write_stage
 from pagewright.sources.dumps import read_dump_fragments
 from pagewright.sources.tables import read_table
 from tests.support.builders import dump_xml, flat, page_xml
+from tests.support.plans import rows_shuffled_with
 from tests.support.tables import frame
 
 
@@ -93,18 +95,16 @@ def test_admitted_texts_are_not_shuffled_when_few_rows_are_refused(spark, tables
     assert "hashpartitioning" not in plan
 
 
-def rows_shuffled_with(rows, column: str) -> int:
-    """Run a plan, and count the rows that carried ``column`` through any shuffle."""
-
-    def below(node) -> int:
-        if "QueryStage" in node.nodeName():
-            return below(node.plan())
-        moved = node.nodeName() == "Exchange" and column in node.schema().simpleString()
-        own = node.metrics().apply("shuffleRecordsWritten").value() if moved else 0
-        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
-
-    rows.collect()
-    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+@pytest.mark.parametrize("spread_by", [(), ["text"]], ids=["unique", "hot"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sparse_join_is_a_plain_one_that_moves_only_matches(spark, monkeypatch, how, spread_by):
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 5)
+    bulky = spark.range(300).selectExpr("if(id < 100, 7, nullif(id, 200)) AS k", "hex(id) AS text")
+    lookup = spark.range(7, 1_000, 100).selectExpr("id AS k", "-id AS verdict")
+    too_large = {"n_rows": joins.BROADCAST_BYTES, "row_bytes": 32}
+    joined = joins.join_sparse(bulky, lookup, too_large, ["k"], how, spread_by)
+    assert rows_shuffled_with(joined, "text") == 102
+    assert Counter(joined.collect()) == Counter(bulky.join(lookup, "k", how).collect())
 
 
 def test_only_contested_texts_are_shuffled_when_nothing_may_be_broadcast(spark, monkeypatch):
