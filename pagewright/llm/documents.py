@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagewright.llm.ragged import Ragged, stretches
-from pagewright.operators.joins import broadcast_if_small, measured
+from pagewright.operators.joins import join_sparse, measured
 from pagewright.session import set_if_unset
 from pagewright.tasks import ship_package
 
@@ -45,12 +45,12 @@ def key_columns() -> list[Column]:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose :data:`KEY` is not in ``dropped``.
 
-    Texts stay where they are unless the dropped keys are too many to broadcast.
+    If the dropped keys are too many to broadcast, only the texts that may have one are shuffled.
     """
     keys, size = measured(dropped.select(*KEY).distinct())
-    keys = broadcast_if_small(keys.select(F.struct(*KEY).alias("key")), **size)
+    keys = keys.select(F.struct(*KEY).alias("key"))
     packed = docs.select(F.struct("*").alias("row"), F.struct(*key_columns()).alias("key"))
-    return packed.join(keys, "key", "left_anti").select("row.*")
+    return join_sparse(packed, keys, size, ["key"], "left_anti").select("row.*")
 
 
 def _contents(column: pa.Array) -> Ragged:
