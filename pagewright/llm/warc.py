@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pagewright import storage
 from pagewright.operators.columns import with_columns_once
-from pagewright.operators.joins import join_lookup
+from pagewright.operators.joins import join_sparse, measured
 from pagewright.tasks import create_file, map_rows, open_file
 
 MIN_REVISIT_BYTES = 1_000
@@ -78,7 +78,7 @@ def page_records(
         .agg(F.when(F.count("*") > 1, F.max("page_id")).alias("original"))
         .dropna()
     )
-    pages = join_lookup(pages, originals, "digest", ["page_id"], "left")
+    pages = join_sparse(pages, *measured(originals), ["digest"], "left", spread_by=["page_id"])
 
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": pages.size}
