@@ -1,7 +1,8 @@
 """Scanning documents for credentials, in DataFrame functions only.
 
 Each rule's regular expression implies a query on a trigram index, and runs only on the documents
-that this query names. A rule without mandatory trigrams runs on all of them.
+that this query names. A rule without mandatory trigrams runs on all of them. If the candidates are
+too many to broadcast, only their texts are shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagewright.llm import trigrams
 from pagewright.llm.documents import KEY, doc_id, key_columns, text
-from pagewright.operators.joins import join_lookup
+from pagewright.operators.joins import join_sparse, measured
 
 
 @dataclass(frozen=True)
@@ -92,16 +93,17 @@ def find_secrets(
         raise ValueError("at least one rule is needed")
     queries = {f"rule_{n}": trigrams.trigram_query(rule.pattern) for n, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != trigrams.EVERY_TEXT}
-    texts = docs.select(doc_id(), text(), trigrams.block())
+    texts = docs.select(doc_id(), text(), trigrams.slot())
     if indexed:
         index = trigrams.build_index(docs) if index is None else index
-        texts = join_lookup(texts, trigrams.look_up(index, indexed), "block", ["text"], "left")
+        named, size = measured(trigrams.candidates(index, indexed))
+        texts = join_sparse(texts, named, size, ["slot"], "left", spread_by=["text"])
 
     def verified(name: str, rule: Rule) -> Column:
         matches = F.col("text").rlike(rule.pattern)
         if name not in indexed:
             return matches
-        return F.when(F.col(name).bitwiseAND(trigrams.bit()) != 0, matches)
+        return F.when(F.substring("answers", list(indexed).index(name) + 1, 1) == "1", matches)
 
     found = [
         F.when(verified(name, rule), _matches(rule, number))

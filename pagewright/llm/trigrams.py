@@ -16,7 +16,7 @@ from re import _parser as syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagewright.llm.documents import text
+from pagewright.llm.documents import doc_id, text
 
 # A part of a pattern is followed string by string while it can match no more than this many.
 _MOST_STRINGS = 16
@@ -129,14 +129,9 @@ def trigram_query(pattern: str) -> Query:
         return EVERY_TEXT
 
 
-def block() -> Column:
-    """The block of a document. Rows that share an id, or have none, share a place in it."""
-    return F.expr("shiftright(coalesce(bigint(doc_id), 0), 6) AS block")
-
-
-def bit() -> Column:
-    """A document's place in its block's postings."""
-    return F.expr("shiftleft(1L, int(coalesce(bigint(doc_id), 0) & 63))")
+def slot() -> Column:
+    """A document's number in the index. Rows that share an id, or have none, share a slot."""
+    return F.coalesce(doc_id(), F.lit(0)).alias("slot")
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -151,7 +146,9 @@ def build_index(docs: DataFrame) -> DataFrame:
         placed = rows.withColumn("at", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
         return placed.select("block", "bit", F.substring("bytes", "at", size).alias("bytes"))
 
-    texts = docs.select(block(), bit().alias("bit"), F.lower(text()).cast("binary").alias("bytes"))
+    texts = docs.select(slot(), F.lower(text()).cast("binary").alias("bytes")).selectExpr(
+        "shiftright(slot, 6) AS block", "shiftleft(1L, int(slot & 63)) AS bit", "bytes"
+    )
     trigrams = cut(cut(texts, _CHUNK_BYTES + 2, _CHUNK_BYTES), 3, 1)
     grouped = trigrams.groupBy(F.col("bytes").alias("trigram"), "block")
     return grouped.agg(F.bit_or("bit").alias("bits"))
@@ -167,3 +164,11 @@ def look_up(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     bits = [query.evaluate(postings).alias(name) for name, query in queries.items()]
     any_candidate = reduce(operator.or_, (F.col(name) != 0 for name in queries))
     return blocks.select("block", *bits).where(any_candidate)
+
+
+def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
+    """The ``slot`` of each document that a query names. ``answers`` has a 0 or 1 for each query."""
+    places = look_up(index, queries).withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    answers = F.concat(*(F.getbit(name, "at").cast("string") for name in queries))
+    named = places.select(F.shiftleft("block", 6) + F.col("at"), answers).toDF("slot", "answers")
+    return named.where(F.col("answers").contains("1"))

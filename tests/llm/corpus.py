@@ -12,7 +12,9 @@ SYLLABLES = {
 }
 
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING = "row key rank node bucket shard score label text_hash text_sha256 ids block a.b".split()
+CLASHING = """
+    row key rank node bucket shard score label text_hash text_sha256 ids block slot answers a.b
+""".split()
 
 
 def prose(rng: random.Random, n_words: int, language: str = "aa") -> str:
