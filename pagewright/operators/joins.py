@@ -25,6 +25,9 @@ _FIELD_BYTES = 16
 # A sieve is a Bloom filter of at most so many 64-bit cells, which fit a broadcast.
 _SIEVE_CELLS = 2**20
 
+# With this many keys a sieve passes two in five of all other rows, and is no longer worth its scan.
+MAX_SIEVE_KEYS = 32 * _SIEVE_CELLS
+
 
 def size_measures(rows: DataFrame) -> dict[str, Column]:
     """The aggregates ``n_rows`` and ``row_bytes``, which bound the size of a table of scalars."""
@@ -138,16 +141,21 @@ def join_sparse(
     """An ``inner``, ``left`` or ``left_anti`` join in which few ``bulky`` rows have a match.
 
     If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
-    only the rows that pass it are shuffled. A single key that may be hot needs ``spread_by``, as in
-    :func:`salted_join`.
+    only the rows that pass it are shuffled. If it would also overfill that filter, all rows are,
+    from a single scan. A single key that may be hot needs ``spread_by``, as in :func:`salted_join`.
     """
     keys = list(keys)
     if can_broadcast(size["n_rows"], size["row_bytes"]):
         return bulky.join(F.broadcast(lookup), keys, how)
-    passing, unmatched = _sift(bulky, lookup, keys)
-    if spread_by:
+
+    def shuffled(rows: DataFrame) -> DataFrame:
+        if not spread_by:
+            return rows.join(lookup.hint("merge"), keys, how)
         [key] = keys
-        joined = salted_join(passing, lookup.hint("merge"), key, spread_by, how)
-    else:
-        joined = passing.join(lookup.hint("merge"), keys, how)
+        return salted_join(rows, lookup.hint("merge"), key, spread_by, how)
+
+    if size["n_rows"] > MAX_SIEVE_KEYS:
+        return shuffled(bulky)
+    passing, unmatched = _sift(bulky, lookup, keys)
+    joined = shuffled(passing)
     return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)

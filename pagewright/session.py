@@ -27,6 +27,10 @@ DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs and streams repeat more generated classes than the 100 that Spark remembers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile all of these anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression doubles the JVM calls to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -186,6 +186,21 @@ class PageTable:
         writer = rows.select(*FLAT_COLUMNS).coalesce(1).write
         writer.jdbc(self.database.url, self.name, "append", properties)
 
+    def exchange(self, going: "PageTable", coming: "PageTable", low: int, high: int) -> None:
+        """Delete the pages of ``going`` and insert those of ``coming``, from ``low`` to ``high``.
+
+        This is one transaction, and those of disjoint ranges may run at the same time.
+        """
+        in_range, columns = f"WHERE page_id BETWEEN {low} AND {high}", ", ".join(FLAT_COLUMNS)
+        # Derby's scans wait for rows outside their range, so it has to take one range at a time.
+        is_derby = self.database.url.startswith(_DERBY)
+        self.database.execute(
+            *([f"LOCK TABLE {self.name} IN EXCLUSIVE MODE"] if is_derby else []),
+            f"DELETE FROM {self.name} {in_range}"
+            f" AND page_id IN (SELECT page_id FROM {going.name} {in_range})",
+            f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {coming.name} {in_range}",
+        )
+
 
 def embedded_database(spark: SparkSession) -> Database:
     """An in-memory Derby database. It opens no port, and only this process can see it."""

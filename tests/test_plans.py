@@ -107,6 +107,19 @@ def test_a_sparse_join_is_a_plain_one_that_moves_only_matches(spark, monkeypatch
     assert Counter(joined.collect()) == Counter(bulky.join(lookup, "k", how).collect())
 
 
+@pytest.mark.parametrize("spread_by", [(), ["text"]], ids=["unique", "hot"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sparse_join_scans_once_if_no_sieve_holds_its_keys(spark, monkeypatch, how, spread_by):
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 5)
+    bulky = spark.range(300).selectExpr("if(id < 100, 7, nullif(id, 200)) AS k", "hex(id) AS text")
+    lookup = spark.range(7, 1_000, 100).selectExpr("id AS k", "-id AS verdict")
+    huge = {"n_rows": joins.MAX_SIEVE_KEYS + 1, "row_bytes": 32}
+    joined = joins.join_sparse(bulky, lookup, huge, ["k"], how, spread_by)
+    plan = executed_plan(joined)
+    assert plan.count("Range (0, 300") == 1 and ("_salt" in plan) == bool(spread_by)
+    assert Counter(joined.collect()) == Counter(bulky.join(lookup, "k", how).collect())
+
+
 def test_only_contested_texts_are_shuffled_when_nothing_may_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rows = (flat(n % 1_000) | {"stage_file": "a", "row_no": n} for n in range(1_020))
