@@ -3,9 +3,18 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables
 ``documents`` and ``benchmark``. All but the last return the columns of the documents they keep.
 Null, empty and repeated rows fare as the operators in :mod:`pagewright.llm` describe.
+
+As a job of its own, which goes on where it stopped if it is started again::
+
+    spark-submit corpus_pipeline.py --tables tables --out-dir corpus
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagewright import storage
 from pagewright.llm.decontamination import drop_contaminated
@@ -13,6 +22,10 @@ from pagewright.llm.exact_dedup import drop_exact_copies
 from pagewright.llm.language import fit_language_model, keep_identified
 from pagewright.llm.near_dedup import drop_near_copies
 from pagewright.llm.queries import checked_pieces, read_corpus_table
+from pagewright.session import build_session
+from pagewright.sources.tables import table_path
+
+log = logging.getLogger(__name__)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +62,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written and read by the next."""
-    folder = storage.output_folder(spark, "corpus")
+def prepare_corpus(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each writes ``<folder>/<stage>.parquet`` for the next.
+
+    A stage that has finished there on the same, unchanged input files is not repeated. Other code
+    or another vocabulary needs a new folder.
+    """
+    inputs = (table_path(sf_dir, name) for name in ("documents", "benchmark"))
+    identity = "_".join(str(storage.fingerprint(spark, path)) for path in inputs)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with storage.short_lived_scratch(spark):
-            storage.write_table(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
+        path = table_path(folder, name)
+        # The marker lies among the stage's files, so it goes when a new run starts to replace them.
+        marker = f"{path}/_from_{identity}"
+        if storage.exists(spark, marker):
+            log.info("%s has finished before", name)
+        else:
+            with storage.short_lived_scratch(spark):
+                _, seen = storage.write_observed(stage(spark, docs, sf_dir), path, n=F.count("*"))
+            storage.write_small_file(spark, marker, "")
+            log.info("%s left %d documents", name, seen["n"])
         docs = read_corpus_table(spark, folder, name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """:func:`prepare_corpus` in a new folder."""
+    return prepare_corpus(spark, sf_dir, storage.output_folder(spark, "corpus"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn documents into a deduplicated, decontaminated corpus of token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--out-dir", required=True, help="the folder for each stage's table")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    prepare_corpus(SparkSession.getActiveSession() or build_session(), args.tables, args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
