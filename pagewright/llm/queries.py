@@ -8,6 +8,7 @@ A ``*_SQL`` constant states the same result for DuckDB, without regard to scale.
 """
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pagewright.llm.near_dedup import Similarity, find_near_copies
 from pagewright.llm.pieces import PieceModel, encode_pieces
 from pagewright.llm.quality import SAMPLE, fit_quality_model, score_quality
 from pagewright.llm.sampling import labelled_texts
-from pagewright.llm.secrets import BASE_RULES, find_secrets
+from pagewright.llm.secrets import BASE_RULES, FORMAT_RULES, find_secrets
 from pagewright.llm.sharding import assign_shards, equal_text_links
 from pagewright.llm.token_files import read_token_files, write_token_files
 from pagewright.sources.tables import spread_if_small, table_path
@@ -169,10 +170,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    A span of a base kind is the whole match, so that of an assignment starts at its name.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
     span = F.struct("start", "rule", F.concat_ws(":", "kind", "start", "end").alias("label"))
-    found = find_secrets(docs).groupBy(F.struct(*KEY).alias("key"))
+    found = find_secrets(docs, rules).groupBy(F.struct(*KEY).alias("key"))
     found = found.agg(F.sort_array(F.collect_list(span)).alias("spans"))
     spans = F.coalesce("spans", F.array())
 

@@ -21,13 +21,15 @@ class Rule:
     """Matches of a Java ``pattern`` are taken leftmost first and without overlap.
 
     The secret is the match's ``group``, which must end the match and cannot be empty. A match
-    whose secret is shorter than ``min_length`` is dropped, but still uses up its text.
+    whose secret is shorter than ``min_length`` is dropped, but still uses up its text. The span
+    covers the secret alone or, with ``whole_match``, also what leads up to it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids and long hexadecimal strings.
@@ -76,6 +78,7 @@ def _matches(rule: Rule, number: int) -> Column:
         F.lit(number).alias("rule"),
         F.lit(rule.kind).alias("kind"),
         F.lit(rule.min_length).alias("min_length"),
+        F.lit(rule.whole_match).alias("whole_match"),
         pieces.alias("pieces"),
     )
 
@@ -114,6 +117,7 @@ def find_secrets(
     pieces = pieces.select("*", F.posexplode("pieces").alias("place", "piece")).drop("pieces")
     so_far = Window.partitionBy(*KEY, "rule").orderBy("place")
     placed = pieces.withColumn("end", F.sum(F.col("piece.gap") + F.col("piece.match")).over(so_far))
-    start = (F.col("end") - F.col("piece.secret")).alias("start")
+    width = F.when(F.col("whole_match"), F.col("piece.match")).otherwise(F.col("piece.secret"))
+    start = (F.col("end") - width).alias("start")
     long_enough = placed.where(F.col("piece.secret") >= F.col("min_length"))
     return long_enough.select(*KEY, "rule", "kind", start, "end")

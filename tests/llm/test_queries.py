@@ -84,12 +84,30 @@ def test_held_out_labels_are_predicted_without_being_seen(
 
 
 def test_secret_spans_are_listed_by_start_and_then_by_kind(spark, data_dir):
-    rows, base = by_id(queries.secret_spans(spark, data_dir)), "assign:8:40,hex:8:40"
+    rows, base = by_id(queries.secret_spans(spark, data_dir)), "assign:2:40,hex:8:40"
     digest = hashlib.sha256(base.encode()).hexdigest()
     assert rows[10**10][1:] == (1, 0, 1, digest, f"{base},slack:41:56")
     assert rows[10**10 + 1][1:] == (0, 0, 0, hashlib.sha256().hexdigest(), "")
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    # Credentials made up for the test, each with its base spans and its further ones.
+    cases = [
+        ("😀 PassWord' = \"made-up-value\"", ["assign:2:28"], []),
+        ("apikey:1234567 API_KEY:12345678", ["assign:15:31"], []),
+        ("token=token: swallowed-by-the-short-match", [], []),
+        ("secret=AKIA" + "EXAMPLE00000", ["assign:0:23", "access:7:23"], []),
+        ("Bearer " + "0a" * 16, ["hex:7:39"], ["bearer:7:39"]),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [content for content, *_ in cases]})
+    rows = by_id(queries.secret_spans(spark, write_tables(tmp_path, {"documents": docs})))
+    for number, (_, base, further) in enumerate(cases):
+        listed = ",".join(base)
+        counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        assert rows[number][1:] == (*counts, digest, ",".join(base + further))
+
+
 @pytest.mark.parametrize(
     "query",
     [
