@@ -1,5 +1,7 @@
 """Writing metrics logs in the line format that :mod:`pagewright.sources.logs` reads."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from pagewright.sources.logs import run_from_path
 # A longer log is shared among several writers.
 LINES_PER_PART = 2**16
 
+# Files below this size are read back so many to a task, which comes to 32 MB at most.
+SHORT_LOG_BYTES = 2**17
+SHORT_LOGS_PER_TASK = 2**8
+
 # On a local disk Hadoop puts a checksum file beside each log. That doubles the files to create, and
 # makes a log unreadable once another tool has changed it.
 _NO_LOCAL_CHECKSUMS = {
@@ -26,6 +32,21 @@ def log_line() -> Column:
     return F.concat(F.lit("["), time, F.lit("] "), payload)
 
 
+def _packed_lines(logs: DataFrame) -> DataFrame:
+    """The ``(path, line)`` of a text scan, with many short logs to a task.
+
+    Spark counts 4 MB for opening a file, so it gives a task only a few logs however short they are.
+    Longer logs keep their own tasks: splits are ordered by size, so merging would heap them up.
+    The filters on size pick files from the listing, and each file is opened only once.
+    """
+    cores = logs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(storage.count_input_files(logs) / SHORT_LOGS_PER_TASK))
+    is_short = F.col("_metadata.file_size") < SHORT_LOG_BYTES
+    columns = F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
+    short = logs.where(is_short).select(*columns).coalesce(tasks)
+    return logs.where(~is_short).select(*columns).union(short)
+
+
 def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
     """Write each run's log to ``<folder>/run_id=<id>/`` and return all ``(run_id, line)`` there.
 
@@ -53,5 +74,4 @@ def write_run_logs(metrics: DataFrame, folder: str) -> DataFrame:
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(writers)}
     with default_settings(spark, listing):
         written = spark.read.text(folder, recursiveFileLookup=True)
-    run_id = run_from_path(F.col("_metadata.file_path"))
-    return written.select(run_id.alias("run_id"), F.col("value").alias("line"))
+    return _packed_lines(written).select(run_from_path(F.col("path")).alias("run_id"), "line")
