backpressure_summary: sum up pauses where the queue levels lie

Symptom: Summarizing 24 MB of events wrote 85 MB of shuffle and read 125 MB.
Evidence: All 1,007,653 queue levels were shuffled by segment a second time, and read back twice, only to find where each pause began: 20 MB written and 40 MB read.
Fix: The levels stay in their segments and are reduced there to one row each. Only those rows meet to join up pauses that cross segments. Nothing is broadcast; a task's hash join holds one row for each of its segments.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 268 -> 189 s, shuffle 0.90 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 757 -> 586 s, shuffle 5.56 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 265 -> 197 s, shuffle 0.97 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -134,11 +134,18 @@ class Ordering:
         values = [name for name in rows.columns if name not in self.keys]
         return fence(segmented.repartition(*self.keys, _SEGMENT), values)
 
-    def _within_segment(self) -> WindowSpec:
+    def within_segment(self) -> WindowSpec:
+        """The rows of one segment, in order."""
         return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*self.order)
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure. One summary row per segment meets the rest of its group."""
+    def scan(
+        self, rows: DataFrame, *, keep_segments: bool = False, **measures: Measure
+    ) -> DataFrame:
+        """Add one column per measure. One summary row per segment meets the rest of its group.
+
+        With ``keep_segments``, a window over :meth:`within_segment` can follow without another
+        shuffle or sort.
+        """
         segmented = self._segmented(rows)
         summaries = segmented.groupBy(*self.keys, _SEGMENT).agg(
             *(measure.summary.alias(name) for name, measure in measures.items())
@@ -150,7 +157,7 @@ class Ordering:
         }
         carried = summaries.withColumns(across).select(*self.keys, _SEGMENT, *across)
 
-        segment = self._within_segment()
+        segment = self.within_segment()
         local = segmented.withColumns(
             {f"_within_{name}": measure.within(segment) for name, measure in measures.items()}
         )
@@ -158,6 +165,10 @@ class Ordering:
             measure.combine(F.col(f"_within_{name}"), F.col(f"_across_{name}")).alias(name)
             for name, measure in measures.items()
         ]
+        if keep_segments:
+            # Spark knows that a hash join keeps the order. Its table has a row per segment.
+            joined = local.join(carried.hint("shuffle_hash"), [*self.keys, _SEGMENT])
+            return joined.select(*rows.columns, _SEGMENT, *results)
         # The window leaves the rows sorted by segment, which is all that a merge join needs.
         joined = local.join(carried.hint("merge"), [*self.keys, _SEGMENT])
         return joined.select(*rows.columns, *results)
@@ -173,7 +184,7 @@ class Ordering:
         Only the first ``reach`` rows of a segment can look beyond it, and they can only see the
         last ``reach`` rows of other segments. Just those rows meet the rest of their group.
         """
-        segment = self._within_segment()
+        segment = self.within_segment()
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
         marked = self._segmented(rows).withColumns(
             {

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewright.functions.times import from_epoch_millis, interval_number, per_second, span_ms
-from pagewright.operators.ordered import Ordering, next_value, of_group, running_max, running_sum
+from pagewright.operators.ordered import (
+    Ordering,
+    next_value,
+    of_group,
+    running_max,
+    running_sum,
+    segment_of,
+)
 from pagewright.schemas import LONG, METRICS, REPORT_INTERVAL_MS
 
 # Above this many queued rows a loader stops reading until its writers catch up.
@@ -179,25 +186,56 @@ def backlog(events: DataFrame, interval_ms: int = REPORT_INTERVAL_MS) -> DataFra
     return levels.select("run_id", interval_end(interval_ms).alias("interval_end"), "queue_length")
 
 
+def _pauses_by_segment(changes: DataFrame, limit: int) -> DataFrame:
+    """Sum up a run's queue for each ``segment`` of its changes, where those changes already lie.
+
+    A pause that began in an earlier segment has no start here. It goes on to ``continued_until``.
+    """
+    by_ms = _by_interval()
+    levels = by_ms.scan(
+        changes, keep_segments=True, level=running_sum("net"), next_ms=next_value("interval")
+    )
+    ms, level, start = F.col("interval"), F.col("level"), F.col("pause_start")
+    is_paused = level > limit
+    starts_pause = is_paused & (level - F.col("net") <= limit)
+    latest_start = running_max(F.when(starts_pause, ms)).within(by_ms.within_segment())
+    until = F.coalesce("next_ms", ms)
+    return (
+        levels.withColumn("pause_start", latest_start)
+        .groupBy("run_id", segment_of(ms).alias("segment"))
+        .agg(
+            F.max(level).alias("peak_queue"),
+            F.count_if(starts_pause).alias("pauses"),
+            _sum_where(is_paused, until - ms).alias("paused_ms"),
+            F.max(F.when(is_paused, until - start).otherwise(0)).alias("longest_ms"),
+            F.max(F.when(is_paused & start.isNull(), until)).alias("continued_until"),
+            F.max(start).alias("last_start"),
+            F.min(ms).alias("first_ms"),
+            F.max(ms).alias("last_ms"),
+        )
+    )
+
+
 def backpressure(events: DataFrame, limit: int = QUEUE_LIMIT) -> DataFrame:
     """How often and how long each run's queue stood above ``limit``, to the millisecond.
 
     Long pauses mean that the database held the load back; none mean that the reader did.
     """
     changes = _net_changes(_queued_events(events, "taken_ts"), F.coalesce("taken_ts", "done_ts"), 1)
-    ms, level = F.col("interval"), F.col("level")
-    levels = _by_interval().scan(changes, level=running_sum("net"), next_ms=next_value("interval"))
-
-    is_paused = level > limit
-    starts_pause = is_paused & (level - F.col("net") <= limit)
-    pauses = _by_interval().scan(levels, pause_start=running_max(F.when(starts_pause, ms)))
-    until = F.coalesce("next_ms", ms)
-    return pauses.groupBy("run_id").agg(
-        F.max(level).alias("peak_queue"),
-        F.count_if(starts_pause).alias("pauses"),
-        _sum_where(is_paused, until - ms).alias("paused_ms"),
-        F.max(F.when(is_paused, until - F.col("pause_start")).otherwise(0)).alias("longest_ms"),
-        (F.max(ms) - F.min(ms)).alias("span_ms"),
+    segments = _pauses_by_segment(changes, limit)
+    # By now a run is down to one row per segment, which is about a minute.
+    run = Window.partitionBy("run_id").orderBy("segment")
+    earlier_start = running_max("last_start", include_row=False).within(run)
+    return (
+        segments.withColumn("continued_ms", F.col("continued_until") - earlier_start)
+        .groupBy("run_id")
+        .agg(
+            F.max("peak_queue").alias("peak_queue"),
+            F.sum("pauses").alias("pauses"),
+            F.sum("paused_ms").alias("paused_ms"),
+            F.max(F.greatest("longest_ms", "continued_ms")).alias("longest_ms"),
+            (F.max("last_ms") - F.min("first_ms")).alias("span_ms"),
+        )
     )
 
 

@@ -65,6 +65,42 @@ def test_a_queue_of_exactly_the_limit_is_no_pause(run, extra, expected):
     ]
 
 
+PAUSE_COLUMNS = "run_id peak_queue pauses paused_ms longest_ms span_ms"
+
+
+@pytest.mark.parametrize(
+    "taken, expected",
+    [(600_000, (2, 590_020, 590_000, 900_000)), (None, (2, 890_020, 890_000, 900_000))],
+    ids=["ended", "open"],
+)
+def test_a_pause_of_many_minutes_counts_once_and_whole(run, taken, expected):
+    meanwhile = [(1, ms, ms + 5, None) for ms in (100_000, 170_000, 500_000)]
+    queued = events(
+        (10_001, 0, 20, 30), (10_001, 10_000, taken, None), *meanwhile, (0, 900_000, None, None)
+    )
+    assert run("backpressure_summary", PAUSE_COLUMNS, load_events=queued) == [
+        (1, 10_002, *expected)
+    ]
+
+
+def test_pauses_among_repeated_and_incomplete_events(run):
+    assert run("backpressure_summary", PAUSE_COLUMNS) == []
+    first, *odd = events((6_000, 0, 40, 50), (None, 5, None, 70), (9, None, 1, 99), (9, 20, 10, 30))
+    others = [
+        first | {"done_ts": at(60)},
+        first | {"run_id": None},
+        first | {"run_id": 2, "enqueued_ts": None},
+        first | {"run_id": 3, "n_rows": 10_001, "taken_ts": None, "done_ts": None},
+        first | {"run_id": 4, "n_rows": -5, "taken_ts": None, "done_ts": None},
+    ]
+    queued = [first, first, *odd, *others]
+    assert run("backpressure_summary", PAUSE_COLUMNS, load_events=queued) == [
+        (1, 12_000, 1, 40, 40, 70),
+        (3, 10_001, 1, 0, 0, 0),
+        (4, -5, 0, 0, 0, 0),
+    ]
+
+
 def test_a_log_point_counts_the_events_done_at_its_own_time(run):
     points = [(498, 0), (499, 10), (500, 29)]
     lines = [{"run_id": 1, "line_no": ms, "line": log_line(at(ms), n)} for ms, n in points]

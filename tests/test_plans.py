@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -12,13 +13,14 @@ from pagewright.operators.dump_reports import DUMP_PLACE
 from pagewright.operators.pages import route_pages
 from pagewright.operators.progress import log_points
 from pagewright.operators.stage_reports import change_set
+from pagewright.operators.throughput import backpressure
 from pagewright.queries import benchmarks, dumps, events, logs, models, revisions, stage
 from pagewright.schemas import INSERT, STAGED
 from pagewright.session import default_settings
 from pagewright.sinks.stage import write_stage
 from pagewright.sources.dumps import read_dump_fragments
 from pagewright.sources.tables import read_table
-from tests.support.builders import dump_xml, flat, page_xml
+from tests.support.builders import NOON, dump_xml, flat, page_xml
 from tests.support.plans import rows_shuffled_with
 from tests.support.tables import frame
 
@@ -134,6 +136,22 @@ def test_a_change_set_moves_only_the_texts_that_changed(spark, monkeypatch):
     assert rows_shuffled_with(change_set(wanted, target), "revision_text") == 6
 
 
+def queue_changing_every_ms(spark, n_events: int):
+    times = (NOON + timedelta(milliseconds=ms) for ms in range(n_events))
+    rows = (
+        {"event_id": n, "run_id": 1, "enqueued_ts": ts, "n_rows": 50} for n, ts in enumerate(times)
+    )
+    return frame(spark, "load_events", rows)
+
+
+def test_pauses_are_found_without_moving_or_sorting_the_levels_again(spark):
+    pauses = backpressure(queue_changing_every_ms(spark, 500))
+    # Only the summary of the one segment goes to its run and back.
+    assert rows_shuffled_with(pauses, "level") == 2
+    plan = executed_plan(pauses)
+    assert len(re.findall(r"Sort \[[^\]]*interval#", plan)) == 1 and "Broadcast" not in plan
+
+
 def test_runs_do_not_meet_on_their_common_yardstick(spark, tables):
     assert "hashpartitioning(group" not in executed_plan(models.anomalous_runs(spark, tables.path))
 
