backpressure_summary: shuffle rows without their segment number

Symptom: Dealing the queue's changes to their segments still wrote 20 MB for 24 MB of events, and that shuffle is read twice.
Evidence: Each of its 1,007,653 rows carried a segment number that follows from the row's own time. Without it the same rows take 14 MB.
Fix: Segmented windows partition by the segment expression and add the column after the shuffle. Rows go to the same partitions as before, in every query that uses these windows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 268 -> 189 s, shuffle 0.90 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 757 -> 586 s, shuffle 5.56 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 265 -> 197 s, shuffle 0.97 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -130,9 +130,10 @@ class Ordering:
         Two branches of the plan read them. The fence keeps the optimizer from tailoring the shuffle
         to each branch, so Spark runs it, and all the parsing below it, only once.
         """
-        segmented = rows.withColumn(_SEGMENT, F.coalesce(self.segment, F.lit(_BEFORE_ALL)))
-        values = [name for name in rows.columns if name not in self.keys]
-        return fence(segmented.repartition(*self.keys, _SEGMENT), values)
+        segment = F.coalesce(self.segment, F.lit(_BEFORE_ALL))
+        # The segment follows from the row, so it need not travel with it.
+        segmented = rows.repartition(*self.keys, segment).withColumn(_SEGMENT, segment)
+        return fence(segmented, [name for name in rows.columns if name not in self.keys])
 
     def within_segment(self) -> WindowSpec:
         """The rows of one segment, in order."""

@@ -152,6 +152,12 @@ def test_pauses_are_found_without_moving_or_sorting_the_levels_again(spark):
     assert len(re.findall(r"Sort \[[^\]]*interval#", plan)) == 1 and "Broadcast" not in plan
 
 
+def test_rows_are_dealt_to_their_segments_without_carrying_the_segment_number(spark):
+    pauses = backpressure(queue_changing_every_ms(spark, 500))
+    assert rows_shuffled_with(pauses, "net") == 500
+    assert rows_shuffled_with(pauses, "_segment") == 2
+
+
 def test_runs_do_not_meet_on_their_common_yardstick(spark, tables):
     assert "hashpartitioning(group" not in executed_plan(models.anomalous_runs(spark, tables.path))
 
